@@ -1,0 +1,46 @@
+"""The session settings under which Spark replaces only the partitions that a write fills."""
+
+from __future__ import annotations
+
+import threading
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+_DYNAMIC = {
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "hive.exec.dynamic.partition.mode": "nonstrict",
+}
+
+_lock = threading.Lock()
+_writers: Counter[SparkSession] = Counter()
+_earlier: dict[SparkSession, dict[str, str | None]] = {}
+
+
+@contextmanager
+def dynamic_partitions(spark: SparkSession) -> Iterator[None]:
+    """Switch the session to dynamic partitions for the duration of a write.
+
+    ``insertInto`` takes this from the session alone. The earlier values return only when the last
+    concurrent writer is done; restored under a running overwrite, they would empty its table.
+    """
+    with _lock:
+        if not _writers[spark]:
+            _earlier[spark] = {key: spark.conf.get(key, None) for key in _DYNAMIC}
+            for key, value in _DYNAMIC.items():
+                spark.conf.set(key, value)
+        _writers[spark] += 1
+    try:
+        yield
+    finally:
+        with _lock:
+            _writers[spark] -= 1
+            if not _writers[spark]:
+                del _writers[spark]
+                for key, value in _earlier.pop(spark).items():
+                    if value is None:
+                        spark.conf.unset(key)
+                    else:
+                        spark.conf.set(key, value)

@@ -1,0 +1,78 @@
+"""Statements that Spark's JDBC source cannot send: DDL, deletes and transactions around them.
+
+They go through the JDBC library that Spark itself uses, so no Python client is needed. No table
+rows pass through here.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
+
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import SparkSession
+
+# SQLSTATE prefixes for an unknown object: the standard's class 42, and SQL Server's own code.
+_UNKNOWN_OBJECT = ("42", "S0002")
+
+
+class Transaction:
+    """Statements on one open connection."""
+
+    def __init__(self, handle: JavaObject):
+        self._handle = handle
+
+    def execute(self, sql: str) -> int:
+        """Run a statement and return the number of rows that it affected."""
+        with closing(self._handle.createStatement()) as statement:
+            statement.execute(sql)
+            return statement.getUpdateCount()
+
+    def number(self, sql: str) -> int | None:
+        """The single whole number that a query returns."""
+        with closing(self._handle.createStatement()) as statement:
+            result = statement.executeQuery(sql)
+            result.next()
+            value = result.getLong(1)
+            return None if result.wasNull() else value
+
+    def columns(self, table: str) -> list[str] | None:
+        """The table's column names as the database stores them; None if it has no such table."""
+        with closing(self._handle.createStatement()) as statement:
+            try:
+                result = statement.executeQuery(f"SELECT * FROM {table} WHERE 1 = 0")
+            except Py4JJavaError as error:
+                if (error.java_exception.getSQLState() or "").startswith(_UNKNOWN_OBJECT):
+                    return None
+                raise
+            described = result.getMetaData()
+            return [described.getColumnLabel(i + 1) for i in range(described.getColumnCount())]
+
+
+@contextmanager
+def connect(
+    spark: SparkSession, url: str, properties: Mapping[str, str], *, atomic: bool
+) -> Iterator[Transaction]:
+    """Open a connection for a block. If ``atomic``, its statements succeed or fail together."""
+    java = spark._jvm.java
+    settings = java.util.Properties()
+    for key, value in properties.items():
+        if key != "driver":
+            settings.setProperty(key, value)
+    if "driver" in properties:
+        # Jars given to spark-submit are visible to the context class loader only.
+        loader = java.lang.Thread.currentThread().getContextClassLoader()
+        handle = loader.loadClass(properties["driver"]).newInstance().connect(url, settings)
+    else:
+        handle = java.sql.DriverManager.getConnection(url, settings)
+    with closing(handle):
+        handle.setAutoCommit(not atomic)
+        try:
+            yield Transaction(handle)
+        except BaseException:
+            if atomic:
+                handle.rollback()
+            raise
+        if atomic:
+            handle.commit()

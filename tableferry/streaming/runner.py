@@ -1,0 +1,47 @@
+"""Run a sink over a stream, from the progress that the last run stored."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from tableferry.frames import Schema
+
+# Takes a delivery's rows and a label that is the same when that delivery is replayed, and only then.
+Sink = Callable[[DataFrame, str], object]
+
+
+def read_deliveries(
+    spark: SparkSession, folder: str, schema: Schema, *, max_files: int | None = None
+) -> DataFrame:
+    """The Parquet files that arrive in a folder, as a stream with a declared schema.
+
+    ``max_files`` limits the size of one delivery; the other files follow in the next ones.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(folder)
+
+
+def start(stream: DataFrame, sink: Sink, progress: str, **trigger: Any) -> StreamingQuery:
+    """Feed ``sink`` in the background, keeping the progress in the shared folder ``progress``.
+
+    After a stop, Spark hands the sink the unfinished delivery again, with the same rows and label.
+    ``trigger`` takes the arguments of ``DataStreamWriter.trigger``.
+    """
+
+    def deliver(rows: DataFrame, number: int) -> None:
+        stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        sink(rows, f"{stream_id}/{number}")
+
+    writer = stream.writeStream.foreachBatch(deliver).option("checkpointLocation", progress)
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
+def drain(stream: DataFrame, sink: Sink, progress: str) -> None:
+    """Feed ``sink`` everything that has arrived so far, and stop."""
+    start(stream, sink, progress, availableNow=True).awaitTermination()
