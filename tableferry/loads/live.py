@@ -55,8 +55,8 @@ class LiveCopy:
             live = self.database.table(self.table, batching=slices).read()
             blurred = scratch.stage(live.select(*state)).rows
             end = self._log_end()
-            entries = log.effective(self._entries(start, end))
-            last = scratch.stage(latest_per_key(entries, [log.key], log.position)).rows
+            entries = log.effective(self._entries(scratch, start, end))
+            last = latest_per_key(entries, [log.key], log.position)
             changed = last.where(~log.is_delete).select(*state, column(log.position).alias(VERSION))
             untouched = blurred.join(last, log.key, "left_anti")
             self.target.write(
@@ -73,16 +73,19 @@ class LiveCopy:
         end = self._log_end()
         if end <= int(position):
             return int(position)
-        apply_changes(self.target, self._entries(int(position), end), self.log, version=VERSION)
+        with Scratch(self.target.spark) as scratch:
+            entries = self._entries(scratch, int(position), end)
+            apply_changes(self.target, entries, self.log, version=VERSION)
         self.target.set_properties({_POSITION: str(end)})
         return end
 
-    def _entries(self, after: int, through: int) -> DataFrame:
+    def _entries(self, scratch: Scratch, after: int, through: int) -> DataFrame:
+        """A stretch of the log, staged so that Spark compares its text, not the database."""
         position = self._position_column()
-        return self.database.query(
-            f"SELECT * FROM {self.log_table} WHERE {position} > {after} AND {position} <= {through}",
-            Batching(self.batching.rows, split_by=self.log.position),
-        )
+        stretch = f"{position} > {after} AND {position} <= {through}"
+        slices = Batching(self.batching.rows, split_by=self.log.position)
+        query = f"SELECT * FROM {self.log_table} WHERE {stretch}"
+        return scratch.stage(self.database.query(query, slices)).rows
 
     def _log_end(self) -> int:
         query = f"SELECT MAX({self._position_column()}) FROM {self.log_table}"

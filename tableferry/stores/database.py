@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -140,7 +140,7 @@ class DatabaseTable(Table):
         return self._database.quote(self.stored_names([name])[0])
 
     def _create_from(self, rows: DataFrame) -> int:
-        with self._staged(self._with_folded_names(rows)) as (stage, count):
+        with self._staged(rows, self._new_names(rows)) as (stage, count):
             with self._database.transaction() as database:
                 database.execute(stage._renaming(self))
         return count
@@ -150,7 +150,7 @@ class DatabaseTable(Table):
 
     def _replace(self, rows: DataFrame) -> int:
         retired = self._helper()
-        with self._staged(self._with_folded_names(rows)) as (stage, count):
+        with self._staged(rows, self._new_names(rows)) as (stage, count):
             try:
                 with self._database.transaction() as database:
                     database.execute(self._renaming(retired))
@@ -171,7 +171,7 @@ class DatabaseTable(Table):
         """Add ``rows`` in one transaction, which may run another statement ``first``."""
         names = self.stored_names(rows.columns)
         listed = ", ".join(map(self._database.quote, names))
-        with self._staged(rows.toDF(*names), like_columns=listed) as (stage, count):
+        with self._staged(rows, names, like_columns=listed) as (stage, count):
             with self._database.transaction() as database:
                 if first:
                     database.execute(first)
@@ -182,23 +182,22 @@ class DatabaseTable(Table):
 
     @contextmanager
     def _staged(
-        self, rows: DataFrame, like_columns: str | None = None
+        self, rows: DataFrame, names: Sequence[str], like_columns: str | None = None
     ) -> Iterator[tuple[DatabaseTable, int]]:
-        """A helper table that holds exactly ``rows``, and their number. It is gone afterwards.
+        """A short-lived table that holds exactly ``rows`` under ``names``, and their number.
 
         A task whose executor is lost just after its commit runs again and stores its rows twice,
         but Spark counts them once. The two counts then differ and the staging starts over.
         """
         require_flat(rows.schema, f"the table {self.name}")
-        floats = [f.name for f in rows.schema if isinstance(f.dataType, (T.FloatType, T.DoubleType))]
-        rows = rows.withColumns({n: F.when(~is_non_finite(column(n)), column(n)) for n in floats})
+        rows = rows.select(*map(_storable, rows.schema)).toDF(*names)
         for _ in range(_STAGING_ATTEMPTS):
             stage = self._helper()
             try:
                 if like_columns and self._dialect.clone:
-                    names = {"new": stage.name, "table": self.name, "columns": like_columns}
+                    pieces = {"new": stage.name, "table": self.name, "columns": like_columns}
                     with self._database.statements() as database:
-                        database.execute(self._dialect.clone.format_map(names))
+                        database.execute(self._dialect.clone.format_map(pieces))
                 sent, stored = stage._send(rows), stage.count()
                 if sent == stored:
                     yield stage, sent
@@ -228,10 +227,9 @@ class DatabaseTable(Table):
             raise InvalidArgument(f"{self.name} has no partitions; name a date column to refresh by")
         return f" WHERE {self.quoted_column(scope.date_column)} = {slices.sql_literal(scope.day)}"
 
-    def _with_folded_names(self, rows: DataFrame) -> DataFrame:
-        if not self._dialect.upper_case:
-            return rows
-        return rows.toDF(*(name.upper() if name.islower() else name for name in rows.columns))
+    def _new_names(self, rows: DataFrame) -> list[str]:
+        fold = self._dialect.upper_case
+        return [name.upper() if fold and name.islower() else name for name in rows.columns]
 
     def _columns(self) -> list[str] | None:
         with self._database.statements() as database:
@@ -251,3 +249,9 @@ class DatabaseTable(Table):
         if self.exists():
             with self._database.statements() as database:
                 database.execute(f"DROP TABLE {self.name}")
+
+
+def _storable(field: T.StructField) -> Column:
+    value = column(field.name)
+    floating = isinstance(field.dataType, (T.FloatType, T.DoubleType))
+    return F.when(~is_non_finite(value), value) if floating else value

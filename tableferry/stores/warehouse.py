@@ -136,12 +136,14 @@ class WarehouseTable(Table):
         if scope is None or not scope.date_column:
             return f"TRUNCATE TABLE {self._part(scope)}"
         date_column = self._queried.quoted_column(scope.date_column)
-        return f"DELETE FROM {self._part(scope)} WHERE {date_column} = '{scope.day}'"
+        in_partition = f"{self.name} PARTITION {self._partition_name(scope)}"
+        return f"DELETE FROM {in_partition} WHERE {date_column} = '{scope.day}'"
 
     def _part(self, scope: Scope | None) -> str:
-        if scope is None:
-            return self.name
-        return f"{self.name} PARTITION ({self._sql.quote('p' + scope.partition)})"
+        return f"{self.name} PARTITION ({self._partition_name(scope)})" if scope else self.name
+
+    def _partition_name(self, scope: Scope) -> str:
+        return self._sql.quote(f"p{scope.partition}")
 
     def _with_stored_names(self, rows: DataFrame) -> DataFrame:
         return rows.toDF(*self._queried.stored_names(rows.columns))

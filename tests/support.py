@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import math
 import os
-from collections import Counter
+from collections import Counter, namedtuple
 from collections.abc import Iterable
 from pathlib import Path
 from typing import Any
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tableferry.jobs.tables import TABLES, table_path
+from tableferry.stores import Catalog, CatalogTable, Database
+from tableferry.stores.catalog import Partitions
 
 _DUCKDB_TYPES = {
     "varchar": "string",
@@ -41,6 +45,13 @@ def bag(rows: DataFrame | Iterable[Iterable[Any]]) -> Counter:
     return Counter(tuple(map(comparable, row)) for row in found)
 
 
+def table_rows(folder: str, name: str) -> list[tuple]:
+    """A table's rows as named tuples, read without Spark."""
+    table = pq.read_table(table_path(folder, name))
+    row = namedtuple(name, table.column_names)
+    return [row(**values) for values in table.to_pylist()]
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table of a folder."""
     connection = duckdb.connect()
@@ -58,3 +69,23 @@ def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
         wanted, found = bag(expected.fetchall()), bag(actual)
     lacking, surplus = list(wanted - found), list(found - wanted)
     assert (lacking[:3], surplus[:3]) == ([], []), f"{len(lacking)} lacking, {len(surplus)} surplus"
+
+
+def data_files(table: CatalogTable, partitions: Partitions = None) -> set[str]:
+    """The files that hold the rows of some partitions, or of the whole table."""
+    return {row[0] for row in table.read(partitions).select("_metadata.file_path").collect()}
+
+
+def table_names(store: Catalog | Database) -> set[str]:
+    """The names of all tables of a store, in lower case."""
+    if isinstance(store, Catalog):
+        listed = store.query("SHOW TABLES").select("tableName")
+    else:
+        listed = store.query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'")
+    return {name.lower() for (name,) in listed.collect()}
+
+
+def failing_at(rows: DataFrame, key: str, value: Any) -> DataFrame:
+    """The same rows, but the task that reaches the one with this key fails."""
+    spread = rows.repartition(4)
+    return spread.withColumn(key, F.when(F.col(key) == value, F.raise_error("planted")).otherwise(F.col(key)))
