@@ -6,13 +6,14 @@ from tableferry.errors import (
     LoadError,
     MissingTable,
     SchemaMismatch,
+    StatementFailed,
     TableExists,
     VerificationFailed,
 )
 from tableferry.loads.imports import refresh, run_import
-from tableferry.loads.migrate import migrate, migrate_tables, write_records
+from tableferry.loads.migrate import migrate, migrate_tables, read_query, write_table
 from tableferry.loads.outcomes import Outcome
-from tableferry.session import build_session
+from tableferry.session import build_session, local_session
 from tableferry.stores import Batching, CatalogTable, SaveMode, Scope, open_store
 
 __all__ = [
@@ -27,14 +28,17 @@ __all__ = [
     "SaveMode",
     "SchemaMismatch",
     "Scope",
+    "StatementFailed",
     "TableExists",
     "VerificationFailed",
     "build_session",
+    "local_session",
     "migrate",
     "migrate_tables",
     "open_store",
+    "read_query",
     "refresh",
     "register_dialect",
     "run_import",
-    "write_records",
+    "write_table",
 ]

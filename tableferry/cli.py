@@ -1,28 +1,27 @@
 """The command line, for schedulers.
 
-Every command prints one outcome line for each load, ``success N`` or ``error MESSAGE``, and exits
-with 0 only if all succeeded. Passwords never go on the command line: connections are named in a
-JSON file or in a registry table.
+Every command ends with one outcome line for each load or report, ``success N`` or
+``error MESSAGE``, and exits with 0 only if all succeeded. Passwords never go on the command line:
+connections are named in a JSON file or in a registry table.
 """
 
 from __future__ import annotations
 
 import argparse
-import json
 import logging
-from collections.abc import Sequence
-from pathlib import Path
+from collections.abc import Callable, Sequence
+from datetime import date
 from typing import NoReturn
 
 from pyspark.sql import SparkSession
 
-from tableferry.connections import Registry, named_connection
+from tableferry import commands
 from tableferry.errors import InvalidArgument
-from tableferry.loads.imports import run_import
-from tableferry.loads.migrate import migrate, migrate_tables
 from tableferry.loads.outcomes import Outcome
 from tableferry.session import build_session
-from tableferry.stores import Batching, Catalog, Store, open_store
+from tableferry.stores import Batching
+
+_MODES = "append, replace, fail or ignore"
 
 
 class _Parser(argparse.ArgumentParser):
@@ -34,104 +33,75 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit code."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tableferry").setLevel(logging.INFO)
+    call = None
     try:
         arguments = _parser().parse_args(argv)
         spark = SparkSession.getActiveSession() or build_session(
             f"tableferry {arguments.command}", hive=arguments.hive
         )
-        outcomes = arguments.run(spark, arguments)
+        call = commands.Call(spark, arguments)
+        outcomes = arguments.run(call)
     except Exception as error:
-        outcomes = [Outcome.error(error)]
+        outcomes = [Outcome.error(error, *(call.connections if call else ()))]
     print(*outcomes, sep="\n")
     return 0 if all(outcome.ok for outcome in outcomes) else 1
 
 
 def _parser() -> argparse.ArgumentParser:
-    common = _Parser(add_help=False)
+    common, origin, destination, report = (_Parser(add_help=False) for _ in range(4))
     common.add_argument("--hive", action="store_true", help="use the Hive metastore as the catalog")
     names = common.add_mutually_exclusive_group()
     names.add_argument("--connections", metavar="FILE", help="JSON object of named connections")
     names.add_argument("--registry", metavar="TABLE", help="catalog table of named connections")
-
-    copying = _Parser(add_help=False, parents=[common])
-    copying.add_argument("--from", dest="origin", metavar="NAME", help="default: the catalog")
-    copying.add_argument("--to", dest="destination", metavar="NAME", help="default: the catalog")
+    origin.add_argument("--from", dest="origin", metavar="NAME", help="default: the catalog")
+    origin.add_argument("--batch-rows", type=int, default=Batching.rows, metavar="N")
+    origin.add_argument("--split-by", metavar="COLUMN", help="read its ranges in parallel")
+    origin.add_argument("--spread-by", metavar="COLUMN", help="divides very frequent keys")
+    destination.add_argument("--to", metavar="NAME", help="default: the catalog")
+    report.add_argument("--output", metavar="FOLDER", help="write all rows there, as Parquet")
 
     parser = _Parser(prog="tableferry", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
+    subparsers = parser.add_subparsers(dest="command", required=True)
 
-    command = commands.add_parser("import", parents=[common], help="refresh a table or partition")
-    command.set_defaults(run=_import)
+    def add(name: str, run: Callable[..., list[Outcome]], *parents: _Parser) -> _Parser:
+        command = subparsers.add_parser(
+            name, parents=[common, *parents], help=run.__doc__, description=run.__doc__
+        )
+        command.set_defaults(run=run)
+        return command
+
+    command = add("import", commands.import_table, destination)
     command.add_argument("--source", metavar="SQL", help="query over the catalog")
     command.add_argument("--target", metavar="TABLE", help="existing table to refresh")
-    command.add_argument("--to", dest="destination", metavar="NAME", help="default: the catalog")
     command.add_argument("--partition", metavar="TOKEN", help="default: the whole table")
     command.add_argument("--date-column", metavar="COLUMN", help="clear only the token's day")
 
-    command = commands.add_parser("migrate", parents=[copying], help="copy a query's result")
-    command.set_defaults(run=_migrate)
+    command = add("backfill", commands.backfill_days)
+    command.add_argument("--source", metavar="SQL", required=True, help="query over the catalog")
+    command.add_argument("--target", metavar="TABLE", required=True)
+    command.add_argument("--first", metavar="DAY", required=True, type=date.fromisoformat)
+    command.add_argument("--last", metavar="DAY", required=True, type=date.fromisoformat)
+
+    command = add("migrate", commands.migrate_query, origin, destination)
     command.add_argument("--query", metavar="SQL", required=True, help="in the source's own SQL")
     command.add_argument("--table", required=True, help="table to write")
-    command.add_argument("--mode", default="append", help="append, replace, fail or ignore")
+    command.add_argument("--mode", default="append", help=_MODES)
     command.add_argument("--schema", metavar="DDL", help="columns and types to read the result as")
-    command.add_argument("--batch-rows", type=int, default=Batching.rows, metavar="N")
-    command.add_argument("--split-by", metavar="COLUMN", help="read its ranges in parallel")
-    command.add_argument("--spread-by", metavar="COLUMN", help="divides very frequent keys")
     command.add_argument("--partition-by", nargs="+", default=(), metavar="COLUMN")
 
-    command = commands.add_parser("copy", parents=[copying], help="copy whole tables")
-    command.set_defaults(run=_copy)
-    command.add_argument("--mode", default="fail", help="append, replace, fail or ignore")
+    command = add("copy", commands.copy_tables, origin, destination)
+    command.add_argument("--mode", default="fail", help=_MODES)
     command.add_argument("tables", nargs="+", metavar="TABLE")
-    return parser
-
 
-def _import(spark: SparkSession, arguments: argparse.Namespace) -> list[Outcome]:
-    outcome = run_import(
-        spark,
-        source=arguments.source,
-        target=arguments.target,
-        partition=arguments.partition,
-        date_column=arguments.date_column,
-        connection=arguments.destination,
-        registry=_registry(spark, arguments),
-    )
-    return [outcome]
+    command = add("reconcile", commands.reconcile_tables, origin, destination, report)
+    command.add_argument("--source", metavar="TABLE", required=True)
+    command.add_argument("--target", metavar="TABLE", required=True)
+    command.add_argument("--key", metavar="COLUMN", required=True, help="unique in the source")
 
+    add("profile", commands.profile_table, origin, report).add_argument("table")
+    add("compact", commands.compact_table).add_argument("table")
 
-def _migrate(spark: SparkSession, arguments: argparse.Namespace) -> list[Outcome]:
-    origin, destination = _stores(spark, arguments)
-    try:
-        written = migrate(
-            spark,
-            origin,
-            destination,
-            arguments.query,
-            arguments.table,
-            mode=arguments.mode,
-            batching=Batching(arguments.batch_rows, arguments.split_by, arguments.spread_by),
-            schema=arguments.schema,
-            partition_by=arguments.partition_by,
-        )
-    except Exception as error:
-        return [Outcome.error(error, origin.connection, destination.connection)]
-    return [Outcome.success(written.rows)]
-
-
-def _copy(spark: SparkSession, arguments: argparse.Namespace) -> list[Outcome]:
-    stores = _stores(spark, arguments)
-    return list(migrate_tables(spark, *stores, arguments.tables, mode=arguments.mode).values())
-
-
-def _stores(spark: SparkSession, arguments: argparse.Namespace) -> list[Store]:
-    registry = _registry(spark, arguments)
-    return [
-        Catalog(spark) if name is None else open_store(spark, named_connection(registry, name))
-        for name in (arguments.origin, arguments.destination)
-    ]
-
-
-def _registry(spark: SparkSession, arguments: argparse.Namespace) -> Registry:
-    if arguments.registry:
-        return spark.table(arguments.registry)
-    return json.loads(Path(arguments.connections).read_text("utf-8")) if arguments.connections else {}
+    command = add("job", commands.run_job, report)
+    command.add_argument("name", help="module and function, such as audits.reconcile_rows")
+    command.add_argument("--data", metavar="FOLDER", required=True, help="holds the input tables")
+    return parser

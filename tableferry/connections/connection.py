@@ -73,8 +73,8 @@ class Connection:
             "database": self.database,
         }
         template = self.dialect.address
-        lacking = [name for _, name, _, _ in Formatter().parse(template) if name and not pieces[name]]
-        if lacking:
+        needed = (name for _, name, _, _ in Formatter().parse(template) if name)
+        if lacking := [name for name in needed if not pieces[name]]:
             raise InvalidArgument(f"the {self.dialect.name} connection lacks {', '.join(lacking)}")
         return template.format_map(pieces)
 

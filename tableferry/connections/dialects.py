@@ -6,13 +6,33 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from enum import Enum
 
-from tableferry.errors import InvalidArgument
+from pyspark.sql import types as T
+
+from tableferry.errors import InvalidArgument, SchemaMismatch
+
+# The standard SQL type for each of Spark's flat types, by its ``typeName``.
+_STANDARD_TYPES = {
+    "boolean": "BOOLEAN",
+    "byte": "SMALLINT",
+    "short": "SMALLINT",
+    "integer": "INTEGER",
+    "long": "BIGINT",
+    "float": "REAL",
+    "double": "DOUBLE PRECISION",
+    "decimal": "DECIMAL",
+    "date": "DATE",
+    "timestamp": "TIMESTAMP",
+    "timestamp_ntz": "TIMESTAMP",
+    "varchar": "VARCHAR",
+    "string": "CLOB",
+    "binary": "BLOB",
+}
 
 
 class StoreKind(Enum):
     """How Spark reaches a system."""
 
-    DATABASE = "database"
+    JDBC = "jdbc"
     CATALOG = "catalog"
     SQLITE = "sqlite"
     WAREHOUSE = "warehouse"
@@ -25,19 +45,21 @@ class Dialect:
     Attributes:
         address: template over ``{server}`` (the host, with ``:port`` if there is a port),
             ``{host}``, ``{load_port}`` and ``{database}``.
-        jdbc_class: class name of the JDBC driver.
+        jdbc_class: the class of the vendor's JDBC library that opens connections.
         jdbc_properties: JDBC properties that every connection of this type gets.
         quote: the character that quotes identifiers.
         upper_case: whether the database stores unquoted names in upper case.
         rename: statement that renames ``{table}`` to ``{new}``, or unqualified to ``{bare}``.
         clone: statement that creates an empty ``{new}`` with the ``{columns}`` of ``{table}``.
-            Without one, staging tables get Spark's default types.
-        text_type: type of new text columns, where Spark's default is too short.
+            Without one, a staging table gets the types of the rows instead of the target's.
+        count: the function that counts beyond 32 bits.
+        types: column types that differ from standard SQL, by Spark's ``typeName``.
+        max_precision: the most digits that a decimal column can have.
     """
 
     name: str
     address: str
-    kind: StoreKind = StoreKind.DATABASE
+    kind: StoreKind = StoreKind.JDBC
     default_host: str | None = None
     default_port: int | None = None
     jdbc_class: str | None = None
@@ -46,10 +68,30 @@ class Dialect:
     upper_case: bool = False
     rename: str = "ALTER TABLE {table} RENAME TO {bare}"
     clone: str | None = "CREATE TABLE {new} AS SELECT {columns} FROM {table} WHERE 1 = 0"
-    text_type: str | None = None
-
-
-# Address formats, default ports and JDBC class names, as their vendors publish them.
+    count: str = "COUNT"
+    types: Mapping[str, str] = field(default_factory=dict)
+    max_precision: int = 38
+
+    def type_name(self, spark_name: str) -> str:
+        """What this database calls one of Spark's types, without any length or precision."""
+        name = self.types.get(spark_name) or _STANDARD_TYPES.get(spark_name)
+        if name is None:
+            raise SchemaMismatch(f"{self.name} has no column type for {spark_name}")
+        return name
+
+    def column_type(self, data_type: T.DataType) -> str:
+        """The type of a new column that keeps the values of ``data_type`` as they are.
+
+        Spark's own choices would drop the microseconds in MySQL and SQL Server, and in Oracle
+        round doubles to four places and refuse text beyond 255 bytes.
+        """
+        name = self.type_name(data_type.typeName())
+        if isinstance(data_type, T.DecimalType):
+            return f"{name}({min(data_type.precision, self.max_precision)},{data_type.scale})"
+        return f"{name}({data_type.length})" if isinstance(data_type, T.VarcharType) else name
+
+
+# Address formats, default ports, JDBC class names and types, as their vendors publish them.
 MYSQL = Dialect(
     "mysql",
     "jdbc:mysql://{server}/{database}",
@@ -58,19 +100,40 @@ MYSQL = Dialect(
     jdbc_properties={"useCursorFetch": "true", "rewriteBatchedStatements": "true"},
     quote="`",
     rename="RENAME TABLE {table} TO {new}",
+    types={
+        "float": "FLOAT",
+        "timestamp": "DATETIME(6)",
+        "timestamp_ntz": "DATETIME(6)",
+        "string": "LONGTEXT",
+        "binary": "LONGBLOB",
+    },
 )
 POSTGRESQL = Dialect(
     "postgresql",
     "jdbc:postgresql://{server}/{database}",
     jdbc_class="org.postgresql.Driver",
     jdbc_properties={"reWriteBatchedInserts": "true"},
+    types={"timestamp": "TIMESTAMPTZ", "string": "TEXT", "binary": "BYTEA"},
 )
 SQL_SERVER = Dialect(
     "mssql",
     "jdbc:sqlserver://{server};databaseName={database}",
     jdbc_class="com.microsoft.sqlserver.jdbc.SQLServerDriver",
     rename="EXEC sp_rename '{table}', '{bare}'",
-    clone="SELECT {columns} INTO {new} FROM {table} WHERE 1 = 0",
+    # The union keeps an identity column from being one in the copy too.
+    clone=(
+        "SELECT {columns} INTO {new} FROM {table} WHERE 1 = 0 "
+        "UNION ALL SELECT {columns} FROM {table} WHERE 1 = 0"
+    ),
+    count="COUNT_BIG",
+    types={
+        "boolean": "BIT",
+        "timestamp": "DATETIME2(6)",
+        "timestamp_ntz": "DATETIME2(6)",
+        "varchar": "NVARCHAR",
+        "string": "NVARCHAR(MAX)",
+        "binary": "VARBINARY(MAX)",
+    },
 )
 ORACLE = Dialect(
     "oracle",
@@ -78,7 +141,13 @@ ORACLE = Dialect(
     default_port=1521,
     jdbc_class="oracle.jdbc.OracleDriver",
     upper_case=True,
-    text_type="VARCHAR(4000)",
+    types={
+        "boolean": "NUMBER(1)",
+        "long": "NUMBER(19)",
+        "float": "BINARY_FLOAT",
+        "double": "BINARY_DOUBLE",
+        "varchar": "VARCHAR2",
+    },
 )
 ORACLE_BY_SID = replace(ORACLE, address="jdbc:oracle:thin:@{server}:{database}")
 HIVE = Dialect(
@@ -88,7 +157,8 @@ HIVE = Dialect(
     default_host="localhost",
     default_port=10000,
 )
-SQLITE = Dialect("sqlite", "sqlite:///{database}", StoreKind.SQLITE)
+# In double quotes, SQLite would take an unknown column for text.
+SQLITE = Dialect("sqlite", "sqlite:///{database}", StoreKind.SQLITE, quote="`")
 WAREHOUSE = Dialect("warehouse", "{host}:{load_port}", StoreKind.WAREHOUSE)
 EMBEDDED_DERBY = Dialect(
     "derby",
@@ -97,6 +167,7 @@ EMBEDDED_DERBY = Dialect(
     upper_case=True,
     rename="RENAME TABLE {table} TO {bare}",
     clone=None,
+    max_precision=31,
 )
 
 _registered = {

@@ -21,5 +21,9 @@ class MissingTable(LoadError):
     """The load needs an existing table and found none."""
 
 
+class StatementFailed(LoadError):
+    """A database refused a connection or a statement. An open transaction was rolled back."""
+
+
 class VerificationFailed(LoadError):
     """What was stored is not what was sent, so the load was not completed."""

@@ -1,4 +1,4 @@
-"""Strict conversions of text. Where Spark's casts would guess or fail, these give null."""
+"""Conversions to and from text. Where Spark's casts would guess or fail, the parsers give null."""
 
 from __future__ import annotations
 
@@ -29,6 +29,13 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def exact_text(value: Column, data_type: T.DataType) -> Column:
+    """A flat value as text from which a cast restores it, in a session of any time zone."""
+    if isinstance(data_type, T.TimestampType):
+        return F.date_format(value, "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX")
+    return value.cast("string")
+
+
 def parse_iso_date(text: Column) -> Column:
     """A real date of the years 0001 to 9999, written exactly ``yyyy-MM-dd``."""
     return F.when(matches(text, _ISO_DATE), text.try_cast("date"))

@@ -34,6 +34,14 @@ def start_of_hour(moment: Column) -> Column:
     return midnight + F.make_dt_interval(hours=hours)
 
 
+def start_of_period(moment: Column, period: str) -> Column:
+    """The date on which the moment's ``day``, ``week`` or ``month`` begins."""
+    if period not in ("day", "week", "month"):
+        raise InvalidArgument(f"unknown period {period!r}; use day, week or month")
+    day = moment.cast("date")
+    return day if period == "day" else F.trunc(day, period)
+
+
 def day_token(day: Column) -> Column:
     """The ``yyyyMMdd`` token that names a daily partition; null for null."""
     return F.replace(day.cast("date").cast("string"), F.lit("-"), F.lit(""))

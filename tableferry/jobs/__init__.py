@@ -1,6 +1,6 @@
 """A retailer's loads and reports, built from the rest of the library.
 
-Each job takes a session and a folder with one Parquet table for each name in
+A batch job takes a session and a folder with one Parquet table for each name in
 :data:`tableferry.jobs.tables.TABLES`, and returns a DataFrame. That folder is only read: a job that
 loads something does so in a fresh :class:`~tableferry.jobs.workspace.Workspace` and returns what it
 finds stored there afterwards.

@@ -10,6 +10,7 @@ from tableferry.jobs.tables import (
     LATEST_LINES_SQL,
     WAREHOUSE_LINES_SQL,
     read_table,
+    read_tables,
     warehouse_lines,
 )
 from tableferry.operators import reconcile
@@ -30,8 +31,8 @@ _ORDER_VALUES = (
 )
 
 
-def _orders_and_copy(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "source_orders"), read_table(spark, data_dir, "replica_orders")
+def _orders_and_copy(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return read_tables(spark, data_dir, "source_orders", "replica_orders")
 
 
 def reconcile_partition_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +46,8 @@ PARTITION_TOTALS_SQL = f"""
 WITH s AS (SELECT p, count(*) AS n, sum(hs_wq_amt) AS amt FROM ({WAREHOUSE_LINES_SQL}) GROUP BY p),
 t AS (SELECT p, count(*) AS n, sum(hs_wq_amt) AS amt FROM wh_order_items GROUP BY p)
 SELECT coalesce(s.p, t.p) AS p, coalesce(s.n, 0) AS source_rows, coalesce(t.n, 0) AS target_rows,
-    coalesce(s.amt, 0)::DECIMAL(28,2) AS source_amt, coalesce(t.amt, 0)::DECIMAL(28,2) AS target_amt,
+    coalesce(s.amt, 0)::DECIMAL(28,2) AS source_amt,
+    coalesce(t.amt, 0)::DECIMAL(28,2) AS target_amt,
     CASE WHEN t.n IS NULL THEN 'missing' WHEN s.n IS NULL THEN 'extra'
         WHEN s.n <> t.n THEN 'rows_differ' WHEN source_amt <> target_amt THEN 'amount_differs'
         ELSE 'equal' END AS verdict
@@ -135,9 +137,8 @@ FROM wh_order_items GROUP BY line_id HAVING count(*) > 1
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ids of orders, stores and items that rows use but their master tables lack."""
-    lines, orders, stores, items = (
-        read_table(spark, data_dir, name)
-        for name in ("order_item_daily", "source_orders", "store_dim", "item_dim")
+    lines, orders, stores, items = read_tables(
+        spark, data_dir, "order_item_daily", "source_orders", "store_dim", "item_dim"
     )
     return orphans(
         {
@@ -167,10 +168,9 @@ def order_totals_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the orders whose total is absent or is not the sum of their lines' latest versions."""
     lines = read_table(spark, data_dir, "order_item_daily")
     versions = lines.select("line_id", "etl_time", "order_id", "hs_wq_amt")
-    sums = (
-        latest_per_key(versions, ["line_id"], "etl_time")
-        .groupBy("order_id")
-        .agg(F.count(F.lit(1)).alias("line_count"), money_sum_or_zero("hs_wq_amt").alias("line_amt"))
+    latest = latest_per_key(versions, ["line_id"], "etl_time")
+    sums = latest.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("line_count"), money_sum_or_zero("hs_wq_amt").alias("line_amt")
     )
     totals = read_table(spark, data_dir, "source_orders").select("order_id", "total_amt")
     return (

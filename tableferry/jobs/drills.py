@@ -3,27 +3,26 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.errors import TableExists
-from tableferry.frames import from_tuples, labelled
+from tableferry.frames import from_tuples, labelled, stacked
 from tableferry.functions.numbers import money_sum
 from tableferry.functions.text import matches, parse_date
-from tableferry.jobs.refreshes import SALES_TOKEN, lines_query
-from tableferry.jobs.tables import SALES_DAY, line_totals
+from tableferry.jobs.refreshes import lines_query
+from tableferry.jobs.tables import SALES_DAY, SALES_TOKEN, line_totals
 from tableferry.jobs.workspace import Workspace
 from tableferry.loads.imports import run_import
-from tableferry.loads.partitions import Archival
+from tableferry.loads.maintenance import Archival
 from tableferry.loads.resume import ResumableCopy
 from tableferry.operators.keys import join_on_key
 
 
 def import_entry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Call the import entry point with four faulty argument sets, then once for each kind of refresh.
+    """Call the import entry point in four faulty ways, then once for each kind of refresh.
 
     Reports each call's outcome and the size of the whole target after it.
     """
@@ -54,14 +53,15 @@ def import_entry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def migrate_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the orders under the modes ``fail`` and ``ignore`` to missing, empty and filled tables."""
+    """Write the orders in the modes ``fail`` and ``ignore`` to missing, empty and filled tables."""
     workspace = Workspace(spark, data_dir)
     orders, earlier = (
         workspace.read(name).select("order_id", "total_amt")
         for name in ("source_orders", "replica_orders")
     )
 
-    def attempt(mode: str, state: str) -> DataFrame:
+    outcomes, stored = [], []
+    for mode, state in product(("fail", "ignore"), ("missing", "empty", "filled")):
         target = workspace.table(f"orders_{mode}_{state}")
         if state == "empty":
             target.create_if_missing(earlier.schema)
@@ -71,16 +71,14 @@ def migrate_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
             outcome = "skipped" if target.write(orders, mode).skipped else "written"
         except TableExists:
             outcome = "error"
-        return target.read().agg(
-            F.lit(mode).alias("save_mode"),
-            F.lit(state).alias("target_state"),
-            F.lit(outcome).alias("outcome"),
-            F.count(F.lit(1)).alias("target_rows"),
-            money_sum("total_amt").alias("target_amt"),
-        )
-
-    cases = product(("fail", "ignore"), ("missing", "empty", "filled"))
-    return reduce(DataFrame.union, (attempt(mode, state) for mode, state in cases))
+        outcomes.append((target.name, mode, state, outcome))
+        stored.append(target.read().withColumn("name", F.lit(target.name)))
+
+    columns = "name string, save_mode string, target_state string, outcome string"
+    measures = F.count(F.lit(1)).alias("target_rows"), money_sum("total_amt").alias("target_amt")
+    totals = stacked(stored).groupBy("name").agg(*measures)
+    report = from_tuples(spark, outcomes, columns).join(totals, "name", "left")
+    return report.fillna({"target_rows": 0}).drop("name")
 
 
 SAVE_MODE_OUTCOMES_SQL = """

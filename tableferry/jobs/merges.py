@@ -12,13 +12,14 @@ from tableferry.jobs.tables import (
     ORDER_LOG,
     WAREHOUSE_LINES_SQL,
     WAREHOUSE_LOADED_AT,
+    read_tables,
     warehouse_lines,
 )
 from tableferry.jobs.workspace import Workspace
 from tableferry.loads.ledgers import AppliedLabels
-from tableferry.loads.merge import append_newer, apply_changes, upsert
+from tableferry.loads.merge import append_newer, apply_changes, mirror, upsert
 from tableferry.loads.totals import RunningTotals
-from tableferry.operators.changes import state_history
+from tableferry.operators.changes import derive_changes, state_history
 
 
 def append_since_high_mark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,14 +70,42 @@ CURRENT_ORDERS_SQL = f"""
 WITH last AS ({LAST_CHANGES_SQL})
 SELECT order_id, store_id, status, total_amt, change_id AS last_change_id FROM last WHERE op <> 'D'
 UNION ALL
-SELECT order_id, store_id, status, total_amt, NULL FROM source_orders ANTI JOIN last USING (order_id)
+SELECT order_id, store_id, status, total_amt, NULL
+FROM source_orders ANTI JOIN last USING (order_id)
 """
 
 
+def derive_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out the inserts, updates and deletes that would turn the copy into the source."""
+    copy, orders = read_tables(spark, data_dir, "replica_orders", "source_orders")
+    return derive_changes(copy, orders, "order_id")
+
+
+DERIVED_CHANGES_SQL = """
+WITH copies AS (SELECT order_id, list(r) AS stored FROM replica_orders r GROUP BY order_id)
+SELECT s.*, if(stored IS NULL, 'I', 'U') AS op
+FROM source_orders s LEFT JOIN copies USING (order_id) WHERE stored IS DISTINCT FROM [s]
+UNION ALL BY NAME
+SELECT order_id, 'D' AS op FROM copies ANTI JOIN source_orders USING (order_id)
+"""
+
+
+def resync_replica(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make the copy of the orders equal to its source, taking over only the orders that differ."""
+    workspace = Workspace(spark, data_dir)
+    target = workspace.working_copy("replica_orders")
+    mirror(target, workspace.read("source_orders"), "order_id")
+    return target.read()
+
+
+MIRRORED_ORDERS_SQL = "SELECT * FROM source_orders"
+
+
 def load_latest_line_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one row per order line over two loads; a correction may move a line to another day."""
     workspace = Workspace(spark, data_dir)
-    lines, target = warehouse_lines(workspace.read("order_item_daily")), workspace.table("lines", ["p"])
+    lines = warehouse_lines(workspace.read("order_item_daily"))
+    target = workspace.table("lines", ["p"])
     earlier = F.col("etl_time") < wall_clock(WAREHOUSE_LOADED_AT)
     for load in (lines.where(earlier), lines.where(~earlier)):
         upsert(target, load, ["line_id"], "etl_time")
@@ -137,7 +166,8 @@ WITH events AS (
     SELECT order_id, NULL::BIGINT AS change_id, struct_pack(store_id, status, total_amt) AS state
     FROM source_orders
     UNION
-    SELECT order_id, change_id, CASE WHEN op <> 'D' THEN struct_pack(store_id, status, total_amt) END
+    SELECT order_id, change_id,
+        CASE WHEN op <> 'D' THEN struct_pack(store_id, status, total_amt) END
     FROM order_changes WHERE order_id IS NOT NULL AND op IN ('I', 'U', 'D')
 ), turns AS (
     SELECT * FROM events
@@ -149,6 +179,7 @@ WITH events AS (
 )
 SELECT order_id,
     (row_number() OVER (PARTITION BY order_id ORDER BY change_id NULLS FIRST))::INT AS version_no,
-    state.store_id, state.status, state.total_amt, change_id AS from_change_id, ended AS to_change_id
+    state.store_id, state.status, state.total_amt,
+    change_id AS from_change_id, ended AS to_change_id
 FROM periods WHERE state IS NOT NULL
 """

@@ -1,62 +1,35 @@
-"""Jobs that copy a query's result, records or whole tables into another system."""
+"""Jobs that copy a query's result, records or whole tables into the catalog."""
 
 from __future__ import annotations
 
 from dataclasses import astuple
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.errors import SchemaMismatch
-from tableferry.frames import from_tuples, labelled
+from tableferry.frames import from_tuples, labelled, stacked
 from tableferry.functions.numbers import is_non_finite
 from tableferry.functions.text import ascii_lower, empty_to_null
-from tableferry.jobs.tables import ORDERS_SINCE, SALES_DAY, TABLES, line_totals, read_table
+from tableferry.jobs.tables import ORDERS_SINCE, TABLES, line_totals, read_table
 from tableferry.jobs.workspace import Workspace
 from tableferry.loads.migrate import audited_append, migrate, migrate_tables, with_ancestors
 from tableferry.loads.routing import DESTINATION, FOLDER, FanOut, load_records, load_screened
 from tableferry.operators.constraints import REASONS, ForeignKey, with_known_flag, with_reasons
-from tableferry.operators.nesting import flatten_structs, unnest_array
 from tableferry.operators.profile import null_cells
 from tableferry.sources.declared import apply_schema
 from tableferry.sources.load_files import export_load_files, read_load_files
 
 RECENT_ORDER = f"create_date > TIMESTAMP_NTZ '{ORDERS_SINCE}'"
 
-SALES_RECORD = "cdate date, store_id bigint, item_id bigint, hs_wq_amt decimal(18,2), channel string"
+SALES_RECORD = (
+    "cdate date, store_id bigint, item_id bigint, hs_wq_amt decimal(18,2), channel string"
+)
 STOCK_COUNT = (
     "count_id bigint, store_no bigint, item_no bigint, count_date date, "
     "qty decimal(12,3), unit_cost decimal(12,2)"
 )
 
 
-def item_sales_query(table: str, condition: str = "true") -> str:
-    """The query that totals a table of order lines by day, store and item."""
-    return f"""
-        SELECT cdate, store_id, item_id, CAST(sum(hs_wq_amt) AS DECIMAL(28,2)) AS hs_wq_amt
-        FROM {table}
-        WHERE {condition}
-        GROUP BY cdate, store_id, item_id
-    """
-
-
-def migrate_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total one day's sales by store and item in the catalog, and append them to a database."""
-    workspace = Workspace(spark, data_dir)
-    workspace.register("order_item_daily")
-    target, table = workspace.database("target"), workspace.unique("item_sales")
-    query = item_sales_query("order_item_daily", f"cdate = DATE '{SALES_DAY}'")
-    migrate(spark, workspace.catalog, target, query, table)
-    return target.table(table).read()
-
-
-DAILY_SALES_SQL = """
-SELECT cdate, store_id, item_id, sum(hs_wq_amt)::DECIMAL(28,2) AS hs_wq_amt
-FROM order_item_daily WHERE cdate = DATE '2025-04-20' GROUP BY ALL
-"""
-
-
 def migrate_replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the copy of the orders, columns and all, by their totals per store and status."""
     workspace = Workspace(spark, data_dir)
@@ -114,31 +87,6 @@ FROM typed
 """
 
 
-def migrate_nested_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move the item master to a database, which refuses it until it is flat: a row per barcode."""
-    workspace = Workspace(spark, data_dir)
-    items = workspace.read("item_dim")
-    target = workspace.database("target").table(workspace.unique("item_barcodes"))
-    try:
-        target.write(items)
-    except SchemaMismatch:
-        flat = flatten_structs(unnest_array(items, "barcodes", position="barcode_no", element="barcode"))
-        key = ["item_id", "barcode_no", "barcode"]
-        target.write(flat.select(*key, *flat.drop(*key).columns))
-    return target.read()
-
-
-ITEM_BARCODES_SQL = """
-WITH numbered AS (
-    SELECT *, unnest(CASE WHEN len(barcodes) > 0 THEN range(1, len(barcodes) + 1) ELSE [0] END) AS n
-    FROM item_dim
-)
-SELECT item_id, n::INT AS barcode_no, barcodes[n] AS barcode, item_name, category, list_price,
-    pack.unit AS pack_unit, pack.per_case AS pack_per_case
-FROM numbered
-"""
-
-
 def migrate_many_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy a list of tables to another catalog database, and report on each from its stored copy.
 
@@ -156,14 +104,16 @@ def migrate_many_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def measured(name: str) -> DataFrame:
         stored = target.table(name).read()
-        return stored.agg(F.lit(name), F.count(F.lit(1)), F.lit(len(stored.columns)), null_cells(stored))
-
-    none = from_tuples(
-        spark, [], "table_name string, target_rows bigint, column_count int, null_cells bigint"
-    )
-    copies = reduce(DataFrame.union, (measured(n) for n, end in outcomes.items() if end.ok), none)
+        return stored.agg(
+            F.lit(name).alias("table_name"),
+            F.count(F.lit(1)).alias("target_rows"),
+            F.lit(len(stored.columns)).alias("column_count"),
+            null_cells(stored).alias("null_cells"),
+        )
+
+    copies = stacked(measured(name) for name, end in outcomes.items() if end.ok)
     return report.join(copies, "table_name", "left").select(
-        "table_name", "status", "source_rows", *none.columns[1:], "message"
+        "table_name", "status", "source_rows", *copies.columns[1:], "message"
     )
 
 
@@ -249,7 +199,7 @@ FROM order_item_daily LEFT JOIN store_dim USING (store_id) GROUP BY ALL
 
 
 def validated_load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the orders that a stricter target accepts, and quarantine the rest with their reasons."""
+    """Load the orders that a stricter target accepts, and quarantine the rest with reasons."""
     workspace = Workspace(spark, data_dir)
     store = ForeignKey(
         workspace.read("source_orders"), "store_id", workspace.read("store_dim"), "store_id"

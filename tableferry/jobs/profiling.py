@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableferry.connections.dialects import MYSQL, ORACLE, POSTGRESQL, SQL_SERVER
 from tableferry.functions.numbers import floor_div
 from tableferry.functions.times import seconds_between
 from tableferry.jobs.tables import read_table
 from tableferry.operators import sketches
 from tableferry.operators.profile import profile_columns
+from tableferry.plans.columns import propose_columns
 from tableferry.plans.ranges import batch_ranges, split_points
 from tableferry.sources.records import infer_columns
 
@@ -52,6 +54,12 @@ ORDER_PROFILE_SQL = " UNION ALL ".join(
 )
 
 
+def propose_target_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size the columns of a table for the orders, in the types of each kind of database server."""
+    orders = read_table(spark, data_dir, "source_orders")
+    return propose_columns(orders, [MYSQL, ORACLE, POSTGRESQL, SQL_SERVER])
+
+
 def plan_batch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the order lines into ranges of order ids with about 10,000 rows each."""
     return batch_ranges(read_table(spark, data_dir, "order_item_daily"), "order_id", 10_000)
@@ -73,7 +81,8 @@ def approx_split_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct lines, orders and items of each day, and of all days together."""
     keys = {"approx_lines": "line_id", "approx_orders": "order_id", "approx_items": "item_id"}
-    counts = sketches.distinct_counts(read_table(spark, data_dir, "order_item_daily"), "cdate", keys)
+    lines = read_table(spark, data_dir, "order_item_daily")
+    counts = sketches.distinct_counts(lines, "cdate", keys)
     level = F.when(F.col("overall"), "all").otherwise("day")
     return counts.select(level.alias("level"), "cdate", "row_count", *keys)
 

@@ -7,9 +7,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.jobs.migrations import DAILY_SALES_SQL, item_sales_query
+from tableferry.frames import stacked
 from tableferry.jobs.tables import (
     SALES_DAY,
+    SALES_TOKEN,
     WAREHOUSE_COLUMNS,
     WAREHOUSE_LINES_SQL,
     WAREHOUSE_LOADED_AT,
@@ -19,13 +20,11 @@ from tableferry.jobs.tables import (
 from tableferry.jobs.workspace import Workspace
 from tableferry.loads.imports import refresh
 from tableferry.loads.ledgers import LoadMarks
-from tableferry.loads.migrate import migrate
+from tableferry.loads.maintenance import RestorePoint, compact
 from tableferry.loads.partitions import accounted_refresh, backfill, refresh_arrivals, repair
 from tableferry.operators.keys import join_on_key
 from tableferry.scratch import materialize
-from tableferry.stores import Batching, CatalogTable, Scope
-
-SALES_TOKEN = f"{SALES_DAY:%Y%m%d}"
+from tableferry.stores import CatalogTable, Scope
 
 # A day's load takes the lines sold on that day, and those of any day that arrived on it.
 _SOLD_OR_ARRIVED = f"""
@@ -86,8 +85,8 @@ UNION ALL {_DAY_LOAD_SQL}
 def refresh_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh one day by date, and count each partition's rows before, removed, added and after."""
     workspace = Workspace(spark, data_dir)
-    rows = warehouse_lines(workspace.read("order_item_daily").where(_SOLD_OR_ARRIVED))
-    return accounted_refresh(workspace.warehouse(), rows, Scope(SALES_TOKEN, date_column="cdate"))
+    scope = Scope(SALES_TOKEN, date_column="cdate")
+    return accounted_refresh(workspace.warehouse(), _day_load(workspace), scope)
 
 
 ROW_ACCOUNTING_SQL = f"""
@@ -125,7 +124,8 @@ def refresh_from_own_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean a partition that was loaded twice, by reloading it from its own distinct rows."""
     target = Workspace(spark, data_dir).warehouse()
     doubled = "20250314"
-    refresh(spark, f"SELECT DISTINCT * FROM {target.name} WHERE p = '{doubled}'", target.name, doubled)
+    source = f"SELECT DISTINCT * FROM {target.name} WHERE p = '{doubled}'"
+    refresh(spark, source, target.name, doubled)
     return target.read()
 
 
@@ -214,7 +214,8 @@ def repair_differing_partitions(spark: SparkSession, data_dir: str) -> DataFrame
 REPAIRED_PARTITIONS_SQL = f"""
 WITH lines AS ({WAREHOUSE_LINES_SQL}),
 differing AS (
-    (FROM lines EXCEPT ALL FROM wh_order_items) UNION ALL (FROM wh_order_items EXCEPT ALL FROM lines)
+    (FROM lines EXCEPT ALL FROM wh_order_items)
+    UNION ALL (FROM wh_order_items EXCEPT ALL FROM lines)
 ), wanted AS (SELECT p, count(*) AS n, sum(hs_wq_amt) AS amount FROM lines GROUP BY p),
 stored AS (SELECT p, count(*) AS n, sum(hs_wq_amt) AS amount FROM wh_order_items GROUP BY p)
 SELECT coalesce(wanted.p, stored.p) AS p,
@@ -227,25 +228,58 @@ FROM wanted FULL JOIN stored ON wanted.p IS NOT DISTINCT FROM stored.p
 """
 
 
-def refresh_daily_sales_in_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace one day's item sales in a database table; twice, as a retrying scheduler would."""
+def compact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh one day, and merge the small files that its late lines leave in earlier partitions.
+
+    Totals what is stored afterwards by partition: no row may be lost or doubled on the way.
+    """
     workspace = Workspace(spark, data_dir)
-    workspace.register("wh_order_items", "order_item_daily")
-    database, table = workspace.database("target"), workspace.unique("item_sales")
-    migrate(spark, workspace.catalog, database, item_sales_query("wh_order_items"), table)
-    lines = workspace.table("order_item_daily").name
-    day = item_sales_query(lines, f"cdate = DATE '{SALES_DAY}'")
-    for _ in range(2):
-        refresh(spark, day, table, SALES_TOKEN, date_column="cdate", connection=database)
-    return database.table(table, batching=Batching(split_by="item_id", spread_by="store_id")).read()
-
-
-REFRESHED_ITEM_SALES_SQL = f"""
-SELECT cdate, store_id, item_id, sum(hs_wq_amt)::DECIMAL(28,2) AS hs_wq_amt
-FROM wh_order_items WHERE cdate IS DISTINCT FROM DATE '2025-04-20' GROUP BY ALL
-UNION ALL {DAILY_SALES_SQL}
+    target = workspace.warehouse()
+    target.refresh(_day_load(workspace), Scope(SALES_TOKEN))
+    compact(target)
+    return target.read().groupBy("p").agg(*line_totals())
+
+
+TOTALS_AFTER_COMPACTION_SQL = f"""
+SELECT p, count(*) AS row_count, sum(hs_wq_amt)::DECIMAL(28,2) AS amount
+FROM ({AFTER_PARTITION_TRUNCATE_SQL}) GROUP BY p
 """
 
 
+def undo_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh one day behind a restore point, and take the refresh back, late lines included.
+
+    Reports each partition's rows while the refresh was in force, and what it holds in the end.
+    """
+    workspace = Workspace(spark, data_dir)
+    target, rows = workspace.warehouse(), _day_load(workspace)
+    before = RestorePoint(target, workspace.table("restore_point"))
+    before.save({SALES_TOKEN, *target.partitions_of(rows)})
+    target.refresh(rows, Scope(SALES_TOKEN))
+    refreshed = materialize(target.read().groupBy("p").count())
+    before.restore()
+    both = stacked([refreshed, _stored_totals(target)])
+    return both.groupBy("p").agg(
+        F.coalesce(F.sum("count"), F.lit(0)).alias("rows_refreshed"),
+        F.coalesce(F.sum("rows_after"), F.lit(0)).alias("rows_restored"),
+        F.max("amount_after").alias("amount_restored"),
+    )
+
+
+TOTALS_AROUND_UNDO_SQL = f"""
+SELECT p, count(*) FILTER (refreshed) AS rows_refreshed,
+    count(*) FILTER (NOT refreshed) AS rows_restored,
+    (sum(hs_wq_amt) FILTER (NOT refreshed))::DECIMAL(28,2) AS amount_restored
+FROM (
+    SELECT true AS refreshed, * FROM ({AFTER_PARTITION_TRUNCATE_SQL})
+    UNION ALL SELECT false, * FROM wh_order_items
+) GROUP BY p
+"""
+
+
+def _day_load(workspace: Workspace) -> DataFrame:
+    return warehouse_lines(workspace.read("order_item_daily").where(_SOLD_OR_ARRIVED))
+
+
 def _stored_totals(target: CatalogTable) -> DataFrame:
     return target.read().groupBy("p").agg(*line_totals("rows_after", "amount_after"))

@@ -28,12 +28,9 @@ _SUMMARY_LAYERS = (
     Layer(
         "sales_detail",
         """
-        SELECT line_id, latest.*
+        SELECT latest.*
         FROM (
-            SELECT line_id, max_by(
-                struct(order_id, cdate, store_id, item_id, qty, hs_wq_amt, channel, remark, etl_time),
-                etl_time
-            ) AS latest
+            SELECT max_by(struct(*), etl_time) AS latest
             FROM order_item_daily
             GROUP BY line_id
         )
@@ -104,7 +101,7 @@ FROM levels GROUP BY ALL
 
 
 def month_to_date(lines: DataFrame) -> DataFrame:
-    """For each store and day with sales: that day's amount, and the month's amount and orders so far.
+    """For each store and day with sales: its amount, and the month's amount and orders so far.
 
     A running count of distinct orders would have to carry all of a store's orders along. Instead,
     each order is counted on its first day in the month, which leaves a running sum over at most 31
@@ -121,7 +118,9 @@ def month_to_date(lines: DataFrame) -> DataFrame:
         dated.select("cdate", "store_id", "hs_wq_amt")
         .unionByName(first_days.select("cdate", "store_id", "order_id"), allowMissingColumns=True)
         .groupBy("cdate", "store_id")
-        .agg(money_sum_or_zero("hs_wq_amt").alias("day_amt"), F.count("order_id").alias("new_orders"))
+        .agg(
+            money_sum_or_zero("hs_wq_amt").alias("day_amt"), F.count("order_id").alias("new_orders")
+        )
     )
     so_far = Window.partitionBy("store_id", month).orderBy("cdate")
     return days.select(

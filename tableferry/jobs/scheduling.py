@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from tableferry.connections import resolve_targets
 from tableferry.functions.times import wall_clock
-from tableferry.jobs.tables import read_table
+from tableferry.jobs.tables import read_table, read_tables
 from tableferry.monitoring import outcomes
 from tableferry.monitoring.clashes import clashing_runs
+from tableferry.monitoring.concurrency import peak_loads
 from tableferry.monitoring.durations import DurationModel, timed_runs
+from tableferry.monitoring.freshness import stale_jobs
 from tableferry.monitoring.volumes import daily_counts, forecast_counts
 from tableferry.plans import dependencies
 
@@ -33,8 +35,8 @@ ON reader.name = writer.target_table AND reader.job_id <> writer.job_id
 """
 
 
-def _runs_and_jobs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "load_runs"), read_table(spark, data_dir, "load_jobs")
+def _runs_and_jobs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return read_tables(spark, data_dir, "load_runs", "load_jobs")
 
 
 def resolve_job_connections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +84,8 @@ def run_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RUN_OUTCOMES_SQL = f"""
 SELECT started_at::DATE AS run_date, target_db, count(*) AS runs, count(loaded_rows) AS successes,
-    count(*) FILTER (starts_with(out_line, 'error')) AS errors, runs - successes - errors AS unclear,
+    count(*) FILTER (starts_with(out_line, 'error')) AS errors,
+    runs - successes - errors AS unclear,
     coalesce(sum(loaded_rows), 0)::BIGINT AS reported_rows
 FROM ({_RUNS_SQL}) LEFT JOIN load_jobs USING (job_id) GROUP BY run_date, target_db
 """
@@ -90,7 +93,8 @@ FROM ({_RUNS_SQL}) LEFT JOIN load_jobs USING (job_id) GROUP BY run_date, target_
 
 def loads_to_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the days, loaded in April 2025, that a daily job skipped or last failed on."""
-    return outcomes.owed_loads(*_runs_and_jobs(spark, data_dir), date(2025, 3, 31), date(2025, 4, 29))
+    runs, jobs = _runs_and_jobs(spark, data_dir)
+    return outcomes.owed_loads(runs, jobs, date(2025, 3, 31), date(2025, 4, 29))
 
 
 OWED_LOADS_SQL = f"""
@@ -127,6 +131,47 @@ WHERE a.run_id < b.run_id AND a.t0 < b.t1 AND b.t0 < a.t1 AND (a.token = b.token
 """
 
 
+def peak_concurrent_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the most runs and executors that each target connection had to serve at once."""
+    return peak_loads(*_runs_and_jobs(spark, data_dir))
+
+
+PEAK_LOADS_SQL = """
+WITH runs AS (
+    SELECT target_db, started_at, finished_at, greatest(executors, 0) AS size
+    FROM load_runs JOIN load_jobs USING (job_id) WHERE finished_at > started_at
+), levels AS (
+    SELECT target_db, moment, count(*) AS n, sum(size) AS workers
+    FROM (SELECT DISTINCT target_db, started_at AS moment FROM runs) JOIN runs USING (target_db)
+    WHERE started_at <= moment AND moment < finished_at GROUP BY ALL
+)
+SELECT target_db, max(n) AS peak_runs, first(moment ORDER BY n DESC, moment) AS peak_at,
+    max(workers)::BIGINT AS peak_executors
+FROM levels GROUP BY target_db
+"""
+
+
+def stale_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the loads that have not succeeded since one of their source tables was last loaded."""
+    return stale_jobs(*_runs_and_jobs(spark, data_dir))
+
+
+STALE_LOADS_SQL = f"""
+WITH successes AS (
+    SELECT * FROM ({_RUNS_SQL}) JOIN load_jobs USING (job_id) WHERE loaded_rows IS NOT NULL
+), reads AS (
+    SELECT job_id, target_table AS own, unnest(source_tables) AS name,
+        (SELECT max(started_at) FROM successes s WHERE s.job_id = j.job_id) AS last_read_at
+    FROM load_jobs j
+)
+SELECT reads.job_id, last_read_at, count(DISTINCT name) AS newer_inputs,
+    max(finished_at) AS newest_input_at
+FROM reads JOIN successes ON target_table = name
+WHERE name IS DISTINCT FROM own AND finished_at > coalesce(last_read_at, '-infinity')
+GROUP BY ALL
+"""
+
+
 def row_count_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag successes that loaded under half or over twice the median of the job's last seven."""
     return outcomes.count_anomalies(read_table(spark, data_dir, "load_runs"))
@@ -168,7 +213,7 @@ FROM longest
 
 
 def downstream_reload_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the loads that must run again because they failed last time, or build on one that did."""
+    """Find the loads to run again: those that failed last time, and all that build on them."""
     runs, jobs = _runs_and_jobs(spark, data_dir)
     return dependencies.downstream(jobs, outcomes.failed_jobs(runs))
 
@@ -214,7 +259,7 @@ def predict_load_duration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_loaded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each daily job's row counts for the week from 23 April 2025, beside the real ones."""
+    """Forecast each daily job's row counts for the week from 23 April 2025; show the real ones."""
     counts = daily_counts(read_table(spark, data_dir, "load_runs"))
     forecast = forecast_counts(counts, date(2025, 4, 23))
     return forecast.join(counts, ["job_id", "partition_date"], "left").select(

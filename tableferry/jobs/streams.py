@@ -1,18 +1,20 @@
 """The retailer's streaming loads.
 
-Each function makes a sink that :func:`tableferry.streaming.start` or
-:func:`tableferry.streaming.drain` feeds from a stream with one of the schemas below. A sink creates
-its tables in the given catalog database. No row is ever too late, and neither the order of
-arrival nor a restart changes the result.
+Each function takes a stream with the schema of one of :data:`tableferry.jobs.tables.TABLES` and
+returns a load that is ready to be started. Its tables are created in the given catalog database.
+No row is ever too late, and neither the order of arrival nor a restart changes the result.
+
+A delivery reads or rewrites the partitions that it touches. Where ``period`` is on offer, choose
+``day``, ``week`` or ``month`` so that a partition is not much larger than a delivery.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.numbers import floor_div, money_sum
-from tableferry.functions.times import seconds_between, start_of_hour
+from tableferry.functions.times import seconds_between, start_of_hour, start_of_period
 from tableferry.jobs.tables import ORDER_LOG, warehouse_lines
 from tableferry.loads.merge import append_unseen
 from tableferry.loads.totals import RunningTotals
@@ -21,115 +23,114 @@ from tableferry.operators.reconcile import both_sides, side_counts
 from tableferry.scratch import Scratch
 from tableferry.sources.records import check_required_keys
 from tableferry.stores import Catalog
-from tableferry.streaming import Sink, append_once, keep_latest, keep_totals
-
-ORDER_LINES = (
-    "line_id bigint, order_id bigint, cdate date, store_id bigint, item_id bigint, "
-    "qty decimal(12,3), hs_wq_amt decimal(18,2), channel string, remark string, "
-    "etl_time timestamp_ntz"
-)
-WAREHOUSE_LINES = (
-    "line_id bigint, order_id bigint, cdate date, store_id bigint, item_id bigint, "
-    "hs_wq_amt decimal(18,2), etl_time timestamp_ntz, p string"
-)
-ORDER_CHANGES = (
-    "change_id bigint, order_id bigint, op string, store_id bigint, status string, "
-    "total_amt decimal(18,2), changed_at timestamp_ntz, arrived_at timestamp_ntz"
-)
-RAW_RECORDS = "record_id bigint, received_at timestamp_ntz, payload string"
-LOAD_RUNS = (
-    "run_id bigint, job_id bigint, partition_token string, executors int, "
-    "started_at timestamp_ntz, finished_at timestamp_ntz, out_line string"
-)
+from tableferry.streaming import StreamingLoad, append_once, keep_latest, keep_totals
 
 _REQUIRED_KEYS = ("cdate", "store_id", "item_id", "hs_wq_amt")
 _LATE_SECONDS = 300
-# Order ids rise with time and changes hit recent orders, so a delivery touches few id ranges.
-_ORDER_IDS_PER_PARTITION = 10_000_000
 
 
-def append_line_versions(catalog: Catalog, table: str = "line_versions") -> Sink:
+def append_line_versions(
+    lines: DataFrame, catalog: Catalog, table: str = "line_versions"
+) -> StreamingLoad:
     """Append each version of an order line once, to the partition of its day."""
-    sink = append_once(catalog.table(table, partition_by=["p"]), ["line_id", "etl_time"])
-    return lambda lines, label: sink(warehouse_lines(lines), label)
+    target = catalog.table(table, partition_by=["p"])
+    return StreamingLoad(warehouse_lines(lines), append_once(target, ["line_id", "etl_time"]))
 
 
-def keep_item_sales(catalog: Catalog, table: str = "item_sales") -> Sink:
+def keep_item_sales(lines: DataFrame, catalog: Catalog, table: str = "item_sales") -> StreamingLoad:
     """Keep the amount and the number of lines for each day, store and item up to date."""
     key = ["cdate", "store_id", "item_id"]
     totals = RunningTotals(
         catalog.table(table, partition_by=["cdate"]), key, {"hs_wq_amt": F.sum, "row_count": F.sum}
     )
-    measures = money_sum("hs_wq_amt").alias("hs_wq_amt"), F.count(F.lit(1)).alias("row_count")
-    return keep_totals(totals, lambda lines: lines.groupBy(*key).agg(*measures))
 
+    def summarize(delivery: DataFrame) -> DataFrame:
+        return delivery.groupBy(*key).agg(
+            money_sum("hs_wq_amt").alias("hs_wq_amt"), F.count(F.lit(1)).alias("row_count")
+        )
 
-def replicate_orders(catalog: Catalog, table: str = "replicated_orders") -> Sink:
-    """Keep each order's last change. A deleted order stays as a mark, which late changes lose to."""
-    sink = keep_latest(
-        catalog.table(table, partition_by=["id_range"]), ["id_range", "order_id"], "last_change_id"
-    )
+    return StreamingLoad(lines.select(*key, "hs_wq_amt"), keep_totals(totals, summarize))
 
-    def as_rows(changes: DataFrame) -> DataFrame:
-        return ORDER_LOG.effective(changes).select(
-            "order_id",
-            F.col("change_id").alias("last_change_id"),
-            "changed_at",
-            ORDER_LOG.is_delete.alias("is_deleted"),
-            *(F.when(~ORDER_LOG.is_delete, F.col(name)).alias(name) for name in ORDER_LOG.values),
-            floor_div(F.col("order_id"), _ORDER_IDS_PER_PARTITION).alias("id_range"),
-        )
 
-    return lambda changes, label: sink(as_rows(changes), label)
+def replicate_orders(
+    changes: DataFrame,
+    catalog: Catalog,
+    table: str = "replicated_orders",
+    *,
+    ids_per_partition: int = 10_000_000,
+) -> StreamingLoad:
+    """Keep each order's last change. A deleted order stays as a mark, which late changes lose to.
+
+    Order ids rise with time and changes hit recent orders, so a delivery touches few id ranges.
+    """
+    states = ORDER_LOG.effective(changes).select(
+        "order_id",
+        F.col("change_id").alias("last_change_id"),
+        "changed_at",
+        ORDER_LOG.is_delete.alias("is_deleted"),
+        *(F.when(~ORDER_LOG.is_delete, F.col(name)).alias(name) for name in ORDER_LOG.values),
+        floor_div(F.col("order_id"), ids_per_partition).alias("id_range"),
+    )
+    target = catalog.table(table, partition_by=["id_range"])
+    return StreamingLoad(states, keep_latest(target, ["id_range", "order_id"], "last_change_id"))
 
 
 def screen_records(
-    catalog: Catalog, table: str = "complete_records", quarantine: str = "quarantined_records"
-) -> Sink:
+    records: DataFrame,
+    catalog: Catalog,
+    table: str = "complete_records",
+    quarantine: str = "quarantined_records",
+    *,
+    period: str = "week",
+) -> StreamingLoad:
     """Append each complete sales record once to a table, and each other one to a quarantine."""
     to_target, to_quarantine = (
-        append_once(catalog.table(name, partition_by=["week"]), ["record_id"])
+        append_once(catalog.table(name, partition_by=["period"]), ["record_id"])
         for name in (table, quarantine)
     )
 
-    def screen(records: DataFrame, label: str) -> None:
-        checked = check_required_keys(records, _REQUIRED_KEYS).withColumn("week", _week("received_at"))
-        with Scratch(records.sparkSession) as scratch:
-            checked = scratch.stage(checked).rows
-            to_target(checked.where(F.col("reason").isNull()).drop("reason"), label)
-            to_quarantine(checked.where(F.col("reason").isNotNull()), label)
+    def route(delivery: DataFrame, label: str) -> None:
+        with Scratch(delivery.sparkSession) as scratch:
+            parsed_once = scratch.stage(delivery).rows
+            to_target(parsed_once.where(F.col("reason").isNull()).drop("reason"), label)
+            to_quarantine(parsed_once.where(F.col("reason").isNotNull()), label)
 
-    return screen
+    dated = records.withColumn("period", start_of_period(F.col("received_at"), period))
+    return StreamingLoad(check_required_keys(dated, _REQUIRED_KEYS), route)
 
 
-def paired_line_streams(source: DataFrame, warehouse: DataFrame) -> DataFrame:
-    """The streams of the source's and the warehouse's lines as one, for :func:`track_differences`."""
-    return both_sides(source, warehouse, F.col("line_id"), F.col("etl_time"))
-
-
-def track_differences(catalog: Catalog, table: str = "open_differences") -> Sink:
-    """Keep the list of line versions that the two sides have not delivered equally often.
+def track_differences(
+    source: DataFrame,
+    warehouse: DataFrame,
+    catalog: Catalog,
+    table: str = "open_differences",
+    *,
+    period: str = "week",
+) -> StreamingLoad:
+    """Keep the list of line versions that two streams of lines have not delivered equally often.
 
     The counts of all versions stay in ``<table>_counts``, since a settled one can open again.
     """
     counts = RunningTotals(
-        catalog.table(f"{table}_counts", partition_by=["week"]),
-        ["line_id", "etl_time", "week"],
+        catalog.table(f"{table}_counts", partition_by=["period"]),
+        ["line_id", "etl_time", "period"],
         {"source_rows": F.sum, "target_rows": F.sum},
     )
-    differences = catalog.table(table, partition_by=["week"])
+    differences = catalog.table(table, partition_by=["period"])
 
-    def track(lines: DataFrame, label: str) -> None:
-        partial = lines.withColumn("week", _week("etl_time")).groupBy(*counts.key).agg(*side_counts())
-        weeks = counts.on(lines.sparkSession).add(partial, label)
-        still_open = counts.read(weeks).where(F.col("source_rows") != F.col("target_rows"))
+    def track(delivery: DataFrame, label: str) -> None:
+        partial = delivery.groupBy(*counts.key).agg(*side_counts())
+        touched = counts.on(delivery.sparkSession).add(partial, label)
+        still_open = counts.read(touched).where(F.col("source_rows") != F.col("target_rows"))
         differences.create_if_missing(still_open.schema)
-        differences.overwrite(still_open, weeks)
+        differences.overwrite(still_open, touched)
 
-    return track
+    arrived = F.col("etl_time")
+    version = F.col("line_id"), arrived, start_of_period(arrived, period).alias("period")
+    return StreamingLoad(both_sides(source, warehouse, *version), track)
 
 
-def monitor_lag(catalog: Catalog, table: str = "hourly_lag") -> Sink:
+def monitor_lag(changes: DataFrame, catalog: Catalog, table: str = "hourly_lag") -> StreamingLoad:
     """Keep the number and the delay of changes for each hour in which they were made.
 
     Each change's lag is kept once in ``<table>_changes``, so that a repeat never counts; the hours
@@ -138,15 +139,8 @@ def monitor_lag(catalog: Catalog, table: str = "hourly_lag") -> Sink:
     seen = catalog.table(f"{table}_changes", partition_by=["day"])
     hourly = catalog.table(table, partition_by=["day"])
 
-    def monitor(changes: DataFrame, _: str) -> None:
-        made = F.col("changed_at")
-        lags = changes.select(
-            "change_id",
-            start_of_hour(made).alias("hour_start"),
-            F.floor(seconds_between(made, F.col("arrived_at"))).cast("bigint").alias("lag"),
-            F.to_date(made).alias("day"),
-        )
-        days = append_unseen(seen.on(changes.sparkSession), lags, ["change_id"])
+    def monitor(delivery: DataFrame, _: str) -> None:
+        days = append_unseen(seen.on(delivery.sparkSession), delivery, ["change_id"])
         hours = seen.read(days).groupBy("hour_start", "day")
         figures = hours.agg(
             F.count(F.lit(1)).alias("change_count"),
@@ -157,31 +151,43 @@ def monitor_lag(catalog: Catalog, table: str = "hourly_lag") -> Sink:
         hourly.create_if_missing(figures.schema)
         hourly.overwrite(figures, days)
 
-    return monitor
+    made = F.col("changed_at")
+    lags = changes.select(
+        "change_id",
+        start_of_hour(made).alias("hour_start"),
+        F.floor(seconds_between(made, F.col("arrived_at"))).cast("bigint").alias("lag"),
+        F.to_date(made).alias("day"),
+    )
+    return StreamingLoad(lags, monitor)
 
 
-def track_incidents(catalog: Catalog, jobs: DataFrame, table: str = "incidents") -> Sink:
+def track_incidents(
+    runs: DataFrame,
+    jobs: DataFrame,
+    catalog: Catalog,
+    table: str = "incidents",
+    *,
+    period: str = "week",
+) -> StreamingLoad:
     """Keep the incidents of each target connection; a late failure may join two into one.
 
-    The failures' summaries by time slot stay in ``<table>_slots``.
+    ``jobs`` is a table, not a stream. The failures' summaries stay in ``<table>_slots``.
     """
     slots = RunningTotals(
-        catalog.table(f"{table}_slots", partition_by=["week"]),
-        [*incidents.SLOT_KEY, "week"],
+        catalog.table(f"{table}_slots", partition_by=["period"]),
+        [*incidents.SLOT_KEY, "period"],
         incidents.SLOT_MEASURES,
     )
     found = catalog.table(table)
 
-    def track(runs: DataFrame, label: str) -> None:
-        failures = incidents.failure_slots(runs, jobs).withColumn("week", _week("first_start"))
-        weeks = slots.on(runs.sparkSession).add(failures, label)
+    def track(delivery: DataFrame, label: str) -> None:
+        partial = incidents.failure_slots(delivery, jobs).withColumn(
+            "period", start_of_period(F.col("first_start"), period)
+        )
+        touched = slots.on(delivery.sparkSession).add(partial, label)
         current = incidents.incidents(slots.read())
         found.create_if_missing(current.schema)
-        if weeks:
+        if touched:
             found.overwrite(current)
 
-    return track
-
-
-def _week(moment: str) -> Column:
-    return F.trunc(F.to_date(moment), "week")
+    return StreamingLoad(incidents.failed_runs(runs), track)

@@ -11,26 +11,70 @@ from tableferry.functions.numbers import money_sum
 from tableferry.functions.times import day_token
 from tableferry.operators.changes import ChangeLog
 
+# Each table's columns. Reads declare them, so that no file has to be opened for planning.
 TABLES = {
-    "order_item_daily": "sold order lines, in every version that arrived",
-    "wh_order_items": "the warehouse's order lines, with the daily partition token p",
-    "source_orders": "the order table of the operational database",
-    "replica_orders": "a keyless copy of source_orders, left by earlier loads",
-    "order_changes": "the change log of source_orders",
-    "raw_records": "sales records that were handed in as JSON",
-    "stock_counts": "rows of the stores' SQLite files, as text",
-    "item_dim": "the item master",
-    "store_dim": "the store master",
-    "conn_registry": "named connections",
-    "load_jobs": "scheduled loads",
-    "load_runs": "one row for each attempt of a load",
+    # Sold order lines, in every version that arrived.
+    "order_item_daily": """
+        line_id bigint, order_id bigint, cdate date, store_id bigint, item_id bigint,
+        qty decimal(12,3), hs_wq_amt decimal(18,2), channel string, remark string,
+        etl_time timestamp_ntz
+    """,
+    # The warehouse's order lines, with the daily partition token p.
+    "wh_order_items": """
+        line_id bigint, order_id bigint, cdate date, store_id bigint, item_id bigint,
+        hs_wq_amt decimal(18,2), etl_time timestamp_ntz, p string
+    """,
+    # The order table of the operational database, and a keyless copy left by earlier loads.
+    **dict.fromkeys(
+        ("source_orders", "replica_orders"),
+        """
+        order_id bigint, parent_order_id bigint, store_id bigint, status string,
+        create_date timestamp_ntz, update_time timestamp_ntz, total_amt decimal(18,2),
+        weight_kg double, is_paid boolean, receipt_sig binary, note string
+        """,
+    ),
+    # The change log of source_orders.
+    "order_changes": """
+        change_id bigint, order_id bigint, op string, store_id bigint, status string,
+        total_amt decimal(18,2), changed_at timestamp_ntz, arrived_at timestamp_ntz
+    """,
+    # Sales records that were handed in as JSON.
+    "raw_records": "record_id bigint, received_at timestamp_ntz, payload string",
+    # Rows of the stores' SQLite files, as text.
+    "stock_counts": """
+        count_id bigint, db_file string, store_no string, item_no string, count_date string,
+        qty string, unit_cost string
+    """,
+    "item_dim": """
+        item_id bigint, item_name string, category string, list_price decimal(18,2),
+        barcodes array<string>, pack struct<unit: string, per_case: int>
+    """,
+    "store_dim": "store_id bigint, store_name string, region_name string, opened_on date",
+    # Named connections.
+    "conn_registry": """
+        conn_name string, db_type string, conn_server string, conn_port int, conn_httpport string,
+        conn_username string, conn_password string, db_name string
+    """,
+    # Scheduled loads.
+    "load_jobs": """
+        job_id bigint, source_db string, source_sql string, source_tables array<string>,
+        target_db string, target_table string
+    """,
+    # One row for each attempt of a load.
+    "load_runs": """
+        run_id bigint, job_id bigint, partition_token string, executors int,
+        started_at timestamp_ntz, finished_at timestamp_ntz, out_line string
+    """,
 }
 
 # The business day that the daily jobs load, and the moment of the warehouse's last load.
 SALES_DAY = date(2025, 4, 20)
+SALES_TOKEN = f"{SALES_DAY:%Y%m%d}"
 WAREHOUSE_LOADED_AT = datetime(2025, 4, 22)
 # Migrations of orders take those created strictly after this moment.
 ORDERS_SINCE = datetime(2023, 1, 1)
+# When the copy of the orders was last appended to.
+REPLICA_LOADED_AT = datetime(2025, 4, 24)
 
 WAREHOUSE_COLUMNS = ("line_id", "order_id", "cdate", "store_id", "item_id", "hs_wq_amt", "etl_time")
 ORDER_LOG = ChangeLog(key="order_id", values=("store_id", "status", "total_amt"))
@@ -43,7 +87,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of a folder's tables."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+
+
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several of a folder's tables, in the order of their names."""
+    return [read_table(spark, data_dir, name) for name in names]
 
 
 def warehouse_lines(lines: DataFrame, *extra: str) -> DataFrame:

@@ -4,17 +4,23 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.connections import Connection, embedded_database
-from tableferry.connections.dialects import HIVE
-from tableferry.errors import InvalidArgument
-from tableferry.jobs.tables import read_table, table_path
-from tableferry.scratch import Scratch, qualified_path
+from tableferry.connections.dialects import HIVE, SQLITE
+from tableferry.frames import as_struct
+from tableferry.jobs.tables import TABLES, read_table, table_path
+from tableferry.scratch import Scratch, mounted_path, qualified_path
 from tableferry.session import runs_in_one_process
-from tableferry.stores import Catalog, CatalogTable, Database
+from tableferry.stores import (
+    Catalog,
+    CatalogTable,
+    Database,
+    JdbcDatabase,
+    SqliteDatabase,
+    open_store,
+)
 
 _DATABASE_SETTINGS = "spark.tableferry.database"
 
@@ -47,7 +53,8 @@ class Workspace:
         """Make input tables known to the workspace's catalog, in place, as external tables."""
         for name in names:
             location = qualified_path(self.spark, table_path(self._data_dir, name))
-            self.spark.catalog.createTable(self.table(name).name, location, "parquet")
+            schema = as_struct(TABLES[name])
+            self.spark.catalog.createTable(self.table(name).name, location, "parquet", schema)
 
     def table(self, name: str, partition_by: Sequence[str] = ()) -> CatalogTable:
         """A table of the workspace. It need not exist yet."""
@@ -67,7 +74,8 @@ class Workspace:
         """The relational database in the role ``source`` or ``target``.
 
         The settings ``spark.tableferry.database.<role>.type``, ``.host``, ``.user`` and so on name
-        it. Without them, a local session gets an embedded database of the workspace's own.
+        it. Without them the workspace makes one that needs no server: embedded Derby if all tasks
+        run in this JVM, and otherwise an SQLite file, which executors can open as well.
         """
         prefix = f"{_DATABASE_SETTINGS}.{role}."
         settings = {
@@ -76,11 +84,15 @@ class Workspace:
             if key.startswith(prefix)
         }
         if settings:
-            return Database(self.spark, Connection.of(settings))
+            return open_store(self.spark, settings)
         if not runs_in_one_process(self.spark):
-            raise InvalidArgument(
-                f"executors cannot see an embedded database; name a server in {prefix}*"
-            )
-        folder = urlsplit(self.path(f"{role}_database"))
-        location = folder.path if folder.scheme == "file" else f"memory:{self.unique(role)}"
-        return Database(self.spark, embedded_database(location))
+            return self.sqlite_file(role)
+        folder = self.path(f"{role}_database")
+        on_disk = folder.startswith("file:")
+        location = mounted_path(folder) if on_disk else f"memory:{self.unique(role)}"
+        return JdbcDatabase(self.spark, embedded_database(location))
+
+    def sqlite_file(self, name: str) -> SqliteDatabase:
+        """An SQLite database in the workspace, which has to lie on a mounted file system."""
+        path = mounted_path(self.path(f"{name}.db"))
+        return SqliteDatabase(self.spark, Connection(SQLITE, database=path, max_connections=4))

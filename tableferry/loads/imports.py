@@ -70,13 +70,14 @@ def run_import(
         if connection is not None:
             connection = open_store(spark, connection)
             used.append(connection.connection)
-        return Outcome.success(
-            refresh(spark, source, target, partition, date_column=date_column, connection=connection)
+        rows = refresh(
+            spark, source, target, partition, date_column=date_column, connection=connection
         )
     except Exception as error:
         outcome = Outcome.error(error, *used)
         logger.error("import into %s failed: %s", target, outcome.message)
         return outcome
+    return Outcome.success(rows)
 
 
 def _given(text: str | None) -> bool:

@@ -5,18 +5,23 @@ All of them can be run again with the same input, and then change nothing.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.frames import stacked
 from tableferry.names import column
-from tableferry.operators.changes import ChangeLog
+from tableferry.operators.changes import DELETE, INSERT, UPDATE, ChangeLog, derive_changes
 from tableferry.operators.keys import join_on_key, latest_per_key
 from tableferry.scratch import Scratch, Staged
-from tableferry.stores import CatalogTable, Table
-from tableferry.stores.catalog import Partitions
+from tableferry.stores import CatalogTable, Partitions, Table
+
+logger = logging.getLogger(__name__)
+
+_OP = "_op"
 
 
 @dataclass(frozen=True)
@@ -45,14 +50,15 @@ def append_unseen(table: CatalogTable, rows: DataFrame, key: Sequence[str]) -> P
     """Append one row for each key that the table lacks; return the partitions of ``rows``.
 
     Rows with equal keys must be copies of each other. They then share a partition, and only the
-    key columns of the partitions concerned have to be read.
+    key columns of the partitions concerned have to be read. ``rows`` are read twice, and must be
+    the same both times, as the deliveries of a stream are.
     """
     table.create_if_missing(rows.schema)
-    with Scratch(table.spark) as scratch:
-        offered, partitions = stage_for(table, scratch, table.conform(rows).distinct())
-        if offered.count:
-            stored = table.read(partitions).select(*map(column, key))
-            table.write(join_on_key(offered.rows, stored, key, "left_anti"))
+    rows = table.conform(rows)
+    partitions = table.partitions_of(rows)
+    if partitions != []:
+        stored = table.read(partitions).select(*map(column, key))
+        table.write(join_on_key(rows.distinct(), stored, key, "left_anti"))
     return partitions
 
 
@@ -78,30 +84,18 @@ def upsert(
             key instead of being stored.
     """
     flags = [delete_flag] if delete_flag else []
-    table.create_if_missing(rows.drop(*flags).schema)
     deletes = F.coalesce(*map(column, flags), F.lit(False))
-    replaces = F.col("_stored").isNotNull()
+    latest = latest_per_key(rows, key, version)
+    if not table.exists():
+        return Merged(inserted=table.write(latest.where(~deletes).drop(*flags)).rows)
     with Scratch(table.spark) as scratch:
-        offered, partitions = stage_for(table, scratch, latest_per_key(rows, key, version))
+        offered, partitions = stage_for(table, scratch, latest)
         stored = table.read(partitions if table.partition_column in key else None)
-        narrow = [*dict.fromkeys(filter(None, [*key, version, *flags, table.partition_column]))]
-        winners = _winners(table, stored, offered.rows.select(*map(column, narrow)), key, version)
-        decided = scratch.stage(
-            winners.where(replaces | ~deletes),
-            inserted=F.count_if(~replaces),
-            replaced=F.count_if(replaces & ~deletes),
-            deleted=F.count_if(deletes),
-        )
-        if decided.count:
-            touched = None
-            if table.partition_column:
-                involved = decided.rows.select(F.inline("_partitions")).distinct()
-                touched = [value for (value,) in involved.collect()]
-            keys = decided.rows.select(*map(column, key))
-            kept = join_on_key(table.read(touched), keys, key, "left_anti")
-            added = join_on_key(offered.rows.where(~deletes), keys, key, "left_semi").drop(*flags)
-            table.overwrite(kept.unionByName(table.conform(added)), touched)
-    return Merged(*(decided.metrics[name] for name in ("inserted", "replaced", "deleted")))
+        place = dict.fromkeys(filter(None, [*key, table.partition_column]))
+        winners = _winners(stored, offered.rows, key, version, deletes)
+        decisions = scratch.stage(winners.select(*map(column, place), _OP), **_op_counts())
+        added = join_on_key(offered.rows.where(~deletes), decisions.rows, key, "left_semi")
+        return _carry_out(table, stored, key, decisions, added.drop(*flags))
 
 
 def apply_changes(
@@ -121,6 +115,20 @@ def apply_changes(
     return upsert(table, changes, [log.key], version, delete_flag="_deleted")
 
 
+def mirror(table: CatalogTable, source: DataFrame, key: str) -> Merged:
+    """Make a table equal to ``source``, whose ``key`` is unique, by fixing the keys that differ.
+
+    Unlike a merge by version, this also removes what the source has deleted, and mends rows that
+    were doubled or damaged in the table. Partitions without such a key are not rewritten.
+    """
+    stored = table.read()
+    changes = derive_changes(stored, table.conform(source), key, op=_OP)
+    with Scratch(table.spark) as scratch:
+        decisions = scratch.stage(changes, **_op_counts())
+        added = decisions.rows.where(F.col(_OP) != DELETE).drop(_OP)
+        return _carry_out(table, stored, [key], decisions, added)
+
+
 def stage_for(table: CatalogTable, scratch: Scratch, rows: DataFrame) -> tuple[Staged, Partitions]:
     """Stage ``rows``, and learn in the same pass which partitions of ``table`` they belong to."""
     if not table.partition_column:
@@ -130,23 +138,43 @@ def stage_for(table: CatalogTable, scratch: Scratch, rows: DataFrame) -> tuple[S
 
 
 def _winners(
-    table: CatalogTable, stored: DataFrame, offered: DataFrame, key: Sequence[str], version: str
+    stored: DataFrame, offered: DataFrame, key: Sequence[str], version: str, deletes: Column
 ) -> DataFrame:
-    """The offered rows that beat what is stored.
+    """The offered rows that change what is stored, each with its kind of change.
 
-    ``_stored`` is null for a new key; ``_partitions`` lists the row's own partition and those that
-    hold its key now. The table is reduced to one row per key before it is joined; where the offer
-    is small enough to broadcast, Spark moves the semi join in front of that aggregation.
+    The table is reduced to one row per key before it is joined; where the offer is small enough
+    to broadcast, Spark moves the semi join in front of that aggregation.
     """
     keys = [column(name) for name in key]
-    partition = F.struct(column(table.partition_column)) if table.partition_column else None
-    summary = [F.struct(F.max(column(version)).alias("version")).alias("_stored")]
-    if partition is not None:
-        summary.append(F.collect_set(partition).alias("_partitions"))
-    held = join_on_key(stored.groupBy(*keys).agg(*summary), offered.select(*keys), key, "left_semi")
+    # Inside a struct, a null version sorts first and stays apart from an absent key.
+    newest = F.struct(F.max(column(version)).alias("version")).alias("_stored")
+    held = join_on_key(stored.groupBy(*keys).agg(newest), offered.select(*keys), key, "left_semi")
     later = F.struct(column(version).alias("version")) > F.col("_stored")
-    winners = join_on_key(offered, held, key, "left").where(F.col("_stored").isNull() | later)
-    if partition is None:
-        return winners
-    own = F.array(partition)
-    return winners.withColumn("_partitions", F.coalesce(F.array_union("_partitions", own), own))
+    op = (
+        F.when(F.col("_stored").isNull() & ~deletes, INSERT)
+        .when(later & deletes, DELETE)
+        .when(later, UPDATE)
+    )
+    return join_on_key(offered, held, key, "left").withColumn(_OP, op).dropna(subset=_OP)
+
+
+def _op_counts() -> dict[str, Column]:
+    """The aggregates that fill a :class:`Merged`."""
+    ops = {"inserted": INSERT, "replaced": UPDATE, "deleted": DELETE}
+    return {name: F.count_if(F.col(_OP) == op) for name, op in ops.items()}
+
+
+def _carry_out(
+    table: CatalogTable, stored: DataFrame, key: Sequence[str], decisions: Staged, added: DataFrame
+) -> Merged:
+    """Exchange the stored rows of the decided keys for ``added``, in a single write."""
+    if decisions.count:
+        keys = decisions.rows.select(*map(column, key))
+        leaving = join_on_key(stored, keys, key, "left_semi")
+        entering = decisions.rows.where(F.col(_OP) != DELETE)
+        touched = table.partitions_of(stacked([leaving, entering]))
+        kept = join_on_key(table.read(touched), keys, key, "left_anti")
+        table.overwrite(kept.unionByName(table.conform(added)), touched)
+    merged = Merged(**{name: decisions.metrics[name] for name in _op_counts()})
+    logger.info("merged into %s: %s", table.name, merged)
+    return merged

@@ -26,6 +26,8 @@ from tableferry.stores import Batching, SaveMode, StoreSpec, Table, Written, ope
 
 logger = logging.getLogger(__name__)
 
+Records = pd.DataFrame | Iterable[Mapping[str, Any]]
+
 
 def migrate(
     spark: SparkSession,
@@ -65,25 +67,53 @@ def migrate(
     return written
 
 
-def write_records(
-    table: Table,
-    records: pd.DataFrame | Iterable[Mapping[str, Any]],
+def read_query(
+    spark: SparkSession,
+    source: StoreSpec,
+    query: str,
     *,
+    batching: Batching = Batching(),
     schema: Schema | None = None,
+) -> DataFrame:
+    """The first half of :func:`migrate`, for callers who want to work on the rows in between."""
+    origin = open_store(spark, source)
+    with logging_errors("reading a query's result", origin.connection):
+        return apply_schema(origin.query(query, batching), schema)
+
+
+def write_table(
+    spark: SparkSession,
+    target: StoreSpec,
+    data: DataFrame | Records,
+    table: str,
+    *,
     mode: SaveMode | str = SaveMode.APPEND,
+    batching: Batching = Batching(),
+    schema: Schema | None = None,
+    partition_by: Sequence[str] = (),
 ) -> Written:
-    """Store rows that the caller already holds, as dictionaries or as a pandas DataFrame.
+    """The second half of :func:`migrate`: store rows that the caller has.
 
-    An empty list is fine if there is a ``schema``, or a table to take the columns from.
+    ``data`` is a Spark DataFrame, a pandas DataFrame or a list of dictionaries with any keys. An
+    empty list is fine if there is a ``schema``, or an existing table to take the columns from.
     """
-    with logging_errors(f"writing records into {table.name}"):
-        if isinstance(records, pd.DataFrame):
-            frame = from_arrow(table.spark, pa.Table.from_pandas(records, preserve_index=False))
-            return table.write(apply_schema(frame, schema), mode)
-        records = list(records)
-        if not records and schema is None and table.exists():
-            return table.write(table.read().limit(0), mode)
-        return table.write(from_records(table.spark, records, schema), mode)
+    destination = open_store(spark, target)
+    with logging_errors(f"writing to {table}", destination.connection):
+        into = destination.table(table, partition_by=partition_by, batching=batching)
+        written = into.write(_as_rows(data, schema, into), mode)
+    logger.info("wrote %d rows to %s", written.rows, into.name)
+    return written
+
+
+def _as_rows(data: DataFrame | Records, schema: Schema | None, table: Table) -> DataFrame:
+    if isinstance(data, pd.DataFrame):
+        data = from_arrow(table.spark, pa.Table.from_pandas(data, preserve_index=False))
+    if isinstance(data, DataFrame):
+        return apply_schema(data, schema)
+    records = list(data)
+    if not records and schema is None and table.exists():
+        return table.read().limit(0)
+    return from_records(table.spark, records, schema)
 
 
 def migrate_tables(

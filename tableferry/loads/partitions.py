@@ -5,27 +5,22 @@ Only the names of partitions reach the application, and the catalog holds as man
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
-from dataclasses import dataclass
+import logging
 from datetime import date, datetime
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.errors import VerificationFailed
 from tableferry.frames import stacked
 from tableferry.functions.times import days_between, wall_clock
 from tableferry.loads.ledgers import LoadMarks
 from tableferry.names import column
 from tableferry.operators.reconcile import compare_fingerprints
-from tableferry.scratch import Scratch, materialize
+from tableferry.scratch import Scratch
 from tableferry.stores import CatalogTable, Scope
 
-
-def partition_values(table: CatalogTable, rows: DataFrame) -> list[Any]:
-    """The partitions of ``table`` that ``rows`` belong to."""
-    return [row[0] for row in rows.select(column(table.partition_column)).distinct().collect()]
+logger = logging.getLogger(__name__)
 
 
 def backfill(table: CatalogTable, source: DataFrame, first: date, last: date) -> dict[date, int]:
@@ -33,11 +28,14 @@ def backfill(table: CatalogTable, source: DataFrame, first: date, last: date) ->
 
     A day without source rows ends empty. Returns each day's stored row count after the load.
     """
-    days = {table.partition_of(Scope(day.isoformat())): day for day in days_between(first, last)}
+    days = {table.partition_named(Scope(str(day))): day for day in days_between(first, last)}
     table.overwrite(source.where(table.in_partitions(days)), days)
     stored = table.read(days).groupBy(column(table.partition_column).cast("string")).count()
-    counts = dict(stored.collect())
-    return {day: counts.get(str(partition), 0) for partition, day in days.items()}
+    by_partition = dict(stored.collect())
+    counts = {day: by_partition.get(str(partition), 0) for partition, day in days.items()}
+    for day, count in counts.items():
+        logger.info("refreshed %s: %d rows in %s", table.name, count, day)
+    return counts
 
 
 def accounted_refresh(table: CatalogTable, rows: DataFrame, scope: Scope) -> DataFrame:
@@ -47,18 +45,23 @@ def accounted_refresh(table: CatalogTable, rows: DataFrame, scope: Scope) -> Dat
     the whole table's ``table_rows`` come from what is stored afterwards, and so check the others.
     """
     partition = column(table.partition_column)
-    cleared = table.read([table.partition_of(scope)])
+    cleared = table.read([table.partition_named(scope)])
     if scope.date_column:
         cleared = cleared.where(column(scope.date_column) == F.lit(scope.day))
 
     def counts(part: DataFrame, name: str) -> DataFrame:
         return part.groupBy(partition).agg(F.count(F.lit(1)).alias(name))
 
-    parts = {"rows_before": table.read(), "rows_removed": cleared, "rows_added": table.conform(rows)}
-    expected = materialize(stacked(counts(part, name) for name, part in parts.items()))
+    scratch = Scratch(table.spark)
+    beforehand = [
+        counts(table.read(), "rows_before"),
+        counts(cleared, "rows_removed"),
+        counts(table.conform(rows), "rows_added"),
+    ]
+    expected = scratch.stage(stacked(beforehand))
     table.refresh(rows, scope)
-    after = Scratch(table.spark).stage(counts(table.read(), "rows_after"), total=F.sum("rows_after"))
-    ledger = stacked([expected, after.rows])
+    after = scratch.stage(counts(table.read(), "rows_after"), total=F.sum("rows_after"))
+    ledger = stacked([expected.rows, after.rows])
     return ledger.groupBy(partition).agg(
         *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ledger.columns[1:]),
         F.lit(after.metrics["total"] or 0).cast("bigint").alias("table_rows"),
@@ -110,54 +113,3 @@ def repair(table: CatalogTable, source: DataFrame) -> DataFrame:
     due = [value for (value,) in report.metrics["differing"]]
     table.overwrite(source.where(table.in_partitions(due)), due)
     return report.rows
-
-
-@dataclass(frozen=True)
-class Archival:
-    """Moves the partitions that have ``expired`` from a live table to its archive.
-
-    A partition is cleared only when the archive is shown to hold exactly its rows. The tables
-    themselves tell how far a stopped run came, so it can simply be started again.
-
-    Attributes:
-        expired: makes the condition from the partition column.
-    """
-
-    live: CatalogTable
-    archive: CatalogTable
-    expired: Callable[[Column], Column]
-
-    def run(self) -> list[Any]:
-        """Copy, verify and clear; return the partitions that were moved."""
-        self.copy()
-        return self.clear()
-
-    def copy(self) -> int:
-        """Copy the expired partitions that the archive lacks; return the number of rows."""
-        self.archive.create_if_missing(self.live.schema)
-        archived = self.live.in_partitions(self.archive.partitions())
-        due = self._expired_rows(self.live).where(~F.coalesce(archived, F.lit(False)))
-        return self.archive.overwrite(due, partition_values(self.live, due))
-
-    def clear(self) -> list[Any]:
-        """Verify the expired partitions against the archive, then remove them from the live table.
-
-        Nothing is removed if one differs, as it does when rows arrived after it was archived.
-        """
-        self.archive.create_if_missing(self.live.schema)
-        verdicts = compare_fingerprints(
-            self._expired_rows(self.live),
-            self._expired_rows(self.archive, self.live.partitions()),
-            column(self.live.partition_column),
-        )
-        in_live = verdicts.where(F.col("source_rows") > 0)
-        agrees = dict(in_live.select(column(self.live.partition_column), "agrees").collect())
-        if differing := sorted(str(value) for value, same in agrees.items() if not same):
-            raise VerificationFailed(
-                f"{self.archive.name} differs from {self.live.name} in {', '.join(differing)}"
-            )
-        self.live.drop_partitions(agrees)
-        return list(agrees)
-
-    def _expired_rows(self, table: CatalogTable, among: Collection[Any] | None = None) -> DataFrame:
-        return table.read(among).where(self.expired(column(table.partition_column)))

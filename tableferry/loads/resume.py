@@ -50,8 +50,7 @@ class ResumableCopy:
     def pending(self) -> list[Any]:
         """The source's batches that are not done, in rising order with the null batch last."""
         self.target.create_if_missing(self.source.schema)
-        batches = self.source.select(column(self.target.partition_column)).distinct().collect()
-        open_batches = {batch for (batch,) in batches} - self.committed()
+        open_batches = set(self.target.partitions_of(self.source)) - self.committed()
         return sorted(open_batches, key=lambda batch: (batch is None, batch))
 
     def write(self, batches: Sequence[Any]) -> None:
@@ -60,7 +59,8 @@ class ResumableCopy:
 
     def commit(self, batches: Sequence[Any], run_no: int) -> None:
         """Enter written batches in the ledger."""
-        stored = self.target.read(batches).groupBy(column(self.target.partition_column).alias("batch"))
+        batch = column(self.target.partition_column).alias("batch")
+        stored = self.target.read(batches).groupBy(batch)
         self.ledger.write(
             stored.agg(F.count(F.lit(1)).alias("row_count"), F.lit(run_no).alias("committed_by"))
         )

@@ -18,6 +18,9 @@ from tableferry.stores import CatalogTable, Table
 DESTINATION = "destination"
 FOLDER = "folder"
 
+# Spark escapes the percent signs once more, and a folder's name may have 255 bytes.
+_MAX_FOLDER_LENGTH = 80
+
 
 @dataclass(frozen=True)
 class Screened:
@@ -55,11 +58,12 @@ def load_records(
 
     Both tables also get the ``keep`` columns. Each payload is parsed once.
     """
-    unreadable = F.col(UNREADABLE)
-    parsed = parse_records(rows, schema, payload=payload, keep=[*keep, payload])
+    unreadable, originals = F.col(UNREADABLE), [*keep, payload]
+    parsed = parse_records(rows, schema, payload=payload, keep=originals)
+    slim = parsed.withColumn(payload, F.when(unreadable, column(payload)))
     with Scratch(rows.sparkSession) as scratch:
-        staged = scratch.stage(parsed.withColumn(payload, F.when(unreadable, column(payload)))).rows
-        quarantined = quarantine.write(staged.where(unreadable).select(*map(column, [*keep, payload])))
+        staged = scratch.stage(slim).rows
+        quarantined = quarantine.write(staged.where(unreadable).select(*map(column, originals)))
         loaded = target.write(staged.where(~unreadable).drop(payload, UNREADABLE))
     return Screened(loaded.rows, quarantined.rows)
 
@@ -69,7 +73,7 @@ class FanOut:
     """One folder for each destination, all written in a single pass over the source.
 
     The folders are the partitions of ``table``, which is partitioned by ``folder``: the
-    destination's name in URL encoding, which every file system accepts.
+    destination's name in URL encoding, which every file system accepts, or a long name's hash.
     """
 
     table: CatalogTable
@@ -77,11 +81,16 @@ class FanOut:
     def write(self, rows: DataFrame, destination: Column) -> int:
         """Append each row to the folder of its destination; return the number of rows."""
         routed = rows.withColumn(DESTINATION, destination)
-        return self.table.write(routed.withColumn(FOLDER, F.url_encode(DESTINATION))).rows
+        return self.table.write(routed.withColumn(FOLDER, _folder(F.col(DESTINATION)))).rows
 
     def read(self, destination: str | None = None) -> DataFrame:
         """The rows of one destination, from its folder alone, or else of all."""
         rows = self.table.read()
         if destination is not None:
-            rows = rows.where(F.col(FOLDER) == F.url_encode(F.lit(destination)))
+            rows = rows.where(F.col(FOLDER) == _folder(F.lit(destination)))
         return rows.drop(FOLDER)
+
+
+def _folder(destination: Column) -> Column:
+    encoded = F.url_encode(destination)
+    return F.when(F.length(encoded) <= _MAX_FOLDER_LENGTH, encoded).otherwise(F.sha2(encoded, 256))

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableferry.errors import LoadError
+from tableferry.frames import stacked
 from tableferry.loads.ledgers import AppliedLabels
 from tableferry.loads.merge import stage_for
 from tableferry.names import column
 from tableferry.scratch import Scratch
-from tableferry.stores import CatalogTable
-from tableferry.stores.catalog import Partitions
+from tableferry.stores import CatalogTable, Partitions
 
 _LAST_LOAD = "last_load"
 _OPEN_LOAD = "tableferry.open_load"
@@ -61,7 +61,8 @@ class RunningTotals:
         with Scratch(self.table.spark) as scratch:
             new, partitions = stage_for(self.table, scratch, self.table.conform(labelled))
             if new.count:
-                self.table.overwrite(self._merged(self.table.read(partitions), new.rows), partitions)
+                merged = self._merged(self.table.read(partitions), new.rows)
+                self.table.overwrite(merged, partitions)
         return partitions
 
     def submit(self, partial: DataFrame, label: str, applied: AppliedLabels) -> bool:
@@ -76,7 +77,7 @@ class RunningTotals:
         self.create_if_missing(partial.schema)
         previous = self.table.properties().get(_OPEN_LOAD, label)
         if previous != label and not applied.contains(name, previous) and self._shows(previous):
-            raise LoadError(f"the load {previous!r} into {name} is unfinished; submit it again first")
+            raise LoadError(f"the load {previous!r} into {name} is unfinished; repeat it first")
         self.table.set_properties({_OPEN_LOAD: label})
         self.add(partial, label)
         applied.record(name, label)
@@ -86,8 +87,8 @@ class RunningTotals:
         return not self.table.read().where(F.col(_LAST_LOAD) == label).isEmpty()
 
     def _merged(self, stored: DataFrame, new: DataFrame) -> DataFrame:
-        is_new = F.col("_new")
-        both = stored.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
+        both = stacked([stored, new.withColumn("_new", F.lit(True))])
+        is_new = F.col("_new").isNotNull()
         stored_label = F.max(F.when(~is_new, F.col(_LAST_LOAD)))
         new_label = F.max(F.when(is_new, F.col(_LAST_LOAD)))
         totals = (

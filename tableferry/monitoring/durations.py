@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -25,10 +24,12 @@ _OFFSET_KEYS = ("target_db", "job_id")
 # An offset is shrunk as if its group had this many further runs that fit the model exactly.
 _PRIOR_RUNS = 3
 _RIDGE = 1e-3
+_MARGIN = math.log(10)
 
 
 def timed_runs(runs: DataFrame, jobs: DataFrame) -> DataFrame:
     """The successful runs with a positive duration, with their ``size``, ``seconds`` and target."""
+    duration = seconds_between(F.col("started_at"), F.col("finished_at"))
     return (
         runs.where(F.col("finished_at") > F.col("started_at"))
         .select(
@@ -37,7 +38,7 @@ def timed_runs(runs: DataFrame, jobs: DataFrame) -> DataFrame:
             "executors",
             "started_at",
             reported_rows(F.col("out_line")).alias("size"),
-            seconds_between(F.col("started_at"), F.col("finished_at")).cast("double").alias("seconds"),
+            duration.cast("double").alias("seconds"),
         )
         .where(F.col("size").isNotNull())
         .join(jobs.select("job_id", "target_db"), "job_id", "left")
@@ -59,38 +60,25 @@ class DurationModel:
     @classmethod
     def fit(cls, training: DataFrame) -> DurationModel:
         """Learn from runs that also have their ``seconds``."""
-        terms, observed = _terms(), F.log("seconds")
-        pairs = list(combinations_with_replacement(range(len(terms) + 1), 2))
-        features = training.select(*_OFFSET_KEYS, F.array(*terms, observed).alias("x"))
-        products = F.expr(f"array({', '.join(f'sum(x[{i}] * x[{j}])' for i, j in pairs)})")
-        last = F.col("x")[len(terms)]
+        features = training.select(
+            *_OFFSET_KEYS, F.array(*_terms()).alias("x"), F.log("seconds").alias("y")
+        )
         with Scratch(training.sparkSession) as scratch:
-            staged = scratch.stage(features, least=F.min(last), most=F.max(last))
+            staged = scratch.stage(features, least=F.min("y"), most=F.max("y"))
             if not staged.count:
                 return cls([], {}, (0.0, 0.0))
-            moments = np.zeros((len(terms) + 1,) * 2)
-            for (i, j), total in zip(pairs, staged.rows.agg(products).first()[0]):
-                moments[i, j] = moments[j, i] = total
-            penalty = _RIDGE * np.diag([0.0] + [1.0] * (len(terms) - 1))
-            weights = np.linalg.solve(moments[:-1, :-1] + penalty, moments[:-1, -1])
-            weights = weights.round(6).tolist()
-
+            weights = _ridge_weights(staged.rows, len(_terms()))
             fitted = sum(weight * F.col("x")[i] for i, weight in enumerate(weights))
-            rest, offsets = staged.rows.withColumn("rest", last - fitted), {}
-            for key in _OFFSET_KEYS:
-                # A sum of decimals does not depend on the order of its terms, so reruns agree.
-                total = F.sum(F.col("rest").cast("decimal(18,9)")).cast("double")
-                shrunk = (total / (F.count(F.lit(1)) + _PRIOR_RUNS)).alias("offset")
-                offsets[key] = materialize(rest.groupBy(key).agg(shrunk))
-                rest = _shifted(rest, "rest", offsets[key], key, -1)
-        margin = math.log(10)
-        return cls(weights, offsets, (staged.metrics["least"] - margin, staged.metrics["most"] + margin))
+            offsets = _offsets(staged.rows.withColumn("rest", F.col("y") - fitted))
+        least, most = staged.metrics["least"], staged.metrics["most"]
+        return cls(weights, offsets, (least - _MARGIN, most + _MARGIN))
 
     def predict(self, runs: DataFrame) -> DataFrame:
         """Add ``predicted_seconds``; it is null only if there was nothing to learn from."""
         if not self.weights:
             return runs.withColumn("predicted_seconds", F.lit(None).cast("double"))
-        estimates = runs.withColumn("_log", sum(w * term for w, term in zip(self.weights, _terms())))
+        fitted = sum(weight * term for weight, term in zip(self.weights, _terms()))
+        estimates = runs.withColumn("_log", fitted)
         for key, offsets in self.offsets.items():
             estimates = _shifted(estimates, "_log", offsets, key, +1)
         least, most = map(F.lit, self.log_bounds)
@@ -107,6 +95,30 @@ def _terms() -> list[Column]:
     return [F.lit(1.0), load, load**2, load**3, workers, workers * load, unknown, unknown * load]
 
 
+def _ridge_weights(features: DataFrame, width: int) -> list[float]:
+    """Regress ``y`` on the array ``x``, whose first element is the constant and is not shrunk."""
+    upper = np.triu_indices(width)
+    products = ", ".join(f"sum(x[{i}] * x[{j}])" for i, j in zip(*upper))
+    responses = ", ".join(f"sum(x[{i}] * y)" for i in range(width))
+    triangle, right_side = features.selectExpr(f"array({products})", f"array({responses})").first()
+    moments = np.zeros((width, width))
+    moments[upper] = moments.T[upper] = triangle
+    penalty = _RIDGE * np.diag([0.0] + [1.0] * (width - 1))
+    return np.linalg.solve(moments + penalty, right_side).round(6).tolist()
+
+
+def _offsets(residuals: DataFrame) -> dict[str, DataFrame]:
+    """For each offset key in turn, the shrunk mean of what is still left in the column ``rest``."""
+    # A sum of decimals does not depend on the order of its terms, so reruns agree.
+    total = F.sum(F.col("rest").cast("decimal(18,9)")).cast("double")
+    shrunk = (total / (F.count(F.lit(1)) + _PRIOR_RUNS)).alias("offset")
+    offsets = {}
+    for key in _OFFSET_KEYS:
+        offsets[key] = materialize(residuals.groupBy(key).agg(shrunk))
+        residuals = _shifted(residuals, "rest", offsets[key], key, -1)
+    return offsets
+
+
 def _shifted(rows: DataFrame, name: str, offsets: DataFrame, key: str, sign: int) -> DataFrame:
-    joined = rows.join(offsets, key, "left")
-    return joined.withColumn(name, F.col(name) + sign * F.coalesce("offset", F.lit(0.0))).drop("offset")
+    shifted = F.col(name) + sign * F.coalesce("offset", F.lit(0.0))
+    return rows.join(offsets, key, "left").withColumn(name, shifted).drop("offset")

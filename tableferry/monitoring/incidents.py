@@ -23,17 +23,18 @@ SLOT_KEY = ("target_db", "slot", "job_id")
 SLOT_MEASURES = {"first_start": F.min, "last_start": F.max, "failed_runs": F.sum}
 
 
-def failure_slots(runs: DataFrame, jobs: DataFrame, gap: timedelta = INCIDENT_GAP) -> DataFrame:
-    """The runs that reported an error, summed up by connection, time slot and job."""
+def failed_runs(runs: DataFrame) -> DataFrame:
+    """The ``job_id`` and ``started_at`` of the runs that reported an error."""
+    return runs.where(reports_error(F.col("out_line"))).select("job_id", "started_at")
+
+
+def failure_slots(failures: DataFrame, jobs: DataFrame, gap: timedelta = INCIDENT_GAP) -> DataFrame:
+    """The result of :func:`failed_runs`, summed up by connection, time slot and job."""
     slot = floor_div(epoch_micros(F.col("started_at")), gap // timedelta(microseconds=1))
-    summaries = (
-        runs.where(reports_error(F.col("out_line")))
-        .groupBy("job_id", slot.alias("slot"))
-        .agg(
-            F.min("started_at").alias("first_start"),
-            F.max("started_at").alias("last_start"),
-            F.count(F.lit(1)).alias("failed_runs"),
-        )
+    summaries = failures.groupBy("job_id", slot.alias("slot")).agg(
+        F.min("started_at").alias("first_start"),
+        F.max("started_at").alias("last_start"),
+        F.count(F.lit(1)).alias("failed_runs"),
     )
     targets = jobs.select("job_id", "target_db").where(F.col("target_db").isNotNull())
     return summaries.join(targets, "job_id")

@@ -44,7 +44,9 @@ def last_attempts(runs: DataFrame, *by: str) -> DataFrame:
     ``loaded_rows`` is null unless that last attempt succeeded.
     """
     attempt = F.struct("started_at", "run_id", reported_rows(F.col("out_line")).alias("rows"))
-    grouped = runs.groupBy(*by).agg(F.count(F.lit(1)).alias("attempts"), F.max(attempt).alias("last"))
+    grouped = runs.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("attempts"), F.max(attempt).alias("last")
+    )
     return grouped.select(
         *by,
         "attempts",

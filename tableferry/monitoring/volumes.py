@@ -63,10 +63,11 @@ def forecast_counts(
         return F.col("trend") * day + F.col("swing") * weekday_effect(day)
 
     swings = F.transform("points", lambda point, i: swing_between(point, F.get("points", i - 3)))
+    levels = F.transform("points", lambda point: point["y"] - shape(point["day"]))
     day = F.col("day")
     return (
         histories.withColumn("swing", _clamped(array_median(swings), -_MAX_SWING, _MAX_SWING, 1.0))
-        .withColumn("level", array_median(F.transform("points", lambda p: p["y"] - shape(p["day"]))))
+        .withColumn("level", array_median(levels))
         .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .select(
             "job_id",

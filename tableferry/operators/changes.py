@@ -8,8 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.frames import stacked
 from tableferry.names import column
+from tableferry.operators.keys import join_on_key
 from tableferry.operators.ordered import OrderedRows
+from tableferry.operators.reconcile import compare_keys
+from tableferry.scratch import materialize
 
 INSERT, UPDATE, DELETE = "I", "U", "D"
 
@@ -51,42 +55,68 @@ def state_history(
     snapshot's state, the second for a state that still holds. Changes that leave the state as it
     is, copies among them, begin no period.
     """
-    state = F.struct(*map(column, log.values))
-    key, position = column(log.key).alias("key"), column(log.position).alias("position")
-    changes = log.effective(entries).select(key, position, F.when(~log.is_delete, state).alias("now"))
-    events = changes.distinct().unionByName(
-        snapshot.select(key, state.alias("now")), allowMissingColumns=True
+    key, state = column(log.key).alias("key"), F.struct(*map(column, log.values))
+    changes = log.effective(entries).select(
+        key, column(log.position).alias("position"), F.when(~log.is_delete, state).alias("state")
     )
+    starts = snapshot.select(key, state.alias("state"))
+    # Most rows never change. They have one period, and are spared the sorting.
+    changed_keys = changes.select("key").distinct()
+    quiet = starts.join(changed_keys, "key", "left_anti").withColumn("version_no", F.lit(1))
+    events = stacked([changes.distinct(), starts.join(changed_keys, "key", "left_semi")])
+    return stacked([_periods(events, blocks), quiet]).select(
+        F.col("key").alias(log.key),
+        "version_no",
+        "state.*",
+        F.col("start").alias(f"from_{log.position}"),
+        F.col("end").alias(f"to_{log.position}"),
+    )
+
 
-    now, before = F.col("now"), F.col("before")
+def _periods(events: DataFrame, blocks: int | None) -> DataFrame:
+    """The periods between the events that change a key's ``state``, which is null while absent.
+
+    An event tells the ``start`` of the period that it begins and the ``end`` of the one before;
+    the two halves of a period meet by its number.
+    """
+    now, before = F.col("state"), F.col("before")
     changed = ~now.eqNullSafe(before)
     begins, ends = changed & now.isNotNull(), changed & before.isNotNull()
     numbered = (
         OrderedRows.of(events, ["key"], ["position"], blocks)
-        .look_back("before", 1, lambda window: F.lag("now").over(window))
+        .look_back("before", 1, lambda window: F.lag("state").over(window))
         .running_total("begun", begins.cast("int"))
         .rows
     )
 
-    def edge(version: Column, state: Column, start: Column, end: Column) -> Column:
+    def half(version: Column, state: Column, start: Column, end: Column) -> Column:
         named = {"version_no": version.cast("int"), "state": state, "start": start, "end": end}
         return F.struct(*(value.alias(name) for name, value in named.items()))
 
     nothing, begun, at = F.lit(None), F.col("begun"), F.col("position")
-    edges = F.array(
-        F.when(begins, edge(begun, now, at, nothing)),
-        F.when(ends, edge(begun - begins.cast("int"), before, nothing, at)),
+    halves = F.array(
+        F.when(begins, half(begun, now, at, nothing)),
+        F.when(ends, half(begun - begins.cast("int"), before, nothing, at)),
     )
     return (
-        numbered.select("key", F.inline(edges))
+        numbered.select("key", F.inline(halves))
         .where(F.col("version_no").isNotNull())
         .groupBy("key", "version_no", "state")
         .agg(F.max("start").alias("start"), F.max("end").alias("end"))
-        .select(
-            F.col("key").alias(log.key),
-            "version_no",
-            "state.*",
-            F.col("start").alias(f"from_{log.position}"),
-            F.col("end").alias(f"to_{log.position}"),
-        )
     )
+
+
+def derive_changes(old: DataFrame, new: DataFrame, key: str, *, op: str = "op") -> DataFrame:
+    """The changes that turn the rows ``old`` into ``new``, for a source that keeps no log.
+
+    ``key`` must be unique in ``new``. Returns its columns and ``op``, one row for each key that
+    differs: ``I`` and ``U`` with the new values, ``D`` with the key alone. A key that ``old``
+    holds several times counts as changed. Only keys and digests are compared; values are then
+    fetched for the keys that differ.
+    """
+    verdict = F.col("verdict")
+    action = F.when(verdict == "missing", INSERT).when(verdict == "extra", DELETE).otherwise(UPDATE)
+    differing = compare_keys(new, old, key).where(verdict != "right")
+    keys = materialize(differing.select(column(key), action.alias(op)))
+    deleted = column(op) == DELETE
+    return stacked([join_on_key(new, keys.where(~deleted), [key], "inner"), keys.where(deleted)])

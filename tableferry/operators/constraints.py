@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.frames import stacked
 from tableferry.names import column
+from tableferry.operators.keys import lookup
 
 REASONS = "reasons"
 
@@ -41,7 +42,7 @@ def orphans(links: Mapping[str, ForeignKey]) -> DataFrame:
             .select(F.lit(name).alias("link"), "missing_id", "row_count")
         )
 
-    return reduce(DataFrame.unionByName, (broken(name, link) for name, link in links.items()))
+    return stacked(broken(name, link) for name, link in links.items())
 
 
 def duplicate_keys(rows: DataFrame, key: str, *, partition: str, loaded_at: str) -> DataFrame:
@@ -54,7 +55,7 @@ def duplicate_keys(rows: DataFrame, key: str, *, partition: str, loaded_at: str)
     content = F.struct(*(column(name) for name in rows.columns if name not in (key, partition)))
     # Counting keys alone comes first, so that only the few repeated ones are compared in full.
     summary = (
-        rows.join(repeated, key, "left_semi")
+        lookup(rows, repeated, key, "left_semi")
         .groupBy(column(key))
         .agg(
             F.count(F.lit(1)).alias("row_count"),
@@ -71,9 +72,9 @@ def duplicate_keys(rows: DataFrame, key: str, *, partition: str, loaded_at: str)
 
 def with_known_flag(link: ForeignKey, flag: str) -> DataFrame:
     """The link's child rows, with a column that says whether the parent has their value."""
-    known = link.parent.select(column(link.parent_column).alias("_known")).distinct()
-    joined = link.child.join(known, column(link.child_column) == F.col("_known"), "left")
-    return joined.withColumn(flag, F.col("_known").isNotNull()).drop("_known")
+    known = link.parent.select(column(link.parent_column).alias(link.child_column)).distinct()
+    flagged = lookup(link.child, known.withColumn(flag, F.lit(True)), link.child_column)
+    return flagged.withColumn(flag, column(flag).isNotNull())
 
 
 def with_reasons(rows: DataFrame, violations: Mapping[str, Column]) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.operators.keys import lookup
 from tableferry.scratch import Scratch, materialize
 
 
@@ -51,7 +52,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     gathered in one task.
     """
     a, b = (F.col(name) for name in edges.columns)
-    downward = edges.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
+    downward = edges.where(a != b).select(F.greatest(a, b), F.least(a, b)).toDF("high", "low")
     with Scratch(edges.sparkSession) as scratch:
         current = scratch.stage(downward.distinct()).rows
         while not _are_stars(current):
@@ -62,19 +63,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to the least of its neighbours and itself."""
     least = edges.groupBy("high").agg(F.min("low")).toDF("low", "least")
-    moved = edges.join(least, "low", "left")
-    return moved.select("high", F.coalesce("least", "low").alias("low"))
+    return lookup(edges, least, "low").select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the least of them."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
     other = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(least, "high").select(other.alias("high"), F.col("least").alias("low")).distinct()
+    moved = lookup(edges, least, "high", "inner").select(other, "least")
+    return moved.toDF("high", "low").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node with a smaller neighbour has no other edge."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.count(F.lit(1)).alias("all"), F.sum("is_high").alias("down"))
+    degrees = (
+        edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+        .groupBy("node")
+        .agg(F.count(F.lit(1)).alias("all"), F.sum("is_high").alias("down"))
+    )
     return degrees.where((F.col("down") > 0) & (F.col("all") > 1)).isEmpty()

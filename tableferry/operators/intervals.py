@@ -33,9 +33,10 @@ def overlapping_pairs(
     grids = intervals.agg(F.collect_set(grid)).first()[0]
 
     def in_cells(name: str, lanes: Column, wanted_grids: Column) -> DataFrame:
+        whole_row = F.struct("*").alias(name)
         cells = F.sequence(_cell(F.col(name)["start"]), _cell(F.col(name)["end"] - 1))
         return (
-            intervals.select(*key, F.struct("*").alias(name), grid.alias("own"), lanes.alias("lane"))
+            intervals.select(*key, whole_row, grid.alias("own"), lanes.alias("lane"))
             .withColumn("grid", F.explode(wanted_grids))
             .where(F.col("grid") >= F.col("own"))
             .withColumn("cell", F.explode(cells))

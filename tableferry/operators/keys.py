@@ -1,4 +1,4 @@
-"""Rows by key: the latest version of each, and matching in which null is a key like any other."""
+"""Rows by key: the latest version of each, and joins that cope with null keys and hot keys."""
 
 from __future__ import annotations
 
@@ -29,3 +29,17 @@ def join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str)
     renamed = {name: f"_key_{position}" for position, name in enumerate(key)}
     same = [column(name).eqNullSafe(F.col(alias)) for name, alias in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join ``rows`` to an aggregate with one row per ``key``, such that a hot key can be split.
+
+    Adaptive execution splits a join's oversized partitions only if both sides come straight from
+    a shuffle. A side that was just grouped by the key would be joined in place, and all rows of
+    the hot key would meet in one task. Matching through :func:`join_on_key` gives that side, the
+    smaller one, a shuffle of its own. A null key matches nothing.
+    """
+    has_key = column(key).isNotNull()
+    if how in ("inner", "left_semi"):
+        rows = rows.where(has_key)
+    return join_on_key(rows, table.where(has_key), [key], how)

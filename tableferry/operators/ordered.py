@@ -58,7 +58,9 @@ class OrderedRows:
         """The rows, with the columns added so far."""
         return self._blocked.drop(_BLOCK)
 
-    def look_back(self, name: str, depth: int, value: Callable[[WindowSpec], Column]) -> OrderedRows:
+    def look_back(
+        self, name: str, depth: int, value: Callable[[WindowSpec], Column]
+    ) -> OrderedRows:
         """Add a column from a window function that looks at most ``depth`` rows back."""
         own = self._blocked.withColumn("_lent", F.lit(False))
         if self._block_count > 1:
@@ -70,7 +72,7 @@ class OrderedRows:
         return replace(self, _blocked=extended.where(~F.col("_lent")).drop("_lent"))
 
     def running_total(self, name: str, value: Column) -> OrderedRows:
-        """Add the sum of the whole number ``value`` over the key's rows so far, this one included."""
+        """Add the sum of the whole number ``value`` over the key's rows through this one."""
         so_far = self._window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         totals = self._blocked.withColumn(name, F.sum(value).over(so_far))
         if self._block_count > 1:
@@ -82,7 +84,8 @@ class OrderedRows:
 
     @property
     def _window(self) -> WindowSpec:
-        return Window.partitionBy(_BLOCK, *map(column, self._key)).orderBy(*map(column, self._order))
+        inside_block = Window.partitionBy(_BLOCK, *map(column, self._key))
+        return inside_block.orderBy(*map(column, self._order))
 
     def _last_rows(self, count: int) -> DataFrame:
         backwards = [column(name).desc() for name in (*self._key, *self._order)]

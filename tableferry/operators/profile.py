@@ -25,6 +25,11 @@ def null_cells(rows: DataFrame) -> Column:
     return sum((F.count_if(column(name).isNull()) for name in rows.columns), F.lit(0))
 
 
+def max_whole_digits(number: Column) -> Column:
+    """An aggregate: the most digits that a number has before its point, and at least 1."""
+    return F.greatest(_whole_digits(F.min(number)), _whole_digits(F.max(number)))
+
+
 def _profile(field: T.StructField) -> Column:
     value, data_type = column(field.name), field.dataType
     chars = size = digits = F.lit(None)
@@ -33,7 +38,7 @@ def _profile(field: T.StructField) -> Column:
     if isinstance(data_type, (T.StringType, T.BinaryType)):
         size = F.max(F.octet_length(value))
     if isinstance(data_type, (T.IntegralType, T.DecimalType)):
-        digits = F.greatest(_whole_digits(F.min(value)), _whole_digits(F.max(value)))
+        digits = max_whole_digits(value)
     if isinstance(data_type, T.MapType):
         value = F.sort_array(F.map_entries(value))
     return F.struct(

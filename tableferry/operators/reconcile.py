@@ -75,10 +75,11 @@ def compare_keys(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
         .groupBy(column(key), "_digest.low", "_digest.high")
         .agg(*side_counts())
     )
+    equal_rows = F.when(F.col("source_rows") > 0, F.col("target_rows")).otherwise(0)
     keys = versions.groupBy(column(key)).agg(
         F.sum("source_rows").alias("source_rows"),
         F.sum("target_rows").alias("target_rows"),
-        F.sum(F.when(F.col("source_rows") > 0, F.col("target_rows")).otherwise(0)).alias("equal_rows"),
+        F.sum(equal_rows).alias("equal_rows"),
     )
     verdict = (
         F.when(F.col("target_rows") == 0, "missing")

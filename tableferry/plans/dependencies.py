@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.operators.graph import connected_components
+from tableferry.operators.keys import lookup
 from tableferry.scratch import Scratch, materialize
 
 
@@ -25,8 +26,7 @@ def waves(jobs: DataFrame) -> DataFrame:
     own_table = F.col("table").eqNullSafe(F.col("target_table")).cast("int")
     writers = jobs.groupBy(F.col("target_table").alias("table")).agg(F.count(F.lit(1)).alias("n"))
     fed = (
-        _reads(jobs)
-        .join(writers, "table")
+        lookup(_reads(jobs), writers, "table", "inner")
         .select("job_id", "target_table", "table", (F.col("n") - own_table).alias("feeders"))
         .where(F.col("feeders") > 0)
     )
@@ -69,7 +69,7 @@ def downstream(jobs: DataFrame, causes: DataFrame) -> DataFrame:
         while levels[-1].count:
             stale = levels[-1].rows.groupBy(F.col("target_table").alias("table"), "hops")
             readers = (
-                reads.join(stale.agg(nearest_cause), "table")
+                lookup(reads, stale.agg(nearest_cause), "table", "inner")
                 .join(scratch.read_together(levels), "job_id", "left_anti")
                 .groupBy("job_id", "target_table", (F.col("hops") + 1).alias("hops"))
             )
@@ -84,17 +84,15 @@ def independent_groups(jobs: DataFrame) -> DataFrame:
     table is no link. ``group_id`` is a group's least job and ``group_size`` its number of jobs.
     """
     # One writer stands in for each table, and everyone who touches the table is linked to it.
-    deputies = jobs.groupBy(F.col("target_table").alias("table")).agg(F.min("job_id").alias("deputy"))
     writes = jobs.select("job_id", F.col("target_table").alias("table"))
-    links = _reads(jobs).select("job_id", "table").union(writes).join(deputies, "table")
+    deputies = writes.groupBy("table").agg(F.min("job_id").alias("deputy"))
+    links = lookup(_reads(jobs).select("job_id", "table").union(writes), deputies, "table", "inner")
     members = connected_components(links.select("job_id", "deputy")).toDF("job_id", "group_id")
-    followers = members.groupBy("group_id").agg(F.count(F.lit(1)).alias("followers"))
-    return (
-        jobs.join(members, "job_id", "left")
-        .select("job_id", F.coalesce("group_id", "job_id").alias("group_id"))
-        .join(followers, "group_id", "left")
-        .select("job_id", "group_id", (F.coalesce("followers", F.lit(0)) + 1).alias("group_size"))
+    sizes = members.groupBy("group_id").agg((F.count(F.lit(1)) + 1).alias("group_size"))
+    grouped = jobs.join(members, "job_id", "left").select(
+        "job_id", F.coalesce("group_id", "job_id").alias("group_id")
     )
+    return lookup(grouped, sizes, "group_id").fillna({"group_size": 1})
 
 
 def _reads(jobs: DataFrame) -> DataFrame:
@@ -105,9 +103,9 @@ def _reads(jobs: DataFrame) -> DataFrame:
 
 def _still_waiting(reads: DataFrame) -> DataFrame:
     """Those of the waiting reads whose table is written by another job that is waiting itself."""
-    pending = reads.groupBy(F.col("target_table").alias("written")).agg(
+    pending = reads.groupBy(F.col("target_table").alias("table")).agg(
         F.min("job_id").alias("first_writer"), F.max("job_id").alias("last_writer")
     )
     job = F.col("job_id")
     by_another = (F.col("first_writer") != job) | (F.col("last_writer") != job)
-    return reads.join(pending, (F.col("table") == F.col("written")) & by_another, "left_semi")
+    return lookup(reads, pending, "table", "inner").where(by_another).select(*reads.columns)

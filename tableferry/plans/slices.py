@@ -6,8 +6,8 @@ that are estimated or out of date therefore cost balance, but never rows.
 
 from __future__ import annotations
 
-import math
 from collections import Counter
+from collections.abc import Iterable
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -41,43 +41,35 @@ def require_sliceable(key: T.StructField, spread: T.StructField | None = None) -
         raise InvalidArgument(f"cannot spread by {spread.name}: it is no whole number")
 
 
-def equal_width_slices(key: str, low: Bound | None, high: Bound | None, count: int) -> list[str]:
+def equal_width_slices(key: str, low: Bound, high: Bound, count: int) -> list[str]:
     """Cut the span from ``low`` to ``high`` into at most ``count`` equally wide ranges."""
-    if low is None:
-        return _conditions(key, Counter(), null_parts=1)
-    bounds = {low + (high - low) * step // count for step in range(1, count)}
-    return _conditions(key, Counter(bounds), null_parts=1)
+    return conditions(key, {low + (high - low) * step // count for step in range(1, count)})
 
 
-def balanced_slices(keys: DataFrame, count: int, key: str, spread: str | None = None) -> list[str]:
-    """Cut at the quantiles of ``keys``, the relation's key column, into about ``count`` slices.
-
-    A value that fills more than a slice, null included, is set apart from its neighbours and
-    divided by the remainders of the ``spread`` column, if there is one.
-    """
+def quantile_bounds(keys: DataFrame, count: int) -> list[Bound]:
+    """Estimate the values that cut the one column of ``keys`` into ``count`` equal parts."""
     shares = [step / count for step in range(1, count)]
-    quantiles, nulls, total = keys.agg(
-        F.percentile_approx(keys[0], shares), F.count_if(keys[0].isNull()), F.count(F.lit(1))
-    ).first()
-    null_parts = math.ceil(nulls * count / max(total, 1))
-    return _conditions(key, Counter(quantiles or ()), null_parts, spread)
+    present = keys.where(keys[0].isNotNull())
+    return present.agg(F.percentile_approx(keys[0], shares)).first()[0] or []
 
 
-def _conditions(
-    key: str, bounds: Counter[Bound], null_parts: int, spread: str | None = None
+def conditions(
+    key: str, bounds: Iterable[Bound], null_slices: int = 0, spread: str | None = None
 ) -> list[str]:
-    """Slices between ``bounds``; a bound that occurs several times is worth as many slices."""
-    conditions = _divided(f"{key} IS NULL", null_parts, spread)
-    above = f"{key} IS NOT NULL"
-    for value, weight in sorted(bounds.items()):
-        bound = sql_literal(value)
-        if weight > 1:
-            conditions.append(f"{above} AND {key} < {bound}")
-            conditions += _divided(f"{key} = {bound}", weight, spread)
-        else:
-            conditions.append(f"{above} AND {key} <= {bound}")
-        above = f"{key} > {bound}"
-    return [*conditions, above]
+    """One slice up to each of ``bounds``, one above the last, and ``null_slices`` for null keys.
+
+    A very frequent key occurs among the bounds several times. Its range is then divided into as
+    many slices by the remainders of the ``spread`` column, if there is one. Null keys that get no
+    slice of their own are read with the first.
+    """
+    ranges, above = [], f"{key} IS NOT NULL"
+    for value, weight in sorted(Counter(bounds).items()):
+        ranges += _divided(f"{above} AND {key} <= {sql_literal(value)}", weight, spread)
+        above = f"{key} > {sql_literal(value)}"
+    first, *others = [*ranges, above]
+    if null_slices:
+        return [*_divided(f"{key} IS NULL", null_slices, spread), first, *others]
+    return [f"({first} OR {key} IS NULL)", *others]
 
 
 def _divided(condition: str, parts: int, spread: str | None) -> list[str]:

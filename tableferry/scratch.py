@@ -6,6 +6,7 @@ the meantime, and tell the optimizer their true size, so that it broadcasts only
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -37,6 +38,14 @@ def qualified_path(spark: SparkSession, path: str) -> str:
     return _resolve(spark, path)[1].toString()
 
 
+def mounted_path(path: str) -> str:
+    """A path as the operating system knows it. Other file systems than ``file:`` are refused."""
+    plain = re.sub(r"\Afile:(//)?", "", path)
+    if re.match(r"\w\w+:/", plain):
+        raise InvalidArgument(f"{path} does not lie on a mounted file system")
+    return plain
+
+
 def counted(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
     """Have the next action on ``rows`` report their ``count`` and further aggregates for free."""
     observation = Observation()

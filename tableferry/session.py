@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -33,6 +35,38 @@ def build_session(
     return builder.getOrCreate()
 
 
+def local_session(
+    folder: str,
+    *,
+    cores: int | None = None,
+    memory: str = "4g",
+    settings: Mapping[str, str] | None = None,
+) -> SparkSession:
+    """A session on this machine alone, for trials and tests. All its files go to ``folder``."""
+    cores = cores or os.cpu_count()
+    java_options = [
+        f"-Dderby.stream.error.file={folder}/derby.log",
+        # Without its native library, Hadoop starts a process for every file that it creates.
+        *(["-Djdk.lang.Process.launchMechanism=VFORK"] if sys.platform == "linux" else []),
+        "-XX:+UseParallelGC",
+    ]
+    one_machine = {
+        "spark.checkpoint.dir": f"{folder}/shared",
+        "spark.sql.warehouse.dir": f"{folder}/warehouse",
+        "spark.driver.memory": memory,
+        "spark.driver.defaultJavaOptions": " ".join(java_options),
+        "spark.sql.shuffle.partitions": str(cores),
+        # Local folders are listed faster than a job for listing them can start.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+        # Lets streaming queries, each with a session of its own, share generated code.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    return build_session(master=f"local[{cores}]", settings={**one_machine, **(settings or {})})
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM."""
     master = spark.sparkContext.master

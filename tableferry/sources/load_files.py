@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableferry.errors import VerificationFailed
+from tableferry.frames import from_tuples
+from tableferry.functions.text import exact_text
 from tableferry.names import column, require_distinct
 from tableferry.operators.nesting import require_flat
 from tableferry.scratch import counted
@@ -46,13 +48,8 @@ def export_load_files(rows: DataFrame, folder: str) -> Manifest:
     lines, observation = counted(rows.select(F.concat_ws(_SEPARATOR, *map(_encoded, rows.schema))))
     lines.write.text(f"{folder}/data", lineSep="\n")
     manifest = Manifest(rows.schema, observation.get["count"])
-    columns = (
-        F.struct(F.lit(field.name).alias("name"), F.lit(field.dataType.simpleString()).alias("type"))
-        for field in manifest.schema
-    )
-    entry = rows.sparkSession.range(1, numPartitions=1).select(
-        F.array(*columns).alias("columns"), F.lit(manifest.row_count).alias("row_count")
-    )
+    columns = [(field.name, field.dataType.simpleString()) for field in manifest.schema]
+    entry = from_tuples(rows.sparkSession, [(columns, manifest.row_count)], _MANIFEST)
     entry.write.json(f"{folder}/manifest")
     return manifest
 
@@ -99,10 +96,8 @@ def _encoded(field: T.StructField) -> Column:
                 text = F.replace(text, F.lit(character), F.lit(escape))
         case T.BinaryType():
             text = F.hex(value)
-        case T.TimestampType():
-            text = F.date_format(value, "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX")
         case _:
-            text = value.cast("string")
+            text = exact_text(value, field.dataType)
     return F.coalesce(text, F.lit(_NULL))
 
 

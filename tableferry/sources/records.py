@@ -49,7 +49,10 @@ def parse_records(
 def check_required_keys(
     rows: DataFrame, required: Sequence[str], *, payload: str = "payload"
 ) -> DataFrame:
-    """Add ``reason``: ``unreadable``, ``missing_<key>`` for the first absent or null key, or null."""
+    """Add ``reason``, which is null for a complete record.
+
+    Otherwise it is ``unreadable``, or ``missing_<key>`` for the first key that is absent or null.
+    """
     members = F.col(_MEMBERS)
     reason = F.when(members.isNull(), UNREADABLE)
     for key in required:

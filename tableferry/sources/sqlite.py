@@ -1,47 +1,52 @@
 """Read many SQLite files as one table.
 
 Spark ships no JDBC library for SQLite, so tasks open the files with Python's own module,
-read-only. A first pass cuts each file into slices of bounded size and finds the columns' types; a
-second reads the slices in parallel, so that one huge file does not make one huge task.
+read-only. A first pass cuts each file into slices and finds the columns' types; a second reads the
+slices in parallel, so that one huge file does not make one huge task.
 
-The files must lie on a file system that every executor has mounted under the same path, and
-must not change while they are read.
+The files must lie on a file system that every executor has mounted under the same path.
 """
 
 from __future__ import annotations
 
+import glob
+import math
 import sqlite3
 import sys
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
-from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tableferry.errors import InvalidArgument, SchemaMismatch
-from tableferry.scratch import Scratch
+from tableferry.names import column, quoted
+from tableferry.scratch import Scratch, mounted_path
+from tableferry.sources.sqlite_types import STORAGE_CLASSES, reading_of
 
 # The task functions travel with the job, so executors need not have this library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SLICE_ROWS = 500_000
+SLICE_ROWS = 100_000
 
-# SQLite's storage classes, each able to hold the values of those before it, with their types.
-_STORAGE_CLASSES = {
-    "null": T.StringType(),
-    "integer": T.LongType(),
-    "real": T.DoubleType(),
-    "text": T.StringType(),
-    "blob": T.BinaryType(),
-}
-_SLICES = "path string, condition string, columns array<struct<name: string, class: int>>"
+# Without an index on the key, every slice scans its whole file. Larger files get larger slices.
+_MAX_SLICES_PER_FILE = 64
+_LOCK_WAIT_SECONDS = 3_600
+# What SQLite keeps beside a database that is in use.
+_COMPANION_SUFFIXES = ("-journal", "-wal", "-shm")
+_CLASS_NAMES = tuple(STORAGE_CLASSES)
+_SLICES = (
+    "path string, condition string, "
+    "layout array<struct<name: string, declared: string, widest: string>>"
+)
 
 
 def read_sqlite(
@@ -56,135 +61,145 @@ def read_sqlite(
 ) -> DataFrame:
     """Read the same table from every file that ``path``, a file, folder or glob, names.
 
-    A column gets the narrowest type that holds all of its stored values, whatever was declared;
-    text stays text. An unreadable file fails the read with its name.
+    A column gets the narrowest type that holds all of its stored values; text stays text. An
+    unreadable file fails the read with its name.
 
     Args:
         file_column: name of an added column that tells each row's file name.
-        split_by: integer column by which large files are sliced. A ``WITHOUT ROWID`` table needs
-            another one than the default, or None.
+        split_by: column by which large files are sliced. A ``WITHOUT ROWID`` table needs another
+            one than the default, or None.
     """
-    return _read(spark, path, _quoted(table), file_column, split_by, slice_rows, batch_rows)
+    return scan_sqlite(
+        spark,
+        path,
+        quoted(table),
+        file_column=file_column,
+        split_by=split_by,
+        slice_rows=slice_rows,
+        batch_rows=batch_rows,
+    )
 
 
-def query_sqlite(
+def scan_sqlite(
     spark: SparkSession,
     path: str,
-    sql: str,
+    relation: str,
     *,
+    file_column: str | None = None,
     split_by: str | None = None,
     slice_rows: int = SLICE_ROWS,
     batch_rows: int = 10_000,
 ) -> DataFrame:
-    """Like :func:`read_sqlite`, for the result of a query that each file runs."""
-    relation = f"({sql.strip().rstrip(';')}\n)"
-    return _read(spark, path, relation, None, split_by, slice_rows, batch_rows)
-
-
-def _read(
-    spark: SparkSession,
-    path: str,
-    relation: str,
-    file_column: str | None,
-    split_by: str | None,
-    slice_rows: int,
-    batch_rows: int,
-) -> DataFrame:
-    paths = _list_files(spark, path)
-    files = spark.createDataFrame(pa.table({"path": paths}))
-    plan = partial(_plan_slices, relation=relation, split_by=split_by, slice_rows=slice_rows)
-    slices = Scratch(spark).stage(files.mapInArrow(plan, _SLICES), layouts=F.collect_set("columns"))
-    classes = _common_layout(slices.metrics["layouts"], path)
-    schema = T.StructType([T.StructField(name, _STORAGE_CLASSES[c]) for name, c in classes.items()])
+    """Like :func:`read_sqlite`, for anything that can follow ``FROM``, such as a subquery."""
+    files = spark.createDataFrame(pa.table({"path": _list_files(path)}))
+    key = split_by and quoted(split_by)
+    plan = partial(_plan_slices, relation=relation, key=key, slice_rows=slice_rows)
+    slices = Scratch(spark).stage(files.mapInArrow(plan, _SLICES), layouts=F.collect_set("layout"))
+
+    selected, schema, typed = [], T.StructType(), []
+    for name, (storage, spark_type) in _readings(slices.metrics["layouts"], path).items():
+        selected.append(f"CAST({quoted(name)} AS {storage})")
+        schema.add(name, STORAGE_CLASSES[storage])
+        typed.append(column(name).cast(spark_type).alias(name))
     if file_column:
+        selected.append(":file")
         schema.add(file_column, T.StringType())
-    casts = (f"CAST({_quoted(name)} AS {c.replace('null', 'text')})" for name, c in classes.items())
+        typed.append(column(file_column))
     fetch = partial(
         _fetch_slices,
-        select=f"SELECT {', '.join(casts)}{', :file' if file_column else ''} FROM {relation}",
+        select=f"SELECT {', '.join(selected)} FROM {relation}",
         schema=to_arrow_schema(schema),
         batch_rows=batch_rows,
     )
     tasks = min(slices.count, 4 * spark.sparkContext.defaultParallelism)
-    return slices.rows.select("path", "condition").repartition(tasks).mapInArrow(fetch, schema)
-
-
-def _list_files(spark: SparkSession, path: str) -> list[str]:
-    locations = [urlsplit(uri) for uri in spark.read.format("binaryFile").load(path).inputFiles()]
-    if not locations:
+    spread = slices.rows.select("path", "condition").repartition(tasks)
+    return spread.mapInArrow(fetch, schema).select(*typed)
+
+
+def _list_files(path: str) -> list[str]:
+    location = Path(mounted_path(path))
+    if location.is_file():
+        return [str(location.absolute())]
+    pattern = f"{glob.escape(str(location))}/*" if location.is_dir() else str(location)
+    found = (Path(name) for name in glob.glob(pattern) if not name.endswith(_COMPANION_SUFFIXES))
+    files = sorted(str(file.absolute()) for file in found if not file.is_dir())
+    if not files:
         raise InvalidArgument(f"no SQLite files at {path}")
-    if any(location.scheme != "file" for location in locations):
-        raise InvalidArgument(f"SQLite can only open files of a mounted file system, not {path}")
-    return sorted(unquote(location.path) for location in locations)
+    return files
 
 
-def _common_layout(layouts: Iterable[list[tuple[str, int]]], path: str) -> dict[str, str]:
-    """The widest storage class of each column, over the distinct layouts that the files have."""
-    layouts = sorted(map(list, layouts))
-    names = [{name for name, _ in layout} for layout in layouts]
-    if uneven := set.union(*names) - set.intersection(*names):
+def _readings(layouts: Sequence[list[Row]], path: str) -> dict[str, tuple[str, str]]:
+    """How to read each column, given the distinct layouts that the files have."""
+    variants = defaultdict(list)
+    for layout in sorted(layouts):
+        for name, declared, widest in layout:
+            variants[name].append((declared, widest))
+    if uneven := [name for name, found in variants.items() if len(found) < len(layouts)]:
         raise SchemaMismatch(f"only some files at {path} have {', '.join(sorted(uneven))}")
-    ranks = [dict(layout) for layout in layouts]
-    order = list(_STORAGE_CLASSES)
-    return {name: order[max(rank[name] for rank in ranks)] for name in ranks[0]}
-
-
-def _quoted(name: str) -> str:
-    # In backticks an unknown column is an error; in double quotes SQLite would take it for text.
-    return "`" + name.replace("`", "``") + "`"
+    return {name: reading_of(*zip(*found)) for name, found in variants.items()}
 
 
 @contextmanager
 def _opened(path: str) -> Iterator[sqlite3.Connection]:
     try:
-        with closing(sqlite3.connect(f"{Path(path).as_uri()}?mode=ro", uri=True)) as database:
+        address = f"{Path(path).as_uri()}?mode=ro"
+        with closing(sqlite3.connect(address, timeout=_LOCK_WAIT_SECONDS, uri=True)) as database:
             yield database
     except sqlite3.Error as error:
         raise OSError(f"cannot read the SQLite file {path}: {error}") from error
 
 
 def _plan_slices(
-    batches: Iterator[pa.RecordBatch], *, relation: str, split_by: str | None, slice_rows: int
+    batches: Iterator[pa.RecordBatch], *, relation: str, key: str | None, slice_rows: int
 ) -> Iterator[pa.RecordBatch]:
-    layout_type = pa.list_(pa.struct({"name": pa.string(), "class": pa.int32()}))
     for batch in batches:
         for path in batch["path"].to_pylist():
             with _opened(path) as database:
-                layout = _layout(database, relation)
-                conditions = _conditions(database, relation, split_by, slice_rows)
-            yield pa.record_batch(
-                {
-                    "path": [path] * len(conditions),
-                    "condition": conditions,
-                    "columns": pa.array([layout] * len(conditions), layout_type),
-                }
+                size, layout = _measure(database, relation)
+                count = min(math.ceil(size / slice_rows), _MAX_SLICES_PER_FILE)
+                bounds = _bounds(database, relation, key, count) if key and count > 1 else []
+            yield pa.RecordBatch.from_pylist(
+                [
+                    {"path": path, "condition": condition, "layout": layout}
+                    for condition in _conditions(key, bounds)
+                ]
             )
 
 
-def _layout(database: sqlite3.Connection, relation: str) -> list[tuple[str, int]]:
-    """Each column's name and the rank of the widest storage class among its values."""
-    names = [entry[0] for entry in database.execute(f"SELECT * FROM {relation} LIMIT 0").description]
-    ranks = " ".join(f"WHEN '{name}' THEN {rank}" for rank, name in enumerate(_STORAGE_CLASSES))
-    widest = ", ".join(f"ifnull(max(CASE typeof({_quoted(n)}) {ranks} END), 0)" for n in names)
-    return list(zip(names, database.execute(f"SELECT {widest} FROM {relation}").fetchone()))
+def _measure(database: sqlite3.Connection, relation: str) -> tuple[int, list[dict[str, str]]]:
+    """The number of rows, and each column's declaration and the widest class of its values."""
+    database.execute(f"CREATE TEMP VIEW described AS SELECT * FROM {relation}")
+    columns = database.execute(
+        """SELECT name, type, printf('"%w"', name) FROM pragma_table_info('described')"""
+    ).fetchall()
+    ranks = " ".join(f"WHEN '{name}' THEN {rank}" for rank, name in enumerate(_CLASS_NAMES))
+    maxima = ", ".join(f"max(CASE typeof({in_quotes}) {ranks} END)" for *_, in_quotes in columns)
+    size, *widest = database.execute(f"SELECT count(*), {maxima} FROM described").fetchone()
+    return size, [
+        {"name": name, "declared": declared, "widest": _CLASS_NAMES[rank or 0]}
+        for (name, declared, _), rank in zip(columns, widest)
+    ]
+
+
+def _bounds(database: sqlite3.Connection, relation: str, key: str, count: int) -> list[str]:
+    """The rising keys, as SQL literals, that cut the relation into at most ``count`` slices."""
+    tiles = f"""
+        SELECT {key} AS value, ntile({count}) OVER (ORDER BY {key}) AS tile
+        FROM {relation} WHERE {key} IS NOT NULL
+    """
+    ends = f"SELECT quote(max(value)) FROM ({tiles}) GROUP BY tile ORDER BY tile"
+    return list(dict.fromkeys(bound for (bound,) in database.execute(ends)))[:-1]
 
 
-def _conditions(
-    database: sqlite3.Connection, relation: str, split_by: str | None, slice_rows: int
-) -> list[str]:
-    """Disjoint conditions that cover the relation, with a bound after every ``slice_rows`` keys."""
-    if split_by is None:
+def _conditions(key: str | None, bounds: list[str]) -> list[str]:
+    """Disjoint conditions that together cover every key, null included."""
+    if not bounds:
         return ["1"]
-    key = _quoted(split_by)
-    conditions, rest = [], "1"
-    while bound := database.execute(
-        f"SELECT {key} FROM {relation} WHERE {rest} AND typeof({key}) = 'integer' "
-        f"ORDER BY {key} LIMIT 1 OFFSET {slice_rows - 1}"
-    ).fetchone():
-        below = f"{key} <= {bound[0]}"
-        conditions.append(f"{rest} AND {below}" if conditions else f"{below} OR {key} IS NULL")
-        rest = f"{key} > {bound[0]}"
-    return [*conditions, rest]
+    return [
+        f"{key} <= {bounds[0]} OR {key} IS NULL",
+        *(f"{key} > {low} AND {key} <= {high}" for low, high in pairwise(bounds)),
+        f"{key} > {bounds[-1]}",
+    ]
 
 
 def _fetch_slices(

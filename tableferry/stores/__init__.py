@@ -9,9 +9,10 @@ from pyspark.sql import SparkSession
 
 from tableferry.connections import Connection, StoreKind
 from tableferry.stores.base import Batching, SaveMode, Scope, Store, Table, Written
-from tableferry.stores.catalog import Catalog, CatalogTable
+from tableferry.stores.catalog import Catalog, CatalogTable, Partitions
 from tableferry.stores.database import Database, DatabaseTable
-from tableferry.stores.sqlite import SqliteFiles
+from tableferry.stores.jdbc import JdbcDatabase
+from tableferry.stores.sqlite import SqliteDatabase
 from tableferry.stores.warehouse import Warehouse, WarehouseTable
 
 __all__ = [
@@ -20,9 +21,11 @@ __all__ = [
     "CatalogTable",
     "Database",
     "DatabaseTable",
+    "JdbcDatabase",
+    "Partitions",
     "SaveMode",
     "Scope",
-    "SqliteFiles",
+    "SqliteDatabase",
     "Store",
     "StoreSpec",
     "Table",
@@ -36,8 +39,8 @@ StoreSpec = Store | Connection | Mapping[str, Any]
 
 _STORES: dict[StoreKind, type[Store]] = {
     StoreKind.CATALOG: Catalog,
-    StoreKind.DATABASE: Database,
-    StoreKind.SQLITE: SqliteFiles,
+    StoreKind.JDBC: JdbcDatabase,
+    StoreKind.SQLITE: SqliteDatabase,
     StoreKind.WAREHOUSE: Warehouse,
 }
 

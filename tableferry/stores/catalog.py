@@ -153,13 +153,20 @@ class CatalogTable(Table):
         return rows if partitions is None else rows.where(self.in_partitions(partitions))
 
     def count(self, scope: Scope | None = None) -> int:
-        return self.read(scope and [self.partition_of(scope)]).count()
+        return self.read(scope and [self.partition_named(scope)]).count()
 
     def partitions(self) -> list[str | None]:
         """The partitions that the catalog lists, as text. No data is read."""
         return list(dict.fromkeys(values[0] for values in self._leaf_partitions()))
 
-    def partition_of(self, scope: Scope) -> Any:
+    def partitions_of(self, rows: DataFrame) -> list[Any] | None:
+        """The partitions that ``rows`` belong to; None, without a job, if the table has none."""
+        if not self.partition_column:
+            return None
+        values = rows.select(column(self.partition_column)).distinct()
+        return [value for (value,) in values.collect()]
+
+    def partition_named(self, scope: Scope) -> Any:
         """The value that the first partition column has in the scope's partition."""
         by_date = isinstance(self._partition_field.dataType, T.DateType)
         if by_date and scope.day is None:
@@ -218,7 +225,7 @@ class CatalogTable(Table):
         if scope is None:
             self.overwrite(rows)
             return
-        value, field = self.partition_of(scope), self._partition_field
+        value, field = self.partition_named(scope), self._partition_field
         if field.name.lower() not in map(str.lower, rows.columns):
             rows = rows.withColumn(field.name, F.lit(value).cast(field.dataType))
         inside = self.in_partitions([value])

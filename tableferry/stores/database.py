@@ -1,16 +1,19 @@
-"""Relational databases over JDBC, with parallel reads and all-or-nothing writes.
+"""Relational databases, with parallel reads and all-or-nothing writes.
 
-Spark's own JDBC writer commits task by task: a failed job leaves part of its rows behind, and a
-task that is run again stores its rows twice. Here tasks fill a staging table instead. Its rows are
-counted, and one transaction inside the database then makes them visible.
+Tasks that write to a database commit one by one: a failed job leaves part of its rows behind, and
+a task that is run again stores its rows twice. Here tasks fill a staging table instead. Its rows
+are counted, and one transaction inside the database then makes them visible.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,30 +23,34 @@ from tableferry.errors import InvalidArgument, MissingTable, VerificationFailed
 from tableferry.functions.numbers import is_non_finite
 from tableferry.names import column, match_columns, quoted
 from tableferry.operators.nesting import require_flat
-from tableferry.plans import slices
-from tableferry.scratch import counted
 from tableferry.stores.base import Batching, Scope, Store, Table
-from tableferry.stores.transactions import Transaction, connect
 
 logger = logging.getLogger(__name__)
 
 _STAGING_ATTEMPTS = 3
 
 
-class Database(Store):
-    """A relational database. Queries run at the database and are written in its SQL.
+class Statements(ABC):
+    """Statements on one open connection. No table rows pass through here.
 
-    Where a database keeps unquoted names in upper case, such names appear in lower case in Spark,
-    and lower-case columns are created so that SQL can name them without quotes.
+    What the database refuses raises :class:`~tableferry.errors.StatementFailed`.
     """
 
-    @property
-    def properties(self) -> dict[str, str]:
-        """The JDBC properties of a connection, credentials included."""
-        connection, dialect = self.connection, self.connection.dialect
-        jdbc_class = {"driver": dialect.jdbc_class} if dialect.jdbc_class else {}
-        own = {key: str(value) for key, value in connection.properties.items()}
-        return {**jdbc_class, **dialect.jdbc_properties, **own, **connection.credentials}
+    @abstractmethod
+    def execute(self, sql: str) -> int:
+        """Run a statement and return the number of rows that it affected."""
+
+    @abstractmethod
+    def number(self, sql: str) -> int | None:
+        """The single whole number that a query returns."""
+
+    @abstractmethod
+    def columns(self, table: str) -> list[str] | None:
+        """The table's column names as the database stores them; None if it has no such table."""
+
+
+class Database(Store):
+    """A relational database. Queries run at the database and are written in its SQL."""
 
     def query(self, sql: str, batching: Batching = Batching()) -> DataFrame:
         # The line break ends a trailing comment; Oracle takes no AS before a table alias.
@@ -56,53 +63,60 @@ class Database(Store):
             raise InvalidArgument("only catalog tables can be created with partitions")
         return DatabaseTable(self, name, batching)
 
-    def scan(self, relation: str, batching: Batching) -> DataFrame:
-        """Read a table or an aliased subquery, in parallel slices if ``batching`` asks for it."""
-        rows = self._read(relation, batching)
-        if batching.split_by:
-            rows = self._read(relation, batching, self._slices(relation, rows.schema, batching))
-        if self.connection.dialect.upper_case:
-            rows = rows.toDF(*(name.lower() if name.isupper() else name for name in rows.columns))
-        return rows
-
-    def transaction(self) -> AbstractContextManager[Transaction]:
+    def transaction(self) -> AbstractContextManager[Statements]:
         """A connection whose statements are committed together at the end of the block."""
-        return connect(self.spark, self.connection.address, self.properties, atomic=True)
+        return self._connect(atomic=True)
 
-    def statements(self) -> AbstractContextManager[Transaction]:
+    def statements(self) -> AbstractContextManager[Statements]:
         """A connection that commits each statement on its own."""
-        return connect(self.spark, self.connection.address, self.properties, atomic=False)
+        return self._connect(atomic=False)
 
     def quote(self, name: str) -> str:
         """Quote an identifier for this database."""
         return quoted(name, self.connection.dialect.quote)
 
-    def _read(
-        self, relation: str, batching: Batching, conditions: list[str] | None = None
-    ) -> DataFrame:
-        options = {"fetchsize": str(batching.rows), "preferTimestampNTZ": "true", **self.properties}
-        return self.spark.read.jdbc(
-            self.connection.address, relation, predicates=conditions, properties=options
-        )
+    def column_type(self, data_type: T.DataType) -> str:
+        """The type of a new column for values of ``data_type``."""
+        return self.connection.dialect.column_type(data_type)
+
+    @abstractmethod
+    def literal(self, moment: date) -> str:
+        """A date or a timestamp, ready for use in this database's SQL."""
+
+    @abstractmethod
+    def scan(self, relation: str, batching: Batching) -> DataFrame:
+        """Read a table or an aliased subquery, in parallel slices if ``batching`` asks for it."""
 
-    def _slices(self, relation: str, schema: T.StructType, batching: Batching) -> list[str] | None:
-        """Conditions that cut a relation into slices of similar size; None if one will do.
+    @abstractmethod
+    def send(self, rows: DataFrame, table: str, batching: Batching) -> int:
+        """Insert each task's rows in a transaction of its own, and return their number.
 
-        Ranges of equal width would be as uneven as the keys are. They serve only to read the key
-        column, whose quantiles then give the bounds.
+        This is meant for staging tables; a target is written through :meth:`table`.
         """
-        wanted = filter(None, (batching.split_by, batching.spread_by))
-        key, *spread = match_columns(wanted, schema.names, "the source")
-        slices.require_sliceable(schema[key], *(schema[name] for name in spread))
-        key_sql = self.quote(key)
-        extent = f"SELECT MIN({key_sql}) lo, MAX({key_sql}) hi, COUNT(*) n FROM {relation}"
-        low, high, total = self._read(f"({extent}) e", batching).collect()[0]
-        count = min(-(-int(total) // batching.rows), self.connection.max_connections)
-        if count < 2:
-            return None
-        probes = slices.equal_width_slices(key_sql, low, high, count)
-        keys = self._read(relation, batching, probes).select(column(key))
-        return slices.balanced_slices(keys, count, key_sql, *map(self.quote, spread))
+
+    @abstractmethod
+    def _connect(self, *, atomic: bool) -> AbstractContextManager[Statements]:
+        """Open a connection for a block. If ``atomic``, its statements succeed or fail together."""
+
+
+@dataclass(frozen=True)
+class Exchanged:
+    """How many stored rows a merge removed, and how many it added."""
+
+    removed: int
+    added: int
+
+
+@dataclass(frozen=True)
+class _Stage:
+    """A staging table: its name, its columns as SQL lists them, and the number of its rows."""
+
+    name: str
+    columns: str
+    rows: int
+
+    def insert_into(self, table: str) -> str:
+        return f"INSERT INTO {table} ({self.columns}) SELECT {self.columns} FROM {self.name}"
 
 
 class DatabaseTable(Table):
@@ -118,19 +132,17 @@ class DatabaseTable(Table):
         self._batching = batching
 
     def exists(self) -> bool:
-        return self._columns() is not None
+        return self._columns(self.name) is not None
 
     def read(self) -> DataFrame:
         return self._database.scan(self.name, self._batching)
 
     def count(self, scope: Scope | None = None) -> int:
-        query = f"SELECT COUNT(*) FROM {self.name}{self._where(scope)}"
-        with self._database.statements() as database:
-            return database.number(query)
+        return self._count(f"{self.name}{self._where(scope)}")
 
     def stored_names(self, names: Sequence[str]) -> list[str]:
         """Column names as the database spells them; refuses those that the table lacks."""
-        columns = self._columns()
+        columns = self._columns(self.name)
         if columns is None:
             raise MissingTable(f"the table {self.name} does not exist")
         return match_columns(names, columns, f"the table {self.name}")
@@ -139,119 +151,140 @@ class DatabaseTable(Table):
         """One of the table's columns, ready for use in the database's SQL."""
         return self._database.quote(self.stored_names([name])[0])
 
-    def _create_from(self, rows: DataFrame) -> int:
-        with self._staged(rows, self._new_names(rows)) as (stage, count):
+    def merge(self, rows: DataFrame, key: Sequence[str]) -> Exchanged:
+        """Put ``rows`` in the place of all stored rows with the same ``key``, in one transaction.
+
+        Only ``rows`` travel; the table is not read into Spark. A null key matches nothing.
+        """
+        if not key:
+            raise InvalidArgument("a merge needs at least one key column")
+        match_columns(key, rows.columns, "the source")
+        names = [self._database.quote(name) for name in self.stored_names(key)]
+        with self._staged(rows, like_target=True) as stage:
+            self._execute(f"CREATE INDEX {_helper_name()} ON {stage.name} ({', '.join(names)})")
+            same_key = " AND ".join(f"staged.{name} = {self.name}.{name}" for name in names)
+            offered = f"EXISTS (SELECT 1 FROM {stage.name} staged WHERE {same_key})"
             with self._database.transaction() as database:
-                database.execute(stage._renaming(self))
-        return count
+                removed = database.execute(f"DELETE FROM {self.name} WHERE {offered}")
+                database.execute(stage.insert_into(self.name))
+        return Exchanged(removed, stage.rows)
+
+    def _create_from(self, rows: DataFrame) -> int:
+        with self._staged(rows, like_target=False) as stage:
+            self._execute(self._renaming(stage.name, self.name))
+        return stage.rows
 
     def _append(self, rows: DataFrame) -> int:
-        return self._insert(rows)
+        with self._staged(rows, like_target=True) as stage:
+            self._execute(stage.insert_into(self.name))
+        return stage.rows
 
     def _replace(self, rows: DataFrame) -> int:
-        retired = self._helper()
-        with self._staged(rows, self._new_names(rows)) as (stage, count):
+        retired = self._sibling_name()
+        with self._staged(rows, like_target=False) as stage:
             try:
                 with self._database.transaction() as database:
-                    database.execute(self._renaming(retired))
-                    database.execute(stage._renaming(self))
+                    database.execute(self._renaming(self.name, retired))
+                    database.execute(self._renaming(stage.name, self.name))
             except Exception:
                 # MySQL and Oracle commit each renaming at once, so a rollback does not undo it.
-                if retired.exists():
-                    with self._database.statements() as database:
-                        database.execute(retired._renaming(self))
+                if self._columns(retired) is not None:
+                    self._execute(self._renaming(retired, self.name))
                 raise
-        retired._drop()
-        return count
+        self._drop_if_present(retired)
+        return stage.rows
 
     def _refresh(self, rows: DataFrame, scope: Scope | None) -> None:
-        self._insert(rows, first=f"DELETE FROM {self.name}{self._where(scope)}")
-
-    def _insert(self, rows: DataFrame, first: str | None = None) -> int:
-        """Add ``rows`` in one transaction, which may run another statement ``first``."""
-        names = self.stored_names(rows.columns)
-        listed = ", ".join(map(self._database.quote, names))
-        with self._staged(rows, names, like_columns=listed) as (stage, count):
+        deletion = f"DELETE FROM {self.name}{self._where(scope)}"
+        with self._staged(rows, like_target=True) as stage:
             with self._database.transaction() as database:
-                if first:
-                    database.execute(first)
-                database.execute(
-                    f"INSERT INTO {self.name} ({listed}) SELECT {listed} FROM {stage.name}"
-                )
-        return count
+                database.execute(deletion)
+                database.execute(stage.insert_into(self.name))
 
     @contextmanager
-    def _staged(
-        self, rows: DataFrame, names: Sequence[str], like_columns: str | None = None
-    ) -> Iterator[tuple[DatabaseTable, int]]:
-        """A short-lived table that holds exactly ``rows`` under ``names``, and their number.
+    def _staged(self, rows: DataFrame, *, like_target: bool) -> Iterator[_Stage]:
+        """A short-lived table that holds exactly ``rows``, in the target's columns or in new ones.
 
         A task whose executor is lost just after its commit runs again and stores its rows twice,
         but Spark counts them once. The two counts then differ and the staging starts over.
         """
         require_flat(rows.schema, f"the table {self.name}")
-        rows = rows.select(*map(_storable, rows.schema)).toDF(*names)
+        names = self.stored_names(rows.columns) if like_target else self._new_names(rows)
+        columns = ", ".join(map(self._database.quote, names))
+        # Merely merging tasks to respect the limit would also narrow the work that makes the rows.
+        writers = self._database.connection.max_connections
+        rows = rows.select(*map(_storable, rows.schema)).toDF(*names).repartition(writers)
         for _ in range(_STAGING_ATTEMPTS):
-            stage = self._helper()
+            name = self._sibling_name()
             try:
-                if like_columns and self._dialect.clone:
-                    pieces = {"new": stage.name, "table": self.name, "columns": like_columns}
-                    with self._database.statements() as database:
-                        database.execute(self._dialect.clone.format_map(pieces))
-                sent, stored = stage._send(rows), stage.count()
+                if like_target and (clone := self._dialect.clone):
+                    self._execute(clone.format(new=name, table=self.name, columns=columns))
+                else:
+                    self._execute(f"CREATE TABLE {name} ({self._definition(rows.schema)})")
+                sent, stored = self._database.send(rows, name, self._batching), self._count(name)
                 if sent == stored:
-                    yield stage, sent
+                    yield _Stage(name, columns, sent)
                     return
                 logger.warning("staged %d rows for %s but sent %d", stored, self.name, sent)
             finally:
-                stage._drop()
+                self._drop_if_present(name)
         raise VerificationFailed(f"could not stage an exact copy of the rows for {self.name}")
 
-    def _send(self, rows: DataFrame) -> int:
-        """Insert ``rows`` from parallel tasks, creating the table if need be."""
-        connection = self._database.connection
-        options = {"batchsize": str(self._batching.rows), **self._database.properties}
-        texts = [field.name for field in rows.schema if isinstance(field.dataType, T.StringType)]
-        if texts and self._dialect.text_type:
-            declared = (f"{quoted(name)} {self._dialect.text_type}" for name in texts)
-            options.setdefault("createTableColumnTypes", ", ".join(declared))
-        # Merely merging tasks to respect the limit would also narrow the work that makes the rows.
-        rows, observation = counted(rows.repartition(connection.max_connections))
-        rows.write.jdbc(connection.address, self.name, mode="append", properties=options)
-        return observation.get["count"]
+    def _definition(self, schema: T.StructType) -> str:
+        def define(field: T.StructField) -> str:
+            words = self._database.quote(field.name), self._database.column_type(field.dataType)
+            return " ".join(words if field.nullable else (*words, "NOT NULL"))
+
+        return ", ".join(map(define, schema))
 
     def _where(self, scope: Scope | None) -> str:
         if scope is None:
             return ""
         if not scope.date_column:
-            raise InvalidArgument(f"{self.name} has no partitions; name a date column to refresh by")
-        return f" WHERE {self.quoted_column(scope.date_column)} = {slices.sql_literal(scope.day)}"
+            raise InvalidArgument(f"{self.name} has no partitions; name a date column instead")
+        day = self._database.literal(scope.day)
+        return f" WHERE {self.quoted_column(scope.date_column)} = {day}"
 
     def _new_names(self, rows: DataFrame) -> list[str]:
         fold = self._dialect.upper_case
         return [name.upper() if fold and name.islower() else name for name in rows.columns]
 
-    def _columns(self) -> list[str] | None:
+    def _sibling_name(self) -> str:
+        """A fresh table name in this table's schema."""
+        schema, dot, _ = self.name.rpartition(".")
+        return f"{schema}{dot}{_helper_name()}"
+
+    def _renaming(self, table: str, new: str) -> str:
+        return self._dialect.rename.format(table=table, new=new, bare=new.rpartition(".")[2])
+
+    def _drop_if_present(self, table: str) -> None:
         with self._database.statements() as database:
-            return database.columns(self.name)
+            if database.columns(table) is not None:
+                database.execute(f"DROP TABLE {table}")
 
-    def _helper(self) -> DatabaseTable:
-        """A fresh name in this table's schema, short enough for every database."""
-        schema, dot, _ = self.name.rpartition(".")
-        name = f"{schema}{dot}ferry_{uuid.uuid4().hex[:20]}"
-        return DatabaseTable(self._database, name, self._batching)
+    def _columns(self, table: str) -> list[str] | None:
+        with self._database.statements() as database:
+            return database.columns(table)
+
+    def _count(self, relation: str) -> int:
+        with self._database.statements() as database:
+            return database.number(f"SELECT {self._dialect.count}(*) FROM {relation}")
+
+    def _execute(self, sql: str) -> None:
+        with self._database.statements() as database:
+            database.execute(sql)
 
-    def _renaming(self, other: DatabaseTable) -> str:
-        bare = other.name.rpartition(".")[2]
-        return self._dialect.rename.format(table=self.name, new=other.name, bare=bare)
 
-    def _drop(self) -> None:
-        if self.exists():
-            with self._database.statements() as database:
-                database.execute(f"DROP TABLE {self.name}")
+def _helper_name() -> str:
+    """A fresh identifier that is short enough for every database."""
+    return f"ferry_{uuid.uuid4().hex[:20]}"
 
 
 def _storable(field: T.StructField) -> Column:
     value = column(field.name)
-    floating = isinstance(field.dataType, (T.FloatType, T.DoubleType))
-    return F.when(~is_non_finite(value), value) if floating else value
+    match field.dataType:
+        case T.FloatType() | T.DoubleType():
+            return F.when(~is_non_finite(value), value)
+        case T.NullType():
+            return value.cast("string")
+    return value

@@ -1,34 +1,123 @@
-"""SQLite files as the source of a migration."""
+"""SQLite files as the source or the target of a load.
+
+Like :mod:`tableferry.sources.sqlite`, this needs a file system that all executors have mounted.
+For writing, it must also honour file locks.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import os
+import sqlite3
+import sys
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from datetime import date
+from functools import partial
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+
+from tableferry.errors import InvalidArgument, StatementFailed
+from tableferry.scratch import mounted_path
+from tableferry.sources.sqlite import scan_sqlite
+from tableferry.sources.sqlite_types import declared_type, stored_value
+from tableferry.stores.base import Batching
+from tableferry.stores.database import Database, Statements
+
+# The task function travels with the job, so executors need not have this library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-from tableferry.errors import InvalidArgument
-from tableferry.sources.sqlite import query_sqlite
-from tableferry.stores.base import Batching, Store, Table
+_LOCK_WAIT_SECONDS = 3_600
 
 
-class SqliteFiles(Store):
-    """The file, folder or glob that the connection names as its ``database``.
+class SqliteDatabase(Database):
+    """The file that the connection names as its ``database``; it is created if need be.
 
-    A query runs in every file, and the results are put together.
+    For reading, that may also be a folder or a glob. A query then runs in every file, and the
+    results are put together.
     """
 
-    def query(self, sql: str, batching: Batching = Batching()) -> DataFrame:
+    @property
+    def path(self) -> str:
+        """The absolute path of the file, folder or glob."""
         if not self.connection.database:
             raise InvalidArgument("the sqlite connection lacks database")
-        return query_sqlite(
-            self.spark,
-            self.connection.database,
-            sql,
-            split_by=batching.split_by,
+        return os.path.abspath(mounted_path(self.connection.database))
+
+    def column_type(self, data_type: T.DataType) -> str:
+        return declared_type(data_type)
+
+    def literal(self, moment: date) -> str:
+        # Moments are stored as text without trailing zeros, and are compared as text.
+        text = str(moment)
+        return f"'{text.rstrip('0') if '.' in text else text}'"
+
+    def scan(self, relation: str, batching: Batching) -> DataFrame:
+        return scan_sqlite(
+            self.spark, self.path, relation, split_by=batching.split_by, batch_rows=batching.rows
+        )
+
+    def send(self, rows: DataFrame, table: str, batching: Batching) -> int:
+        insert = partial(
+            _insert_batches,
+            path=self.path,
+            table=table,
+            columns=[self.quote(name) for name in rows.columns],
             batch_rows=batching.rows,
         )
+        per_task = rows.select(*map(stored_value, rows.schema)).mapInArrow(insert, "sent bigint")
+        return sum(sent for (sent,) in per_task.collect())
+
+    @contextmanager
+    def _connect(self, *, atomic: bool) -> Iterator[Statements]:
+        try:
+            with _opened(self.path) as handle, handle:
+                if atomic:
+                    handle.execute("BEGIN IMMEDIATE")
+                yield _SqliteStatements(handle)
+        except sqlite3.Error as error:
+            raise StatementFailed(f"{self.path}: {error}") from error
+
 
-    def table(
-        self, name: str, *, partition_by: Sequence[str] = (), batching: Batching = Batching()
-    ) -> Table:
-        raise InvalidArgument("SQLite can be a source but no target: a file takes only one writer")
+class _SqliteStatements(Statements):
+    def __init__(self, handle: sqlite3.Connection):
+        self._handle = handle
+
+    def execute(self, sql: str) -> int:
+        return self._handle.execute(sql).rowcount
+
+    def number(self, sql: str) -> int | None:
+        return self._handle.execute(sql).fetchall()[0][0]
+
+    def columns(self, table: str) -> list[str] | None:
+        schema, _, name = table.rpartition(".")
+        described = "SELECT name FROM pragma_table_info(?, ?)"
+        found = self._handle.execute(described, (name, schema or "main"))
+        return [column for (column,) in found] or None
+
+
+def _opened(path: str) -> closing[sqlite3.Connection]:
+    return closing(sqlite3.connect(path, timeout=_LOCK_WAIT_SECONDS, isolation_level=None))
+
+
+def _insert_batches(
+    batches: Iterator[pa.RecordBatch], *, path: str, table: str, columns: list[str], batch_rows: int
+) -> Iterator[pa.RecordBatch]:
+    """Insert a task's rows, and yield their number.
+
+    A file takes one writer at a time. So tasks first fill private tables, side by side, and hold
+    the file's lock only for the one statement that copies such a table over.
+    """
+    listed, marks = ", ".join(columns), ", ".join("?" * len(columns))
+    with _opened(path) as database:
+        database.execute(f"CREATE TEMP TABLE task_rows ({listed})")
+        with database:
+            database.execute("BEGIN")
+            for batch in batches:
+                for start in range(0, len(batch), batch_rows):
+                    values = (array.to_pylist() for array in batch.slice(start, batch_rows))
+                    database.executemany(f"INSERT INTO task_rows VALUES ({marks})", zip(*values))
+        sent = database.execute(f"INSERT INTO {table} ({listed}) SELECT * FROM task_rows").rowcount
+    yield pa.record_batch({"sent": [sent]})

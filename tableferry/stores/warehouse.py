@@ -17,6 +17,7 @@ from tableferry.errors import InvalidArgument, MissingTable
 from tableferry.scratch import Scratch, counted
 from tableferry.stores.base import Batching, Scope, Store, Table
 from tableferry.stores.database import Database
+from tableferry.stores.jdbc import JdbcDatabase
 
 _QUERY_PORT = replace(MYSQL, name="warehouse", address="jdbc:mysql://{server}/")
 
@@ -32,8 +33,8 @@ class Connector:
     options: Mapping[str, str] = field(default_factory=dict)
 
 
-# Format and option names of the Spark connector of Apache Doris. With two-phase commit, the rows
-# of a task attempt that failed never become visible.
+# Format and option names of the warehouse's published Spark connector. With two-phase commit, the
+# rows of a task attempt that failed never become visible.
 DEFAULT_CONNECTOR = Connector(
     format="doris",
     table_option="doris.table.identifier",
@@ -55,7 +56,7 @@ class Warehouse(Store):
     ):
         super().__init__(spark, connection)
         self.connector = connector
-        self.query_port = query_port or Database(
+        self.query_port = query_port or JdbcDatabase(
             spark, replace(connection, dialect=_QUERY_PORT, properties={})
         )
 

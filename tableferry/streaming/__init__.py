@@ -1,6 +1,6 @@
 """Loads that run on streams, with every delivery taking effect exactly once."""
 
-from tableferry.streaming.runner import Sink, drain, read_deliveries, start
+from tableferry.streaming.loads import Sink, StreamingLoad, read_deliveries
 from tableferry.streaming.sinks import append_once, keep_latest, keep_totals
 
-__all__ = ["Sink", "append_once", "drain", "keep_latest", "keep_totals", "read_deliveries", "start"]
+__all__ = ["Sink", "StreamingLoad", "append_once", "keep_latest", "keep_totals", "read_deliveries"]
