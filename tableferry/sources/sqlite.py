@@ -25,7 +25,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from tableferry.errors import InvalidArgument, SchemaMismatch
 from tableferry.names import column, quoted
@@ -43,10 +43,8 @@ _LOCK_WAIT_SECONDS = 3_600
 # What SQLite keeps beside a database that is in use.
 _COMPANION_SUFFIXES = ("-journal", "-wal", "-shm")
 _CLASS_NAMES = tuple(STORAGE_CLASSES)
-_SLICES = (
-    "path string, condition string, "
-    "layout array<struct<name: string, declared: string, widest: string>>"
-)
+_COLUMN = pa.struct(dict.fromkeys(("name", "declared", "widest"), pa.string()))
+_SLICES = pa.schema({"path": pa.string(), "condition": pa.string(), "layout": pa.list_(_COLUMN)})
 
 
 def read_sqlite(
@@ -94,7 +92,8 @@ def scan_sqlite(
     files = spark.createDataFrame(pa.table({"path": _list_files(path)}))
     key = split_by and quoted(split_by)
     plan = partial(_plan_slices, relation=relation, key=key, slice_rows=slice_rows)
-    slices = Scratch(spark).stage(files.mapInArrow(plan, _SLICES), layouts=F.collect_set("layout"))
+    planned = files.mapInArrow(plan, from_arrow_schema(_SLICES))
+    slices = Scratch(spark).stage(planned, layouts=F.collect_set("layout"))
 
     selected, schema, typed = [], T.StructType(), []
     for name, (storage, spark_type) in _readings(slices.metrics["layouts"], path).items():
@@ -158,12 +157,11 @@ def _plan_slices(
                 size, layout = _measure(database, relation)
                 count = min(math.ceil(size / slice_rows), _MAX_SLICES_PER_FILE)
                 bounds = _bounds(database, relation, key, count) if key and count > 1 else []
-            yield pa.RecordBatch.from_pylist(
-                [
-                    {"path": path, "condition": condition, "layout": layout}
-                    for condition in _conditions(key, bounds)
-                ]
-            )
+            slices = [
+                {"path": path, "condition": condition, "layout": layout}
+                for condition in _conditions(key, bounds)
+            ]
+            yield pa.RecordBatch.from_pylist(slices, _SLICES)
 
 
 def _measure(database: sqlite3.Connection, relation: str) -> tuple[int, list[dict[str, str]]]:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from tableferry.loads.merge import append_unseen, upsert
 from tableferry.loads.totals import RunningTotals
 from tableferry.stores import CatalogTable
-from tableferry.streaming.runner import Sink
+from tableferry.streaming.loads import Sink
 
 
 def append_once(table: CatalogTable, key: Sequence[str]) -> Sink:

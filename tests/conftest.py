@@ -2,33 +2,27 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from tableferry import Connection, build_session
+from tableferry import Connection, local_session, open_store
 from tableferry.connections import embedded_database
 from tableferry.frames import from_tuples
-from tableferry.stores import Catalog, Database, Store
+from tableferry.stores import Catalog, Database, JdbcDatabase, Store
 from tests.odd_tables import write_odd_tables
 from tests.support import data_folder
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    folder = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.warehouse.dir": str(folder / "warehouse"),
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder}/derby.log",
-        # No result may depend on the zone. This one changes its clocks within the sample tables' span.
+        # No result may depend on the zone. This one changes its clocks within the tables' span.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("tableferry tests", master="local[*]", settings=settings)
+    session = local_session(str(tmp_path_factory.mktemp("spark")), settings=settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -66,9 +60,20 @@ def catalog(spark: SparkSession) -> Catalog:
 
 @pytest.fixture
 def database(spark: SparkSession) -> Database:
-    return Database(spark, embedded_database(f"memory:test_{uuid.uuid4().hex}"))
+    return JdbcDatabase(spark, embedded_database(f"memory:test_{uuid.uuid4().hex}"))
 
 
-@pytest.fixture(params=["catalog", "database"])
+@pytest.fixture
+def sqlite(spark: SparkSession, tmp_path: Path) -> Database:
+    settings = {"type": "sqlite", "database": str(tmp_path / "test.db"), "max_connections": 2}
+    return open_store(spark, settings)
+
+
+@pytest.fixture(params=["database", "sqlite"])
+def either_database(request: pytest.FixtureRequest) -> Database:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=["catalog", "database", "sqlite"])
 def store(request: pytest.FixtureRequest) -> Store:
     return request.getfixturevalue(request.param)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import os
+import sqlite3
 from collections import Counter, namedtuple
 from collections.abc import Iterable
+from contextlib import closing
 from pathlib import Path
 from typing import Any
 
@@ -15,8 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.jobs.tables import TABLES, table_path
-from tableferry.stores import Catalog, CatalogTable, Database
-from tableferry.stores.catalog import Partitions
+from tableferry.stores import Catalog, CatalogTable, Database, Partitions, SqliteDatabase
 
 _DUCKDB_TYPES = {
     "varchar": "string",
@@ -80,6 +81,9 @@ def table_names(store: Catalog | Database) -> set[str]:
     """The names of all tables of a store, in lower case."""
     if isinstance(store, Catalog):
         listed = store.query("SHOW TABLES").select("tableName")
+    elif isinstance(store, SqliteDatabase):
+        with closing(sqlite3.connect(store.path)) as file:
+            return {name for (name,) in file.execute("SELECT DISTINCT tbl_name FROM sqlite_schema")}
     else:
         listed = store.query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'")
     return {name.lower() for (name,) in listed.collect()}
@@ -87,5 +91,5 @@ def table_names(store: Catalog | Database) -> set[str]:
 
 def failing_at(rows: DataFrame, key: str, value: Any) -> DataFrame:
     """The same rows, but the task that reaches the one with this key fails."""
-    spread = rows.repartition(4)
-    return spread.withColumn(key, F.when(F.col(key) == value, F.raise_error("planted")).otherwise(F.col(key)))
+    failing = F.when(F.col(key) == value, F.raise_error("planted")).otherwise(F.col(key))
+    return rows.repartition(4).withColumn(key, failing)

@@ -6,7 +6,7 @@ import pytest
 
 from tableferry import Connection, Dialect, InvalidArgument, open_store, register_dialect
 from tableferry.connections import dialects, named_connection, resolve_targets
-from tableferry.stores import Catalog, Database, SqliteFiles, Warehouse
+from tableferry.stores import Catalog, JdbcDatabase, SqliteDatabase, Warehouse
 from tests.support import bag
 
 SERVER = {"host": "db.invalid", "database": "shop", "user": "loader", "password": "made@up/pass"}
@@ -60,7 +60,12 @@ def test_password_travels_only_as_a_property(spark):
 
 
 def test_each_type_leads_to_its_store(spark):
-    expected = {"oracle": Database, "hive": Catalog, "sqlite": SqliteFiles, "warehouse": Warehouse}
+    expected = {
+        "oracle": JdbcDatabase,
+        "hive": Catalog,
+        "sqlite": SqliteDatabase,
+        "warehouse": Warehouse,
+    }
     assert {name: type(open_store(spark, SERVER | {"type": name})) for name in expected} == expected
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tableferry import Batching, InvalidArgument, SchemaMismatch, Scope, VerificationFailed
-from tableferry.stores import Database, DatabaseTable
+from tableferry.stores import JdbcDatabase
 from tests.support import bag, table_names
 
 DAY = date(2025, 4, 20)
@@ -97,16 +97,18 @@ def test_a_broken_constraint_rolls_delete_and_insert_back(database, frame):
 
 
 @pytest.mark.parametrize("lost_executors", [1, 3])
-def test_rows_of_a_repeated_task_never_reach_the_target(database, frame, monkeypatch, lost_executors):
-    rows, send = frame("id int", (1,), (2,), (2,)), DatabaseTable._send
-    losses = iter(range(lost_executors))
+def test_rows_of_a_repeated_task_never_reach_the_target(
+    either_database, frame, monkeypatch, lost_executors
+):
+    database, losses = either_database, iter(range(lost_executors))
+    rows, send = frame("id int", (1,), (2,), (2,)), database.send
 
-    def send_with_repeated_task(stage, staged):
+    def send_with_repeated_task(staged, *destination):
         if next(losses, None) is not None:
-            send(stage, staged.limit(1))
-        return send(stage, staged)
+            send(staged.limit(1), *destination)
+        return send(staged, *destination)
 
-    monkeypatch.setattr(DatabaseTable, "_send", send_with_repeated_task)
+    monkeypatch.setattr(database, "send", send_with_repeated_task)
     table = database.table("target")
     if lost_executors == 3:
         with pytest.raises(VerificationFailed):
@@ -120,8 +122,8 @@ def test_rows_of_a_repeated_task_never_reach_the_target(database, frame, monkeyp
 
 def test_staging_tables_can_take_the_types_of_their_target(spark, database, frame):
     clone = "CREATE TABLE {new} AS SELECT {columns} FROM {table} WITH NO DATA"
-    dialect = replace(database.connection.dialect, clone=clone, text_type="VARCHAR(3)")
-    table = Database(spark, replace(database.connection, dialect=dialect)).table("codes")
+    dialect = replace(database.connection.dialect, clone=clone, types={"string": "VARCHAR(3)"})
+    table = JdbcDatabase(spark, replace(database.connection, dialect=dialect)).table("codes")
     table.write(frame("code string", ("abc",)))
     table.write(frame("code string", ("de",)))
     with pytest.raises(Exception, match="truncation"):

@@ -10,6 +10,7 @@ import pytest
 
 from tableferry.jobs import (
     audits,
+    databases,
     drills,
     merges,
     migrations,
@@ -23,10 +24,13 @@ from tests import json_model
 from tests.support import assert_matches_sql, bag, table_rows
 
 STATED_IN_SQL = {
-    migrations.migrate_daily_sales: migrations.DAILY_SALES_SQL,
+    databases.migrate_daily_sales: databases.DAILY_SALES_SQL,
+    databases.migrate_nested_columns: databases.ITEM_BARCODES_SQL,
+    databases.refresh_daily_sales_in_database: databases.REFRESHED_ITEM_SALES_SQL,
+    databases.merge_orders_into_database: databases.ORDERS_MERGED_BY_KEY_SQL,
+    databases.export_store_sales_to_sqlite: databases.STORE_SALES_SQL,
     migrations.migrate_replace_table: migrations.ORDER_TOTALS_SQL,
     migrations.read_declared_schema: migrations.TYPED_STOCK_COUNTS_SQL,
-    migrations.migrate_nested_columns: migrations.ITEM_BARCODES_SQL,
     migrations.migrate_with_ancestors: migrations.ORDERS_WITH_ANCESTORS_SQL,
     migrations.transfer_metrics: migrations.TRANSFER_METRICS_SQL,
     migrations.transfer_through_text_files: migrations.ALL_ORDERS_SQL,
@@ -42,7 +46,8 @@ STATED_IN_SQL = {
     refreshes.refresh_with_added_columns: refreshes.AFTER_ADDED_COLUMNS_SQL,
     refreshes.refresh_late_partitions: refreshes.LATE_PARTITIONS_SQL,
     refreshes.repair_differing_partitions: refreshes.REPAIRED_PARTITIONS_SQL,
-    refreshes.refresh_daily_sales_in_database: refreshes.REFRESHED_ITEM_SALES_SQL,
+    refreshes.compact_partitions: refreshes.TOTALS_AFTER_COMPACTION_SQL,
+    refreshes.undo_partition_refresh: refreshes.TOTALS_AROUND_UNDO_SQL,
     reporting.refresh_wide_sales: reporting.WIDE_SALES_SQL,
     reporting.refresh_summary_layers: reporting.MONTHLY_SALES_SQL,
     reporting.refresh_month_to_date: reporting.MONTH_TO_DATE_SQL,
@@ -52,6 +57,8 @@ STATED_IN_SQL = {
     merges.load_latest_line_versions: merges.LATEST_LINE_VERSIONS_SQL,
     merges.load_additive_totals: merges.STORE_TOTALS_SQL,
     merges.load_order_history: merges.ORDER_HISTORY_SQL,
+    merges.derive_order_changes: merges.DERIVED_CHANGES_SQL,
+    merges.resync_replica: merges.MIRRORED_ORDERS_SQL,
     drills.migrate_if_absent: drills.SAVE_MODE_OUTCOMES_SQL,
     drills.resume_stopped_migration: drills.COMMITTED_BATCHES_SQL,
     drills.archive_old_partitions: drills.ARCHIVED_PARTITIONS_SQL,
@@ -72,6 +79,8 @@ STATED_IN_SQL = {
     scheduling.load_order_waves: scheduling.LOAD_WAVES_SQL,
     scheduling.downstream_reload_set: scheduling.RELOAD_SET_SQL,
     scheduling.cutover_groups: scheduling.CUTOVER_GROUPS_SQL,
+    scheduling.peak_concurrent_loads: scheduling.PEAK_LOADS_SQL,
+    scheduling.stale_loads: scheduling.STALE_LOADS_SQL,
 }
 
 

@@ -6,11 +6,11 @@ from tableferry import Batching, LoadError
 from tableferry.loads.live import LiveCopy
 from tableferry.operators.changes import ChangeLog
 from tableferry.scratch import materialize
-from tableferry.stores import Database
+from tableferry.stores import Database, JdbcDatabase
 from tests.support import bag
 
 
-class BusyDatabase(Database):
+class BusyDatabase(JdbcDatabase):
     """Ten accounts, which change between the reads of the table's two halves."""
 
     def __init__(self, database: Database):

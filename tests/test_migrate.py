@@ -5,6 +5,7 @@ import sqlite3
 from contextlib import closing
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 
 import pandas as pd
 import pytest
@@ -19,7 +20,7 @@ from tableferry import (
     migrate,
     migrate_tables,
     run_import,
-    write_records,
+    write_table,
 )
 from tableferry.cli import main
 from tableferry.loads.migrate import Audit, audited_append
@@ -61,41 +62,43 @@ def test_errors_are_logged_and_passed_on(spark, catalog, database, caplog):
     assert spark.catalog.currentDatabase() == "default"
 
 
-def test_sqlite_is_a_source_but_no_target(spark, catalog, tmp_path):
+def test_sqlite_is_a_source_and_a_target(spark, catalog, tmp_path):
     with closing(sqlite3.connect(tmp_path / "shop.db")) as file:
         file.executescript("CREATE TABLE t (k, v); INSERT INTO t VALUES ('a', 1), ('a', 2), ('b', 5)")
     sqlite = {"type": "sqlite", "database": str(tmp_path / "shop.db")}
     migrate(spark, sqlite, catalog, "SELECT k, total(v) AS v FROM t GROUP BY k", "sums")
     assert bag(catalog.table("sums").read()) == bag([("a", 3.0), ("b", 5.0)])
-    with pytest.raises(InvalidArgument, match="no target"):
-        migrate(spark, catalog, sqlite, "SELECT 1 AS n", "t")
+    migrate(spark, catalog, sqlite, "SELECT 'c' AS k", "t")
+    with closing(sqlite3.connect(tmp_path / "shop.db")) as file:
+        assert file.execute("SELECT * FROM t WHERE k > 'a'").fetchall() == [("b", 5), ("c", None)]
 
 
-def test_records_with_uneven_keys(store):
-    table = store.table("records")
+def test_records_with_uneven_keys(spark, store):
+    table, write = store.table("records"), partial(write_table, spark, store, table="records")
     with pytest.raises(InvalidArgument, match="need a schema"):
-        write_records(table, [])
+        write([])
     with pytest.raises(SchemaMismatch, match="no common type"):
-        write_records(table, [{"qty": 1}, {"qty": "two"}])
+        write([{"qty": 1}, {"qty": "two"}])
     moment = datetime(2025, 3, 9, 2, 30)
     records = [{"qty": 1, "at": moment}, {"price": Decimal("1.50"), "qty": 2.5, "note": None}, {}]
-    assert write_records(table, records).rows == 3
-    assert write_records(table, []).rows == 0
-    assert write_records(table, pd.DataFrame({"at": [moment], "qty": [float("nan")]})).rows == 1
+    assert write(records).rows == 3
+    assert write([]).rows == 0
+    assert write(pd.DataFrame({"at": [moment], "qty": [float("nan")]})).rows == 1
     assert table.read().columns == ["qty", "at", "price", "note"]
     assert bag(table.read().drop("note")) == bag(
         [(1, moment, None), (2.5, None, Decimal("1.50")), (None,) * 3, (None, moment, None)]
     )
 
 
-def test_records_under_a_declared_schema(catalog):
+def test_records_under_a_declared_schema(spark, catalog):
     table, schema = catalog.table("records"), "day date, amount decimal(9,2), sig binary"
-    assert write_records(table, [], schema=schema).rows == 0
+    write = partial(write_table, spark, catalog, table="records")
+    assert write([], schema=schema).rows == 0
     records = [
         {"day": date(2025, 4, 20), "amount": Decimal("1.005"), "sig": b"\0\xff", "other": [1]},
         {"day": "2025-04-31", "amount": float("nan")},
     ]
-    write_records(table, records, schema=schema)
+    write(records, schema=schema)
     assert bag(table.read()) == bag([(date(2025, 4, 20), Decimal("1.01"), b"\0\xff"), (None,) * 3])
 
 

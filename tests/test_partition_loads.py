@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tableferry import InvalidArgument, VerificationFailed
 from tableferry.loads.layers import Layer, refresh_layers
 from tableferry.loads.ledgers import LoadMarks
-from tableferry.loads.partitions import Archival, backfill, refresh_arrivals, repair
+from tableferry.loads.maintenance import Archival
+from tableferry.loads.partitions import backfill, refresh_arrivals, repair
 from tableferry.loads.resume import ResumableCopy
 from tableferry.loads.routing import FOLDER, FanOut
 from tests.support import bag, data_files, failing_at, table_names

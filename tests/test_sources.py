@@ -11,7 +11,7 @@ import pytest
 from tableferry import InvalidArgument, SchemaMismatch, VerificationFailed
 from tableferry.sources.declared import apply_schema
 from tableferry.sources.load_files import export_load_files, read_load_files
-from tableferry.sources.sqlite import query_sqlite, read_sqlite
+from tableferry.sources.sqlite import read_sqlite, scan_sqlite
 from tests.support import bag
 
 
@@ -47,7 +47,7 @@ class TestSqlite:
     def test_a_query_is_sliced_by_a_key_with_nulls_repeats_and_text(self, spark, tmp_path):
         rows = list(enumerate([None, "x", 2.5, *[7] * 20, *range(20)]))
         sqlite_file(tmp_path / "a.db", "nk", rows)
-        read = query_sqlite(spark, str(tmp_path), "SELECT * FROM counts", split_by="k", slice_rows=4)
+        read = scan_sqlite(spark, str(tmp_path), "(SELECT * FROM counts)", split_by="k", slice_rows=4)
         assert bag(read.select("n")) == bag((n,) for n, _ in rows)
 
     # The contents are deliberately no database.

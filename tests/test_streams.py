@@ -4,41 +4,45 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 from statistics import mean
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tableferry.jobs import streams
-from tableferry.jobs.tables import WAREHOUSE_COLUMNS, read_table
-from tableferry.streaming import drain, read_deliveries
+from tableferry.jobs.tables import TABLES, WAREHOUSE_COLUMNS, read_table
+from tableferry.streaming import StreamingLoad, read_deliveries
 from tests import json_model
 from tests.support import bag, table_rows
 
 
 @pytest.fixture
-def play(spark, frame, odd_tables, tmp_path):
-    """Feeds a sink the named tables in two deliveries, crashing just after it stored the second."""
+def play(spark, frame, catalog, odd_tables, tmp_path):
+    """Feeds a load the named tables in two deliveries, crashing just after it stored the second."""
 
-    def run(sink, combine=lambda only: only, **schemas):
-        def delivery(half):
-            for name, schema in schemas.items():
+    def run(make_load, *names):
+        def deliver(half):
+            for name in names:
                 rows = table_rows(odd_tables, name)
                 random.Random(5).shuffle(rows)
-                frame(schema, *rows[half::2]).write.mode("append").parquet(str(tmp_path / name))
-            return combine(*(read_deliveries(spark, str(tmp_path / n), s) for n, s in schemas.items()))
+                delivery = frame(TABLES[name], *rows[half::2])
+                delivery.write.mode("append").parquet(str(tmp_path / name))
 
         def crashing(rows, label):
-            sink(rows, label)
+            load.sink(rows, label)
             raise OSError("planted")
 
-        progress = str(tmp_path / "progress")
-        drain(delivery(0), sink, progress)
-        stream = delivery(1)
+        deliver(0)
+        arriving = (read_deliveries(spark, str(tmp_path / name), TABLES[name]) for name in names)
+        load, progress = make_load(*arriving, catalog=catalog), str(tmp_path / "progress")
+        load.drain(progress)
+        deliver(1)
         with pytest.raises(StreamingQueryException, match="planted"):
-            drain(stream, crashing, progress)
-        drain(stream, sink, progress)
+            replace(load, sink=crashing).drain(progress)
+        load.drain(progress)
 
     return run
 
@@ -51,7 +55,7 @@ def grouped(rows, key):
 
 
 def test_line_versions_are_appended_once(play, catalog, odd_tables):
-    play(streams.append_line_versions(catalog), order_item_daily=streams.ORDER_LINES)
+    play(streams.append_line_versions, "order_item_daily")
     assert bag(catalog.table("line_versions").read()) == bag(
         (*(getattr(line, name) for name in WAREHOUSE_COLUMNS), line.cdate and f"{line.cdate:%Y%m%d}")
         for line in set(table_rows(odd_tables, "order_item_daily"))
@@ -59,7 +63,7 @@ def test_line_versions_are_appended_once(play, catalog, odd_tables):
 
 
 def test_item_sales_count_every_line_once(play, catalog, odd_tables):
-    play(streams.keep_item_sales(catalog), order_item_daily=streams.ORDER_LINES)
+    play(streams.keep_item_sales, "order_item_daily")
     expected = []
     for key, lines in grouped(table_rows(odd_tables, "order_item_daily"), lambda line: line[2:5]).items():
         amounts = [line.hs_wq_amt for line in lines if line.hs_wq_amt is not None]
@@ -69,7 +73,7 @@ def test_item_sales_count_every_line_once(play, catalog, odd_tables):
 
 
 def test_late_changes_never_undo_newer_ones(play, catalog, odd_tables):
-    play(streams.replicate_orders(catalog), order_changes=streams.ORDER_CHANGES)
+    play(streams.replicate_orders, "order_changes")
     expected = {}
     for change in sorted(table_rows(odd_tables, "order_changes"), key=lambda change: change.change_id):
         if change.order_id is not None and change.op in "IUD":
@@ -80,28 +84,28 @@ def test_late_changes_never_undo_newer_ones(play, catalog, odd_tables):
 
 
 def test_records_reach_one_table_once(play, catalog, odd_tables):
-    play(streams.screen_records(catalog), raw_records=streams.RAW_RECORDS)
+    play(streams.screen_records, "raw_records")
     reasons = {row: json_model.quarantine_reason(row.payload) for row in table_rows(odd_tables, "raw_records")}
     complete, quarantined = (
-        catalog.table(f"{name}_records").read().drop("week") for name in ("complete", "quarantined")
+        catalog.table(f"{name}_records").read().drop("period") for name in ("complete", "quarantined")
     )
     assert bag(complete) == bag(row for row, reason in reasons.items() if not reason)
     assert bag(quarantined) == bag((*row, reason) for row, reason in reasons.items() if reason)
 
 
 def test_differences_open_and_close(play, catalog, odd_tables):
-    schemas = {"order_item_daily": streams.ORDER_LINES, "wh_order_items": streams.WAREHOUSE_LINES}
-    play(streams.track_differences(catalog), streams.paired_line_streams, **schemas)
+    names = "order_item_daily", "wh_order_items"
+    play(streams.track_differences, *names)
     source, target = (
-        Counter((line.line_id, line.etl_time) for line in table_rows(odd_tables, name)) for name in schemas
+        Counter((line.line_id, line.etl_time) for line in table_rows(odd_tables, name)) for name in names
     )
-    assert bag(catalog.table("open_differences").read().drop("week")) == bag(
+    assert bag(catalog.table("open_differences").read().drop("period")) == bag(
         (*key, source[key], target[key]) for key in source | target if source[key] != target[key]
     )
 
 
 def test_hourly_lag_counts_each_change_once(play, catalog, odd_tables):
-    play(streams.monitor_lag(catalog), order_changes=streams.ORDER_CHANGES)
+    play(streams.monitor_lag, "order_changes")
     lags = defaultdict(list)
     for change in set(table_rows(odd_tables, "order_changes")):
         hour = change.changed_at.replace(minute=0, second=0, microsecond=0)
@@ -112,8 +116,8 @@ def test_hourly_lag_counts_each_change_once(play, catalog, odd_tables):
 
 
 def test_late_failures_join_incidents(spark, play, catalog, odd_tables):
-    sink = streams.track_incidents(catalog, read_table(spark, odd_tables, "load_jobs"))
-    play(sink, load_runs=streams.LOAD_RUNS)
+    jobs = read_table(spark, odd_tables, "load_jobs")
+    play(partial(streams.track_incidents, jobs=jobs), "load_runs")
     targets = {job.job_id: job.target_db for job in table_rows(odd_tables, "load_jobs")}
     failures = [run for run in table_rows(odd_tables, "load_runs") if (run.out_line or "").startswith("error")]
     expected = []
@@ -135,5 +139,5 @@ def test_labels_differ_between_deliveries_and_between_streams(spark, tmp_path):
     spark.range(2, numPartitions=2).write.parquet(str(tmp_path / "incoming"))
     stream, labels = read_deliveries(spark, str(tmp_path / "incoming"), "id bigint", max_files=1), []
     for progress in ("first", "first", "second"):
-        drain(stream, lambda _, label: labels.append(label), str(tmp_path / progress))
+        StreamingLoad(stream, lambda _, label: labels.append(label)).drain(str(tmp_path / progress))
     assert len(labels) == len(set(labels)) == 4

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tableferry import Connection, InvalidArgument, MissingTable, SchemaMismatch, Scope
-from tableferry.stores import Database, Warehouse
+from tableferry.stores import JdbcDatabase, Warehouse
 from tests.support import failing_at
 
 CONNECTION = Connection.of(
@@ -27,7 +27,7 @@ SCHEMA = "id int, CDATE date"
 ROWS = [(1, date(2025, 4, 20)), (2, None)]
 
 
-class RecordingPort(Database):
+class RecordingPort(JdbcDatabase):
     """Knows the table ``shop.lines``, answers every count with 5 and records all statements."""
 
     def __init__(self, spark):
