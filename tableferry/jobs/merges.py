@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.functions.numbers import money_sum
 from tableferry.functions.times import wall_clock
 from tableferry.jobs.tables import (
     LAST_CHANGES_SQL,
@@ -120,31 +119,28 @@ LATEST_LINE_VERSIONS_SQL = f"""
 def load_additive_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add each month's arrivals to the stores' daily totals; the first comes twice, in vain."""
     workspace = Workspace(spark, data_dir)
-    lines = workspace.read("order_item_daily")
+    lines = workspace.read("order_item_daily").withColumns(
+        {
+            "month": F.trunc("cdate", "month"),
+            "row_count": F.lit(1),
+            "last_etl_time": F.col("etl_time"),
+        }
+    )
     totals = RunningTotals(
         workspace.table("store_totals", ["month"]),
         key=["month", "cdate", "store_id"],
         combine={"row_count": F.sum, "qty": F.sum, "hs_wq_amt": F.sum, "last_etl_time": F.max},
     )
-    totals.create_if_missing(_store_totals(lines).schema)
+    totals.create_if_missing(lines)
     applied = AppliedLabels(workspace.table("applied_loads"))
     month = F.trunc(F.to_date("etl_time"), "month")
     months = sorted(lines.select(month, F.add_months(month, 1)).distinct().collect())
     for start, end in months + months[:1]:
         arrived = (F.col("etl_time") >= wall_clock(start)) & (F.col("etl_time") < wall_clock(end))
-        totals.submit(_store_totals(lines.where(arrived)), f"{start:%Y-%m}", applied)
+        totals.submit(lines.where(arrived), f"{start:%Y-%m}", applied)
     return totals.read().drop("month")
 
 
-def _store_totals(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(F.trunc("cdate", "month").alias("month"), "cdate", "store_id").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.sum("qty").alias("qty"),
-        money_sum("hs_wq_amt").alias("hs_wq_amt"),
-        F.max("etl_time").alias("last_etl_time"),
-    )
-
-
 STORE_TOTALS_SQL = """
 SELECT cdate, store_id, count(*) AS row_count, sum(qty)::DECIMAL(22,3) AS qty,
     sum(hs_wq_amt)::DECIMAL(28,2) AS hs_wq_amt, max(etl_time) AS last_etl_time

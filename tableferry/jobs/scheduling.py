@@ -17,6 +17,7 @@ from tableferry.monitoring.durations import DurationModel, timed_runs
 from tableferry.monitoring.freshness import stale_jobs
 from tableferry.monitoring.volumes import daily_counts, forecast_counts
 from tableferry.plans import dependencies
+from tableferry.scratch import materialize
 
 _RUNS_SQL = """
 SELECT *,
@@ -252,15 +253,15 @@ FROM reached GROUP BY job_id
 
 def predict_load_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn durations from the runs before 24 April 2025, and estimate those of the later ones."""
-    runs = timed_runs(*_runs_and_jobs(spark, data_dir))
-    earlier = F.col("started_at") < wall_clock(date(2025, 4, 24))
-    estimates = DurationModel.fit(runs.where(earlier)).predict(runs.where(~earlier))
+    runs, jobs = _runs_and_jobs(spark, data_dir)
+    timed, earlier = timed_runs(runs), F.col("started_at") < wall_clock(date(2025, 4, 24))
+    estimates = DurationModel.fit(timed.where(earlier), jobs).predict(timed.where(~earlier))
     return estimates.select("run_id", F.col("seconds").alias("actual_seconds"), "predicted_seconds")
 
 
 def forecast_loaded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each daily job's row counts for the week from 23 April 2025; show the real ones."""
-    counts = daily_counts(read_table(spark, data_dir, "load_runs"))
+    counts = materialize(daily_counts(read_table(spark, data_dir, "load_runs")))
     forecast = forecast_counts(counts, date(2025, 4, 23))
     return forecast.join(counts, ["job_id", "partition_date"], "left").select(
         "job_id", "partition_date", F.col("loaded_rows").alias("actual_rows"), "predicted_rows"

@@ -13,13 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.numbers import floor_div, money_sum
-from tableferry.functions.times import seconds_between, start_of_hour, start_of_period
+from tableferry.frames import as_struct
+from tableferry.functions.numbers import floor_div
+from tableferry.functions.times import seconds_between, start_of_hour, start_of_period, wall_clock
 from tableferry.jobs.tables import ORDER_LOG, warehouse_lines
 from tableferry.loads.merge import append_unseen
 from tableferry.loads.totals import RunningTotals
 from tableferry.monitoring import incidents
-from tableferry.operators.reconcile import both_sides, side_counts
 from tableferry.scratch import Scratch
 from tableferry.sources.records import check_required_keys
 from tableferry.stores import Catalog
@@ -43,13 +43,8 @@ def keep_item_sales(lines: DataFrame, catalog: Catalog, table: str = "item_sales
     totals = RunningTotals(
         catalog.table(table, partition_by=["cdate"]), key, {"hs_wq_amt": F.sum, "row_count": F.sum}
     )
-
-    def summarize(delivery: DataFrame) -> DataFrame:
-        return delivery.groupBy(*key).agg(
-            money_sum("hs_wq_amt").alias("hs_wq_amt"), F.count(F.lit(1)).alias("row_count")
-        )
-
-    return StreamingLoad(lines.select(*key, "hs_wq_amt"), keep_totals(totals, summarize))
+    measures = lines.select(*key, "hs_wq_amt", F.lit(1).alias("row_count"))
+    return StreamingLoad(measures, keep_totals(totals))
 
 
 def replicate_orders(
@@ -57,19 +52,22 @@ def replicate_orders(
     catalog: Catalog,
     table: str = "replicated_orders",
     *,
-    ids_per_partition: int = 10_000_000,
+    ids_per_range: int = 10_000_000,
+    partitions: int = 256,
 ) -> StreamingLoad:
     """Keep each order's last change. A deleted order stays as a mark, which late changes lose to.
 
-    Order ids rise with time and changes hit recent orders, so a delivery touches few id ranges.
+    Ranges of ids are dealt out over a fixed number of partitions. While changes hit recent orders,
+    a delivery touches few of them; however the ids are scattered, there are never more.
     """
+    id_range = F.pmod(floor_div(F.col("order_id"), ids_per_range), F.lit(partitions))
     states = ORDER_LOG.effective(changes).select(
         "order_id",
         F.col("change_id").alias("last_change_id"),
         "changed_at",
         ORDER_LOG.is_delete.alias("is_deleted"),
         *(F.when(~ORDER_LOG.is_delete, F.col(name)).alias(name) for name in ORDER_LOG.values),
-        floor_div(F.col("order_id"), ids_per_partition).alias("id_range"),
+        id_range.alias("id_range"),
     )
     target = catalog.table(table, partition_by=["id_range"])
     return StreamingLoad(states, keep_latest(target, ["id_range", "order_id"], "last_change_id"))
@@ -119,15 +117,18 @@ def track_differences(
     differences = catalog.table(table, partition_by=["period"])
 
     def track(delivery: DataFrame, label: str) -> None:
-        partial = delivery.groupBy(*counts.key).agg(*side_counts())
-        touched = counts.on(delivery.sparkSession).add(partial, label)
+        touched = counts.on(delivery.sparkSession).add(delivery, label)
         still_open = counts.read(touched).where(F.col("source_rows") != F.col("target_rows"))
         differences.create_if_missing(still_open.schema)
         differences.overwrite(still_open, touched)
 
-    arrived = F.col("etl_time")
-    version = F.col("line_id"), arrived, start_of_period(arrived, period).alias("period")
-    return StreamingLoad(both_sides(source, warehouse, *version), track)
+    def versions(lines: DataFrame, **ones: int) -> DataFrame:
+        arrived = start_of_period(F.col("etl_time"), period).alias("period")
+        measures = (F.lit(value).alias(name) for name, value in ones.items())
+        return lines.select("line_id", "etl_time", arrived, *measures)
+
+    sent = versions(source, source_rows=1, target_rows=0)
+    return StreamingLoad(sent.union(versions(warehouse, source_rows=0, target_rows=1)), track)
 
 
 def monitor_lag(changes: DataFrame, catalog: Catalog, table: str = "hourly_lag") -> StreamingLoad:
@@ -171,23 +172,26 @@ def track_incidents(
 ) -> StreamingLoad:
     """Keep the incidents of each target connection; a late failure may join two into one.
 
-    ``jobs`` is a table, not a stream. The failures' summaries stay in ``<table>_slots``.
+    ``jobs`` is a table, not a stream. The failures' summaries stay in ``<table>_slots``; only the
+    incidents that a delivery can reach are worked out again from there.
     """
     slots = RunningTotals(
         catalog.table(f"{table}_slots", partition_by=["period"]),
         [*incidents.SLOT_KEY, "period"],
         incidents.SLOT_MEASURES,
     )
-    found = catalog.table(table)
+    found, began = catalog.table(table), start_of_period(F.col("first_start"), period)
 
     def track(delivery: DataFrame, label: str) -> None:
-        partial = incidents.failure_slots(delivery, jobs).withColumn(
-            "period", start_of_period(F.col("first_start"), period)
-        )
-        touched = slots.on(delivery.sparkSession).add(partial, label)
-        current = incidents.incidents(slots.read())
-        found.create_if_missing(current.schema)
-        if touched:
-            found.overwrite(current)
+        summaries = incidents.failure_slots(delivery, jobs).withColumn("period", began)
+        touched = slots.on(delivery.sparkSession).add(summaries, label)
+        found.create_if_missing(as_struct(incidents.INCIDENT_COLUMNS))
+        if not touched:
+            return
+        known, since = found.read(), min(touched)
+        in_reach = F.col("last_start") >= wall_clock(since) - F.lit(incidents.INCIDENT_GAP)
+        earliest = known.where(in_reach).agg(F.least(F.min(began), F.lit(since))).first()[0]
+        renewed = incidents.incidents(slots.read().where(F.col("period") >= earliest))
+        found.overwrite(known.where(~in_reach).unionByName(renewed.where(in_reach)))
 
     return StreamingLoad(incidents.failed_runs(runs), track)

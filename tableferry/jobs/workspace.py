@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import uuid
 from collections.abc import Sequence
 
@@ -9,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.connections import Connection, embedded_database
 from tableferry.connections.dialects import HIVE, SQLITE
-from tableferry.frames import as_struct
-from tableferry.jobs.tables import TABLES, read_table, table_path
+from tableferry.jobs.tables import read_table, table_path
 from tableferry.scratch import Scratch, mounted_path, qualified_path
-from tableferry.session import runs_in_one_process
+from tableferry.session import runs_in_one_process, uses_hive
 from tableferry.stores import (
     Catalog,
     CatalogTable,
@@ -26,7 +26,7 @@ _DATABASE_SETTINGS = "spark.tableferry.database"
 
 
 class Workspace:
-    """A new catalog database in the shared folder. Its files last until the application ends."""
+    """A new catalog database in the shared folder. It lasts until the application ends."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -36,6 +36,8 @@ class Workspace:
         name = self.unique("workspace")
         spark.sql(f"CREATE DATABASE {name} LOCATION :folder", args={"folder": self.path("tables")})
         self.catalog = Catalog(spark, Connection(HIVE, database=name))
+        if uses_hive(spark):
+            atexit.register(self._leave_metastore)
 
     def path(self, name: str) -> str:
         """A path in the workspace, for files that are no table."""
@@ -52,8 +54,9 @@ class Workspace:
     def register(self, *names: str) -> None:
         """Make input tables known to the workspace's catalog, in place, as external tables."""
         for name in names:
+            # Reading fails if the files are missing; the catalog would show an empty table.
+            schema = self.read(name).schema
             location = qualified_path(self.spark, table_path(self._data_dir, name))
-            schema = as_struct(TABLES[name])
             self.spark.catalog.createTable(self.table(name).name, location, "parquet", schema)
 
     def table(self, name: str, partition_by: Sequence[str] = ()) -> CatalogTable:
@@ -96,3 +99,7 @@ class Workspace:
         """An SQLite database in the workspace, which has to lie on a mounted file system."""
         path = mounted_path(self.path(f"{name}.db"))
         return SqliteDatabase(self.spark, Connection(SQLITE, database=path, max_connections=4))
+
+    def _leave_metastore(self) -> None:
+        if SparkSession.getActiveSession():
+            self.spark.sql(f"DROP DATABASE IF EXISTS {self.catalog.connection.database} CASCADE")

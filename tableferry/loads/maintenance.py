@@ -97,13 +97,18 @@ class RestorePoint:
 
 
 def file_layout(table: CatalogTable) -> DataFrame:
-    """For each partition, the number of its ``files`` and their ``bytes``. No column is decoded."""
+    """For each partition, the number of its ``files`` and their ``bytes``."""
     if not table.partition_column:
         raise SchemaMismatch(f"the table {table.name} is not partitioned")
     partition = column(table.partition_column)
-    files = table.read().select(partition, "_metadata.file_path", "_metadata.file_size").distinct()
-    return files.groupBy(partition).agg(
-        F.count(F.lit(1)).alias("files"), F.sum("file_size").alias("bytes")
+    block_end = F.input_file_block_start() + F.input_file_block_length()
+    return (
+        table.read()
+        .select(partition, F.input_file_name().alias("_file"), block_end.alias("_size"))
+        .groupBy(partition, "_file")
+        .agg(F.max("_size").alias("_size"))
+        .groupBy(partition)
+        .agg(F.count(F.lit(1)).alias("files"), F.sum("_size").alias("bytes"))
     )
 
 

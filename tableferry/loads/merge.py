@@ -89,7 +89,7 @@ def upsert(
     if not table.exists():
         return Merged(inserted=table.write(latest.where(~deletes).drop(*flags)).rows)
     with Scratch(table.spark) as scratch:
-        offered, partitions = stage_for(table, scratch, latest)
+        offered, partitions = _staged(latest, table, scratch)
         stored = table.read(partitions if table.partition_column in key else None)
         place = dict.fromkeys(filter(None, [*key, table.partition_column]))
         winners = _winners(stored, offered.rows, key, version, deletes)
@@ -129,7 +129,7 @@ def mirror(table: CatalogTable, source: DataFrame, key: str) -> Merged:
         return _carry_out(table, stored, [key], decisions, added)
 
 
-def stage_for(table: CatalogTable, scratch: Scratch, rows: DataFrame) -> tuple[Staged, Partitions]:
+def _staged(rows: DataFrame, table: CatalogTable, scratch: Scratch) -> tuple[Staged, Partitions]:
     """Stage ``rows``, and learn in the same pass which partitions of ``table`` they belong to."""
     if not table.partition_column:
         return scratch.stage(rows), None

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from decimal import Decimal
 from typing import Any
 
@@ -22,7 +22,16 @@ from tableferry.operators.graph import ancestors
 from tableferry.scratch import counted
 from tableferry.sources.declared import apply_schema
 from tableferry.sources.records import from_records
-from tableferry.stores import Batching, SaveMode, StoreSpec, Table, Written, open_store
+from tableferry.stores import (
+    Batching,
+    JdbcDatabase,
+    SaveMode,
+    Store,
+    StoreSpec,
+    Table,
+    Written,
+    open_store,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -58,7 +67,8 @@ def migrate(
     origin, destination = open_store(spark, source), open_store(spark, target)
     with logging_errors(f"migration into {table}", origin.connection, destination.connection):
         mode = SaveMode.of(mode)
-        into = destination.table(table, partition_by=partition_by, batching=batching)
+        onward = _onward(origin, batching)
+        into = destination.table(table, partition_by=partition_by, batching=onward)
         rows = apply_schema(origin.query(query, batching), schema)
         if derived:
             rows = rows.withColumns({name: F.expr(text) for name, text in derived.items()})
@@ -67,6 +77,12 @@ def migrate(
     return written
 
 
+def _onward(origin: Store, batching: Batching) -> Batching:
+    """Slices of a database server are even already, and stream to the target without a shuffle."""
+    sliced = isinstance(origin, JdbcDatabase) and batching.split_by
+    return replace(batching, shuffle=False) if sliced else batching
+
+
 def read_query(
     spark: SparkSession,
     source: StoreSpec,
@@ -139,7 +155,8 @@ def migrate_tables(
         try:
             with logging_errors(f"copying {name}", origin.connection, destination.connection):
                 rows = origin.table(name, batching=how).read()
-                return Outcome.success(destination.table(name, batching=how).write(rows, mode).rows)
+                into = destination.table(name, batching=_onward(origin, how))
+                return Outcome.success(into.write(rows, mode).rows)
         except Exception as error:
             return Outcome.error(error, origin.connection, destination.connection)
 

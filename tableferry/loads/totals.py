@@ -7,14 +7,11 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tableferry.errors import LoadError
-from tableferry.frames import stacked
 from tableferry.loads.ledgers import AppliedLabels
-from tableferry.loads.merge import stage_for
 from tableferry.names import column
-from tableferry.scratch import Scratch
+from tableferry.operators.keys import join_on_key
 from tableferry.stores import CatalogTable, Partitions
 
 _LAST_LOAD = "last_load"
@@ -23,15 +20,16 @@ _OPEN_LOAD = "tableferry.open_load"
 
 @dataclass(frozen=True)
 class RunningTotals:
-    """A table with one row per group, into which partial totals are merged.
+    """A table with one row per group, to which the rows of each load are added.
 
-    Each row remembers, in the column ``last_load``, the label of the last load that changed it.
-    The label is stored in the same file as the totals, so a load that stopped at any point can be
-    repeated without counting anything twice.
+    Each row carries, in the column ``last_load``, the label of the load that wrote it. The label
+    lies in the same file as the totals, so a load that stopped at any point can be repeated
+    without counting anything twice.
 
     Attributes:
         table: created by the first load if need be. Its partition column, if any, is in ``key``.
-        combine: for each measure, the aggregate that merges partial values, such as ``F.sum``.
+        combine: for each measure, an aggregate that can be applied in steps, such as ``F.sum`` or
+            ``F.max``. To count rows, give each a measure of 1.
     """
 
     table: CatalogTable
@@ -42,30 +40,31 @@ class RunningTotals:
         """The same totals as seen from another session."""
         return replace(self, table=self.table.on(spark))
 
-    def create_if_missing(self, partial: T.StructType) -> None:
-        """Create the table, without rows, for partial totals of the given schema."""
-        self.table.create_if_missing(T.StructType([*partial]).add(_LAST_LOAD, T.StringType()))
+    def create_if_missing(self, rows: DataFrame) -> None:
+        """Create the table, without any totals, for loads with the columns of ``rows``."""
+        if not self.table.exists():
+            self.table.create_if_missing(self._totals(rows, label="").schema)
 
     def read(self, partitions: Partitions = None) -> DataFrame:
         """The groups and their totals."""
-        return self.table.read(partitions).select(*map(column, [*self.key, *self.combine]))
+        return self._narrowed(self.table.read(partitions))
 
-    def add(self, partial: DataFrame, label: str) -> Partitions:
-        """Merge partial totals in; return the partitions that they belong to.
+    def add(self, rows: DataFrame, label: str) -> Partitions:
+        """Add a load, rewriting only the partitions that its rows belong to, and return those.
 
-        Repeating the *latest* load changes nothing. That is all a stream needs; where any earlier
-        load may come again, use :meth:`submit`.
+        ``rows`` are read twice, and must be the same both times. Repeating the *latest* load
+        changes nothing. That is all a stream needs; where any earlier load may come again, use
+        :meth:`submit`.
         """
-        labelled = partial.withColumn(_LAST_LOAD, F.lit(label))
-        self.create_if_missing(partial.schema)
-        with Scratch(self.table.spark) as scratch:
-            new, partitions = stage_for(self.table, scratch, self.table.conform(labelled))
-            if new.count:
-                merged = self._merged(self.table.read(partitions), new.rows)
-                self.table.overwrite(merged, partitions)
+        self.create_if_missing(rows)
+        rows, partitions = self._narrowed(rows), self.table.partitions_of(rows)
+        if self._last_begun(default=label) == label and self._shows(label):
+            rows = join_on_key(rows, self._written_by(label), self.key, "left_anti")
+        self.table.set_properties({_OPEN_LOAD: label})
+        self.table.overwrite(self._totals(self.read(partitions).union(rows), label), partitions)
         return partitions
 
-    def submit(self, partial: DataFrame, label: str, applied: AppliedLabels) -> bool:
+    def submit(self, rows: DataFrame, label: str, applied: AppliedLabels) -> bool:
         """Add a load unless one with its label was added before; return whether it was added.
 
         A load that stopped between the merge and its record has to be submitted again before any
@@ -74,29 +73,26 @@ class RunningTotals:
         name = self.table.name
         if applied.contains(name, label):
             return False
-        self.create_if_missing(partial.schema)
-        previous = self.table.properties().get(_OPEN_LOAD, label)
+        self.create_if_missing(rows)
+        previous = self._last_begun(default=label)
         if previous != label and not applied.contains(name, previous) and self._shows(previous):
             raise LoadError(f"the load {previous!r} into {name} is unfinished; repeat it first")
-        self.table.set_properties({_OPEN_LOAD: label})
-        self.add(partial, label)
+        self.add(rows, label)
         applied.record(name, label)
         return True
 
+    def _last_begun(self, default: str) -> str:
+        return self.table.properties().get(_OPEN_LOAD, default)
+
+    def _written_by(self, label: str) -> DataFrame:
+        return self.table.read().where(F.col(_LAST_LOAD) == label)
+
     def _shows(self, label: str) -> bool:
-        return not self.table.read().where(F.col(_LAST_LOAD) == label).isEmpty()
-
-    def _merged(self, stored: DataFrame, new: DataFrame) -> DataFrame:
-        both = stacked([stored, new.withColumn("_new", F.lit(True))])
-        is_new = F.col("_new").isNotNull()
-        stored_label = F.max(F.when(~is_new, F.col(_LAST_LOAD)))
-        new_label = F.max(F.when(is_new, F.col(_LAST_LOAD)))
-        totals = (
-            F.when(stored_label == new_label, combine(F.when(~is_new, column(name))))
-            .otherwise(combine(column(name)))
-            .alias(name)
-            for name, combine in self.combine.items()
-        )
-        return both.groupBy(*map(column, self.key)).agg(
-            *totals, F.coalesce(new_label, stored_label).alias(_LAST_LOAD)
-        )
+        return not self._written_by(label).isEmpty()
+
+    def _narrowed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*map(column, [*self.key, *self.combine]))
+
+    def _totals(self, rows: DataFrame, label: str) -> DataFrame:
+        measures = (combine(column(name)).alias(name) for name, combine in self.combine.items())
+        return rows.groupBy(*map(column, self.key)).agg(*measures, F.lit(label).alias(_LAST_LOAD))

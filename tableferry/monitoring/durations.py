@@ -1,9 +1,9 @@
 """A model of how long loads take, for planning load windows.
 
 The logarithm of the duration is a polynomial in the logarithms of size and workers, plus an offset
-for the target connection and one for the job. Spark sums up the normal equations in one pass, and
-only that small matrix is solved in the application. The offsets stay DataFrames, since there are
-as many as there are jobs.
+for the target connection and one for the job. One pass reduces the runs to a few sums for each job.
+Their totals are the normal equations, the only thing that is solved in the application. The offsets
+stay a DataFrame, since there are as many as there are jobs.
 """
 
 from __future__ import annotations
@@ -17,18 +17,20 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.outcomes import reported_rows
 from tableferry.functions.times import seconds_between
+from tableferry.operators.keys import lookup
 from tableferry.scratch import Scratch, materialize
 
-# From coarse to fine: each offset explains what those before it leave over.
-_OFFSET_KEYS = ("target_db", "job_id")
 # An offset is shrunk as if its group had this many further runs that fit the model exactly.
 _PRIOR_RUNS = 3
 _RIDGE = 1e-3
 _MARGIN = math.log(10)
+# Values are rounded to such binary fractions. Sums of their products are then exact, and do not
+# depend on the order in which tasks add them up.
+_GRID = 1024
 
 
-def timed_runs(runs: DataFrame, jobs: DataFrame) -> DataFrame:
-    """The successful runs with a positive duration, with their ``size``, ``seconds`` and target."""
+def timed_runs(runs: DataFrame) -> DataFrame:
+    """The successful runs with a positive duration, with their ``size`` and ``seconds``."""
     duration = seconds_between(F.col("started_at"), F.col("finished_at"))
     return (
         runs.where(F.col("finished_at") > F.col("started_at"))
@@ -41,49 +43,50 @@ def timed_runs(runs: DataFrame, jobs: DataFrame) -> DataFrame:
             duration.cast("double").alias("seconds"),
         )
         .where(F.col("size").isNotNull())
-        .join(jobs.select("job_id", "target_db"), "job_id", "left")
     )
 
 
 @dataclass(frozen=True)
 class DurationModel:
-    """Predicts seconds from ``size``, ``executors``, ``target_db`` and ``job_id``.
+    """Predicts seconds from ``size``, ``executors`` and ``job_id``.
 
-    Null workers, and jobs or targets that it has not seen, still get an estimate. Estimates stay
-    within a factor of ten of the durations that it has seen.
+    Null workers, and jobs that it has not seen, still get an estimate. Estimates stay within a
+    factor of ten of the durations that it has seen.
     """
 
     weights: list[float]
-    offsets: dict[str, DataFrame]
+    offsets: DataFrame | None
     log_bounds: tuple[float, float]
 
     @classmethod
-    def fit(cls, training: DataFrame) -> DurationModel:
-        """Learn from runs that also have their ``seconds``."""
-        features = training.select(
-            *_OFFSET_KEYS, F.array(*_terms()).alias("x"), F.log("seconds").alias("y")
-        )
+    def fit(cls, training: DataFrame, jobs: DataFrame) -> DurationModel:
+        """Learn from runs that also have their ``seconds``, and from each job's ``target_db``."""
+        values = [*_terms(), F.log("seconds")]
+        pairs = list(zip(*np.triu_indices(len(values))))
+        by_job = _sums_by_job(training, values, pairs)
         with Scratch(training.sparkSession) as scratch:
-            staged = scratch.stage(features, least=F.min("y"), most=F.max("y"))
-            if not staged.count:
-                return cls([], {}, (0.0, 0.0))
-            weights = _ridge_weights(staged.rows, len(_terms()))
-            fitted = sum(weight * F.col("x")[i] for i, weight in enumerate(weights))
-            offsets = _offsets(staged.rows.withColumn("rest", F.col("y") - fitted))
-        least, most = staged.metrics["least"], staged.metrics["most"]
-        return cls(weights, offsets, (least - _MARGIN, most + _MARGIN))
+            staged = scratch.stage(
+                by_job.join(jobs.select("job_id", "target_db"), "job_id", "full"),
+                totals=F.expr(f"array({', '.join(f'sum(sums[{n}])' for n in range(len(pairs)))})"),
+                shortest=F.min("shortest"),
+                longest=F.max("longest"),
+            )
+            shortest, longest = staged.metrics["shortest"], staged.metrics["longest"]
+            if shortest is None:
+                return cls([], None, (0.0, 0.0))
+            weights = _ridge_weights(staged.metrics["totals"], len(values))
+            offsets = materialize(_offsets(staged.rows, weights))
+        return cls(weights, offsets, (math.log(shortest) - _MARGIN, math.log(longest) + _MARGIN))
 
     def predict(self, runs: DataFrame) -> DataFrame:
         """Add ``predicted_seconds``; it is null only if there was nothing to learn from."""
-        if not self.weights:
+        if self.offsets is None:
             return runs.withColumn("predicted_seconds", F.lit(None).cast("double"))
         fitted = sum(weight * term for weight, term in zip(self.weights, _terms()))
-        estimates = runs.withColumn("_log", fitted)
-        for key, offsets in self.offsets.items():
-            estimates = _shifted(estimates, "_log", offsets, key, +1)
         least, most = map(F.lit, self.log_bounds)
-        bounded = F.least(F.greatest("_log", least), most)
-        return estimates.withColumn("predicted_seconds", F.exp(bounded)).drop("_log")
+        bounded = F.least(F.greatest(fitted + F.zeroifnull("offset"), least), most)
+        estimates = runs.join(self.offsets, "job_id", "left")
+        return estimates.withColumn("predicted_seconds", F.exp(bounded)).drop("offset")
 
 
 def _terms() -> list[Column]:
@@ -95,30 +98,38 @@ def _terms() -> list[Column]:
     return [F.lit(1.0), load, load**2, load**3, workers, workers * load, unknown, unknown * load]
 
 
-def _ridge_weights(features: DataFrame, width: int) -> list[float]:
-    """Regress ``y`` on the array ``x``, whose first element is the constant and is not shrunk."""
-    upper = np.triu_indices(width)
-    products = ", ".join(f"sum(x[{i}] * x[{j}])" for i, j in zip(*upper))
-    responses = ", ".join(f"sum(x[{i}] * y)" for i in range(width))
-    triangle, right_side = features.selectExpr(f"array({products})", f"array({responses})").first()
-    moments = np.zeros((width, width))
-    moments[upper] = moments.T[upper] = triangle
-    penalty = _RIDGE * np.diag([0.0] + [1.0] * (width - 1))
-    return np.linalg.solve(moments + penalty, right_side).round(6).tolist()
-
-
-def _offsets(residuals: DataFrame) -> dict[str, DataFrame]:
-    """For each offset key in turn, the shrunk mean of what is still left in the column ``rest``."""
-    # A sum of decimals does not depend on the order of its terms, so reruns agree.
-    total = F.sum(F.col("rest").cast("decimal(18,9)")).cast("double")
-    shrunk = (total / (F.count(F.lit(1)) + _PRIOR_RUNS)).alias("offset")
-    offsets = {}
-    for key in _OFFSET_KEYS:
-        offsets[key] = materialize(residuals.groupBy(key).agg(shrunk))
-        residuals = _shifted(residuals, "rest", offsets[key], key, -1)
-    return offsets
+def _sums_by_job(runs: DataFrame, values: list[Column], pairs: list[tuple[int, int]]) -> DataFrame:
+    """For each job, the ``sums`` of the products of pairs of values, and its extreme durations."""
+    rounded = ((F.rint(value * _GRID) / _GRID).alias(f"v{i}") for i, value in enumerate(values))
+    sums = F.expr(f"array({', '.join(f'sum(v{i} * v{j})' for i, j in pairs)})")
+    by_job = runs.select("job_id", "seconds", *rounded).groupBy("job_id")
+    return by_job.agg(
+        sums.alias("sums"), F.min("seconds").alias("shortest"), F.max("seconds").alias("longest")
+    )
 
 
-def _shifted(rows: DataFrame, name: str, offsets: DataFrame, key: str, sign: int) -> DataFrame:
-    shifted = F.col(name) + sign * F.coalesce("offset", F.lit(0.0))
-    return rows.join(offsets, key, "left").withColumn(name, shifted).drop("offset")
+def _ridge_weights(triangle: list[float], width: int) -> list[float]:
+    """Regress the last value on the others. The first is the constant, and is not shrunk."""
+    upper, moments = np.triu_indices(width), np.zeros((width, width))
+    moments[upper] = moments.T[upper] = triangle
+    penalty = _RIDGE * np.diag([0.0] + [1.0] * (width - 2))
+    return np.linalg.solve(moments[:-1, :-1] + penalty, moments[:-1, -1]).round(6).tolist()
+
+
+def _offsets(jobs: DataFrame, weights: list[float]) -> DataFrame:
+    """Each job's ``offset``: the shrunk mean error of its target, plus that of what this leaves."""
+    # The first sums are those of the constant times each value, and so the values' own sums.
+    fitted = sum(weight * F.col("sums")[i] for i, weight in enumerate(weights))
+    errors = jobs.select(
+        "job_id",
+        "target_db",
+        F.zeroifnull(F.col("sums")[0]).alias("runs"),
+        # As a decimal, it can be summed in any order.
+        F.zeroifnull(F.col("sums")[len(weights)] - fitted).cast("decimal(28,9)").alias("error"),
+    )
+    targets = errors.groupBy("target_db").agg(
+        (F.sum("error") / (F.sum("runs") + _PRIOR_RUNS)).alias("shared")
+    )
+    shared = F.zeroifnull("shared")
+    own = (F.col("error") - F.col("runs") * shared) / (F.col("runs") + _PRIOR_RUNS)
+    return lookup(errors, targets, "target_db").select("job_id", (shared + own).alias("offset"))

@@ -17,6 +17,10 @@ from tableferry.functions.outcomes import reports_error
 from tableferry.functions.times import epoch_micros
 
 INCIDENT_GAP = timedelta(minutes=30)
+INCIDENT_COLUMNS = (
+    "target_db string, first_start timestamp_ntz, last_start timestamp_ntz, "
+    "failed_runs bigint, failed_jobs bigint"
+)
 
 # The key of a slot's summary, and how the measures of two summaries are merged.
 SLOT_KEY = ("target_db", "slot", "job_id")
@@ -41,10 +45,7 @@ def failure_slots(failures: DataFrame, jobs: DataFrame, gap: timedelta = INCIDEN
 
 
 def incidents(slots: DataFrame, gap: timedelta = INCIDENT_GAP) -> DataFrame:
-    """Chain a connection's failures into one incident while they are at most ``gap`` apart.
-
-    Returns ``target_db``, ``first_start``, ``last_start``, ``failed_runs`` and ``failed_jobs``.
-    """
+    """Chain a connection's failures into one incident while they are at most ``gap`` apart."""
     spans = slots.groupBy("target_db", "slot").agg(
         F.min("first_start").alias("opens"), F.max("last_start").alias("closes")
     )

@@ -25,16 +25,19 @@ def daily_summary(runs: DataFrame, jobs: DataFrame) -> DataFrame:
         reported_rows(line).alias("rows"),
         reports_error(line).alias("erred"),
     )
+    measures = {
+        "runs": F.count(F.lit(1)),
+        "successes": F.count("rows"),
+        "errors": F.count_if("erred"),
+        "unclear": F.count_if(F.col("rows").isNull() & ~F.col("erred")),
+        "reported_rows": F.coalesce(F.sum("rows"), F.lit(0)),
+    }
+    # Counting comes first, so that even the busiest job brings one row a day to the join.
+    by_job = outcomes.groupBy("job_id", "run_date").agg(*(v.alias(k) for k, v in measures.items()))
     return (
-        outcomes.join(jobs.select("job_id", "target_db"), "job_id", "left")
+        by_job.join(jobs.select("job_id", "target_db"), "job_id", "left")
         .groupBy("run_date", "target_db")
-        .agg(
-            F.count(F.lit(1)).alias("runs"),
-            F.count("rows").alias("successes"),
-            F.count_if("erred").alias("errors"),
-            F.count_if(F.col("rows").isNull() & ~F.col("erred")).alias("unclear"),
-            F.coalesce(F.sum("rows"), F.lit(0)).alias("reported_rows"),
-        )
+        .agg(*(F.sum(name).alias(name) for name in measures))
     )
 
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.scratch import Scratch
+
 # Each grid's cells are 2**_GRID_STEP times as wide as those of the one before.
 _GRID_STEP = 2
 
@@ -30,13 +32,14 @@ def overlapping_pairs(
     grid = (F.ceil(F.length(F.bin(length)) / _GRID_STEP) * _GRID_STEP).cast("int")
     grid = F.least(grid, F.lit(62))
     # At most one grid for every two bits of a length.
-    grids = intervals.agg(F.collect_set(grid)).first()[0]
+    staged = Scratch(intervals.sparkSession).stage(intervals, grids=F.collect_set(grid))
+    grids = staged.metrics["grids"]
 
     def in_cells(name: str, lanes: Column, wanted_grids: Column) -> DataFrame:
         whole_row = F.struct("*").alias(name)
         cells = F.sequence(_cell(F.col(name)["start"]), _cell(F.col(name)["end"] - 1))
         return (
-            intervals.select(*key, whole_row, grid.alias("own"), lanes.alias("lane"))
+            staged.rows.select(*key, whole_row, grid.alias("own"), lanes.alias("lane"))
             .withColumn("grid", F.explode(wanted_grids))
             .where(F.col("grid") >= F.col("own"))
             .withColumn("cell", F.explode(cells))

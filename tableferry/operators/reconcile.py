@@ -7,8 +7,6 @@ them: tasks then reduce a frequent key before the shuffle, and null groups meet
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,10 +27,10 @@ def compare_totals(source: DataFrame, target: DataFrame, by: str, amount: str) -
     """
     in_source = F.col(_IN_SOURCE)
     totals = (
-        both_sides(source, target, column(by), column(amount))
+        _both_sides(source, target, column(by), column(amount))
         .groupBy(column(by))
         .agg(
-            *side_counts(),
+            *_side_counts(),
             money_sum_or_zero(F.when(in_source, column(amount))).alias("source_amt"),
             money_sum_or_zero(F.when(~in_source, column(amount))).alias("target_amt"),
         )
@@ -56,7 +54,7 @@ def compare_fingerprints(source: DataFrame, target: DataFrame, group: Column) ->
     digests = _digests(source, target, group)
     in_source, digest = F.col(_IN_SOURCE), F.col("_digest")
     prints = digests.groupBy(column(digests.columns[0])).agg(
-        *side_counts(),
+        *_side_counts(),
         fingerprint(F.when(in_source, digest)).alias("source_print"),
         fingerprint(F.when(~in_source, digest)).alias("target_print"),
     )
@@ -73,7 +71,7 @@ def compare_keys(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     versions = (
         _digests(source, target, column(key))
         .groupBy(column(key), "_digest.low", "_digest.high")
-        .agg(*side_counts())
+        .agg(*_side_counts())
     )
     equal_rows = F.when(F.col("source_rows") > 0, F.col("target_rows")).otherwise(0)
     keys = versions.groupBy(column(key)).agg(
@@ -151,9 +149,9 @@ def missing_ranges(
     Returns ``first_<key>``, ``last_<key>`` and ``missing_rows``.
     """
     keys = (
-        both_sides(source, target, column(key))
+        _both_sides(source, target, column(key))
         .groupBy(column(key))
-        .agg(*side_counts())
+        .agg(*_side_counts())
         .where(F.col("source_rows") > 0)
     )
     copied = F.col("target_rows") > 0
@@ -171,28 +169,22 @@ def missing_ranges(
     )
 
 
-def count_sides(source: DataFrame, target: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``source_rows`` and ``target_rows`` for each value of ``by`` on either side."""
-    keys = [column(name) for name in by]
-    return both_sides(source, target, *keys).groupBy(*keys).agg(*side_counts())
-
-
-def both_sides(source: DataFrame, target: DataFrame, *columns: Column) -> DataFrame:
-    """The given columns of all rows of both sides, marked for :func:`side_counts`."""
+def _both_sides(source: DataFrame, target: DataFrame, *columns: Column) -> DataFrame:
+    """The given columns of all rows of both sides, marked for :func:`_side_counts`."""
     return source.select(*columns, F.lit(True).alias(_IN_SOURCE)).union(
         target.select(*columns, F.lit(False).alias(_IN_SOURCE))
     )
 
 
-def side_counts() -> tuple[Column, Column]:
-    """The aggregates ``source_rows`` and ``target_rows`` over the result of :func:`both_sides`."""
+def _side_counts() -> tuple[Column, Column]:
+    """The aggregates ``source_rows`` and ``target_rows`` over the result of :func:`_both_sides`."""
     in_source = F.col(_IN_SOURCE)
     return F.count_if(in_source).alias("source_rows"), F.count_if(~in_source).alias("target_rows")
 
 
 def _digests(source: DataFrame, target: DataFrame, group: Column) -> DataFrame:
     source, target = _comparable(source, target)
-    return both_sides(source, target, group, row_digest(source.schema).alias("_digest"))
+    return _both_sides(source, target, group, row_digest(source.schema).alias("_digest"))
 
 
 def _comparable(source: DataFrame, target: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -7,7 +7,7 @@ that are estimated or out of date therefore cost balance, but never rows.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 from tableferry.errors import InvalidArgument
 
 Bound = int | float | Decimal | date | datetime
+# Given a divisor, the SQL for the remainder of some integer column.
+Remainder = Callable[[int], str]
 
 _SLICEABLE = (T.NumericType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
@@ -43,7 +45,8 @@ def require_sliceable(key: T.StructField, spread: T.StructField | None = None) -
 
 def equal_width_slices(key: str, low: Bound, high: Bound, count: int) -> list[str]:
     """Cut the span from ``low`` to ``high`` into at most ``count`` equally wide ranges."""
-    return conditions(key, {low + (high - low) * step // count for step in range(1, count)})
+    bounds = {low + (high - low) * step // count for step in range(1, count)}
+    return conditions(key, map(sql_literal, sorted(bounds)))
 
 
 def quantile_bounds(keys: DataFrame, count: int) -> list[Bound]:
@@ -53,27 +56,36 @@ def quantile_bounds(keys: DataFrame, count: int) -> list[Bound]:
     return present.agg(F.percentile_approx(keys[0], shares)).first()[0] or []
 
 
+def jdbc_remainder(column: str, divisor: int) -> str:
+    """SQL for a column's remainder, from 0 on, that every database accepts over JDBC."""
+    return f"ABS({{fn MOD(COALESCE({column}, 0), {divisor})}})"
+
+
+def keyed_slices(count: int, keyed_rows: int, all_rows: int) -> int:
+    """How many of ``count`` slices the rows with a key deserve; the others go to null keys."""
+    return max(round(count * keyed_rows / all_rows), 1)
+
+
 def conditions(
-    key: str, bounds: Iterable[Bound], null_slices: int = 0, spread: str | None = None
+    key: str, bounds: Iterable[str], null_slices: int = 0, spread: Remainder | None = None
 ) -> list[str]:
     """One slice up to each of ``bounds``, one above the last, and ``null_slices`` for null keys.
 
-    A very frequent key occurs among the bounds several times. Its range is then divided into as
-    many slices by the remainders of the ``spread`` column, if there is one. Null keys that get no
-    slice of their own are read with the first.
+    The bounds are SQL literals in rising order. A very frequent key occurs among them several
+    times; its range is then divided into as many slices by ``spread``, if that is given. Null keys
+    that get no slice of their own are read with the first.
     """
     ranges, above = [], f"{key} IS NOT NULL"
-    for value, weight in sorted(Counter(bounds).items()):
-        ranges += _divided(f"{above} AND {key} <= {sql_literal(value)}", weight, spread)
-        above = f"{key} > {sql_literal(value)}"
+    for bound, weight in Counter(bounds).items():
+        ranges += _divided(f"{above} AND {key} <= {bound}", weight, spread)
+        above = f"{key} > {bound}"
     first, *others = [*ranges, above]
     if null_slices:
         return [*_divided(f"{key} IS NULL", null_slices, spread), first, *others]
     return [f"({first} OR {key} IS NULL)", *others]
 
 
-def _divided(condition: str, parts: int, spread: str | None) -> list[str]:
+def _divided(condition: str, parts: int, spread: Remainder | None) -> list[str]:
     if parts < 2 or spread is None:
         return [condition]
-    remainder = f"ABS({{fn MOD(COALESCE({spread}, 0), {parts})}})"
-    return [f"{condition} AND {remainder} = {part}" for part in range(parts)]
+    return [f"{condition} AND {spread(parts)} = {part}" for part in range(parts)]

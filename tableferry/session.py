@@ -40,6 +40,7 @@ def local_session(
     *,
     cores: int | None = None,
     memory: str = "4g",
+    task_attempts: int = 1,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """A session on this machine alone, for trials and tests. All its files go to ``folder``."""
@@ -64,10 +65,16 @@ def local_session(
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    return build_session(master=f"local[{cores}]", settings={**one_machine, **(settings or {})})
+    master = f"local[{cores},{task_attempts}]" if task_attempts > 1 else f"local[{cores}]"
+    return build_session(master=master, settings={**one_machine, **(settings or {})})
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM."""
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")
+
+
+def uses_hive(spark: SparkSession) -> bool:
+    """Whether the session's catalog is a Hive metastore, which outlasts the application."""
+    return spark.conf.get("spark.sql.catalogImplementation") == "hive"

@@ -14,10 +14,9 @@ import math
 import sqlite3
 import sys
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from functools import partial
-from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -29,16 +28,19 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from tableferry.errors import InvalidArgument, SchemaMismatch
 from tableferry.names import column, quoted
+from tableferry.plans import slices
 from tableferry.scratch import Scratch, mounted_path
 from tableferry.sources.sqlite_types import STORAGE_CLASSES, reading_of
 
 # The task functions travel with the job, so executors need not have this library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(slices)
 
 SLICE_ROWS = 100_000
 
 # Without an index on the key, every slice scans its whole file. Larger files get larger slices.
 _MAX_SLICES_PER_FILE = 64
+_WHOLE_FILE = "1"
 _LOCK_WAIT_SECONDS = 3_600
 # What SQLite keeps beside a database that is in use.
 _COMPANION_SUFFIXES = ("-journal", "-wal", "-shm")
@@ -85,18 +87,24 @@ def scan_sqlite(
     *,
     file_column: str | None = None,
     split_by: str | None = None,
+    spread_by: str | None = None,
     slice_rows: int = SLICE_ROWS,
     batch_rows: int = 10_000,
 ) -> DataFrame:
-    """Like :func:`read_sqlite`, for anything that can follow ``FROM``, such as a subquery."""
+    """Like :func:`read_sqlite`, for anything that can follow ``FROM``, such as a subquery.
+
+    ``spread_by`` is an integer column that divides the rows of a very frequent ``split_by`` value.
+    """
     files = spark.createDataFrame(pa.table({"path": _list_files(path)}))
-    key = split_by and quoted(split_by)
-    plan = partial(_plan_slices, relation=relation, key=key, slice_rows=slice_rows)
-    planned = files.mapInArrow(plan, from_arrow_schema(_SLICES))
-    slices = Scratch(spark).stage(planned, layouts=F.collect_set("layout"))
+    key, spread = (name and quoted(name) for name in (split_by, spread_by))
+    cut = partial(_cut, relation=relation, key=key, spread=spread, slice_rows=slice_rows)
+    plan = partial(_plan_slices, relation=relation, cut=cut)
+    planned = Scratch(spark).stage(
+        files.mapInArrow(plan, from_arrow_schema(_SLICES)), layouts=F.collect_set("layout")
+    )
 
     selected, schema, typed = [], T.StructType(), []
-    for name, (storage, spark_type) in _readings(slices.metrics["layouts"], path).items():
+    for name, (storage, spark_type) in _readings(planned.metrics["layouts"], path).items():
         selected.append(f"CAST({quoted(name)} AS {storage})")
         schema.add(name, STORAGE_CLASSES[storage])
         typed.append(column(name).cast(spark_type).alias(name))
@@ -110,9 +118,9 @@ def scan_sqlite(
         schema=to_arrow_schema(schema),
         batch_rows=batch_rows,
     )
-    tasks = min(slices.count, 4 * spark.sparkContext.defaultParallelism)
-    spread = slices.rows.select("path", "condition").repartition(tasks)
-    return spread.mapInArrow(fetch, schema).select(*typed)
+    tasks = min(planned.count, 4 * spark.sparkContext.defaultParallelism)
+    dealt_out = planned.rows.select("path", "condition").repartition(tasks)
+    return dealt_out.mapInArrow(fetch, schema).select(*typed)
 
 
 def _list_files(path: str) -> list[str]:
@@ -149,55 +157,61 @@ def _opened(path: str) -> Iterator[sqlite3.Connection]:
 
 
 def _plan_slices(
-    batches: Iterator[pa.RecordBatch], *, relation: str, key: str | None, slice_rows: int
+    batches: Iterator[pa.RecordBatch],
+    *,
+    relation: str,
+    cut: Callable[[sqlite3.Connection], list[str]],
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path in batch["path"].to_pylist():
             with _opened(path) as database:
-                size, layout = _measure(database, relation)
-                count = min(math.ceil(size / slice_rows), _MAX_SLICES_PER_FILE)
-                bounds = _bounds(database, relation, key, count) if key and count > 1 else []
-            slices = [
-                {"path": path, "condition": condition, "layout": layout}
-                for condition in _conditions(key, bounds)
-            ]
-            yield pa.RecordBatch.from_pylist(slices, _SLICES)
-
-
-def _measure(database: sqlite3.Connection, relation: str) -> tuple[int, list[dict[str, str]]]:
-    """The number of rows, and each column's declaration and the widest class of its values."""
+                file = {"path": path, "layout": _layout(database, relation)}
+                parts = [file | {"condition": condition} for condition in cut(database)]
+            yield pa.RecordBatch.from_pylist(parts, _SLICES)
+
+
+def _layout(database: sqlite3.Connection, relation: str) -> list[dict[str, str]]:
+    """Each column's name, its declaration and the widest class of its values."""
     database.execute(f"CREATE TEMP VIEW described AS SELECT * FROM {relation}")
     columns = database.execute(
         """SELECT name, type, printf('"%w"', name) FROM pragma_table_info('described')"""
     ).fetchall()
     ranks = " ".join(f"WHEN '{name}' THEN {rank}" for rank, name in enumerate(_CLASS_NAMES))
     maxima = ", ".join(f"max(CASE typeof({in_quotes}) {ranks} END)" for *_, in_quotes in columns)
-    size, *widest = database.execute(f"SELECT count(*), {maxima} FROM described").fetchone()
-    return size, [
+    widest = database.execute(f"SELECT {maxima} FROM described").fetchone()
+    return [
         {"name": name, "declared": declared, "widest": _CLASS_NAMES[rank or 0]}
         for (name, declared, _), rank in zip(columns, widest)
     ]
 
 
-def _bounds(database: sqlite3.Connection, relation: str, key: str, count: int) -> list[str]:
-    """The rising keys, as SQL literals, that cut the relation into at most ``count`` slices."""
+def _cut(
+    database: sqlite3.Connection,
+    *,
+    relation: str,
+    key: str | None,
+    spread: str | None,
+    slice_rows: int,
+) -> list[str]:
+    """Conditions that cut one file's relation into slices of about ``slice_rows`` rows."""
+    if key is None:
+        return [_WHOLE_FILE]
+    keyed, total = database.execute(f"SELECT count({key}), count(*) FROM {relation}").fetchone()
+    count = min(math.ceil(total / slice_rows), _MAX_SLICES_PER_FILE)
+    if count < 2:
+        return [_WHOLE_FILE]
+    ranges = slices.keyed_slices(count, keyed, total)
     tiles = f"""
-        SELECT {key} AS value, ntile({count}) OVER (ORDER BY {key}) AS tile
+        SELECT {key} AS value, ntile({ranges}) OVER (ORDER BY {key}) AS tile
         FROM {relation} WHERE {key} IS NOT NULL
     """
-    ends = f"SELECT quote(max(value)) FROM ({tiles}) GROUP BY tile ORDER BY tile"
-    return list(dict.fromkeys(bound for (bound,) in database.execute(ends)))[:-1]
+    ends = database.execute(f"SELECT quote(max(value)) FROM ({tiles}) GROUP BY tile ORDER BY tile")
+    bounds = [end for (end,) in ends][:-1]
+    return slices.conditions(key, bounds, count - ranges, spread and partial(_remainder, spread))
 
 
-def _conditions(key: str | None, bounds: list[str]) -> list[str]:
-    """Disjoint conditions that together cover every key, null included."""
-    if not bounds:
-        return ["1"]
-    return [
-        f"{key} <= {bounds[0]} OR {key} IS NULL",
-        *(f"{key} > {low} AND {key} <= {high}" for low, high in pairwise(bounds)),
-        f"{key} > {bounds[-1]}",
-    ]
+def _remainder(name: str, divisor: int) -> str:
+    return f"abs(coalesce({name}, 0) % {divisor})"
 
 
 def _fetch_slices(

@@ -48,11 +48,14 @@ class Batching:
         split_by: a number, date or timestamp column whose ranges are read in parallel. It may
             repeat, have gaps and be null. Without it, a query is read over one connection.
         spread_by: an integer column that divides the rows of a very frequent ``split_by`` value.
+        shuffle: whether rows are dealt out evenly to the writing connections. Otherwise their
+            tasks are merged to that number, which also narrows the work that makes the rows.
     """
 
     rows: int = 10_000
     split_by: str | None = None
     spread_by: str | None = None
+    shuffle: bool = True
 
     def __post_init__(self) -> None:
         if self.rows < 1:

@@ -25,6 +25,7 @@ from tableferry.connections.dialects import HIVE
 from tableferry.errors import InvalidArgument, SchemaMismatch
 from tableferry.names import column, match_columns, quoted
 from tableferry.scratch import Scratch, counted
+from tableferry.session import uses_hive
 from tableferry.stores.base import Batching, Scope, Store, Table
 from tableferry.stores.settings import dynamic_partitions
 
@@ -150,7 +151,9 @@ class CatalogTable(Table):
         rows = self.spark.table(self._sql_name)
         if self._known and self._known.schema != rows.schema:
             self._known = None
-        return rows if partitions is None else rows.where(self.in_partitions(partitions))
+        if partitions is not None:
+            rows = rows.where(self.in_partitions(partitions))
+        return self._with_true_nulls(rows) if uses_hive(self.spark) else rows
 
     def count(self, scope: Scope | None = None) -> int:
         return self.read(scope and [self.partition_named(scope)]).count()
@@ -183,6 +186,13 @@ class CatalogTable(Table):
             tests.append(f"{quoted(field.name)} IS NULL")
         return F.expr(" OR ".join(tests) or "false")
 
+    def _with_true_nulls(self, rows: DataFrame) -> DataFrame:
+        """Hive's own readers show the name of the null partition's folder as its value."""
+        described = self.spark.catalog.listColumns(self._sql_name)
+        names = (each.name for each in described if each.isPartition and each.dataType == "string")
+        marker = F.lit(_NULL_PARTITION)
+        return rows.withColumns({name: F.nullif(column(name), marker) for name in names})
+
     # Changing
 
     def overwrite(self, rows: DataFrame, partitions: Partitions = None) -> int:
@@ -226,23 +236,29 @@ class CatalogTable(Table):
             self.overwrite(rows)
             return
         value, field = self.partition_named(scope), self._partition_field
+        survivors = self.read([value]).where(self._survives(scope))
         if field.name.lower() not in map(str.lower, rows.columns):
-            rows = rows.withColumn(field.name, F.lit(value).cast(field.dataType))
+            # All rows then belong to the partition, and go there in a single pass.
+            placed = rows.withColumn(field.name, F.lit(value).cast(field.dataType))
+            self.overwrite(self.conform(placed).unionByName(survivors), [value])
+            return
         inside = self.in_partitions([value])
         outside = ~F.coalesce(inside, F.lit(False))
-        survives = F.lit(False)
-        if scope.date_column:
-            match_columns([scope.date_column], self.schema.names, f"the table {self.name}")
-            survives = ~column(scope.date_column).eqNullSafe(F.lit(scope.day))
         with Scratch(self.spark) as scratch:
             source = scratch.stage(self.conform(rows), strays=F.count_if(outside))
-            survivors = self.read([value]).where(survives)
             self.overwrite(source.rows.where(inside).unionByName(survivors), [value])
             # Other partitions only gain files. This step alone must not happen twice, so it is
             # the last: a refresh that failed before it can simply be run again.
             if source.metrics["strays"]:
                 self._append(source.rows.where(outside))
 
+    def _survives(self, scope: Scope) -> Column:
+        """Whether a stored row of the scope's partition outlasts its refresh."""
+        if not scope.date_column:
+            return F.lit(False)
+        match_columns([scope.date_column], self.schema.names, f"the table {self.name}")
+        return ~column(scope.date_column).eqNullSafe(F.lit(scope.day))
+
     def _insert(
         self, rows: DataFrame, *, overwrite: bool, only: Partitions = None
     ) -> tuple[int, set[tuple[str | None, ...]]]:

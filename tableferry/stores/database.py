@@ -211,9 +211,9 @@ class DatabaseTable(Table):
         require_flat(rows.schema, f"the table {self.name}")
         names = self.stored_names(rows.columns) if like_target else self._new_names(rows)
         columns = ", ".join(map(self._database.quote, names))
-        # Merely merging tasks to respect the limit would also narrow the work that makes the rows.
         writers = self._database.connection.max_connections
-        rows = rows.select(*map(_storable, rows.schema)).toDF(*names).repartition(writers)
+        rows = rows.select(*map(_storable, rows.schema)).toDF(*names)
+        rows = rows.repartition(writers) if self._batching.shuffle else rows.coalesce(writers)
         for _ in range(_STAGING_ATTEMPTS):
             name = self._sibling_name()
             try:

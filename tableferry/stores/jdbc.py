@@ -10,6 +10,7 @@ import math
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from datetime import date
+from functools import partial
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -115,12 +116,14 @@ class JdbcDatabase(Database):
         count = min(math.ceil(total / batching.rows), self.connection.max_connections)
         if count < 2:
             return None
-        ranges, bounds = max(round(count * keyed / total), 1), []
+        ranges, bounds = slices.keyed_slices(count, keyed, total), []
         if ranges > 1:
             probes = slices.equal_width_slices(key_sql, low, high, count)
             keys = self._read(relation, batching, probes).select(column(key))
             bounds = slices.quantile_bounds(keys, ranges)
-        return slices.conditions(key_sql, bounds, count - ranges, *map(self.quote, spread))
+        remainder = partial(slices.jdbc_remainder, self.quote(*spread)) if spread else None
+        literals = map(slices.sql_literal, bounds)
+        return slices.conditions(key_sql, literals, count - ranges, remainder)
 
     def _extent(self, relation: str, key: str) -> Row:
         """The least and the greatest key, the number of rows with a key, and that of all rows."""

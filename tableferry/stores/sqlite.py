@@ -56,7 +56,12 @@ class SqliteDatabase(Database):
 
     def scan(self, relation: str, batching: Batching) -> DataFrame:
         return scan_sqlite(
-            self.spark, self.path, relation, split_by=batching.split_by, batch_rows=batching.rows
+            self.spark,
+            self.path,
+            relation,
+            split_by=batching.split_by,
+            spread_by=batching.spread_by,
+            batch_rows=batching.rows,
         )
 
     def send(self, rows: DataFrame, table: str, batching: Batching) -> int:

@@ -7,9 +7,7 @@ partitions that its own rows belong to.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
 
 from tableferry.loads.merge import append_unseen, upsert
 from tableferry.loads.totals import RunningTotals
@@ -27,6 +25,6 @@ def keep_latest(table: CatalogTable, key: Sequence[str], version: str) -> Sink:
     return lambda rows, _: upsert(table.on(rows.sparkSession), rows, key, version)
 
 
-def keep_totals(totals: RunningTotals, summarize: Callable[[DataFrame], DataFrame]) -> Sink:
-    """Add each delivery to running totals; ``summarize`` makes its partial totals."""
-    return lambda rows, label: totals.on(rows.sparkSession).add(summarize(rows), label)
+def keep_totals(totals: RunningTotals) -> Sink:
+    """Add each delivery to running totals."""
+    return lambda rows, label: totals.on(rows.sparkSession).add(rows, label)

@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 
 import pytest
@@ -22,7 +22,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # No result may depend on the zone. This one changes its clocks within the tables' span.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = local_session(str(tmp_path_factory.mktemp("spark")), settings=settings)
+    folder = str(tmp_path_factory.mktemp("spark"))
+    session = local_session(folder, task_attempts=2, settings=settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -45,6 +46,24 @@ def folder(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[Mapping[str, str]], None]]:
+    """Changes settings of the session until the test ends."""
+    earlier = {}
+
+    def change(settings: Mapping[str, str]) -> None:
+        for key, value in settings.items():
+            earlier.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in earlier.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
 @pytest.fixture
 def frame(spark: SparkSession) -> Callable[..., DataFrame]:
     """Makes a DataFrame from a schema and tuples."""

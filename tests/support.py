@@ -89,6 +89,11 @@ def table_names(store: Catalog | Database) -> set[str]:
     return {name.lower() for (name,) in listed.collect()}
 
 
+def slice_sizes(rows: DataFrame) -> list[int]:
+    """The number of rows that each task gets."""
+    return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def failing_at(rows: DataFrame, key: str, value: Any) -> DataFrame:
     """The same rows, but the task that reaches the one with this key fails."""
     failing = F.when(F.col(key) == value, F.raise_error("planted")).otherwise(F.col(key))

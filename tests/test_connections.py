@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import types as T
 
 from tableferry import Connection, Dialect, InvalidArgument, open_store, register_dialect
 from tableferry.connections import dialects, named_connection, resolve_targets
@@ -51,6 +52,21 @@ def test_faulty_settings_are_named(settings, complaint):
         assert Connection.of(SERVER | settings).address
 
 
+@pytest.mark.parametrize(
+    ("name", "types"),
+    [
+        ("mysql", ["LONGTEXT", "DATETIME(6)", "DOUBLE PRECISION", "LONGBLOB"]),
+        ("postgresql", ["TEXT", "TIMESTAMP", "DOUBLE PRECISION", "BYTEA"]),
+        ("mssql", ["NVARCHAR(MAX)", "DATETIME2(6)", "DOUBLE PRECISION", "VARBINARY(MAX)"]),
+        ("oracle", ["CLOB", "TIMESTAMP", "BINARY_DOUBLE", "BLOB"]),
+    ],
+)
+def test_new_columns_neither_cut_nor_round(name, types):
+    schema = T.StructType.fromDDL("a string, b timestamp_ntz, c double, d binary, e decimal(28,2)")
+    chosen = [dialects.find_dialect(name).column_type(field.dataType) for field in schema]
+    assert chosen == [*types, "DECIMAL(28,2)"]
+
+
 def test_password_travels_only_as_a_property(spark):
     database = open_store(spark, SERVER | {"type": "mysql", "properties": {"useSSL": "true"}})
     assert database.properties["password"] == SERVER["password"]

@@ -5,20 +5,16 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from tableferry import Batching, InvalidArgument, SchemaMismatch, Scope, VerificationFailed
 from tableferry.stores import JdbcDatabase
-from tests.support import bag, table_names
+from tableferry.stores.database import Exchanged
+from tests.support import bag, slice_sizes, table_names
 
 DAY = date(2025, 4, 20)
 
 
-def slice_sizes(rows):
-    return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
-
-
-def test_values_and_types_survive_the_trip(database, frame):
+def test_values_and_types_survive_the_trip(either_database, frame):
     schema = (
         "id bigint, `Mixed Case` string, at timestamp_ntz, day date, amount decimal(18,2), "
         "paid boolean, bytes binary, weight double"
@@ -30,7 +26,7 @@ def test_values_and_types_survive_the_trip(database, frame):
         (0, *[None] * 7),
     ]
     not_finite = [(0, *[None] * 6, float(text)) for text in ("nan", "inf", "-inf")]
-    table = database.table("shop.orders")
+    table = either_database.table("main.orders")
     table.write(frame(schema, *rows, *not_finite))
     assert table.read().dtypes == frame(schema).dtypes
     assert bag(table.read()) == bag(rows + [rows[-1]] * 3)
@@ -129,3 +125,15 @@ def test_staging_tables_can_take_the_types_of_their_target(spark, database, fram
     with pytest.raises(Exception, match="truncation"):
         table.write(frame("code string", ("fghi",)))
     assert bag(table.read()) == bag([("abc",), ("de",)])
+
+
+def test_a_merge_replaces_all_rows_of_its_keys(either_database, frame):
+    schema, table = "a int, b int, value string", either_database.table("keyed")
+    staying = [(1, 2, "other key"), (None, 1, "no key")]
+    offered = [(1, 1, "new"), (3, 1, None), (None, 1, "no key either")]
+    table.write(frame(schema, *staying, (1, 1, "old"), (1, 1, "older")))
+    assert table.merge(frame(schema, *offered), ["a", "b"]) == Exchanged(removed=2, added=3)
+    with pytest.raises(InvalidArgument, match="at least one key column"):
+        table.merge(frame(schema), [])
+    assert bag(table.read()) == bag(staying + offered)
+    assert table_names(either_database) == {"keyed"}

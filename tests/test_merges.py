@@ -7,10 +7,17 @@ from pyspark.sql import functions as F
 
 from tableferry import LoadError
 from tableferry.loads.ledgers import AppliedLabels
-from tableferry.loads.merge import Merged, append_newer, append_unseen, apply_changes, upsert
+from tableferry.loads.merge import (
+    Merged,
+    append_newer,
+    append_unseen,
+    apply_changes,
+    mirror,
+    upsert,
+)
 from tableferry.loads.totals import RunningTotals
 from tableferry.operators.changes import ChangeLog
-from tests.support import bag, data_files
+from tests.support import bag, data_files, failing_at, table_names
 
 VERSIONED = "id int, version int, value string, p string"
 
@@ -63,6 +70,29 @@ def test_only_the_last_change_of_a_key_counts(catalog, frame):
     assert bag(table.read()) == bag([(0, "old", None), (1, None, 3), (7, "new", 6)])
 
 
+def test_a_mirror_mends_every_kind_of_difference_and_nothing_else(catalog, frame):
+    right = (1, 1, None, "quiet")
+    source = [right, (2, 1, "new", None), (3, 1, "doubled", "a"), (4, 1, "", "b")]
+    table = catalog.table("rows", partition_by=["p"])
+    table.write(frame(VERSIONED, right, *[source[2]] * 2, (4, 1, None, "b"), (5, 1, "gone", "c")))
+    quiet = data_files(table, ["quiet"])
+    assert mirror(table, frame(VERSIONED, *source), "id") == Merged(1, 2, 1)
+    assert mirror(table, frame(VERSIONED, *source), "id") == Merged()
+    assert bag(table.read()) == bag(source)
+    assert quiet < data_files(table)
+
+
+def test_a_merge_that_fails_while_writing_changes_nothing(catalog, frame, monkeypatch):
+    table, stored = catalog.table("rows"), [(n, 1, "old", None) for n in range(20)]
+    table.write(frame(VERSIONED, *stored))
+    overwrite = table.overwrite
+    monkeypatch.setattr(table, "overwrite", lambda rows, _: overwrite(failing_at(rows, "id", 19)))
+    with pytest.raises(Exception, match="planted"):
+        upsert(table, frame(VERSIONED, (0, 2, "new", None)), ["id"], "version")
+    assert bag(table.read()) == bag(stored)
+    assert table_names(catalog) == {"rows"}
+
+
 def test_append_unseen_stores_each_key_once(catalog, frame):
     table, schema = catalog.table("rows", partition_by=["p"]), "id int, p string"
     append_unseen(table, frame(schema, (1, "a"), (1, "a"), (2, None)), ["id"])

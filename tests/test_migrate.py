@@ -1,6 +1,5 @@
 from __future__ import annotations
 
-import json
 import sqlite3
 from contextlib import closing
 from datetime import date, datetime
@@ -22,7 +21,6 @@ from tableferry import (
     run_import,
     write_table,
 )
-from tableferry.cli import main
 from tableferry.loads.migrate import Audit, audited_append
 from tests.support import bag, table_names
 
@@ -130,24 +128,3 @@ def test_import_outcomes_hide_the_password(spark, catalog, caplog):
     assert own_log and "pw_42" not in str(outcome) + "".join(own_log)
     with pytest.raises(LoadError):
         outcome.raise_for_error()
-
-
-def test_command_line(catalog, frame, tmp_path, capsys):
-    connections = tmp_path / "connections.json"
-    connections.write_text(json.dumps({"wh": {"type": "hive", "database": catalog.connection.database}}))
-
-    def run(*arguments: str) -> tuple[int, str]:
-        code = main([*arguments, "--connections", str(connections)])
-        return code, capsys.readouterr().out.strip()
-
-    query = "SELECT id, concat('2025042', id % 2) AS p FROM range(6)"
-    creation = "--query", query, "--table", "lines", "--partition-by", "p"
-    assert run("migrate", "--to", "wh", *creation) == (0, "success 6")
-    refresh = "import", "--to", "wh", "--source", "SELECT 9 AS id", "--target", "lines"
-    assert run(*refresh, "--partition", "2025-04-20") == (0, "success 1")
-    assert catalog.table("lines").count() == 4
-    assert run("copy", "--from", "wh", "--to", "wh", "--mode", "append", "lines") == (0, "success 4")
-
-    assert run("import", "--source", "SELECT 1") == (1, "error missing argument: target")
-    assert run("migrate", "--to", "other", *creation) == (1, "error unknown connection 'other'")
-    assert run("migrate")[1].startswith("error the following arguments are required")

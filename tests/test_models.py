@@ -14,7 +14,8 @@ from tableferry.monitoring.durations import DurationModel
 from tableferry.monitoring.volumes import forecast_counts
 from tests.support import bag, data_folder, duck
 
-RUNS = "job_id bigint, target_db string, size bigint, executors int, seconds double"
+RUNS = "job_id bigint, size bigint, executors int, seconds double"
+JOBS = "job_id bigint, target_db string"
 COUNTS = "job_id bigint, partition_date date, loaded_rows bigint"
 START = date(2025, 4, 23)
 SUCCESSES = "FROM load_runs WHERE regexp_full_match(out_line, 'succ?ess [0-9]{1,12}')"
@@ -37,23 +38,27 @@ def test_durations_of_the_sample_runs(spark):
 def test_duration_model_generalizes_and_ignores_partitioning(frame):
     draw = random.Random(3)
 
-    def run():
-        job, size, workers = draw.randrange(20), int(10 ** draw.uniform(3, 8)), 2 ** draw.randrange(6)
-        return job, "ab"[job % 2], size, workers, (20 + size / workers / 1000) * (1 + job % 2)
+    def run(job):
+        size, workers = int(10 ** draw.uniform(3, 8)), 2 ** draw.randrange(6)
+        return job, size, workers, (20 + size / workers / 1000) * (1 + job % 2)
 
-    training = frame(RUNS, *(run() for _ in range(600)))
-    unseen = [(None, None, 0, None, None), (99, "new", 10**12 - 1, 0, None)]
-    held_out = frame(RUNS, *(run() for _ in range(100)), *unseen)
-    found = DurationModel.fit(training).predict(held_out).collect()
+    # Half of the jobs have never run, and are known by their target alone.
+    jobs = frame(JOBS, *((job, "ab"[job % 2]) for job in range(40)), (99, "new"))
+    training = frame(RUNS, *(run(draw.randrange(20)) for _ in range(600)))
+    unseen = [(None, 0, None, None), (99, 10**12 - 1, 0, None), (100, 5, 1, None)]
+    held_out = frame(RUNS, *(run(draw.randrange(40)) for _ in range(100)), *unseen)
+    found = DurationModel.fit(training, jobs).predict(held_out).collect()
     assert all(0 < row.predicted_seconds < math.inf for row in found)
     assert mean(abs(math.log(r.predicted_seconds / r.seconds)) for r in found if r.seconds) < 0.15
-    assert bag(DurationModel.fit(training.repartition(5)).predict(held_out)) == bag(found)
+    assert bag(DurationModel.fit(training.repartition(5), jobs).predict(held_out)) == bag(found)
 
 
-@pytest.mark.parametrize(("history", "estimate"), [([], None), ([(1, "a", 500, 2, 60.0)], pytest.approx(60, rel=0.01))])
+@pytest.mark.parametrize(
+    ("history", "estimate"), [([], None), ([(1, 500, 2, 60.0)], pytest.approx(60, rel=0.01))]
+)
 def test_duration_model_with_hardly_any_history(frame, history, estimate):
-    model = DurationModel.fit(frame(RUNS, *history))
-    found = model.predict(frame(RUNS, (2, "b", 9, None, None))).first()
+    model = DurationModel.fit(frame(RUNS, *history), frame(JOBS, (1, "a"), (2, "b")))
+    found = model.predict(frame(RUNS, (2, 9, None, None))).first()
     assert found.predicted_seconds == estimate
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 from bisect import bisect_left, bisect_right
-from collections import Counter, defaultdict
+from collections import defaultdict
 from decimal import Decimal
 from itertools import combinations, groupby
 
@@ -13,6 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tableferry import SchemaMismatch
+from tableferry.connections.dialects import POSTGRESQL
 from tableferry.functions.numbers import floor_div
 from tableferry.operators import reconcile, sketches
 from tableferry.operators.changes import ChangeLog, state_history
@@ -20,6 +21,7 @@ from tableferry.operators.intervals import overlapping_pairs
 from tableferry.operators.nesting import flatten_structs
 from tableferry.operators.ordered import OrderedRows
 from tableferry.operators.profile import profile_columns
+from tableferry.plans.columns import propose_columns
 from tableferry.plans.ranges import batch_ranges, split_points
 from tests.support import bag
 
@@ -162,6 +164,24 @@ def test_profile_of_odd_values(frame):
     )
 
 
+def test_proposed_columns_leave_room_to_grow(frame):
+    rows = frame(
+        "small bigint, large bigint, price decimal(18,2), code string, note string, unset string",
+        (-9_999_999, 10_000_000, Decimal("-123.45"), "éééé!", "x" * 2001, None),
+        (1, None, Decimal(0), "", None, None),
+    )
+    assert bag(propose_columns(rows, [POSTGRESQL]).drop("db_type")) == bag(
+        [
+            ("small", "INTEGER", False),
+            ("large", "BIGINT", True),
+            ("price", "DECIMAL(7,2)", False),
+            ("code", "VARCHAR(64)", False),
+            ("note", "TEXT", True),
+            ("unset", "TEXT", True),
+        ]
+    )
+
+
 def test_structs_are_flattened_at_any_depth(frame):
     flat = flatten_structs(frame("a struct<b: struct<c: int>, d: int>", ({"b": {"c": 1}, "d": 2},), (None,)))
     assert (flat.columns, bag(flat)) == (["a_b_c", "a_d"], bag([(1, 2), (None, None)]))

@@ -1,17 +1,19 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from os.path import getsize
 
 import pytest
 from pyspark.sql import functions as F
 
-from tableferry import InvalidArgument, VerificationFailed
+from tableferry import InvalidArgument, LoadError, VerificationFailed
 from tableferry.loads.layers import Layer, refresh_layers
 from tableferry.loads.ledgers import LoadMarks
-from tableferry.loads.maintenance import Archival
+from tableferry.loads.maintenance import Archival, RestorePoint, compact, file_layout
 from tableferry.loads.partitions import backfill, refresh_arrivals, repair
 from tableferry.loads.resume import ResumableCopy
 from tableferry.loads.routing import FOLDER, FanOut
+from tableferry.scratch import mounted_path
 from tests.support import bag, data_files, failing_at, table_names
 
 SCHEMA = "id int, p string"
@@ -116,3 +118,28 @@ def test_layers_after_a_failed_one_are_skipped(catalog):
         refresh_layers(catalog, [broken, layers[1], Layer("monthly", "SELECT * FROM daily")])
     assert bag(catalog.table("daily").read()) == bag([(6,)])
     assert table_names(catalog) == {"detail", "daily"}
+
+
+def test_only_scattered_partitions_are_compacted(table, frame):
+    loads = [[(1, "a"), (2, "whole"), (3, None)], [(1, "a")], [(4, None), (5, "a")]]
+    for rows in loads:
+        table.write(frame(SCHEMA, *rows))
+    whole, scattered = data_files(table, ["whole"]), data_files(table, ["a"])
+    size = sum(getsize(mounted_path(file)) for file in scattered)
+    assert bag(file_layout(table).where("p = 'a'")) == bag([("a", 3, size)])
+    assert compact(table, small_bytes=1) == []
+    assert compact(table, min_files=3) == ["a"]
+    assert compact(table) == [None]
+    assert len(data_files(table)) == 3 and whole < data_files(table)
+    assert bag(table.read()) == bag(row for rows in loads for row in rows)
+
+
+def test_a_restore_point_takes_back_only_its_own_partitions(catalog, table, frame):
+    table.write(frame(SCHEMA, (1, "a"), (2, None), (3, "other")))
+    point = RestorePoint(table, catalog.table("saved"))
+    with pytest.raises(LoadError, match="no complete restore point"):
+        point.restore()
+    assert point.save(["a", None, "new"]) == 2
+    table.overwrite(frame(SCHEMA, (4, "a"), (5, "new"), (6, "other")))
+    assert RestorePoint(table, catalog.table("saved")).restore() == 2
+    assert bag(table.read()) == bag([(1, "a"), (2, None), (6, "other")])

@@ -12,7 +12,7 @@ from tableferry import InvalidArgument, SchemaMismatch, VerificationFailed
 from tableferry.sources.declared import apply_schema
 from tableferry.sources.load_files import export_load_files, read_load_files
 from tableferry.sources.sqlite import read_sqlite, scan_sqlite
-from tests.support import bag
+from tests.support import bag, slice_sizes
 
 
 def sqlite_file(path, columns, rows):
@@ -50,6 +50,15 @@ class TestSqlite:
         read = scan_sqlite(spark, str(tmp_path), "(SELECT * FROM counts)", split_by="k", slice_rows=4)
         assert bag(read.select("n")) == bag((n,) for n, _ in rows)
 
+    @pytest.mark.parametrize("hot", [7, None])
+    def test_a_hot_key_is_spread_over_slices(self, spark, tmp_path, hot):
+        rows = [(hot, n - 100) for n in range(600)] + [(n, n) for n in range(200)] + [(hot, None)]
+        sqlite_file(tmp_path / "a.db", "kn", rows)
+        slicing = {"split_by": "k", "spread_by": "n", "slice_rows": 100}
+        read = scan_sqlite(spark, str(tmp_path), "counts", **slicing)
+        assert bag(read) == bag(rows)
+        assert max(slice_sizes(read)) <= 110
+
     # The contents are deliberately no database.
     @pytest.mark.parametrize("content", [b"not a database" * 20, b""])
     def test_an_unreadable_file_is_named(self, spark, tmp_path, content):

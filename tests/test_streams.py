@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 from statistics import mean
 
@@ -18,6 +18,8 @@ from tableferry.streaming import StreamingLoad, read_deliveries
 from tests import json_model
 from tests.support import bag, table_rows
 
+MIDNIGHT, MINUTE = datetime(2025, 4, 1), timedelta(minutes=1)
+
 
 @pytest.fixture
 def play(spark, frame, catalog, odd_tables, tmp_path):
@@ -141,3 +143,22 @@ def test_labels_differ_between_deliveries_and_between_streams(spark, tmp_path):
     for progress in ("first", "first", "second"):
         StreamingLoad(stream, lambda _, label: labels.append(label)).drain(str(tmp_path / progress))
     assert len(labels) == len(set(labels)) == 4
+
+
+def test_incidents_grow_and_merge_across_periods(frame, catalog):
+    def failures(*minutes):
+        runs = ((1, MIDNIGHT + n * MINUTE, "error") for n in minutes)
+        return frame("job_id bigint, started_at timestamp_ntz, out_line string", *runs)
+
+    def deliver(runs):
+        jobs = frame("job_id bigint, target_db string", (1, "wh"))
+        load = streams.track_incidents(runs, jobs, catalog, period="day")
+        load.sink(load.stream, next(labels))
+        stored = catalog.table("incidents").read().orderBy("first_start").collect()
+        return [((row.first_start - MIDNIGHT) // MINUTE, row.failed_runs) for row in stored]
+
+    labels, three_days = iter("abcd"), range(0, 4320, 30)
+    assert deliver(failures(-60, *three_days)) == [(-60, 1), (0, 144)]
+    assert deliver(failures(4320, 9000)) == [(-60, 1), (0, 145), (9000, 1)]
+    assert deliver(failures(9030)) == [(-60, 1), (0, 145), (9000, 2)]
+    assert deliver(failures(-30)) == [(-60, 147), (9000, 2)]
