@@ -45,7 +45,9 @@ class Call:
     def batching(self) -> Batching:
         """How databases are to be read and written."""
         arguments = self.arguments
-        return Batching(arguments.batch_rows, arguments.split_by, arguments.spread_by)
+        return Batching(
+            arguments.batch_rows, arguments.split_by, arguments.spread_by, direct=arguments.direct
+        )
 
     def store(self, name: str | None) -> Store:
         """The store of a named connection; without a name, the session's catalog."""

@@ -47,11 +47,6 @@ def day_token(day: Column) -> Column:
     return F.replace(day.cast("date").cast("string"), F.lit("-"), F.lit(""))
 
 
-def month_token(day: Column) -> Column:
-    """The ``yyyyMM`` token that names a monthly partition; null for null."""
-    return F.substring(day_token(day), 1, 6)
-
-
 def days_between(first: date, last: date) -> list[date]:
     """Every day from ``first`` to ``last``, both included."""
     if last < first:

@@ -5,6 +5,8 @@ Those that start from a database take it as an argument instead of a folder of t
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,9 +34,9 @@ def copy_recent_orders(source: Database, orders: str, target: Database, table: s
 
 
 def copy_order_lines(source: Database, lines: str, target: Database, table: str) -> Written:
-    """Append all order lines of one database to a table of another, in batches of 10,000."""
-    query = f"SELECT * FROM {lines}"
-    return migrate(source.spark, source, target, query, table, batching=BY_ORDER_AND_LINE)
+    """Copy all order lines of one database to an empty table of another, in batches of 10,000."""
+    query, batching = f"SELECT * FROM {lines}", replace(BY_ORDER_AND_LINE, direct=True)
+    return migrate(source.spark, source, target, query, table, batching=batching)
 
 
 def land_orders(source: Database, orders: str, catalog: Catalog, table: str) -> Written:
@@ -161,7 +163,7 @@ def export_store_sales_to_sqlite(spark: SparkSession, data_dir: str) -> DataFram
     """
     file = workspace.sqlite_file("store_sales")
     migrate(spark, workspace.catalog, file, query, "store_sales", mode="replace")
-    return file.table("store_sales", batching=Batching(split_by="rowid")).read()
+    return file.table("store_sales").read()
 
 
 STORE_SALES_SQL = """

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.functions.times import wall_clock
+from tableferry.functions.times import start_of_period, wall_clock
 from tableferry.jobs.tables import (
     LAST_CHANGES_SQL,
     ORDER_LOG,
@@ -133,11 +133,12 @@ def load_additive_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     totals.create_if_missing(lines)
     applied = AppliedLabels(workspace.table("applied_loads"))
-    month = F.trunc(F.to_date("etl_time"), "month")
-    months = sorted(lines.select(month, F.add_months(month, 1)).distinct().collect())
-    for start, end in months + months[:1]:
-        arrived = (F.col("etl_time") >= wall_clock(start)) & (F.col("etl_time") < wall_clock(end))
-        totals.submit(lines.where(arrived), f"{start:%Y-%m}", applied)
+    arrived = F.col("etl_time")
+    months = sorted(lines.select(start_of_period(arrived, "month")).distinct().collect())
+    for (month,) in months + months[:1]:
+        start = wall_clock(month)
+        in_month = (arrived >= start) & (arrived < start + F.expr("INTERVAL 1 MONTH"))
+        totals.submit(lines.where(in_month), f"{month:%Y-%m}", applied)
     return totals.read().drop("month")
 
 

@@ -190,7 +190,8 @@ def track_incidents(
             return
         known, since = found.read(), min(touched)
         in_reach = F.col("last_start") >= wall_clock(since) - F.lit(incidents.INCIDENT_GAP)
-        earliest = known.where(in_reach).agg(F.least(F.min(began), F.lit(since))).first()[0]
+        reopened = known.where(in_reach).agg(F.min(began)).first()[0]
+        earliest = F.to_date(wall_clock(min(reopened or since, since)))
         renewed = incidents.incidents(slots.read().where(F.col("period") >= earliest))
         found.overwrite(known.where(~in_reach).unionByName(renewed.where(in_reach)))
 

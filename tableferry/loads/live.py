@@ -11,6 +11,7 @@ positions rise in the order of commits.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -26,7 +27,6 @@ from tableferry.stores import Batching, CatalogTable, Database, SaveMode
 VERSION = "last_change_id"
 
 _POSITION = "tableferry.log_position"
-_BEFORE_ALL = -1
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,7 @@ class LiveCopy:
     """A consistent copy of ``table``, whose changes ``database`` logs in ``log_table``.
 
     The target gets the log's key and value columns, and ``last_change_id``. Log positions are
-    whole numbers from 0 on.
+    whole numbers; None stands for the position of an empty log.
     """
 
     database: Database
@@ -44,7 +44,7 @@ class LiveCopy:
     target: CatalogTable
     batching: Batching = Batching()
 
-    def snapshot(self) -> int:
+    def snapshot(self) -> int | None:
         """Replace the target by a new copy, and return the log position that it shows."""
         log = self.log
         slices = replace(self.batching, split_by=self.batching.split_by or log.key)
@@ -62,36 +62,37 @@ class LiveCopy:
             self.target.write(
                 untouched.unionByName(changed, allowMissingColumns=True), SaveMode.REPLACE
             )
-        self.target.set_properties({_POSITION: str(end)})
+        self.target.set_properties({_POSITION: json.dumps(end)})
         return end
 
-    def catch_up(self) -> int:
+    def catch_up(self) -> int | None:
         """Apply what was logged since the target's position, and return the new position."""
-        position = self.target.properties().get(_POSITION) if self.target.exists() else None
-        if position is None:
+        stored = self.target.properties().get(_POSITION) if self.target.exists() else None
+        if stored is None:
             raise LoadError(f"{self.target.name} holds no snapshot to bring up to date")
-        end = self._log_end()
-        if end <= int(position):
-            return int(position)
+        position, end = json.loads(stored), self._log_end()
+        if end is None or (position is not None and end <= position):
+            return position
         with Scratch(self.target.spark) as scratch:
-            entries = self._entries(scratch, int(position), end)
+            entries = self._entries(scratch, position, end)
             apply_changes(self.target, entries, self.log, version=VERSION)
-        self.target.set_properties({_POSITION: str(end)})
+        self.target.set_properties({_POSITION: json.dumps(end)})
         return end
 
-    def _entries(self, scratch: Scratch, after: int, through: int) -> DataFrame:
+    def _entries(self, scratch: Scratch, after: int | None, through: int | None) -> DataFrame:
         """A stretch of the log, staged so that Spark compares its text, not the database."""
         position = self._position_column()
-        stretch = f"{position} > {after} AND {position} <= {through}"
+        stretch = "1 = 0" if through is None else f"{position} <= {through}"
+        if after is not None:
+            stretch += f" AND {position} > {after}"
         slices = Batching(self.batching.rows, split_by=self.log.position)
         query = f"SELECT * FROM {self.log_table} WHERE {stretch}"
         return scratch.stage(self.database.query(query, slices)).rows
 
-    def _log_end(self) -> int:
+    def _log_end(self) -> int | None:
         query = f"SELECT MAX({self._position_column()}) FROM {self.log_table}"
         with self.database.statements() as database:
-            end = database.number(query)
-        return _BEFORE_ALL if end is None else end
+            return database.number(query)
 
     def _position_column(self) -> str:
         return self.database.table(self.log_table).quoted_column(self.log.position)

@@ -22,6 +22,7 @@ from tableferry.stores import CatalogTable, Partitions, Table
 logger = logging.getLogger(__name__)
 
 _OP = "_op"
+_STORED = "_stored"
 
 
 @dataclass(frozen=True)
@@ -57,8 +58,10 @@ def append_unseen(table: CatalogTable, rows: DataFrame, key: Sequence[str]) -> P
     rows = table.conform(rows)
     partitions = table.partitions_of(rows)
     if partitions != []:
-        stored = table.read(partitions).select(*map(column, key))
-        table.write(join_on_key(rows.distinct(), stored, key, "left_anti"))
+        # A stored key outranks its offered rows, so one aggregation drops both kinds of repeat.
+        stored = table.read(partitions).select(*map(column, key), F.lit(True).alias(_STORED))
+        once = latest_per_key(stacked([rows, stored]), key, _STORED)
+        table.write(once.where(F.col(_STORED).isNull()).drop(_STORED))
     return partitions
 
 
@@ -147,11 +150,11 @@ def _winners(
     """
     keys = [column(name) for name in key]
     # Inside a struct, a null version sorts first and stays apart from an absent key.
-    newest = F.struct(F.max(column(version)).alias("version")).alias("_stored")
+    newest = F.struct(F.max(column(version)).alias("version")).alias(_STORED)
     held = join_on_key(stored.groupBy(*keys).agg(newest), offered.select(*keys), key, "left_semi")
-    later = F.struct(column(version).alias("version")) > F.col("_stored")
+    later = F.struct(column(version).alias("version")) > F.col(_STORED)
     op = (
-        F.when(F.col("_stored").isNull() & ~deletes, INSERT)
+        F.when(F.col(_STORED).isNull() & ~deletes, INSERT)
         .when(later & deletes, DELETE)
         .when(later, UPDATE)
     )

@@ -28,7 +28,8 @@ def backfill(table: CatalogTable, source: DataFrame, first: date, last: date) ->
 
     A day without source rows ends empty. Returns each day's stored row count after the load.
     """
-    days = {table.partition_named(Scope(str(day))): day for day in days_between(first, last)}
+    span = days_between(first, last)
+    days = dict(zip(table.daily_partitions(span), span))
     table.overwrite(source.where(table.in_partitions(days)), days)
     stored = table.read(days).groupBy(column(table.partition_column).cast("string")).count()
     by_partition = dict(stored.collect())

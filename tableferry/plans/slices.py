@@ -33,9 +33,14 @@ def sql_literal(value: Bound) -> str:
     return format(value, "f") if isinstance(value, Decimal) else str(value)
 
 
+def is_sliceable(key: T.StructField) -> bool:
+    """Whether a column's values can be cut into ranges."""
+    return isinstance(key.dataType, _SLICEABLE)
+
+
 def require_sliceable(key: T.StructField, spread: T.StructField | None = None) -> None:
     """Refuse columns whose values cannot be cut into ranges, or spread by remainder."""
-    if not isinstance(key.dataType, _SLICEABLE):
+    if not is_sliceable(key):
         raise InvalidArgument(f"cannot split by {key.name}: it is no number, date or timestamp")
     if spread is None or isinstance(spread.dataType, T.IntegralType):
         return

@@ -47,9 +47,12 @@ def local_session(
     cores = cores or os.cpu_count()
     java_options = [
         f"-Dderby.stream.error.file={folder}/derby.log",
+        # Embedded databases are thrown away with the session, and need not wait for the disk.
+        "-Dderby.system.durability=test",
         # Without its native library, Hadoop starts a process for every file that it creates.
         *(["-Djdk.lang.Process.launchMechanism=VFORK"] if sys.platform == "linux" else []),
         "-XX:+UseParallelGC",
+        "-XX:MetaspaceSize=512m",
     ]
     one_machine = {
         "spark.checkpoint.dir": f"{folder}/shared",

@@ -28,13 +28,13 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from tableferry.errors import InvalidArgument, SchemaMismatch
 from tableferry.names import column, quoted
-from tableferry.plans import slices
+from tableferry.plans.slices import conditions, keyed_slices
 from tableferry.scratch import Scratch, mounted_path
 from tableferry.sources.sqlite_types import STORAGE_CLASSES, reading_of
 
 # The task functions travel with the job, so executors need not have this library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
-cloudpickle.register_pickle_by_value(slices)
+cloudpickle.register_pickle_by_value(sys.modules[conditions.__module__])
 
 SLICE_ROWS = 100_000
 
@@ -55,7 +55,7 @@ def read_sqlite(
     table: str,
     *,
     file_column: str | None = None,
-    split_by: str | None = "rowid",
+    split_by: str | None = None,
     slice_rows: int = SLICE_ROWS,
     batch_rows: int = 10_000,
 ) -> DataFrame:
@@ -66,8 +66,7 @@ def read_sqlite(
 
     Args:
         file_column: name of an added column that tells each row's file name.
-        split_by: column by which large files are sliced. A ``WITHOUT ROWID`` table needs another
-            one than the default, or None.
+        split_by: column by which large files are sliced; by default the row id, if there is one.
     """
     return scan_sqlite(
         spark,
@@ -194,20 +193,30 @@ def _cut(
     slice_rows: int,
 ) -> list[str]:
     """Conditions that cut one file's relation into slices of about ``slice_rows`` rows."""
+    key = key or _row_id(database, relation)
     if key is None:
         return [_WHOLE_FILE]
     keyed, total = database.execute(f"SELECT count({key}), count(*) FROM {relation}").fetchone()
     count = min(math.ceil(total / slice_rows), _MAX_SLICES_PER_FILE)
     if count < 2:
         return [_WHOLE_FILE]
-    ranges = slices.keyed_slices(count, keyed, total)
+    ranges = keyed_slices(count, keyed, total)
     tiles = f"""
         SELECT {key} AS value, ntile({ranges}) OVER (ORDER BY {key}) AS tile
         FROM {relation} WHERE {key} IS NOT NULL
     """
     ends = database.execute(f"SELECT quote(max(value)) FROM ({tiles}) GROUP BY tile ORDER BY tile")
     bounds = [end for (end,) in ends][:-1]
-    return slices.conditions(key, bounds, count - ranges, spread and partial(_remainder, spread))
+    return conditions(key, bounds, count - ranges, spread and partial(_remainder, spread))
+
+
+def _row_id(database: sqlite3.Connection, relation: str) -> str | None:
+    """Queries, views and ``WITHOUT ROWID`` tables have none."""
+    try:
+        database.execute(f"SELECT rowid FROM {relation} WHERE 0")
+    except sqlite3.OperationalError:
+        return None
+    return "rowid"
 
 
 def _remainder(name: str, divisor: int) -> str:

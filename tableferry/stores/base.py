@@ -15,7 +15,7 @@ from tableferry.connections import Connection
 from tableferry.errors import InvalidArgument, MissingTable, TableExists
 from tableferry.names import checked_table_name, require_distinct
 
-_DAY_TOKEN = re.compile(r"[0-9]{8}|[0-9]{4}-[0-9]{2}-[0-9]{2}")
+DAY_TOKEN = re.compile(r"[0-9]{8}|[0-9]{4}-[0-9]{2}-[0-9]{2}")
 _TOKEN = re.compile(r"[0-9A-Za-z_-]+")
 
 
@@ -46,16 +46,20 @@ class Batching:
     Attributes:
         rows: how many rows a task fetches or inserts at a time.
         split_by: a number, date or timestamp column whose ranges are read in parallel. It may
-            repeat, have gaps and be null. Without it, a query is read over one connection.
+            repeat, have gaps and be null. Without it, a table is split by its primary key if that
+            is such a column, and a query is read over one connection.
         spread_by: an integer column that divides the rows of a very frequent ``split_by`` value.
         shuffle: whether rows are dealt out evenly to the writing connections. Otherwise their
             tasks are merged to that number, which also narrows the work that makes the rows.
+        direct: whether an append goes straight into its table, which then has to be empty. That
+            spares the database a second copy of every row, but readers see the rows arrive.
     """
 
     rows: int = 10_000
     split_by: str | None = None
     spread_by: str | None = None
     shuffle: bool = True
+    direct: bool = False
 
     def __post_init__(self) -> None:
         if self.rows < 1:
@@ -69,31 +73,29 @@ class Scope:
     Attributes:
         token: names the partition. A day may be written ``yyyyMMdd`` or ``yyyy-MM-dd``.
         date_column: if given, only rows in which it equals the token's day are removed.
-        day_format: how the table spells a day in its partition names.
     """
 
     token: str
     date_column: str | None = None
-    day_format: str = "%Y%m%d"
 
     def __post_init__(self) -> None:
         if not _TOKEN.fullmatch(self.token):
             raise InvalidArgument(f"not a valid partition token: {self.token!r}")
-        if self.day is None and (self.date_column or _DAY_TOKEN.fullmatch(self.token)):
+        if self.day is None and (self.date_column or DAY_TOKEN.fullmatch(self.token)):
             raise InvalidArgument(f"the partition token {self.token!r} is no real date")
 
     @property
     def day(self) -> date | None:
         """The day that the token names, if it names one."""
         try:
-            return date.fromisoformat(self.token) if _DAY_TOKEN.fullmatch(self.token) else None
+            return date.fromisoformat(self.token) if DAY_TOKEN.fullmatch(self.token) else None
         except ValueError:
             return None
 
     @property
     def partition(self) -> str:
-        """The token as the table spells it."""
-        return self.day.strftime(self.day_format) if self.day else self.token
+        """The token, with a day written ``yyyyMMdd``."""
+        return self.token.replace("-", "") if self.day else self.token
 
 
 @dataclass(frozen=True)

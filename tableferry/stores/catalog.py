@@ -8,11 +8,13 @@ executor leaves the table as it was.
 from __future__ import annotations
 
 import json
+import re
 import threading
 import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 from typing import Any
 from urllib.parse import unquote
 
@@ -26,7 +28,7 @@ from tableferry.errors import InvalidArgument, SchemaMismatch
 from tableferry.names import column, match_columns, quoted
 from tableferry.scratch import Scratch, counted
 from tableferry.session import uses_hive
-from tableferry.stores.base import Batching, Scope, Store, Table
+from tableferry.stores.base import DAY_TOKEN, Batching, Scope, Store, Table
 from tableferry.stores.settings import dynamic_partitions
 
 # Values of a table's first partition column. None among them is the partition of null values;
@@ -171,10 +173,32 @@ class CatalogTable(Table):
 
     def partition_named(self, scope: Scope) -> Any:
         """The value that the first partition column has in the scope's partition."""
-        by_date = isinstance(self._partition_field.dataType, T.DateType)
-        if by_date and scope.day is None:
-            raise InvalidArgument(f"the partitions of {self.name} are days, not {scope.token!r}")
-        return scope.day if by_date else scope.partition
+        data_type = self._partition_field.dataType
+        if scope.day:
+            return self.daily_partitions([scope.day])[0]
+        if isinstance(data_type, T.StringType):
+            return scope.token
+        if isinstance(data_type, T.IntegralType) and re.fullmatch("-?[0-9]+", scope.token):
+            return int(scope.token)
+        kind = data_type.simpleString()
+        raise InvalidArgument(f"{scope.token!r} names no {kind} partition of {self.name}")
+
+    def daily_partitions(self, days: Sequence[date]) -> list[Any]:
+        """The values that the first partition column has on these days.
+
+        Text is written ``yyyyMMdd``, unless the table has days and writes all as ``yyyy-MM-dd``.
+        """
+        compact = [str(day).replace("-", "") for day in days]
+        match self._partition_field.dataType:
+            case T.DateType():
+                return list(days)
+            case T.IntegralType():
+                return list(map(int, compact))
+            case T.StringType():
+                known = [text for text in self.partitions() if DAY_TOKEN.fullmatch(text or "")]
+                hyphens = known and all("-" in text for text in known)
+                return list(map(str, days)) if hyphens else compact
+        raise SchemaMismatch(f"the partitions of {self.name} cannot stand for days")
 
     def in_partitions(self, partitions: Collection[Any]) -> Column:
         """A condition that selects the partitions' rows, and that Spark prunes by."""

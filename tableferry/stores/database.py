@@ -12,7 +12,7 @@ import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -27,7 +27,7 @@ from tableferry.stores.base import Batching, Scope, Store, Table
 
 logger = logging.getLogger(__name__)
 
-_STAGING_ATTEMPTS = 3
+_FILLING_ATTEMPTS = 3
 
 
 class Statements(ABC):
@@ -79,6 +79,10 @@ class Database(Store):
         """The type of a new column for values of ``data_type``."""
         return self.connection.dialect.column_type(data_type)
 
+    def split_column(self, table: str) -> str | None:
+        """The column by which to read a table in parallel if the caller names none."""
+        return None
+
     @abstractmethod
     def literal(self, moment: date) -> str:
         """A date or a timestamp, ready for use in this database's SQL."""
@@ -91,7 +95,7 @@ class Database(Store):
     def send(self, rows: DataFrame, table: str, batching: Batching) -> int:
         """Insert each task's rows in a transaction of its own, and return their number.
 
-        This is meant for staging tables; a target is written through :meth:`table`.
+        Nothing guards this against failed or repeated tasks; write through :meth:`table`.
         """
 
     @abstractmethod
@@ -135,7 +139,8 @@ class DatabaseTable(Table):
         return self._columns(self.name) is not None
 
     def read(self) -> DataFrame:
-        return self._database.scan(self.name, self._batching)
+        key = self._batching.split_by or self._database.split_column(self.name)
+        return self._database.scan(self.name, replace(self._batching, split_by=key))
 
     def count(self, scope: Scope | None = None) -> int:
         return self._count(f"{self.name}{self._where(scope)}")
@@ -175,6 +180,8 @@ class DatabaseTable(Table):
         return stage.rows
 
     def _append(self, rows: DataFrame) -> int:
+        if self._batching.direct:
+            return self._append_directly(rows)
         with self._staged(rows, like_target=True) as stage:
             self._execute(stage.insert_into(self.name))
         return stage.rows
@@ -201,34 +208,51 @@ class DatabaseTable(Table):
                 database.execute(deletion)
                 database.execute(stage.insert_into(self.name))
 
+    def _append_directly(self, rows: DataFrame) -> int:
+        rows = self._prepared(rows, self.stored_names(rows.columns))
+        if self.count():
+            raise InvalidArgument(f"a direct load needs an empty table, but {self.name} has rows")
+        try:
+            return self._fill(self.name, rows)
+        except Exception:
+            self._execute(f"DELETE FROM {self.name}")
+            raise
+
     @contextmanager
     def _staged(self, rows: DataFrame, *, like_target: bool) -> Iterator[_Stage]:
-        """A short-lived table that holds exactly ``rows``, in the target's columns or in new ones.
-
-        A task whose executor is lost just after its commit runs again and stores its rows twice,
-        but Spark counts them once. The two counts then differ and the staging starts over.
-        """
-        require_flat(rows.schema, f"the table {self.name}")
+        """A short-lived table with exactly ``rows``, in the target's columns or in new ones."""
         names = self.stored_names(rows.columns) if like_target else self._new_names(rows)
-        columns = ", ".join(map(self._database.quote, names))
+        rows, columns = self._prepared(rows, names), ", ".join(map(self._database.quote, names))
+        name = self._sibling_name()
+        try:
+            if like_target and (clone := self._dialect.clone):
+                self._execute(clone.format(new=name, table=self.name, columns=columns))
+            else:
+                self._execute(f"CREATE TABLE {name} ({self._definition(rows.schema)})")
+            yield _Stage(name, columns, self._fill(name, rows))
+        finally:
+            self._drop_if_present(name)
+
+    def _prepared(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        """Storable rows under the given names, in no more tasks than the database may have."""
+        require_flat(rows.schema, f"the table {self.name}")
         writers = self._database.connection.max_connections
         rows = rows.select(*map(_storable, rows.schema)).toDF(*names)
-        rows = rows.repartition(writers) if self._batching.shuffle else rows.coalesce(writers)
-        for _ in range(_STAGING_ATTEMPTS):
-            name = self._sibling_name()
-            try:
-                if like_target and (clone := self._dialect.clone):
-                    self._execute(clone.format(new=name, table=self.name, columns=columns))
-                else:
-                    self._execute(f"CREATE TABLE {name} ({self._definition(rows.schema)})")
-                sent, stored = self._database.send(rows, name, self._batching), self._count(name)
-                if sent == stored:
-                    yield _Stage(name, columns, sent)
-                    return
-                logger.warning("staged %d rows for %s but sent %d", stored, self.name, sent)
-            finally:
-                self._drop_if_present(name)
-        raise VerificationFailed(f"could not stage an exact copy of the rows for {self.name}")
+        return rows.repartition(writers) if self._batching.shuffle else rows.coalesce(writers)
+
+    def _fill(self, table: str, rows: DataFrame) -> int:
+        """Make an empty table hold exactly ``rows``, and return their number.
+
+        A task whose executor is lost just after its commit runs again and stores its rows twice,
+        but Spark counts them once. The two counts then differ and the filling starts over.
+        """
+        for _ in range(_FILLING_ATTEMPTS):
+            sent, stored = self._database.send(rows, table, self._batching), self._count(table)
+            if sent == stored:
+                return sent
+            logger.warning("%d rows arrived for %s, but %d were sent", stored, self.name, sent)
+            self._execute(f"DELETE FROM {table}")
+        raise VerificationFailed(f"could not store an exact copy of the rows for {self.name}")
 
     def _definition(self, schema: T.StructType) -> str:
         def define(field: T.StructField) -> str:

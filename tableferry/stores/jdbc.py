@@ -48,6 +48,12 @@ class JdbcDatabase(Database):
     def literal(self, moment: date) -> str:
         return slices.sql_literal(moment)
 
+    def split_column(self, table: str) -> str | None:
+        with self.statements() as database:
+            key = database.first_key_column(table)
+        usable = key and slices.is_sliceable(self._read(table, Batching()).schema[key])
+        return key if usable else None
+
     def scan(self, relation: str, batching: Batching) -> DataFrame:
         rows = self._read(relation, batching)
         if batching.split_by and (conditions := self._slices(relation, rows.schema, batching)):
@@ -63,7 +69,7 @@ class JdbcDatabase(Database):
         return observation.get["count"]
 
     @contextmanager
-    def _connect(self, *, atomic: bool) -> Iterator[Statements]:
+    def _connect(self, *, atomic: bool) -> Iterator[_JdbcStatements]:
         try:
             with closing(self._open()) as handle:
                 handle.setAutoCommit(not atomic)
@@ -158,3 +164,21 @@ class _JdbcStatements(Statements):
                 raise
             described = result.getMetaData()
             return [described.getColumnLabel(i + 1) for i in range(described.getColumnCount())]
+
+    def first_key_column(self, table: str) -> str | None:
+        """The leading column of the table's primary key, if it has one."""
+        about = self._handle.getMetaData()
+        if about.storesUpperCaseIdentifiers():
+            table = table.upper()
+        elif about.storesLowerCaseIdentifiers():
+            table = table.lower()
+        catalog, schema, name = [None, None, *table.split(".")][-3:]
+        if about.supportsSchemasInTableDefinitions():
+            keys = about.getPrimaryKeys(catalog, schema or self._handle.getSchema(), name)
+        else:
+            keys = about.getPrimaryKeys(schema or self._handle.getCatalog(), None, name)
+        with closing(keys):
+            while keys.next():
+                if keys.getInt("KEY_SEQ") == 1:
+                    return keys.getString("COLUMN_NAME")
+        return None

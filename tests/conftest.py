@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -23,7 +24,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/St_Johns",
     }
     folder = str(tmp_path_factory.mktemp("spark"))
-    session = local_session(folder, task_attempts=2, settings=settings)
+    # Started from elsewhere, tasks cannot import the library, just as on a cluster without it.
+    with chdir(folder):
+        session = local_session(folder, task_attempts=2, settings=settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -29,7 +29,8 @@ def strict_object(payload):
 
 
 def _bigint(value):
-    fits = isinstance(value, str) and re.fullmatch(_INTEGER, value) and -(2**63) <= int(value) < 2**63
+    integer = isinstance(value, str) and re.fullmatch(_INTEGER, value)
+    fits = integer and -(2**63) <= int(value) < 2**63
     return int(value) if fits else None
 
 

@@ -16,13 +16,28 @@ _DAYS = [date(1970, 1, 1), *(date(2025, 3, d) for d in (7, 8, 9, 14, 15, 18, 31)
 _DAYS += [*(date(2025, 4, d) for d in (1, 20, 20, 20, 29, 30)), date(2025, 5, 1)]
 _BORDERS = [datetime(2023, 1, 1), *(datetime(2025, 4, day) for day in (20, 21, 22, 24))]
 _MOMENTS = [datetime(2025, 3, 9, 2, 30), *(at + n * _TICK for at in _BORDERS for n in (-1, 0, 1))]
+_DAYS += [date.min, date.max]
+_MOMENTS += [datetime.min, datetime(1970, 1, 1) - _TICK, datetime.max]
 _ORDERS = [-(2**63), -1001, -1, *range(0, 4000, 100), 2**63 - 1]
-_MONEY = [None, *map(Decimal, ["0", "0.01", "-5.50", "9999999999.99", "-1e10", "9999999999999999.99"])]
+_AMOUNTS = ["0", "0.01", "-5.50", "9999999999.99", "-1e10", "9999999999999999.99"]
+_MONEY = [None, *map(Decimal, _AMOUNTS)]
 _TEXTS = [None, "", " ", "NULL", "\\N", "paid", "Paid ", 'a,"b"\t\r\n', "é" * 2000, "é" * 2001]
-_LOOSE = [None, "", " 12 ", "+007", "1.0005", "-2.345", "1e3", "１２", "20250420", "2025-02-30", "9" * 19]
+_LOOSE = [None, "", " 12 ", "+007", "1.0005", "-2.345", "1e3", "１２"]
+_LOOSE += ["20250420", "2025-02-30", "9" * 19]
+_RECORD = '{"cdate": "2025-04-20", "store_id": 1, "item_id": "2", "hs_wq_amt": 3.005}'
+_DB_TYPES = ["MySQL", "oracle", "postgresql", "mssql", "Hive", "sqlite", "warehouse"]
+_TOKENS = ["20250420", "2025-04-20", "2025-0420", "20250431", "20250101"]
+_HALF_HOURS = [datetime(2025, 3, 9, 1) + timedelta(minutes=30 * n) for n in range(9)]
+_SUCCESSES = [f"sucess {n}" for n in (0, 5, 10, 21)]
+_PIECES = [None, "", *"abcdef"]
 _NAMES = [None, "", *(f"t{n}" for n in range(12))]
 _CONNECTIONS = [f"c{n}" for n in range(30)]
 
+
+def _token(day: date | None) -> str | None:
+    return day and str(day).replace("-", "")
+
+
 _VALUES = {
     "line_id": range(60),
     "order_id": [None, 7, *_ORDERS, *[100] * 20],
@@ -30,40 +45,40 @@ _VALUES = {
     "store_id": [None, 1, 1, 1, 2, 3, 4, 99],
     "item_id": [None, 1, 2, 3, 99],
     "cdate": [None, *_DAYS],
-    "p": [None, "20250230", "2025-03-10", "other", *(f"{day:%Y%m%d}" for day in _DAYS)],
+    "p": [None, "20250230", "2025-03-10", "other", *map(_token, _DAYS)],
     "qty": [None, Decimal("1.001"), Decimal("-999999999.999")],
     "weight_kg": [None, 0.1, 0.0, float("nan"), float("inf")],
     "is_paid": [None, True, False],
     "receipt_sig": [None, b"", b"\0\n"],
     "op": [*"IIUUUUDDHd"],
-    "payload": [None, "{", "{}", '{"cdate": "2025-04-20", "store_id": 1, "item_id": "2", "hs_wq_amt": 3.005}'],
-    "db_file": ["a.db", "a.db", "_b c+%.db", "d/é.db"],
+    "payload": [None, "{", "{}", _RECORD],
+    "db_file": ["a.db", "a.db", "_b c+%.db", "d/é.db", "e-wal", "é" * 100],
     "barcodes": [None, [], [None], ["1", "1", None]],
     "pack": [None, {"unit": None, "per_case": None}, {"unit": "kg", "per_case": 6}],
     "region_name": [None, "", " ", " East", "east", "ÉAST", "north/coast", "\tnorth"],
     "opened_on": [None],
-    "db_type": [None, "", "MySQL", "oracle", "postgresql", "mssql", "Hive", "sqlite", "warehouse", "x"],
+    "db_type": [None, "", *_DB_TYPES, "x"],
     "conn_port": [None, 1],
     "source_tables": [None, [], [None], *([name] for name in _NAMES), ["t1", "t1", "t2"]],
     "target_table": _NAMES,
     "job_id": [None, 99, *range(30), *[1] * 15],
-    "partition_token": [None, "", "-", "20250420", "2025-04-20", "2025-0420", "20250431", "20250101"],
+    "partition_token": [None, "", "-", *_TOKENS],
     "executors": [None, 0, 4],
-    "started_at": [datetime(2025, 3, 9, 1) + timedelta(minutes=30 * n) + _TICK * (n % 3) for n in range(9)],
-    "finished_at": [None, *(datetime(2025, 3, 9, 1) + timedelta(minutes=30 * n) for n in range(9))],
-    "out_line": [None, "success 1\n", "Error", "error", "errors", *(f"sucess {n}" for n in (0, 5, 10, 21))],
+    "started_at": [moment + _TICK * (n % 3) for n, moment in enumerate(_HALF_HOURS)],
+    "finished_at": [None, *_HALF_HOURS],
+    "out_line": [None, "success 1\n", "Error", "error", "errors", *_SUCCESSES],
     **dict.fromkeys(["etl_time", "changed_at", "arrived_at", "received_at"], _MOMENTS),
     **dict.fromkeys(["create_date", "update_time"], [None, None, *_MOMENTS]),
     **dict.fromkeys(["hs_wq_amt", "total_amt", "list_price"], _MONEY),
     **dict.fromkeys(["source_db", "target_db"], [None, "", "unknown", *_CONNECTIONS]),
-    **dict.fromkeys(["conn_server", "conn_httpport", "db_name", "source_sql"], [None, "", *"abcdef"]),
+    **dict.fromkeys(["conn_server", "conn_httpport", "db_name", "source_sql"], _PIECES),
     **dict.fromkeys(["conn_username", "conn_password"], ["made-up"]),
 }
 
 # The values of the first column, for the tables in which it identifies a row or its copies.
 _KEYS = {
     "source_orders": _ORDERS,
-    "order_changes": range(150),
+    "order_changes": range(-5, 145),
     "raw_records": range(12),
     "stock_counts": range(40),
     "item_dim": range(12),
@@ -72,7 +87,13 @@ _KEYS = {
     "load_jobs": range(30),
     "load_runs": range(200),
 }
-_WITH_COPIES = ("order_item_daily", "wh_order_items", "replica_orders", "order_changes", "raw_records")
+_WITH_COPIES = (
+    "order_item_daily",
+    "wh_order_items",
+    "replica_orders",
+    "order_changes",
+    "raw_records",
+)
 
 
 def write_odd_tables(folder: str, like: str, seed: int = 0) -> None:
@@ -98,7 +119,7 @@ def write_odd_tables(folder: str, like: str, seed: int = 0) -> None:
     lines = (row("order_item_daily") for _ in range(150))
     tables["order_item_daily"] = list({(r["line_id"], r["etl_time"]): r for r in lines}.values())
     tables["wh_order_items"] = [
-        damaged("wh_order_items", line | {"p": line["cdate"] and f"{line['cdate']:%Y%m%d}"})
+        damaged("wh_order_items", line | {"p": _token(line["cdate"])})
         for line in draw.choices(tables["order_item_daily"], k=120)
     ] + [row("wh_order_items") for _ in range(30)]
     tables["replica_orders"] = [

@@ -84,11 +84,33 @@ def test_failing_or_misplaced_rows_change_nothing(table, frame):
 
 
 def test_tokens_are_checked():
-    for token, date_column in [("20250431", None), ("202504", "cdate"), ("1 OR 1", None), ("", None)]:
+    faulty = [("20250431", None), ("202504", "cdate"), ("1 OR 1", None), ("", None)]
+    for token, date_column in faulty:
         with pytest.raises(InvalidArgument):
             Scope(token, date_column)
     assert Scope("202504").partition == "202504"
-    assert Scope("20250420", day_format="%Y-%m-%d").partition == "2025-04-20"
+    assert Scope("0001-01-01").partition == "00010101"
+
+
+@pytest.mark.parametrize("token", ["20250420", "2025-04-20"])
+@pytest.mark.parametrize(
+    ("kind", "day", "other"),
+    [("string", "2025-04-20", "2025-04-21"), ("int", 20250420, 20250421), ("date", DAY, NEXT)],
+)
+def test_a_day_is_found_however_the_table_writes_it(catalog, frame, token, kind, day, other):
+    schema, table = f"id int, p {kind}", catalog.table("lines", partition_by=["p"])
+    table.write(frame(schema, (1, day), (2, other)))
+    assert table.refresh(frame(schema, (3, day)), Scope(token)) == 1
+    assert bag(table.read()) == bag([(3, day), (2, other)])
+
+
+def test_a_token_has_to_fit_the_partition_column(catalog, frame):
+    schema, table = "id int, p int", catalog.table("lines", partition_by=["p"])
+    table.write(frame(schema, (1, 7), (2, 8)))
+    with pytest.raises(InvalidArgument, match="'seven' names no int partition"):
+        table.refresh(frame(schema), Scope("seven"))
+    assert table.refresh(frame(schema), Scope("007")) == 0
+    assert bag(table.read()) == bag([(2, 8)])
 
 
 def test_refresh_covers_all_subpartitions_of_a_date(catalog, frame):
@@ -123,7 +145,9 @@ def test_added_columns_rewrite_nothing(table, frame):
     assert data_files(table) == files
 
 
-def test_concurrent_overwrites_spare_other_partitions_and_restore_the_session(spark, catalog, frame):
+def test_concurrent_overwrites_spare_other_partitions_and_restore_the_session(
+    spark, catalog, frame
+):
     def load(number: int):
         table = catalog.table(f"lines_{number}", partition_by=["p"])
         table.write(frame(SCHEMA, *STORED))

@@ -9,7 +9,7 @@ import pytest
 from tableferry import Batching, InvalidArgument, SchemaMismatch, Scope, VerificationFailed
 from tableferry.stores import JdbcDatabase
 from tableferry.stores.database import Exchanged
-from tests.support import bag, slice_sizes, table_names
+from tests.support import bag, failing_at, slice_sizes, table_names
 
 DAY = date(2025, 4, 20)
 
@@ -65,6 +65,17 @@ def test_a_hot_key_is_spread_over_slices(database, frame, hot):
     assert max(slice_sizes(table.read())) <= 210
 
 
+@pytest.mark.parametrize("name", ["keyed", "Shop.Keyed"])
+@pytest.mark.parametrize(("key", "slices"), [("k, code", 4), ("code, k", 1)])
+def test_a_table_is_split_by_its_primary_key_if_that_has_ranges(database, frame, name, key, slices):
+    with database.statements() as sql:
+        sql.execute(f"CREATE TABLE {name} (code VARCHAR(3), k INT, PRIMARY KEY ({key}))")
+    rows, table = [("a", n**3) for n in range(100)], database.table(name, batching=Batching(10))
+    table.write(frame("code string, k int", *rows))
+    assert bag(table.read()) == bag(rows)
+    assert len(slice_sizes(table.read())) == slices
+
+
 def test_degenerate_keys(database, frame):
     table = database.table("keyed", batching=Batching(1, split_by="k"))
     table.write(frame("k int, name string"))
@@ -137,3 +148,15 @@ def test_a_merge_replaces_all_rows_of_its_keys(either_database, frame):
         table.merge(frame(schema), [])
     assert bag(table.read()) == bag(staying + offered)
     assert table_names(either_database) == {"keyed"}
+
+
+def test_a_direct_load_fills_only_an_empty_table(either_database, frame):
+    rows = frame("id int", *zip(range(40)))
+    table = either_database.table("target", batching=Batching(7, direct=True))
+    table.write(rows.limit(0))
+    with pytest.raises(Exception, match="planted"):
+        table.write(failing_at(rows, "id", 39))
+    assert table.write(rows).rows == 40
+    with pytest.raises(InvalidArgument, match="needs an empty table"):
+        table.write(rows)
+    assert bag(table.read()) == bag(rows)

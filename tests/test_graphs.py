@@ -26,9 +26,12 @@ SPECIAL_JOBS = [
 
 
 def random_jobs(seed: int) -> list[tuple]:
+    def tables_near(n: int) -> list[str]:
+        return [f"t{draw.randrange(n + 3)}" for _ in range(draw.randrange(3))]
+
     draw = random.Random(seed)
     jobs = [
-        (job, [f"t{draw.randrange(n + 3)}" for _ in range(draw.randrange(3))], f"t{n + draw.randrange(2)}")
+        (job, tables_near(n), f"t{n + draw.randrange(2)}")
         for n, job in enumerate(draw.sample(range(-40, 40), 60))
     ]
     return jobs + SPECIAL_JOBS
@@ -36,12 +39,17 @@ def random_jobs(seed: int) -> list[tuple]:
 
 def feeders(jobs: list[tuple]) -> dict[int, set[int]]:
     return {
-        job: {other for other, _, target in jobs if target and target in (reads or ()) and other != job}
+        job: {other for other, _, target in jobs if target and target in (reads or ())} - {job}
         for job, reads, _ in jobs
     }
 
 
-GRAPHS = {"empty": [], "acyclic": SPECIAL_JOBS[:3], "first": random_jobs(1), "second": random_jobs(2)}
+GRAPHS = {
+    "empty": [],
+    "acyclic": SPECIAL_JOBS[:3],
+    "first": random_jobs(1),
+    "second": random_jobs(2),
+}
 
 
 @pytest.fixture(params=GRAPHS)
@@ -52,7 +60,8 @@ def jobs(request):
 def test_waves(frame, jobs):
     fed_by, wave = feeders(jobs), {}
     for number in range(1, len(jobs) + 1):
-        wave |= {job: number for job, own in fed_by.items() if job not in wave and own <= wave.keys()}
+        ready = [job for job, own in fed_by.items() if job not in wave and own <= wave.keys()]
+        wave |= dict.fromkeys(ready, number)
     expected = [(job, len(own), wave.get(job), job not in wave) for job, own in fed_by.items()]
     assert bag(dependencies.waves(frame(SCHEMA, *jobs))) == bag(expected)
 
@@ -62,8 +71,11 @@ def test_downstream(frame, jobs):
     nearest = {job: (0, job) for job in causes}
     for hops in range(1, len(jobs)):
         reached = {job: own & nearest.keys() for job, own in fed_by.items() if job not in nearest}
-        nearest |= {job: (hops, min(nearest[f][1] for f in own)) for job, own in reached.items() if own}
-    found = dependencies.downstream(frame(SCHEMA, *jobs), frame("job_id bigint", *zip([*causes, None, -99])))
+        nearest |= {
+            job: (hops, min(nearest[f][1] for f in own)) for job, own in reached.items() if own
+        }
+    failed = frame("job_id bigint", *zip([*causes, None, -99]))
+    found = dependencies.downstream(frame(SCHEMA, *jobs), failed)
     assert bag(found) == bag((job, *how) for job, how in nearest.items())
 
 
@@ -85,7 +97,10 @@ def test_ancestors_through_long_chains_loops_and_dangling_links(frame, chosen):
     hops, frontier, distance = {}, chosen, 0
     while frontier:
         hops |= dict.fromkeys(frontier, distance)
-        frontier, distance = {parent[n] for n in frontier} & parent.keys() - hops.keys(), distance + 1
-    rows = frame("id int, parent int, chosen boolean", *((n, p, n in chosen or None) for n, p in parent.items()))
+        frontier = {parent[n] for n in frontier} & parent.keys() - hops.keys()
+        distance += 1
+    links = ((n, p, n in chosen or None) for n, p in parent.items())
+    rows = frame("id int, parent int, chosen boolean", *links)
     found = with_ancestors(rows, "chosen", key="id", parent="parent")
-    assert bag(found.select("id", "parent", "hops")) == bag((n, parent[n], h) for n, h in hops.items())
+    expected = ((n, parent[n], steps) for n, steps in hops.items())
+    assert bag(found.select("id", "parent", "hops")) == bag(expected)

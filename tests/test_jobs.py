@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import date, datetime, time, timedelta
@@ -90,8 +91,11 @@ def test_job_matches_its_sql(spark, folder, job):
 
 
 def test_migrate_records(spark, folder):
-    parsed = [(row.record_id, json_model.strict_object(row.payload)) for row in table_rows(folder, "raw_records")]
-    expected = [(key, *json_model.sales_row(record)) for key, record in parsed if record is not None]
+    records = table_rows(folder, "raw_records")
+    parsed = [(row.record_id, json_model.strict_object(row.payload)) for row in records]
+    expected = [
+        (key, *json_model.sales_row(record)) for key, record in parsed if record is not None
+    ]
     assert bag(migrations.migrate_records(spark, folder)) == bag(expected)
 
 
@@ -100,6 +104,22 @@ def test_infer_record_schema(spark, folder):
     assert bag(profiling.infer_record_schema(spark, folder)) == bag(expected)
 
 
+def test_propose_target_columns(spark, folder):
+    proposals = profiling.propose_target_columns(spark, folder).collect()
+    assert len({proposal[:2] for proposal in proposals}) == len(proposals) == 4 * 11
+    orders = table_rows(folder, "source_orders")
+    for _, name, column_type, nullable in proposals:
+        values = [value for order in orders if (value := getattr(order, name)) is not None]
+        sizes = [int(size) for size in re.findall(r"\b[0-9]+", column_type)]
+        assert nullable == (len(values) < len(orders))
+        if "VARCHAR" in column_type and sizes:
+            assert max(len(text.encode()) for text in values) <= sizes[0]
+        elif "DECIMAL" in column_type:
+            assert max(map(abs, values)) < 10 ** (sizes[0] - sizes[1])
+        elif column_type == "INTEGER":
+            assert max(map(abs, values)) < 2**31
+
+
 def test_migrate_many_tables(spark, folder):
     report = {name: rest for name, *rest in migrations.migrate_many_tables(spark, folder).collect()}
     *failure, message = report.pop("no_such_table")
@@ -153,13 +173,15 @@ def test_sampled_reconcile(spark, folder):
 
 def assert_is_quantile(value, share, ordered):
     below, through = bisect_left(ordered, value), bisect_right(ordered, value)
-    assert below < through and below / len(ordered) - 0.005 <= share <= through / len(ordered) + 0.005
+    assert below < through
+    assert below / len(ordered) - 0.005 <= share <= through / len(ordered) + 0.005
 
 
 def test_approx_split_points(spark, folder):
     keys = sorted(order.order_id for order in table_rows(folder, "source_orders"))
     points = profiling.approx_split_points(spark, folder).collect()
-    assert [(point.split_no, point.total_rows) for point in points] == [(n, len(keys)) for n in range(1, 16)]
+    assert [point.split_no for point in points] == list(range(1, 16))
+    assert {point.total_rows for point in points} == {len(keys)}
     for point in points:
         assert_is_quantile(point.upper_key, point.split_no / 16, keys)
 

@@ -45,7 +45,8 @@ class BusyDatabase(JdbcDatabase):
 
 def test_the_copy_shows_one_moment_and_can_catch_up(database, catalog):
     source, target = BusyDatabase(database), catalog.table("accounts")
-    copy = LiveCopy(source, "accounts", "journal", ChangeLog("id", ["balance"]), target, Batching(3))
+    log = ChangeLog("id", ["balance"])
+    copy = LiveCopy(source, "accounts", "journal", log, target, Batching(3))
     with pytest.raises(LoadError, match="no snapshot"):
         copy.catch_up()
 

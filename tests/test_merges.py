@@ -34,10 +34,12 @@ def test_append_newer_takes_its_mark_from_the_target(store, frame):
 
 @pytest.mark.parametrize("partition_by", [[], ["p"]])
 def test_upsert_lets_only_strictly_later_versions_win(catalog, frame, partition_by):
-    staying = [(1, 5, "tie", "a"), (1, 4, "older", "b"), (2, None, "tie", "a"), (3, 1, "alone", "a")]
+    staying = [(1, 5, "tie", "a"), (1, 4, "older", "b"), (2, None, "tie", "a")]
+    staying += [(3, 1, "alone", "a")]
     losing = [(4, None, "x", "a"), (5, 1, "x", "c"), (5, 1, "x", None), (None, 1, "x", "a")]
     winning = [(4, 0, None, "a"), (5, 2, "moved", "d"), (None, 2, "y", "a"), (6, None, "new", None)]
-    offered = frame(VERSIONED, (1, 5, "no", "a"), (2, None, "no", "a"), (5, 0, "no", "e"), *winning * 2)
+    too_old = [(1, 5, "no", "a"), (2, None, "no", "a"), (5, 0, "no", "e")]
+    offered = frame(VERSIONED, *too_old, *winning * 2)
     table = catalog.table("rows", partition_by=partition_by)
     table.write(frame(VERSIONED, *staying, *losing))
     assert upsert(table, offered, ["id"], "version") == Merged(inserted=1, replaced=3)
@@ -58,7 +60,8 @@ def test_upsert_rewrites_only_partitions_that_change(catalog, frame):
 
 def test_only_the_last_change_of_a_key_counts(catalog, frame):
     table = catalog.table("rows")
-    table.write(frame("id int, value string, last_change_id int", *((n, "old", None) for n in range(3))))
+    snapshot = ((n, "old", None) for n in range(3))
+    table.write(frame("id int, value string, last_change_id int", *snapshot))
     entries = frame(
         "change_id int, id int, op string, value string",
         *[(3, 1, "I", None), (2, 1, "D", None), (5, 2, "D", None), (4, 2, "U", "x")] * 2,

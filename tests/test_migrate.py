@@ -42,13 +42,15 @@ def test_query_runs_at_the_database_and_lands_in_partitions(spark, database, cat
     )
     assert written.rows == 26
     assert set(catalog.table("orders").partitions()) == {"1", "2", "3", None}
-    assert bag(catalog.table("orders").read()) == bag((n, at, at and at.month) for n, at in ORDERS[::2])
+    expected = ((n, at, at and at.month) for n, at in ORDERS[::2])
+    assert bag(catalog.table("orders").read()) == bag(expected)
 
 
 def test_source_is_evaluated_once(spark, catalog, store):
     evaluated = spark.sparkContext.accumulator(0)
     spark.udf.register("noted", lambda n: evaluated.add(1) or n, "bigint")
-    assert migrate(spark, catalog, store, "SELECT noted(id) AS id FROM range(30)", "once").rows == 30
+    query = "SELECT noted(id) AS id FROM range(30)"
+    assert migrate(spark, catalog, store, query, "once").rows == 30
     assert evaluated.value == 30
 
 
@@ -62,7 +64,8 @@ def test_errors_are_logged_and_passed_on(spark, catalog, database, caplog):
 
 def test_sqlite_is_a_source_and_a_target(spark, catalog, tmp_path):
     with closing(sqlite3.connect(tmp_path / "shop.db")) as file:
-        file.executescript("CREATE TABLE t (k, v); INSERT INTO t VALUES ('a', 1), ('a', 2), ('b', 5)")
+        file.execute("CREATE TABLE t (k, v)")
+        file.executescript("INSERT INTO t VALUES ('a', 1), ('a', 2), ('b', 5)")
     sqlite = {"type": "sqlite", "database": str(tmp_path / "shop.db")}
     migrate(spark, sqlite, catalog, "SELECT k, total(v) AS v FROM t GROUP BY k", "sums")
     assert bag(catalog.table("sums").read()) == bag([("a", 3.0), ("b", 5.0)])
@@ -104,7 +107,8 @@ def test_one_failing_table_does_not_stop_the_others(spark, database, catalog, fr
     for name in ("early", "late", "taken"):
         database.table(name).write(frame("id int", (1,), (1,)))
     catalog.table("taken").write(frame("id int"))
-    outcomes = migrate_tables(spark, database, catalog, ["early", "absent", "taken", "late", "late"])
+    names = ["early", "absent", "taken", "late", "late"]
+    outcomes = migrate_tables(spark, database, catalog, names)
     assert outcomes["early"] == outcomes["late"] == Outcome.success(2)
     assert "ABSENT" in outcomes["absent"].message and "exists" in outcomes["taken"].message
     assert table_names(catalog) == {"early", "late", "taken"}
@@ -119,12 +123,16 @@ def test_audit_of_an_append(store, frame):
 
 def test_import_outcomes_hide_the_password(spark, catalog, caplog):
     # A made-up password, which the failing query happens to repeat.
-    registry = {"wh": {"type": "hive", "database": catalog.connection.database, "password": "pw_42"}}
+    registry = {
+        "wh": {"type": "hive", "database": catalog.connection.database, "password": "pw_42"}
+    }
     outcome = run_import(
         spark, source="SELECT * FROM pw_42", target="t", connection="wh", registry=registry
     )
     assert str(outcome).startswith("error [TABLE_OR_VIEW_NOT_FOUND] The table or view `***`")
-    own_log = [entry.getMessage() for entry in caplog.records if entry.name.startswith("tableferry")]
+    own_log = [
+        entry.getMessage() for entry in caplog.records if entry.name.startswith("tableferry")
+    ]
     assert own_log and "pw_42" not in str(outcome) + "".join(own_log)
     with pytest.raises(LoadError):
         outcome.raise_for_error()

@@ -21,7 +21,7 @@ START = date(2025, 4, 23)
 SUCCESSES = "FROM load_runs WHERE regexp_full_match(out_line, 'succ?ess [0-9]{1,12}')"
 
 
-def test_durations_of_the_sample_runs(spark):
+def test_predict_load_duration(spark):
     folder = data_folder("sf0.01")
     with duck(folder) as tables:
         timed = tables.sql(
@@ -62,7 +62,7 @@ def test_duration_model_with_hardly_any_history(frame, history, estimate):
     assert found.predicted_seconds == estimate
 
 
-def test_volumes_of_the_sample_jobs(spark):
+def test_forecast_loaded_rows(spark):
     folder = data_folder("sf0.01")
     with duck(folder) as tables:
         counts = tables.sql(
@@ -78,7 +78,10 @@ def test_volumes_of_the_sample_jobs(spark):
 
     found = scheduling.forecast_loaded_rows(spark, folder).collect()
     assert bag(row[:3] for row in found) == bag(
-        (job, day, actual.get((job, day))) for job in history if len(history[job]) >= 7 for day in week
+        (job, day, actual.get((job, day)))
+        for job in history
+        if len(history[job]) >= 7
+        for day in week
     )
     scored = [(job, rows, predicted) for job, _, rows, predicted in found if rows]
     error = median(abs(predicted / rows - 1) for _, rows, predicted in scored)
@@ -98,5 +101,8 @@ def test_forecast_follows_trend_and_week_through_wild_counts(frame):
     rows += [(4, START - timedelta(n * 400), 0) for n in range(1, 8)]
     rows += [(5, START - timedelta(n), 5) for n in range(1, 7)]
     found = forecast_counts(frame(COUNTS, *rows), START).collect()
-    expected = {(job, day): true_count(job, day) * (job < 4) for job in (1, 2, 3, 4) for day in range(7)}
-    assert {(job, (day - START).days): rows for job, day, rows in found} == pytest.approx(expected, rel=0.02)
+    expected = {
+        (job, day): true_count(job, day) * (job < 4) for job in (1, 2, 3, 4) for day in range(7)
+    }
+    predicted = {(job, (day - START).days): rows for job, day, rows in found}
+    assert predicted == pytest.approx(expected, rel=0.02)

@@ -43,7 +43,8 @@ def test_floor_div_is_exact_at_the_ends_of_the_range(frame):
 @pytest.mark.parametrize("blocks", [None, 5, 40])
 def test_blocked_windows_equal_plain_ones(frame, draw, key, blocks):
     keys = [1] * 6 + [2, 3, None, None]
-    rows = frame("k int, t int, v int", *((draw.choice(keys), t, draw.randint(-5, 9)) for t in range(90)))
+    values = ((draw.choice(keys), t, draw.randint(-5, 9)) for t in range(90))
+    rows = frame("k int, t int, v int", *values)
 
     def recent(window):
         return F.collect_list("v").over(window.rowsBetween(-3, -1))
@@ -58,7 +59,7 @@ def test_blocked_windows_equal_plain_ones(frame, draw, key, blocks):
 def test_state_history(frame, draw, blocks):
     snapshot = [(1, "a"), (2, None), (9, "a")]
     entries = [
-        (position, draw.choice([1, 1, 1, 2, 3, None]), draw.choice("IUUUDH"), draw.choice(["a", "A", None]))
+        (position, *map(draw.choice, ([1, 1, 1, 2, 3, None], "IUUUDH", ["a", "A", None])))
         for position in range(-5, 200)
     ]
     periods = {key: [[1, value, None, None]] for key, value in snapshot} | {3: []}
@@ -74,7 +75,8 @@ def test_state_history(frame, draw, blocks):
             periods[key].append([len(periods[key]) + 1, value, position, None])
 
     log = frame("change_id bigint, id int, op string, v string", *draw.sample(entries * 2, 410))
-    history = state_history(frame("id int, v string", *snapshot), log, ChangeLog("id", ["v"]), blocks=blocks)
+    start = frame("id int, v string", *snapshot)
+    history = state_history(start, log, ChangeLog("id", ["v"]), blocks=blocks)
     assert bag(history) == bag((key, *period) for key, own in periods.items() for period in own)
 
 
@@ -91,7 +93,8 @@ def test_missing_ranges_run_across_blocks(frame, draw):
     source = sorted(draw.sample(range(-500, 500), 200))
     copy = draw.choices(source[80:], k=120) + [k for k in range(-500, 500, 7) if k not in source]
     runs = [list(run) for copied, run in groupby(source, key=copy.__contains__) if not copied]
-    found = reconcile.missing_ranges(frame("k int", *zip(source)), frame("k int", *zip(copy)), "k", blocks=8)
+    sides = frame("k int", *zip(source)), frame("k int", *zip(copy))
+    found = reconcile.missing_ranges(*sides, "k", blocks=8)
     assert bag(found) == bag((run[0], run[-1], len(run)) for run in runs)
 
 
@@ -106,21 +109,34 @@ def test_fingerprints_agree_exactly_for_equal_multisets(frame):
         "moved": ([one], [(None, "a", 1.0)], False),
         "shifted": ([("ab", "c", None)], [("a", "bc", None)], False),
         "empty": ([one], [("a", "", 1.0)], False),
-        "swapped": ([("a", "x", None), ("b", "y", None)], [("a", "y", None), ("b", "x", None)], False),
+        "swapped": (
+            [("a", "x", None), ("b", "y", None)],
+            [("a", "y", None), ("b", "x", None)],
+            False,
+        ),
         None: ([], [one], False),
     }
     source, target = (
-        frame("g string, a string, b string, x double", *((g, *r) for g, c in cases.items() for r in c[side]))
+        frame(
+            "g string, a string, b string, x double",
+            *((group, *row) for group, case in cases.items() for row in case[side]),
+        )
         for side in (0, 1)
     )
     verdicts = reconcile.compare_fingerprints(source, target, F.col("g"))
-    assert dict(verdicts.select("g", "agrees").collect()) == {g: case[2] for g, case in cases.items()}
+    expected = {group: case[2] for group, case in cases.items()}
+    assert dict(verdicts.select("g", "agrees").collect()) == expected
 
 
 def test_keys_are_compared_by_value_across_types_and_inside_nested_columns(frame):
-    source = frame("k int, n decimal(5,1), a array<int>", (1, Decimal(1), [1]), (2, None, [None, 1]))
-    target = frame("a array<bigint>, n decimal(9,3), k bigint", ([1], Decimal(1), 1), ([1, None], None, 2))
-    assert bag(reconcile.compare_keys(source, target, "k")) == bag([(1, "right", 1, 1), (2, "changed", 1, 0)])
+    source = frame(
+        "k int, n decimal(5,1), a array<int>", (1, Decimal(1), [1]), (2, None, [None, 1])
+    )
+    target = frame(
+        "a array<bigint>, n decimal(9,3), k bigint", ([1], Decimal(1), 1), ([1, None], None, 2)
+    )
+    verdicts = reconcile.compare_keys(source, target, "k")
+    assert bag(verdicts) == bag([(1, "right", 1, 1), (2, "changed", 1, 0)])
 
 
 def test_a_sample_estimates_the_wrong_share(spark):
@@ -129,7 +145,8 @@ def test_a_sample_estimates_the_wrong_share(spark):
     total, sampled, wrong, share = reconcile.sample_wrong_share(source, target, "id").first()
     assert total == 20_000 and abs(sampled - 2_000) <= 1.5 * total**0.5
     assert share == wrong / sampled == pytest.approx(0.25, abs=2 / sampled**0.5)
-    assert bag(reconcile.sample_wrong_share(source.limit(0), target, "id")) == bag([(0, 0, 0, None)])
+    of_nothing = reconcile.sample_wrong_share(source.limit(0), target, "id")
+    assert bag(of_nothing) == bag([(0, 0, 0, None)])
 
 
 def test_overlapping_pairs_of_very_different_lengths(frame, draw):
@@ -140,7 +157,9 @@ def test_overlapping_pairs_of_very_different_lengths(frame, draw):
     intervals = frame("id int, k string, start bigint, end bigint", *rows)
     pairs = overlapping_pairs(intervals, ["k"], listed_in=lane, looks_in=lane)
     assert bag(pairs.select("a.id", "b.id")) == bag(
-        (a[0], b[0]) for a, b in combinations(sorted(rows), 2) if a[1] == b[1] and a[2] < b[3] and b[2] < a[3]
+        (a[0], b[0])
+        for a, b in combinations(sorted(rows), 2)
+        if a[1] == b[1] and a[2] < b[3] and b[2] < a[3]
     )
 
 
@@ -183,7 +202,8 @@ def test_proposed_columns_leave_room_to_grow(frame):
 
 
 def test_structs_are_flattened_at_any_depth(frame):
-    flat = flatten_structs(frame("a struct<b: struct<c: int>, d: int>", ({"b": {"c": 1}, "d": 2},), (None,)))
+    nested = frame("a struct<b: struct<c: int>, d: int>", ({"b": {"c": 1}, "d": 2},), (None,))
+    flat = flatten_structs(nested)
     assert (flat.columns, bag(flat)) == (["a_b_c", "a_d"], bag([(1, 2), (None, None)]))
     with pytest.raises(SchemaMismatch, match="a_b"):
         flatten_structs(frame("a struct<b: int>, a_b int"))
@@ -191,16 +211,20 @@ def test_structs_are_flattened_at_any_depth(frame):
 
 class TestSketches:
     def test_distinct_counts(self, spark):
-        rows = spark.range(90_000).selectExpr("nullif(id % 2, 0) AS g", "id DIV 2 AS k", "bigint(NULL) AS z")
+        rows = spark.range(90_000).selectExpr(
+            "nullif(id % 2, 0) AS g", "id DIV 2 AS k", "bigint(NULL) AS z"
+        )
         found = sketches.distinct_counts(rows, "g", {"keys": "k", "none": "z"}).collect()
         assert bag((*row[:3], row.none) for row in found) == bag(
             [(False, None, 45_000, 0), (False, 1, 45_000, 0), (True, None, 90_000, 0)]
         )
         assert [row["keys"] for row in found] == pytest.approx([45_000] * 3, rel=0.05)
-        assert bag(sketches.distinct_counts(rows.limit(0), "g", {"keys": "k"})) == bag([(True, None, 0, 0)])
+        of_nothing = sketches.distinct_counts(rows.limit(0), "g", {"keys": "k"})
+        assert bag(of_nothing) == bag([(True, None, 0, 0)])
 
     def test_frequent_values_among_many_rare_ones(self, spark):
-        hot = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 300 IN (1, 2, 4) THEN NULL WHEN id % 300 = 5 THEN -2"
+        hot = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 300 IN (1, 2, 4) THEN NULL"
+        hot += " WHEN id % 300 = 5 THEN -2"
         rows = spark.range(300_000).selectExpr(f"{hot} ELSE id END AS a", "id AS b")
         found = sketches.frequent_values(rows, ["a", "b"]).collect()
         assert {(row.column_name, row.total_rows) for row in found} == {("a", 300_000)}
@@ -211,7 +235,8 @@ class TestSketches:
     @pytest.mark.parametrize("size", [0, 3, 100_000])
     def test_split_points_are_real_keys_beyond_double_precision(self, spark, size):
         keys = [2**62 + n * n for n in range(size)]
-        points = split_points(spark.range(size).selectExpr(f"{2**62} + id * id AS k"), "k", 16).collect()
+        rows = spark.range(size).selectExpr(f"{2**62} + id * id AS k")
+        points = split_points(rows, "k", 16).collect()
         assert [point.split_no for point in points] == (list(range(1, 16)) if size else [])
         for number, key, total in points:
             below, through = bisect_left(keys, key), bisect_right(keys, key)

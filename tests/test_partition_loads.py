@@ -58,7 +58,8 @@ def test_repair_sees_differences_that_counts_and_sums_hide(table, frame):
     source = frame(SCHEMA, (1, "same"), *[(2, "swapped")] * 2, (1, "new"), *[(1, None)] * 3)
     untouched = data_files(table, ["same", "gone"])
     reloaded = [("swapped", "reloaded", 2), ("new", "reloaded", 0), (None, "reloaded", 1)]
-    assert bag(repair(table, source)) == bag([("same", "kept", 1), ("gone", "target_only", 1), *reloaded])
+    left_alone = [("same", "kept", 1), ("gone", "target_only", 1)]
+    assert bag(repair(table, source)) == bag(left_alone + reloaded)
     assert bag(table.read()) == bag(source) + bag([(1, "gone")])
     assert untouched < data_files(table)
     assert repair(table, source).where("action = 'reloaded'").isEmpty()
@@ -95,7 +96,8 @@ def test_a_restart_keeps_committed_batches_and_discards_the_rest(catalog, table,
     assert restarted.run(3) == []
     assert bag(table.read()) == bag(rows)
     assert data_files(table, ["a"]) == committed_files
-    assert bag(restarted.ledger.read()) == bag([("a", 2, 1), ("b", 2, 2), ("c", 1, 2), (None, 1, 2)])
+    commits = [("a", 2, 1), ("b", 2, 2), ("c", 1, 2), (None, 1, 2)]
+    assert bag(restarted.ledger.read()) == bag(commits)
 
 
 def test_every_destination_gets_a_folder_of_its_own(catalog, frame):
@@ -112,7 +114,8 @@ def test_layers_after_a_failed_one_are_skipped(catalog):
         Layer("detail", "SELECT id FROM range(4)"),
         Layer("daily", "SELECT sum(id) AS total FROM detail"),
     ]
-    assert refresh_layers(catalog, layers) == refresh_layers(catalog, layers) == {"detail": 4, "daily": 1}
+    for _ in range(2):
+        assert refresh_layers(catalog, layers) == {"detail": 4, "daily": 1}
     broken = Layer("detail", "SELECT if(id = 2, raise_error('planted'), id) AS id FROM range(9)")
     with pytest.raises(Exception, match="planted"):
         refresh_layers(catalog, [broken, layers[1], Layer("monthly", "SELECT * FROM daily")])

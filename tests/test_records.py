@@ -18,16 +18,19 @@ KEYS = ["cdate", "store_id", "item_id", "hs_wq_amt", "channel", "Store_ID", "a.b
 KEYS += ["\\" + "u0063date", 'quo\\"te']
 VALUES = r"""
     null true false 0 -0 7 -7 "7" "07" "+7" "7|" "|7" 1.0 1e2 1E+2 "1e2" 1.005 -1.005 "2.675"
-    1.00499999999999999999999999999999999999999999 1005e-3 0e999 1e-999999 1e400 9999999999999999.995
+    1.00499999999999999999999999999999999999999999
+    1005e-3 0e999 1e-999999 1e400 9999999999999999.995
     9223372036854775807 9223372036854775808 -9223372036854775808 90071992547409.93 "true" "null" ""
     "2025-04-20" "2025-02-30" "20250420" "0000-01-01" "2025-04-20\n" "{" "[1]" "a\\" "é\t\"1\":"
     [] {} [1,{"k":1,"k":[2.5]}] {"cdate":"2025-04-20"}
 """.split()
 MALFORMED = [
-    None, "", " ", "null", "7", '"x"', "[]", "[{}]", "{", "{}}", "{} x", "{}{}", "{},{}", "{'a': 1}",
+    None, "", " ", "null", "7", '"x"', "[]", "[{}]", "{", "{}}", "{} x",
+    "{}{}", "{},{}", "{'a': 1}",
     "{a: 1}", "{1: 2}", '{"a": {12 : 2}}', '{"a": 01}', '{"a": 1.}', '{"a": .5}', '{"a": +1}',
     '{"a": NaN}', '{"a": -Infinity}', '{"a": 1,}', '{"a": "x\ny"}', r'{"a": "\x"}', r'{"a": "b\1}',
-    '{"a": 1} // note', '{},{"end":null}]}', '{}],"items":[{}', '{}],"b":[2', '{"a": [1,,2], "b": 1}',
+    '{"a": 1} // note', '{},{"end":null}]}', '{}],"items":[{}',
+    '{}],"b":[2', '{"a": [1,,2], "b": 1}',
 ]
 
 
@@ -37,7 +40,9 @@ def records():
     draw = random.Random(7)
 
     def random_object():
-        members = (f'"{draw.choice(KEYS)}" : {draw.choice(VALUES)}' for _ in range(draw.randrange(9)))
+        members = (
+            f'"{draw.choice(KEYS)}" : {draw.choice(VALUES)}' for _ in range(draw.randrange(9))
+        )
         return " {" + ",\n".join(members) + "}\r\n"
 
     def corrupted(text):

@@ -32,7 +32,9 @@ class TestSqlite:
         for name, rows in contents.items():
             sqlite_file(tmp_path / name, ["id INTEGER PRIMARY KEY", "qty TEXT"], rows)
         before = {path: path.read_bytes() for path in tmp_path.iterdir()}
-        read = read_sqlite(spark, str(tmp_path), "counts", file_column="f", slice_rows=25, batch_rows=7)
+        read = read_sqlite(
+            spark, str(tmp_path), "counts", file_column="f", slice_rows=25, batch_rows=7
+        )
         assert bag(read) == bag((*row, name) for name, rows in contents.items() for row in rows)
         assert read.rdd.getNumPartitions() > len(contents)
         assert {path: path.read_bytes() for path in tmp_path.iterdir()} == before
@@ -41,13 +43,21 @@ class TestSqlite:
         sqlite_file(tmp_path / "a.db", "abcde", [(1, 1, 1, b"\0", None)])
         sqlite_file(tmp_path / "b.db", "edcba", [(None, "x", "two", 2.5, 2**62)])
         read = read_sqlite(spark, f"{tmp_path}/*.db", "counts")
-        assert [kind for _, kind in read.dtypes] == ["bigint", "double", "string", "binary", "string"]
+        types = [kind for _, kind in read.dtypes]
+        assert types == ["bigint", "double", "string", "binary", "string"]
         assert bag(read) == bag([(1, 1.0, "1", b"\0", None), (2**62, 2.5, "two", b"x", None)])
 
+    def test_a_table_without_row_ids_is_read_whole(self, spark, tmp_path):
+        with closing(sqlite3.connect(tmp_path / "a.db")) as file:
+            file.execute("CREATE TABLE counts (k PRIMARY KEY) WITHOUT ROWID")
+            file.executescript("INSERT INTO counts VALUES (1), (2)")
+        assert bag(read_sqlite(spark, str(tmp_path), "counts", slice_rows=1)) == bag([(1,), (2,)])
+
     def test_a_query_is_sliced_by_a_key_with_nulls_repeats_and_text(self, spark, tmp_path):
         rows = list(enumerate([None, "x", 2.5, *[7] * 20, *range(20)]))
         sqlite_file(tmp_path / "a.db", "nk", rows)
-        read = scan_sqlite(spark, str(tmp_path), "(SELECT * FROM counts)", split_by="k", slice_rows=4)
+        query = "(SELECT * FROM counts)"
+        read = scan_sqlite(spark, str(tmp_path), query, split_by="k", slice_rows=4)
         assert bag(read.select("n")) == bag((n,) for n, _ in rows)
 
     @pytest.mark.parametrize("hot", [7, None])
@@ -87,7 +97,11 @@ class TestDeclaredSchema:
             ),
             (
                 "decimal(4,2)",
-                {"1.005": Decimal("1.01"), "-1.005": Decimal("-1.01"), "0" * 60 + "1." + "4" * 60: Decimal("1.44")},
+                {
+                    "1.005": Decimal("1.01"),
+                    "-1.005": Decimal("-1.01"),
+                    "0" * 60 + "1." + "4" * 60: Decimal("1.44"),
+                },
                 ["99.995", "1.", ".5", "1e1", "NaN", "9" * 60],
             ),
             (

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial
+from operator import attrgetter
 from statistics import mean
 
 import pytest
@@ -59,7 +60,7 @@ def grouped(rows, key):
 def test_line_versions_are_appended_once(play, catalog, odd_tables):
     play(streams.append_line_versions, "order_item_daily")
     assert bag(catalog.table("line_versions").read()) == bag(
-        (*(getattr(line, name) for name in WAREHOUSE_COLUMNS), line.cdate and f"{line.cdate:%Y%m%d}")
+        (*attrgetter(*WAREHOUSE_COLUMNS)(line), line.cdate and str(line.cdate).replace("-", ""))
         for line in set(table_rows(odd_tables, "order_item_daily"))
     )
 
@@ -67,29 +68,34 @@ def test_line_versions_are_appended_once(play, catalog, odd_tables):
 def test_item_sales_count_every_line_once(play, catalog, odd_tables):
     play(streams.keep_item_sales, "order_item_daily")
     expected = []
-    for key, lines in grouped(table_rows(odd_tables, "order_item_daily"), lambda line: line[2:5]).items():
+    by_item = grouped(table_rows(odd_tables, "order_item_daily"), lambda line: line[2:5])
+    for key, lines in by_item.items():
         amounts = [line.hs_wq_amt for line in lines if line.hs_wq_amt is not None]
         expected.append((*key, sum(amounts) if amounts else None, len(lines)))
     stored = catalog.table("item_sales").read()
-    assert bag(stored.select("cdate", "store_id", "item_id", "hs_wq_amt", "row_count")) == bag(expected)
+    totals = stored.select("cdate", "store_id", "item_id", "hs_wq_amt", "row_count")
+    assert bag(totals) == bag(expected)
 
 
 def test_late_changes_never_undo_newer_ones(play, catalog, odd_tables):
     play(streams.replicate_orders, "order_changes")
     expected = {}
-    for change in sorted(table_rows(odd_tables, "order_changes"), key=lambda change: change.change_id):
+    for change in sorted(table_rows(odd_tables, "order_changes"), key=attrgetter("change_id")):
         if change.order_id is not None and change.op in "IUD":
             values = (None,) * 3 if change.op == "D" else change[3:6]
-            expected[change.order_id] = (change.change_id, change.changed_at, change.op == "D", *values)
+            mark = change.change_id, change.changed_at, change.op == "D"
+            expected[change.order_id] = (*mark, *values)
     stored = catalog.table("replicated_orders").read().drop("id_range")
     assert bag(stored) == bag((order, *state) for order, state in expected.items())
 
 
 def test_records_reach_one_table_once(play, catalog, odd_tables):
     play(streams.screen_records, "raw_records")
-    reasons = {row: json_model.quarantine_reason(row.payload) for row in table_rows(odd_tables, "raw_records")}
+    records = table_rows(odd_tables, "raw_records")
+    reasons = {row: json_model.quarantine_reason(row.payload) for row in records}
     complete, quarantined = (
-        catalog.table(f"{name}_records").read().drop("period") for name in ("complete", "quarantined")
+        catalog.table(f"{name}_records").read().drop("period")
+        for name in ("complete", "quarantined")
     )
     assert bag(complete) == bag(row for row, reason in reasons.items() if not reason)
     assert bag(quarantined) == bag((*row, reason) for row, reason in reasons.items() if reason)
@@ -99,7 +105,8 @@ def test_differences_open_and_close(play, catalog, odd_tables):
     names = "order_item_daily", "wh_order_items"
     play(streams.track_differences, *names)
     source, target = (
-        Counter((line.line_id, line.etl_time) for line in table_rows(odd_tables, name)) for name in names
+        Counter((line.line_id, line.etl_time) for line in table_rows(odd_tables, name))
+        for name in names
     )
     assert bag(catalog.table("open_differences").read().drop("period")) == bag(
         (*key, source[key], target[key]) for key in source | target if source[key] != target[key]
@@ -113,7 +120,8 @@ def test_hourly_lag_counts_each_change_once(play, catalog, odd_tables):
         hour = change.changed_at.replace(minute=0, second=0, microsecond=0)
         lags[hour].append((change.arrived_at - change.changed_at) // timedelta(seconds=1))
     assert bag(catalog.table("hourly_lag").read().drop("day")) == bag(
-        (hour, len(own), sum(lag > 300 for lag in own), max(own), mean(own)) for hour, own in lags.items()
+        (hour, len(own), sum(lag > 300 for lag in own), max(own), mean(own))
+        for hour, own in lags.items()
     )
 
 
@@ -121,7 +129,8 @@ def test_late_failures_join_incidents(spark, play, catalog, odd_tables):
     jobs = read_table(spark, odd_tables, "load_jobs")
     play(partial(streams.track_incidents, jobs=jobs), "load_runs")
     targets = {job.job_id: job.target_db for job in table_rows(odd_tables, "load_jobs")}
-    failures = [run for run in table_rows(odd_tables, "load_runs") if (run.out_line or "").startswith("error")]
+    all_runs = table_rows(odd_tables, "load_runs")
+    failures = [run for run in all_runs if (run.out_line or "").startswith("error")]
     expected = []
     for target, runs in grouped(failures, lambda run: targets.get(run.job_id)).items():
         chains = []
@@ -130,7 +139,13 @@ def test_late_failures_join_incidents(spark, play, catalog, odd_tables):
                 chains.append([])
             chains[-1].append(run)
         expected += [
-            (target, chain[0].started_at, chain[-1].started_at, len(chain), len({r.job_id for r in chain}))
+            (
+                target,
+                chain[0].started_at,
+                chain[-1].started_at,
+                len(chain),
+                len({run.job_id for run in chain}),
+            )
             for chain in chains
             if target is not None
         ]
@@ -139,7 +154,8 @@ def test_late_failures_join_incidents(spark, play, catalog, odd_tables):
 
 def test_labels_differ_between_deliveries_and_between_streams(spark, tmp_path):
     spark.range(2, numPartitions=2).write.parquet(str(tmp_path / "incoming"))
-    stream, labels = read_deliveries(spark, str(tmp_path / "incoming"), "id bigint", max_files=1), []
+    stream = read_deliveries(spark, str(tmp_path / "incoming"), "id bigint", max_files=1)
+    labels = []
     for progress in ("first", "first", "second"):
         StreamingLoad(stream, lambda _, label: labels.append(label)).drain(str(tmp_path / progress))
     assert len(labels) == len(set(labels)) == 4

@@ -104,7 +104,9 @@ def test_load_names_table_address_and_credentials(table, port, connector, frame)
         ),
     ],
 )
-def test_refresh_tries_clears_loads_and_counts(table, port, connector, frame, scope, clearing, counted):
+def test_refresh_tries_clears_loads_and_counts(
+    table, port, connector, frame, scope, clearing, counted
+):
     assert table.refresh(frame(SCHEMA, *ROWS), scope) == 5
     assert port.events == ["load", clearing, "load", f"SELECT COUNT(*) FROM {counted}"]
 
