@@ -41,6 +41,6 @@ def clashing_runs(runs: DataFrame, jobs: DataFrame) -> DataFrame:
     return pairs.select(
         F.col("a.id").alias("run_a"),
         F.col("b.id").alias("run_b"),
-        F.col("a.target_table").alias("target_table"),
+        "target_table",
         floor_div(overlap, MICROS_PER_SECOND).alias("overlap_seconds"),
     )

@@ -16,9 +16,11 @@ _GRID_STEP = 2
 def overlapping_pairs(
     intervals: DataFrame, key: Sequence[str], *, listed_in: Column, looks_in: Column
 ) -> DataFrame:
-    """Every two rows with the same ``key`` whose intervals overlap, once, as structs ``a``, ``b``.
+    """Every two rows with the same ``key`` whose intervals overlap, once.
+
+    ``intervals`` has a unique ``id`` and whole numbers ``start < end``. Returns the key, and these
+    three columns of both rows as the structs ``a`` and ``b``; ``a`` has the smaller id.
 
-    ``intervals`` has a unique ``id`` and whole numbers ``start < end``; ``a`` has the smaller id.
     Two rows are compared only if one of the lanes that the first ``looks_in`` is a lane that the
     second is ``listed_in``. Both are arrays of text. That relation must be symmetric, and hold
     through one lane at most.
@@ -36,10 +38,10 @@ def overlapping_pairs(
     grids = staged.metrics["grids"]
 
     def in_cells(name: str, lanes: Column, wanted_grids: Column) -> DataFrame:
-        whole_row = F.struct("*").alias(name)
+        interval = F.struct("id", "start", "end").alias(name)
         cells = F.sequence(_cell(F.col(name)["start"]), _cell(F.col(name)["end"] - 1))
         return (
-            staged.rows.select(*key, whole_row, grid.alias("own"), lanes.alias("lane"))
+            staged.rows.select(*key, interval, grid.alias("own"), lanes.alias("lane"))
             .withColumn("grid", F.explode(wanted_grids))
             .where(F.col("grid") >= F.col("own"))
             .withColumn("cell", F.explode(cells))
@@ -58,7 +60,9 @@ def overlapping_pairs(
     )
     in_order = x["id"] < y["id"]
     return pairs.select(
-        F.when(in_order, x).otherwise(y).alias("a"), F.when(in_order, y).otherwise(x).alias("b")
+        *key,
+        F.when(in_order, x).otherwise(y).alias("a"),
+        F.when(in_order, y).otherwise(x).alias("b"),
     )
 
 

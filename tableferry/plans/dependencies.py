@@ -1,19 +1,20 @@
 """Analyses of how load jobs depend on each other.
 
 ``jobs`` has a unique ``job_id``, the ``source_tables`` that a job reads and the ``target_table``
-that it writes. A job *feeds* every other job that reads its target. Jobs are related through
-per-table aggregates and never paired directly: a table with many writers and many readers costs
-their sum, not their product.
+that it writes. A job *feeds* every other job that reads its target. Jobs are related through their
+tables and never paired directly: a table with many writers and many readers costs their sum, not
+their product.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.frames import stacked
 from tableferry.operators.graph import connected_components
 from tableferry.operators.keys import lookup
-from tableferry.scratch import Scratch, materialize
+from tableferry.operators.paths import longest_paths, shortest_paths
 
 
 def waves(jobs: DataFrame) -> DataFrame:
@@ -21,35 +22,36 @@ def waves(jobs: DataFrame) -> DataFrame:
 
     ``wave`` is 1 without feeders, else one more than the last feeder's. A job on a cycle, or fed
     from one at any distance, is ``blocked`` and has no wave. ``feeder_count`` counts the jobs that
-    feed it directly. There is one pass per wave, over the reads that still have to wait.
+    feed it directly.
     """
-    own_table = F.col("table").eqNullSafe(F.col("target_table")).cast("int")
-    writers = jobs.groupBy(F.col("target_table").alias("table")).agg(F.count(F.lit(1)).alias("n"))
-    fed = (
-        lookup(_reads(jobs), writers, "table", "inner")
-        .select("job_id", "target_table", "table", (F.col("n") - own_table).alias("feeders"))
-        .where(F.col("feeders") > 0)
+    rereads = F.coalesce(F.array_contains("source_tables", F.col("target_table")), F.lit(False))
+    writers = jobs.groupBy(F.col("target_table").alias("table")).agg(
+        F.count(F.lit(1)).alias("writers"), F.count_if(rereads).alias("rereaders")
     )
-    with Scratch(jobs.sparkSession) as scratch:
-        waiting = [scratch.stage(fed.withColumn("after_wave", F.lit(1)))]
-        while waiting[-1].count and (len(waiting) < 2 or waiting[-1].count < waiting[-2].count):
-            still = _still_waiting(waiting[-1].rows)
-            waiting.append(scratch.stage(still.withColumn("after_wave", F.col("after_wave") + 1)))
-        waits = (
-            scratch.read_together(waiting)
-            .groupBy("job_id")
-            .agg(
-                F.sum(F.when(F.col("after_wave") == 1, F.col("feeders"))).alias("feeders"),
-                F.max("after_wave").alias("waited"),
-            )
+    reads = lookup(_reads(jobs), writers, "table", "inner")
+    own = F.col("table").eqNullSafe(F.col("target_table"))
+
+    # A job that reads its own target waits only for the draft that the other writers leave. Two
+    # such jobs feed each other, and so both wait for the finished table.
+    job, needs_draft = _node("job", "job_id"), own & (F.col("rereaders") == 1)
+    awaited = F.when(needs_draft, _node("draft", "table")).otherwise(_node("table", "table"))
+    edges = [
+        _edges(jobs, job, _node("table", "target_table"), 0),
+        _edges(jobs.where(~rereads), job, _node("draft", "target_table"), 0),
+        _edges(reads, awaited, job, 1),
+    ]
+    depths = longest_paths(stacked(edges), _starts(jobs))
+
+    others = F.sum(F.col("writers") - own.cast("int")).alias("feeders")
+    return (
+        jobs.join(reads.groupBy("job_id").agg(others), "job_id", "left")
+        .join(depths, job == F.col("node"))
+        .select(
+            "job_id",
+            F.coalesce("feeders", F.lit(0)).alias("feeder_count"),
+            (F.col("length") + 1).alias("wave"),
+            F.col("length").isNull().alias("blocked"),
         )
-        waits = materialize(waits)
-    blocked = F.col("waited").eqNullSafe(len(waiting))
-    return jobs.join(waits, "job_id", "left").select(
-        "job_id",
-        F.coalesce("feeders", F.lit(0)).alias("feeder_count"),
-        F.when(~blocked, F.coalesce("waited", F.lit(0)) + 1).alias("wave"),
-        blocked.alias("blocked"),
     )
 
 
@@ -57,24 +59,15 @@ def downstream(jobs: DataFrame, causes: DataFrame) -> DataFrame:
     """The jobs named by ``causes.job_id`` and all that they feed, at any distance.
 
     ``hops`` is the fewest feeding steps from a cause, and ``cause_job_id`` the nearest cause, the
-    least on ties. A breadth-first search: each job is expanded once.
+    least on ties.
     """
-    reads = _reads(jobs)
-    start = jobs.join(causes, "job_id", "left_semi").select(
-        "job_id", "target_table", F.lit(0).alias("hops"), F.col("job_id").alias("cause_job_id")
+    job = _node("job", "job_id")
+    writes = _edges(jobs, job, _node("table", "target_table"), 0)
+    reads = _edges(_reads(jobs), _node("table", "table"), job, 1)
+    nearest = shortest_paths(writes.union(reads), _starts(causes))
+    return jobs.join(nearest, job == F.col("node")).select(
+        "job_id", F.col("length").alias("hops"), F.col("origin").alias("cause_job_id")
     )
-    nearest_cause = F.min("cause_job_id").alias("cause_job_id")
-    with Scratch(jobs.sparkSession) as scratch:
-        levels = [scratch.stage(start)]
-        while levels[-1].count:
-            stale = levels[-1].rows.groupBy(F.col("target_table").alias("table"), "hops")
-            readers = (
-                lookup(reads, stale.agg(nearest_cause), "table", "inner")
-                .join(scratch.read_together(levels), "job_id", "left_anti")
-                .groupBy("job_id", "target_table", (F.col("hops") + 1).alias("hops"))
-            )
-            levels.append(scratch.stage(readers.agg(nearest_cause)))
-        return materialize(scratch.read_together(levels).drop("target_table"))
 
 
 def independent_groups(jobs: DataFrame) -> DataFrame:
@@ -101,11 +94,14 @@ def _reads(jobs: DataFrame) -> DataFrame:
     return jobs.select("job_id", "target_table", tables)
 
 
-def _still_waiting(reads: DataFrame) -> DataFrame:
-    """Those of the waiting reads whose table is written by another job that is waiting itself."""
-    pending = reads.groupBy(F.col("target_table").alias("table")).agg(
-        F.min("job_id").alias("first_writer"), F.max("job_id").alias("last_writer")
-    )
-    job = F.col("job_id")
-    by_another = (F.col("first_writer") != job) | (F.col("last_writer") != job)
-    return lookup(reads, pending, "table", "inner").where(by_another).select(*reads.columns)
+def _node(kind: str, name: str) -> Column:
+    """The graph's node for the job or table in the column ``name``; null for null."""
+    return F.concat(F.lit(f"{kind} "), F.col(name).cast("string"))
+
+
+def _edges(rows: DataFrame, via: Column, node: Column, length: int) -> DataFrame:
+    return rows.select(via, node, F.lit(length)).toDF("via", "node", "length").dropna()
+
+
+def _starts(jobs: DataFrame) -> DataFrame:
+    return jobs.select(_node("job", "job_id"), "job_id").toDF("node", "origin").dropna()

@@ -9,7 +9,6 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any, Self
 
@@ -94,11 +93,6 @@ class Scratch:
         observed.write.parquet(path)
         return Staged(self._spark.read.schema(rows.schema).parquet(path), path, observation.get)
 
-    def read_together(self, parts: Sequence[Staged]) -> DataFrame:
-        """Read staged results of one schema in a single scan, however many there are."""
-        reader = self._spark.read.schema(parts[0].rows.schema)
-        return reader.parquet(*(part.path for part in parts))
-
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Evaluate ``rows`` now; the result stays readable until the application ends."""

@@ -40,6 +40,8 @@ SLICE_ROWS = 100_000
 
 # Without an index on the key, every slice scans its whole file. Larger files get larger slices.
 _MAX_SLICES_PER_FILE = 64
+# Bounds are estimated from about this many keys. A poor bound costs balance, but never rows.
+_KEYS_FOR_BOUNDS = 50_000
 _WHOLE_FILE = "1"
 _LOCK_WAIT_SECONDS = 3_600
 # What SQLite keeps beside a database that is in use.
@@ -201,9 +203,10 @@ def _cut(
     if count < 2:
         return [_WHOLE_FILE]
     ranges = keyed_slices(count, keyed, total)
+    one_in = max(keyed // _KEYS_FOR_BOUNDS, 1)
     tiles = f"""
         SELECT {key} AS value, ntile({ranges}) OVER (ORDER BY {key}) AS tile
-        FROM {relation} WHERE {key} IS NOT NULL
+        FROM {relation} WHERE {key} IS NOT NULL AND random() % {one_in} = 0
     """
     ends = database.execute(f"SELECT quote(max(value)) FROM ({tiles}) GROUP BY tile ORDER BY tile")
     bounds = [end for (end,) in ends][:-1]

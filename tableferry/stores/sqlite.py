@@ -122,7 +122,12 @@ def _insert_batches(
             database.execute("BEGIN")
             for batch in batches:
                 for start in range(0, len(batch), batch_rows):
-                    values = (array.to_pylist() for array in batch.slice(start, batch_rows))
+                    values = map(_as_list, batch.slice(start, batch_rows))
                     database.executemany(f"INSERT INTO task_rows VALUES ({marks})", zip(*values))
         sent = database.execute(f"INSERT INTO {table} ({listed}) SELECT * FROM task_rows").rowcount
     yield pa.record_batch({"sent": [sent]})
+
+
+def _as_list(values: pa.Array) -> list:
+    """Much faster than ``to_pylist``. A null number may become NaN, which SQLite stores as null."""
+    return values.to_pandas(integer_object_nulls=True).tolist()

@@ -9,6 +9,7 @@ import pytest
 
 from tableferry.loads.migrate import with_ancestors
 from tableferry.plans import dependencies
+from tableferry.scratch import Scratch
 from tests.support import bag
 
 SCHEMA = "job_id bigint, source_tables array<string>, target_table string"
@@ -79,6 +80,16 @@ def test_downstream(frame, jobs):
     assert bag(found) == bag((job, *how) for job, how in nearest.items())
 
 
+def test_a_long_chain_takes_few_passes(frame, monkeypatch):
+    passes, stage = [], Scratch.stage
+    monkeypatch.setattr(Scratch, "stage", lambda *a, **k: passes.append(1) or stage(*a, **k))
+    chain = frame(SCHEMA, *((n, [f"t{n}", f"t{n + 1}"], f"t{n + 1}") for n in range(2000)))
+    assert bag(dependencies.waves(chain)) == bag((n, min(n, 1), n + 1, False) for n in range(2000))
+    found = dependencies.downstream(chain, frame("job_id bigint", (5,)))
+    assert bag(found) == bag((n, n - 5, 5) for n in range(5, 2000))
+    assert len(passes) < 40
+
+
 def test_independent_groups(frame, jobs):
     fed_by, group = feeders(jobs), {job: job for job, _, _ in jobs}
     for job, _, target in jobs:
