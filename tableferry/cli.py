@@ -97,7 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     command = add("reconcile", commands.reconcile_tables, origin, destination, report)
     command.add_argument("--source", metavar="TABLE", required=True)
     command.add_argument("--target", metavar="TABLE", required=True)
-    command.add_argument("--key", metavar="COLUMN", required=True, help="unique in the source")
+    command.add_argument("--key", metavar="COLUMN", required=True, help="matches the rows")
 
     add("profile", commands.profile_table, origin, report).add_argument("table")
     add("compact", commands.compact_table).add_argument("table")

@@ -17,6 +17,7 @@ from tableferry.connections.dialects import (
 from tableferry.errors import InvalidArgument
 
 _NUMERIC_SETTINGS = ("port", "load_port", "max_connections")
+_TEXT_SETTINGS = ("host", "database", "user", "password")
 
 
 @dataclass(frozen=True)
@@ -59,6 +60,7 @@ class Connection:
             if not str(settings[key]).isdecimal() or int(settings[key]) < 1:
                 raise InvalidArgument(f"{key} must be a positive number, not {settings[key]!r}")
             settings[key] = int(settings[key])
+        settings |= {key: str(settings[key]) for key in settings.keys() & _TEXT_SETTINGS}
         return cls(dialect, **settings)
 
     @property

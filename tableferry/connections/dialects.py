@@ -164,6 +164,8 @@ EMBEDDED_DERBY = Dialect(
     "derby",
     "jdbc:derby:{database};create=true",
     jdbc_class="org.apache.derby.iapi.jdbc.AutoloadedDriver",
+    # Derby cannot compare its long text columns, so Spark has to apply its own filters itself.
+    jdbc_properties={"pushDownPredicate": "false"},
     upper_case=True,
     rename="RENAME TABLE {table} TO {bare}",
     clone=None,

@@ -22,6 +22,7 @@ def as_struct(schema: Schema) -> T.StructType:
 
 def from_arrow(spark: SparkSession, table: pa.Table) -> DataFrame:
     """An Arrow table's rows; timestamps without a zone stay without one."""
+    table = pa.table(list(map(_readable, table.columns)), table.column_names)
     return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
 
 
@@ -40,3 +41,15 @@ def stacked(parts: Iterable[DataFrame]) -> DataFrame:
 def labelled(label: str, **parts: DataFrame) -> DataFrame:
     """The rows of all parts, with the name of their part in the column ``label``."""
     return stacked(rows.withColumn(label, F.lit(name)) for name, rows in parts.items())
+
+
+def _readable(values: pa.ChunkedArray) -> pa.ChunkedArray:
+    """The values in the nearest type that Spark has. Its timestamps end at microseconds."""
+    kind = values.type
+    if pa.types.is_dictionary(kind):
+        return _readable(values.cast(kind.value_type))
+    if pa.types.is_timestamp(kind) and kind.unit == "ns":
+        return values.cast(pa.timestamp("us", kind.tz), safe=False)
+    if pa.types.is_unsigned_integer(kind):
+        return values.cast(pa.int64())
+    return values.cast(pa.string()) if pa.types.is_null(kind) else values

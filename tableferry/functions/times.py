@@ -6,8 +6,10 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tableferry.errors import InvalidArgument
+from tableferry.functions.text import parse_date
 
 MICROS_PER_SECOND = 1_000_000
 
@@ -42,6 +44,13 @@ def start_of_period(moment: Column, period: str) -> Column:
     return day if period == "day" else F.trunc(day, period)
 
 
+def day_of(value: Column, data_type: T.DataType) -> Column:
+    """The date of a date, a timestamp, or either written as text; null for anything else."""
+    if isinstance(data_type, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+        return value.cast("date")
+    return parse_date(F.substring_index(value.cast("string"), " ", 1))
+
+
 def day_token(day: Column) -> Column:
     """The ``yyyyMMdd`` token that names a daily partition; null for null."""
     return F.replace(day.cast("date").cast("string"), F.lit("-"), F.lit(""))

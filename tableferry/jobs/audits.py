@@ -36,7 +36,11 @@ def _orders_and_copy(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def reconcile_partition_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the warehouse's row counts and amounts with the source's, partition by partition."""
+    """Compare the warehouse's row counts and amounts with the source's, partition by partition.
+
+    This is the cheapest check after a load, and shows which days deserve a closer look. A stored
+    row counts under its partition, whatever its date says.
+    """
     source = warehouse_lines(read_table(spark, data_dir, "order_item_daily"))
     target = read_table(spark, data_dir, "wh_order_items")
     return reconcile.compare_totals(source, target, by="p", amount="hs_wq_amt")
@@ -56,7 +60,11 @@ FROM s FULL JOIN t ON s.p IS NOT DISTINCT FROM t.p
 
 
 def reconcile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the orders that the copy lacks, has in excess, has changed or has several times."""
+    """List the orders that the copy lacks, has in excess, has changed or has several times.
+
+    Totals can agree while single orders are wrong. This gives each such order's ``verdict``, and so
+    the work list for a repair.
+    """
     verdicts = reconcile.compare_keys(*_orders_and_copy(spark, data_dir), "order_id")
     return verdicts.where(F.col("verdict") != "right")
 
@@ -76,7 +84,11 @@ FROM keys WHERE target_rows <> 1 OR equal_rows <> 1
 
 
 def reconcile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each column of the orders how many values the copy lost, gained or altered."""
+    """Show for each column of the orders how many values the copy lost, gained or altered.
+
+    Damage that gathers in one column points to its cause, such as a type that cuts text or rounds
+    numbers.
+    """
     return reconcile.compare_columns(*_orders_and_copy(spark, data_dir), "order_id")
 
 
@@ -94,18 +106,28 @@ COLUMN_DAMAGE_SQL = " UNION ALL ".join(
 
 
 def reconcile_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the orders with their copy by one short fingerprint for every thousand ids."""
+    """Compare the orders with their copy by one short fingerprint for every thousand ids.
+
+    Each side's fingerprints come from its own rows alone, so two distant systems can narrow down
+    their differences without sending rows to each other.
+    """
     key_range = floor_div(F.col("order_id"), 1000).alias("key_range")
     return reconcile.compare_fingerprints(*_orders_and_copy(spark, data_dir), key_range)
 
 
 def sampled_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the share of wrongly copied orders from a repeatable tenth of their ids."""
+    """Estimate the share of wrongly copied orders from a repeatable tenth of their ids.
+
+    It tells whether a full comparison is worth its cost.
+    """
     return reconcile.sample_wrong_share(*_orders_and_copy(spark, data_dir), "order_id", 0.1)
 
 
 def missing_key_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe the orders that the copy lacks by the fewest id ranges to fetch again."""
+    """Describe the orders that the copy lacks by the fewest id ranges to fetch again.
+
+    Rows are mostly lost in whole batches, so a few range queries at the source can bring them back.
+    """
     return reconcile.missing_ranges(*_orders_and_copy(spark, data_dir), "order_id")
 
 
@@ -121,7 +143,11 @@ FROM missing GROUP BY island
 
 
 def duplicate_target_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the lines that the warehouse stores more than once, as repeats or in conflict."""
+    """Find the lines that the warehouse stores more than once, as repeats or in conflict.
+
+    The warehouse enforces no key. Repeats come from a double load and can simply be dropped; for a
+    conflict, someone has to choose a version.
+    """
     lines = read_table(spark, data_dir, "wh_order_items")
     return duplicate_keys(lines, "line_id", partition="p", loaded_at="etl_time")
 
@@ -136,7 +162,10 @@ FROM wh_order_items GROUP BY line_id HAVING count(*) > 1
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ids of orders, stores and items that rows use but their master tables lack."""
+    """Find the ids of orders, stores and items that rows use but their master tables lack.
+
+    A target with foreign keys would reject these rows in the middle of a migration.
+    """
     lines, orders, stores, items = read_tables(
         spark, data_dir, "order_item_daily", "source_orders", "store_dim", "item_dim"
     )
@@ -165,7 +194,11 @@ ORPHANS_SQL = " UNION ALL ".join(
 
 
 def order_totals_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the orders whose total is absent or is not the sum of their lines' latest versions."""
+    """List the orders whose total is absent or is not the sum of their lines' latest versions.
+
+    Orders and lines reach the catalog by different loads, so a ``difference`` can reveal a fault
+    that neither load's own counts show. Orders without lines are not checked.
+    """
     lines = read_table(spark, data_dir, "order_item_daily")
     versions = lines.select("line_id", "etl_time", "order_id", "hs_wq_amt")
     latest = latest_per_key(versions, ["line_id"], "etl_time")

@@ -64,7 +64,11 @@ def item_sales_query(table: str, condition: str = "true") -> str:
 
 
 def migrate_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total one day's sales by store and item in the catalog, and append them to a database."""
+    """Total one day's sales by store and item in the catalog, and append them to a database.
+
+    Reports read the small database table instead of the order lines. Returns that table, which the
+    job creates. Every line counts, repeats and refunds included.
+    """
     workspace = Workspace(spark, data_dir)
     workspace.register("order_item_daily")
     target, table = workspace.database("target"), workspace.unique("item_sales")
@@ -80,7 +84,11 @@ FROM order_item_daily WHERE cdate = DATE '2025-04-20' GROUP BY ALL
 
 
 def refresh_daily_sales_in_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace one day's item sales in a database table; twice, as a retrying scheduler would."""
+    """Replace one day's item sales in a database table; twice, as a retrying scheduler would.
+
+    Unlike an append, this can be repeated: the day's old rows go and its new ones come in one
+    transaction. Returns the whole table.
+    """
     workspace = Workspace(spark, data_dir)
     workspace.register("wh_order_items", "order_item_daily")
     database, table = workspace.database("target"), workspace.unique("item_sales")
@@ -123,7 +131,10 @@ FROM (FROM changed UNION ALL FROM replica_orders ANTI JOIN changed USING (order_
 
 
 def migrate_nested_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move the item master to a database, which refuses it until it is flat: a row per barcode."""
+    """Move the item master to a database, which refuses it until it is flat: a row per barcode.
+
+    An item without barcodes keeps one row, with ``barcode_no`` 0, so that no item is lost.
+    """
     workspace = Workspace(spark, data_dir)
     items, name = workspace.read("item_dim"), workspace.unique("item_barcodes")
     by_item = Batching(split_by="item_id", spread_by="barcode_no")

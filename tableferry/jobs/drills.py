@@ -53,7 +53,11 @@ def import_entry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def migrate_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the orders in the modes ``fail`` and ``ignore`` to missing, empty and filled tables."""
+    """Write the orders in the modes ``fail`` and ``ignore`` to missing, empty and filled tables.
+
+    These modes guard a one-off load against running twice. Reports each write's ``outcome`` and
+    what its table holds afterwards.
+    """
     workspace = Workspace(spark, data_dir)
     orders, earlier = (
         workspace.read(name).select("order_id", "total_amt")

@@ -22,7 +22,11 @@ from tableferry.operators.changes import derive_changes, state_history
 
 
 def append_since_high_mark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the orders created after the copy's latest one; a second run finds nothing new."""
+    """Append the orders created after the copy's latest one; a second run finds nothing new.
+
+    The target itself tells where to go on, so no state is kept. Older or undated orders that it
+    lacks stay missing; :func:`resync_replica` finds those.
+    """
     workspace = Workspace(spark, data_dir)
     orders, target = workspace.read("source_orders"), workspace.working_copy("replica_orders")
     for _ in range(2):
@@ -37,7 +41,11 @@ WHERE create_date > (SELECT coalesce(max(create_date), '-infinity') FROM replica
 
 
 def upsert_changed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge new orders, and those updated after every stored row of theirs, into the copy."""
+    """Merge new orders, and those updated after every stored row of theirs, into the copy.
+
+    An append would leave changed orders stale. On equal update times the copy wins, and orders that
+    only the copy has stay.
+    """
     workspace = Workspace(spark, data_dir)
     target = workspace.working_copy("replica_orders")
     upsert(target, workspace.read("source_orders"), ["order_id"], "update_time")
@@ -56,7 +64,11 @@ SELECT * FROM winners UNION ALL SELECT * FROM replica_orders ANTI JOIN winners U
 
 
 def apply_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a snapshot of the orders, and apply the inserts, updates and deletes logged since."""
+    """Load a snapshot of the orders, and apply the inserts, updates and deletes logged since.
+
+    This closes the gap between a bulk copy and the live source. Each remaining order shows the
+    ``last_change_id`` that set it, or null.
+    """
     workspace = Workspace(spark, data_dir)
     snapshot = workspace.read("source_orders").select(ORDER_LOG.key, *ORDER_LOG.values)
     target = workspace.table("orders")
@@ -75,7 +87,10 @@ FROM source_orders ANTI JOIN last USING (order_id)
 
 
 def derive_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out the inserts, updates and deletes that would turn the copy into the source."""
+    """Work out the inserts, updates and deletes that would turn the copy into the source.
+
+    They stand in for a change log where the source keeps none.
+    """
     copy, orders = read_tables(spark, data_dir, "replica_orders", "source_orders")
     return derive_changes(copy, orders, "order_id")
 
@@ -90,7 +105,10 @@ SELECT order_id, 'D' AS op FROM copies ANTI JOIN source_orders USING (order_id)
 
 
 def resync_replica(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make the copy of the orders equal to its source, taking over only the orders that differ."""
+    """Make the copy of the orders equal to its source, taking over only the orders that differ.
+
+    It mends what no incremental load notices: deleted, doubled and damaged rows.
+    """
     workspace = Workspace(spark, data_dir)
     target = workspace.working_copy("replica_orders")
     mirror(target, workspace.read("source_orders"), "order_id")
@@ -101,7 +119,11 @@ MIRRORED_ORDERS_SQL = "SELECT * FROM source_orders"
 
 
 def load_latest_line_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep one row per order line over two loads; a correction may move a line to another day."""
+    """Keep one row per order line over two loads; a correction may move a line to another day.
+
+    Sums over the table then count no line twice. The version that arrived last wins, in whichever
+    order the loads run.
+    """
     workspace = Workspace(spark, data_dir)
     lines = warehouse_lines(workspace.read("order_item_daily"))
     target = workspace.table("lines", ["p"])
@@ -117,7 +139,11 @@ LATEST_LINE_VERSIONS_SQL = f"""
 
 
 def load_additive_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add each month's arrivals to the stores' daily totals; the first comes twice, in vain."""
+    """Add each month's arrivals to the stores' daily totals; the first comes twice, in vain.
+
+    Totals cannot be cleared and reloaded like detail rows, so each load has a label, and one that
+    was applied before is skipped.
+    """
     workspace = Workspace(spark, data_dir)
     lines = workspace.read("order_item_daily").withColumns(
         {
@@ -150,7 +176,11 @@ FROM order_item_daily GROUP BY ALL
 
 
 def load_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a table that keeps every state of every order, with the changes that bound it."""
+    """Load a table that keeps every state of every order, with the changes that bound it.
+
+    A merge keeps only the present. From this table, an order can be looked up as it was at any
+    position of the change log.
+    """
     workspace = Workspace(spark, data_dir)
     target = workspace.table("order_history")
     orders, changes = workspace.read("source_orders"), workspace.read("order_changes")

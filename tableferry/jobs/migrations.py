@@ -31,7 +31,11 @@ STOCK_COUNT = (
 
 
 def migrate_replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the copy of the orders, columns and all, by their totals per store and status."""
+    """Replace the copy of the orders, columns and all, by their totals per store and status.
+
+    This is the mode for a target whose shape has changed. The old table stays in place until the
+    new one is complete.
+    """
     workspace = Workspace(spark, data_dir)
     workspace.register("source_orders")
     target = workspace.working_copy("replica_orders")
@@ -51,7 +55,11 @@ FROM source_orders GROUP BY ALL
 
 
 def migrate_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the JSON sales records into a typed table, setting unreadable payloads aside."""
+    """Load the JSON sales records into a typed table, setting unreadable payloads aside.
+
+    Senders agree on neither keys nor types, so a value that is absent or does not fit becomes null
+    instead of stopping the load.
+    """
     workspace = Workspace(spark, data_dir)
     target, aside = workspace.table("sales_records"), workspace.table("unreadable_records")
     load_records(workspace.read("raw_records"), SALES_RECORD, target, aside, keep=["record_id"])
@@ -59,7 +67,10 @@ def migrate_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_declared_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the stock counts, which are all text, as typed rows; ``bad_fields`` counts misfits."""
+    """Read the stock counts, which are all text, as typed rows; ``bad_fields`` counts misfits.
+
+    Conversion is strict: ``3 kg`` or ``1e3`` becomes null instead of a guess. No row is dropped.
+    """
     counts = read_table(spark, data_dir, "stock_counts")
     return apply_schema(counts, STOCK_COUNT, misfit_column="bad_fields")
 
@@ -118,7 +129,11 @@ def migrate_many_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def migrate_with_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the recent orders with every older order that they renew or replace, at any depth."""
+    """Copy the recent orders with every older order that they renew or replace, at any depth.
+
+    A filter by date alone would leave parent links dangling in the target. ``hops`` tells how far
+    an order is from a recent one.
+    """
     workspace = Workspace(spark, data_dir)
     orders, target = workspace.read("source_orders"), workspace.table("orders")
     target.write(with_ancestors(orders, RECENT_ORDER, key="order_id", parent="parent_order_id"))
@@ -140,7 +155,11 @@ FROM walk GROUP BY ALL
 
 
 def transfer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the recent orders to their copy, and hold the transfer's counts against its growth."""
+    """Append the recent orders to their copy, and hold the transfer's counts against its growth.
+
+    The counts are taken while the rows are written, so the source is read once. Returns one row,
+    which says whether they are ``consistent``.
+    """
     workspace = Workspace(spark, data_dir)
     recent = workspace.read("source_orders").where(RECENT_ORDER)
     audit = audited_append(workspace.working_copy("replica_orders"), recent, "total_amt")
@@ -163,7 +182,11 @@ FROM source_orders WHERE create_date > TIMESTAMP '2023-01-01'
 
 
 def transfer_through_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the orders as delimited load files, and load a new table from those files alone."""
+    """Export the orders as delimited load files, and load a new table from those files alone.
+
+    This is the way between systems without a connection. A manifest carries the types and the row
+    count, and every value arrives unchanged.
+    """
     workspace = Workspace(spark, data_dir)
     folder, target = workspace.path("export"), workspace.table("orders")
     export_load_files(workspace.read("source_orders"), folder)
@@ -175,7 +198,11 @@ ALL_ORDERS_SQL = "SELECT * FROM source_orders"
 
 
 def fan_out_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send each order line to the folder of its store's region, and measure what each one got."""
+    """Send each order line to the folder of its store's region, and measure what each one got.
+
+    Each region can then be given its own lines only. Spellings of a region are merged, and lines
+    without one go to ``unassigned``.
+    """
     workspace = Workspace(spark, data_dir)
     region = empty_to_null(ascii_lower(F.trim("region_name"))).alias(DESTINATION)
     regions = workspace.read("store_dim").select("store_id", region)
@@ -199,7 +226,11 @@ FROM order_item_daily LEFT JOIN store_dim USING (store_id) GROUP BY ALL
 
 
 def validated_load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the orders that a stricter target accepts, and quarantine the rest with reasons."""
+    """Load the orders that a stricter target accepts, and quarantine the rest with reasons.
+
+    A single bad row would otherwise fail the whole load at the target. Returns each order's
+    ``destination`` and all the rules that it breaks.
+    """
     workspace = Workspace(spark, data_dir)
     store = ForeignKey(
         workspace.read("source_orders"), "store_id", workspace.read("store_dim"), "store_id"

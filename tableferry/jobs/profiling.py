@@ -17,13 +17,21 @@ from tableferry.sources.records import infer_columns
 
 
 def infer_record_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose a typed column for each key of the JSON sales records, and say when it appeared."""
+    """Propose a typed column for each key of the JSON sales records, and say when it appeared.
+
+    It is the draft of a target table. A key that was first seen lately shows that a sender has
+    changed its format.
+    """
     records = read_table(spark, data_dir, "raw_records")
     return infer_columns(records, record_id="record_id", received="received_at")
 
 
 def profile_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the nulls, distinct values, lengths and digits of each column of the orders."""
+    """Measure the nulls, distinct values, lengths and digits of each column of the orders.
+
+    The exact figures show which columns can be keys, be required, or get a narrower type in the
+    target.
+    """
     return profile_columns(read_table(spark, data_dir, "source_orders"))
 
 
@@ -55,13 +63,21 @@ ORDER_PROFILE_SQL = " UNION ALL ".join(
 
 
 def propose_target_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size the columns of a table for the orders, in the types of each kind of database server."""
+    """Size the columns of a table for the orders, in the types of each kind of database server.
+
+    A table created from these types can index its text, which one that a load creates by itself
+    cannot.
+    """
     orders = read_table(spark, data_dir, "source_orders")
     return propose_columns(orders, [MYSQL, ORACLE, POSTGRESQL, SQL_SERVER])
 
 
 def plan_batch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut the order lines into ranges of order ids with about 10,000 rows each."""
+    """Cut the order lines into ranges of order ids with about 10,000 rows each.
+
+    The ids are too uneven for ranges of equal width. No order is split, so each batch can be
+    committed or repeated on its own.
+    """
     return batch_ranges(read_table(spark, data_dir, "order_item_daily"), "order_id", 10_000)
 
 
@@ -74,12 +90,18 @@ GROUP BY ALL
 
 
 def approx_split_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the order ids that divide the orders into sixteen equal slices."""
+    """Estimate the order ids that divide the orders into sixteen equal slices.
+
+    One scan without a sort gives bounds that are good enough for reading in parallel.
+    """
     return split_points(read_table(spark, data_dir, "source_orders"), "order_id", 16)
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct lines, orders and items of each day, and of all days together."""
+    """Estimate the distinct lines, orders and items of each day, and of all days together.
+
+    A day with far more rows than distinct lines was probably loaded twice.
+    """
     keys = {"approx_lines": "line_id", "approx_orders": "order_id", "approx_items": "item_id"}
     lines = read_table(spark, data_dir, "order_item_daily")
     counts = sketches.distinct_counts(lines, "cdate", keys)
@@ -88,13 +110,19 @@ def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stores, items and orders that hold a hundredth or more of all order lines."""
+    """Find the stores, items and orders that hold a hundredth or more of all order lines.
+
+    Such a value overloads its slice or bucket, so its column is a poor one to split a load by.
+    """
     lines = read_table(spark, data_dir, "order_item_daily")
     return sketches.frequent_values(lines, ["store_id", "item_id", "order_id"], share=0.01)
 
 
 def approx_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate, per store, how many minutes after the start of their day its lines arrive."""
+    """Estimate, per store, how many minutes after the start of their day its lines arrive.
+
+    The upper quantiles tell how many past days a daily refresh has to cover.
+    """
     lines = read_table(spark, data_dir, "order_item_daily").where(F.col("cdate").isNotNull())
     seconds = F.floor(seconds_between(F.col("cdate").cast("timestamp_ntz"), F.col("etl_time")))
     shares = {"p50_minutes": 0.5, "p95_minutes": 0.95, "p99_minutes": 0.99}

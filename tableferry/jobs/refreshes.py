@@ -47,7 +47,11 @@ def lines_query(workspace: Workspace, condition: str = "true") -> str:
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the warehouse's whole content by the catalog's order lines."""
+    """Replace the warehouse's whole content by the catalog's order lines.
+
+    The table keeps its definition, and partitions that the source no longer has disappear. Returns
+    the stored rows.
+    """
     workspace = Workspace(spark, data_dir)
     target = workspace.warehouse()
     refresh(spark, lines_query(workspace), target.name)
@@ -55,7 +59,11 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partition_refresh_truncate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Empty one day's partition, whatever its rows' dates, and load that day's lines."""
+    """Empty one day's partition, whatever its rows' dates, and load that day's lines.
+
+    Late lines of other days are added to their own partitions, which lose nothing. Returns the
+    whole table.
+    """
     workspace = Workspace(spark, data_dir)
     target = workspace.warehouse()
     refresh(spark, lines_query(workspace, _SOLD_OR_ARRIVED), target.name, SALES_TOKEN)
@@ -68,7 +76,11 @@ SELECT * FROM wh_order_items WHERE p IS DISTINCT FROM '20250420' UNION ALL {_DAY
 
 
 def partition_refresh_delete_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete only that day's rows from one day's partition, and load that day's lines."""
+    """Delete only that day's rows from one day's partition, and load that day's lines.
+
+    This suits a partition that also holds other rows: those with another date, or none, stay.
+    Returns the whole table.
+    """
     workspace = Workspace(spark, data_dir)
     target = workspace.warehouse()
     source = lines_query(workspace, _SOLD_OR_ARRIVED)
@@ -83,7 +95,11 @@ UNION ALL {_DAY_LOAD_SQL}
 
 
 def refresh_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh one day by date, and count each partition's rows before, removed, added and after."""
+    """Refresh one day by date, and count each partition's rows before, removed, added and after.
+
+    The one number that an import reports includes survivors and leaves out late lines of other
+    days. This ledger explains the rest.
+    """
     workspace = Workspace(spark, data_dir)
     scope = Scope(SALES_TOKEN, date_column="cdate")
     return accounted_refresh(workspace.warehouse(), _day_load(workspace), scope)
@@ -104,7 +120,10 @@ FROM moves GROUP BY p
 
 
 def partition_refresh_empty_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh a day that the source has withdrawn, so that it goes; total what is left by day."""
+    """Refresh a day that the source has withdrawn, so that it goes; total what is left by day.
+
+    Spark's dynamic overwrite alone would keep the old rows of a partition that gets no new ones.
+    """
     workspace = Workspace(spark, data_dir)
     target = workspace.warehouse()
     refresh(spark, lines_query(workspace, "cdate = DATE '2025-03-18'"), target.name, "20250318")
@@ -121,7 +140,10 @@ FROM (
 
 
 def refresh_from_own_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean a partition that was loaded twice, by reloading it from its own distinct rows."""
+    """Clean a partition that was loaded twice, by reloading it from its own distinct rows.
+
+    No other source is needed: the query sees the table as it was before. Returns the whole table.
+    """
     target = Workspace(spark, data_dir).warehouse()
     doubled = "20250314"
     source = f"SELECT DISTINCT * FROM {target.name} WHERE p = '{doubled}'"
@@ -148,7 +170,11 @@ def _after_backfill_sql(first: str, last: str, extra: str = "") -> str:
 
 
 def backfill_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the daily partitions of most of March 2025 in a single job."""
+    """Reload the daily partitions of most of March 2025 in a single job.
+
+    The source is scanned once instead of once a day. A day that it has no rows for ends empty.
+    Returns the whole table.
+    """
     first, last = date(2025, 3, 8), date(2025, 3, 31)
     workspace = Workspace(spark, data_dir)
     target = workspace.warehouse()
@@ -161,7 +187,10 @@ AFTER_BACKFILL_SQL = _after_backfill_sql("2025-03-08", "2025-03-31")
 
 
 def refresh_with_added_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the warehouse the columns ``qty`` and ``channel``, and fill them for April 2025 only."""
+    """Give the warehouse the columns ``qty`` and ``channel``, and fill them for April 2025 only.
+
+    Older partitions are not rewritten, and show null in the new columns. Returns the whole table.
+    """
     first, last = date(2025, 4, 1), date(2025, 4, 30)
     workspace = Workspace(spark, data_dir)
     target = workspace.warehouse()
@@ -176,7 +205,11 @@ AFTER_ADDED_COLUMNS_SQL = _after_backfill_sql("2025-04-01", "2025-04-30", ", qty
 
 
 def refresh_late_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload just the partitions for which lines have arrived since the last load."""
+    """Reload just the partitions for which lines have arrived since the last load.
+
+    Lines can arrive weeks late, beyond any fixed window of days. Reports for each partition whether
+    it was ``refreshed``, and its size before and after.
+    """
     workspace = Workspace(spark, data_dir)
     target, marks = workspace.warehouse(), LoadMarks(workspace.table("load_marks"))
     before = materialize(target.read().groupBy("p").agg(F.count(F.lit(1)).alias("rows_before")))
@@ -204,7 +237,11 @@ FROM due FULL JOIN stored ON due.p IS NOT DISTINCT FROM stored.p
 
 
 def repair_differing_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the warehouse with its source in full, and reload the partitions that differ."""
+    """Compare the warehouse with its source in full, and reload the partitions that differ.
+
+    Fingerprints also catch faults that leave counts and sums intact. Reports each partition's
+    ``action``, and its size before and after.
+    """
     workspace = Workspace(spark, data_dir)
     target = workspace.warehouse()
     actions = repair(target, warehouse_lines(workspace.read("order_item_daily")))

@@ -62,7 +62,10 @@ _SUMMARY_LAYERS = (
 
 
 def refresh_wide_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the table that shows each order line with its order's status, store and item."""
+    """Rebuild the table that shows each order line with its order's status, store and item.
+
+    Reports then need no joins. A line with an unknown reference is kept, with nulls in its place.
+    """
     workspace = Workspace(spark, data_dir)
     workspace.register("order_item_daily", "source_orders", "store_dim", "item_dim")
     refresh_layers(workspace.catalog, [_WIDE_SALES])
@@ -78,7 +81,11 @@ FROM order_item_daily l LEFT JOIN store_dim USING (store_id) LEFT JOIN item_dim
 
 
 def refresh_summary_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the detail, daily and monthly sales tables in turn, and return the monthly one."""
+    """Rebuild the detail, daily and monthly sales tables in turn, and return the monthly one.
+
+    Each is built from the stored table before it, so all three agree. The result has a row for each
+    month and region, and one for the whole month.
+    """
     workspace = Workspace(spark, data_dir)
     workspace.register("order_item_daily", "store_dim")
     refresh_layers(workspace.catalog, _SUMMARY_LAYERS)
@@ -133,7 +140,10 @@ def month_to_date(lines: DataFrame) -> DataFrame:
 
 
 def refresh_month_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the daily partitions of the stores' month-to-date sales."""
+    """Rebuild the daily partitions of the stores' month-to-date sales.
+
+    A late line changes every later day of its month, so the days are rebuilt together.
+    """
     workspace = Workspace(spark, data_dir)
     rows = month_to_date(workspace.read("order_item_daily"))
     target = workspace.table("month_to_date", ["cdate"])

@@ -41,7 +41,11 @@ def _runs_and_jobs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def resolve_job_connections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each scheduled load's arguments, and resolve its target connection to an address."""
+    """Check each scheduled load's arguments, and resolve its target connection to an address.
+
+    It finds the loads that cannot start before they are due. No connection is opened and no
+    password is read.
+    """
     jobs = read_table(spark, data_dir, "load_jobs")
     return resolve_targets(jobs, read_table(spark, data_dir, "conn_registry"))
 
@@ -79,7 +83,11 @@ SELECT job_id, status, CASE WHEN status = 'ok' THEN found END AS address FROM re
 
 
 def run_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the successes, errors and unclear ends of runs, by day and target connection."""
+    """Count the successes, errors and unclear ends of runs, by day and target connection.
+
+    A run's printed line is all that the scheduler keeps of it. A killed or garbled run is counted
+    apart, as it may have left its target half loaded.
+    """
     return outcomes.daily_summary(*_runs_and_jobs(spark, data_dir))
 
 
@@ -93,7 +101,11 @@ FROM ({_RUNS_SQL}) LEFT JOIN load_jobs USING (job_id) GROUP BY run_date, target_
 
 
 def loads_to_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the days, loaded in April 2025, that a daily job skipped or last failed on."""
+    """List the days, loaded in April 2025, that a daily job skipped or last failed on.
+
+    An earlier success does not count, because the failed attempt after it may have cleared the
+    partition.
+    """
     runs, jobs = _runs_and_jobs(spark, data_dir)
     return outcomes.owed_loads(runs, jobs, date(2025, 3, 31), date(2025, 4, 29))
 
@@ -115,7 +127,11 @@ FROM owed LEFT JOIN last USING (job_id, partition_date) WHERE loaded_rows IS NUL
 
 
 def overlapping_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the pairs of runs that refreshed the same data at the same time."""
+    """Find the pairs of runs that refreshed the same data at the same time.
+
+    One of them can clear what the other has just loaded, or load it again, and both still report
+    success.
+    """
     return clashing_runs(*_runs_and_jobs(spark, data_dir))
 
 
@@ -133,7 +149,10 @@ WHERE a.run_id < b.run_id AND a.t0 < b.t1 AND b.t0 < a.t1 AND (a.token = b.token
 
 
 def peak_concurrent_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the most runs and executors that each target connection had to serve at once."""
+    """Find the most runs and executors that each target connection had to serve at once.
+
+    These peaks are what a target's connection limit has to allow for.
+    """
     return peak_loads(*_runs_and_jobs(spark, data_dir))
 
 
@@ -153,7 +172,10 @@ FROM levels GROUP BY target_db
 
 
 def stale_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the loads that have not succeeded since one of their source tables was last loaded."""
+    """List the loads that have not succeeded since one of their source tables was last loaded.
+
+    Their targets are out of date, although no error need show it.
+    """
     return stale_jobs(*_runs_and_jobs(spark, data_dir))
 
 
@@ -174,7 +196,10 @@ GROUP BY ALL
 
 
 def row_count_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag successes that loaded under half or over twice the median of the job's last seven."""
+    """Flag successes that loaded under half or over twice the median of the job's last seven.
+
+    A load also succeeds if its source was incomplete or doubled; only its size gives that away.
+    """
     return outcomes.count_anomalies(read_table(spark, data_dir, "load_runs"))
 
 
@@ -192,7 +217,10 @@ FROM recent WHERE len(counts) = 7 AND (2 * loaded_rows < counts[4] OR loaded_row
 
 
 def load_order_waves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order the loads into waves that can run side by side, and show those that a cycle blocks."""
+    """Order the loads into waves that can run side by side, and show those that a cycle blocks.
+
+    A load then starts only after all loads that write its source tables.
+    """
     return dependencies.waves(read_table(spark, data_dir, "load_jobs"))
 
 
@@ -214,7 +242,11 @@ FROM longest
 
 
 def downstream_reload_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the loads to run again: those that failed last time, and all that build on them."""
+    """Find the loads to run again: those that failed last time, and all that build on them.
+
+    A load that succeeded on a failed one's table is wrong too. Each comes with its nearest cause
+    and the distance to it.
+    """
     runs, jobs = _runs_and_jobs(spark, data_dir)
     return dependencies.downstream(jobs, outcomes.failed_jobs(runs))
 
@@ -234,7 +266,10 @@ SELECT * FROM walks QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY hops
 
 
 def cutover_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the loads into groups that can each move to a new system without the others."""
+    """Split the loads into groups that can each move to a new system without the others.
+
+    No table is then written on one side of the move and used on the other.
+    """
     return dependencies.independent_groups(read_table(spark, data_dir, "load_jobs"))
 
 
@@ -252,7 +287,11 @@ FROM reached GROUP BY job_id
 
 
 def predict_load_duration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn durations from the runs before 24 April 2025, and estimate those of the later ones."""
+    """Learn durations from the runs before 24 April 2025, and estimate those of the later ones.
+
+    The estimates help to plan load windows. Each comes with the run's real duration, which the
+    model has not seen.
+    """
     runs, jobs = _runs_and_jobs(spark, data_dir)
     timed, earlier = timed_runs(runs), F.col("started_at") < wall_clock(date(2025, 4, 24))
     estimates = DurationModel.fit(timed.where(earlier), jobs).predict(timed.where(~earlier))
@@ -260,7 +299,11 @@ def predict_load_duration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_loaded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each daily job's row counts for the week from 23 April 2025; show the real ones."""
+    """Forecast each daily job's row counts for the week from 23 April 2025; show the real ones.
+
+    A check after a load can hold its count against the forecast, which allows for growth and
+    weekdays.
+    """
     counts = materialize(daily_counts(read_table(spark, data_dir, "load_runs")))
     forecast = forecast_counts(counts, date(2025, 4, 23))
     return forecast.join(counts, ["job_id", "partition_date"], "left").select(

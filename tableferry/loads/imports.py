@@ -32,7 +32,7 @@ def refresh(
         source: a Spark SQL query. It may read the target, and sees it as it was before.
         target: the name of an existing table.
         partition: the token of the partition to clear; without one, the whole table is cleared.
-        date_column: clear only those rows of the partition in which this column equals the day
+        date_column: clear only those rows of the partition in which this column falls on the day
             that the token names.
         connection: where the target lives; by default in the session's catalog.
 

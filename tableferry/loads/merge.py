@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.frames import stacked
+from tableferry.functions.text import exact_text
 from tableferry.names import column
 from tableferry.operators.changes import DELETE, INSERT, UPDATE, ChangeLog, derive_changes
 from tableferry.operators.keys import join_on_key, latest_per_key
@@ -41,8 +42,9 @@ def append_newer(table: Table, source: DataFrame, mark_column: str) -> int:
     Rows in which ``mark_column`` is null are never appended. Returns the number of new rows.
     """
     value = column(mark_column)
-    mark = table.read().agg(F.max(value).cast("string")).first()[0] if table.exists() else None
     data_type = source.select(value).schema[0].dataType
+    greatest = exact_text(F.max(value), data_type)
+    mark = table.read().agg(greatest).first()[0] if table.exists() else None
     newer = value.isNotNull() if mark is None else value > F.lit(mark).cast(data_type)
     return table.write(source.where(newer)).rows
 

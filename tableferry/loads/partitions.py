@@ -28,12 +28,11 @@ def backfill(table: CatalogTable, source: DataFrame, first: date, last: date) ->
 
     A day without source rows ends empty. Returns each day's stored row count after the load.
     """
-    span = days_between(first, last)
-    days = dict(zip(table.daily_partitions(span), span))
+    days = table.daily_partitions(days_between(first, last))
     table.overwrite(source.where(table.in_partitions(days)), days)
-    stored = table.read(days).groupBy(column(table.partition_column).cast("string")).count()
-    by_partition = dict(stored.collect())
-    counts = {day: by_partition.get(str(partition), 0) for partition, day in days.items()}
+    counts = dict.fromkeys(days.values(), 0)
+    for value, count in table.read(days).groupBy(column(table.partition_column)).count().collect():
+        counts[days[value]] += count
     for day, count in counts.items():
         logger.info("refreshed %s: %d rows in %s", table.name, count, day)
     return counts
@@ -46,9 +45,7 @@ def accounted_refresh(table: CatalogTable, rows: DataFrame, scope: Scope) -> Dat
     the whole table's ``table_rows`` come from what is stored afterwards, and so check the others.
     """
     partition = column(table.partition_column)
-    cleared = table.read([table.partition_named(scope)])
-    if scope.date_column:
-        cleared = cleared.where(column(scope.date_column) == F.lit(scope.day))
+    cleared = table.read([table.partition_named(scope)]).where(table.cleared_by(scope))
 
     def counts(part: DataFrame, name: str) -> DataFrame:
         return part.groupBy(partition).agg(F.count(F.lit(1)).alias(name))

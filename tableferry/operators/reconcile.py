@@ -62,11 +62,11 @@ def compare_fingerprints(source: DataFrame, target: DataFrame, group: Column) ->
 
 
 def compare_keys(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
-    """Judge the copy of every key of either side. ``key`` must be unique in the source.
+    """Judge the copy of every key of either side.
 
-    ``target_rows`` counts the key's rows in the copy, and ``equal_rows`` those that equal the
-    source row. ``verdict`` is the first that applies of ``missing``, ``extra``, ``changed``,
-    ``repeated`` and ``right``.
+    ``target_rows`` counts the key's rows in the copy, and ``equal_rows`` those that equal a source
+    row. ``verdict`` is the first that applies of ``extra`` (not in the source), ``changed`` (some
+    copied row differs), ``missing`` (some source row has no copy), ``repeated`` and ``right``.
     """
     versions = (
         _digests(source, target, column(key))
@@ -78,12 +78,13 @@ def compare_keys(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
         F.sum("source_rows").alias("source_rows"),
         F.sum("target_rows").alias("target_rows"),
         F.sum(equal_rows).alias("equal_rows"),
+        F.bool_or(F.col("target_rows") < F.col("source_rows")).alias("_lacking"),
     )
     verdict = (
-        F.when(F.col("target_rows") == 0, "missing")
-        .when(F.col("source_rows") == 0, "extra")
+        F.when(F.col("source_rows") == 0, "extra")
         .when(F.col("equal_rows") < F.col("target_rows"), "changed")
-        .when(F.col("target_rows") > 1, "repeated")
+        .when(F.col("_lacking"), "missing")
+        .when(F.col("target_rows") > F.col("source_rows"), "repeated")
         .otherwise("right")
     )
     return keys.select(column(key), verdict.alias("verdict"), "target_rows", "equal_rows")

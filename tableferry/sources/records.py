@@ -142,7 +142,6 @@ def _as_json(record: Mapping[str, Any]) -> str:
 
 def _typed_values(records: list[Mapping[str, Any]], key: str) -> pa.Array:
     try:
-        values = pa.array([record.get(key) for record in records])
+        return pa.array([record.get(key) for record in records])
     except (pa.ArrowException, OverflowError) as error:
         raise SchemaMismatch(f"the values of {key} have no common type; declare one") from error
-    return values.cast(pa.string()) if pa.types.is_null(values.type) else values

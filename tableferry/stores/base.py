@@ -72,7 +72,7 @@ class Scope:
 
     Attributes:
         token: names the partition. A day may be written ``yyyyMMdd`` or ``yyyy-MM-dd``.
-        date_column: if given, only rows in which it equals the token's day are removed.
+        date_column: if given, only rows in which it falls on the token's day are removed.
     """
 
     token: str
@@ -109,7 +109,7 @@ class Written:
 class Table(ABC):
     """A named table that loads can write to. It need not exist yet.
 
-    Columns always match by name. Those that the rows lack are left empty; those that the table
+    Columns always match by name. Those that the rows lack get their default; those that the table
     lacks are refused before anything is written.
     """
 

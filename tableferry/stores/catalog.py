@@ -18,6 +18,7 @@ from datetime import date
 from typing import Any
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +26,7 @@ from pyspark.sql import types as T
 from tableferry.connections import Connection
 from tableferry.connections.dialects import HIVE
 from tableferry.errors import InvalidArgument, SchemaMismatch
+from tableferry.functions.times import day_of
 from tableferry.names import column, match_columns, quoted
 from tableferry.scratch import Scratch, counted
 from tableferry.session import uses_hive
@@ -36,6 +38,10 @@ from tableferry.stores.settings import dynamic_partitions
 Partitions = Collection[Any] | None
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The types whose values Python and the catalog write alike, and which can thus name a partition.
+_NAMING_TYPES = (T.StringType, T.IntegralType, T.DateType, T.BooleanType)
+# A table with this option loses all its partitions to any overwrite, whatever the session says.
+_STATIC_OPTION = ("partitionoverwritemode", "static")
 _current_database = threading.Lock()
 
 
@@ -76,6 +82,7 @@ class _Definition:
     schema: T.StructType
     partition_columns: list[str]
     managed: bool
+    overwrites_whole: bool
     properties: dict[str, str]
 
 
@@ -140,10 +147,19 @@ class CatalogTable(Table):
             self.spark.sql(f"ALTER TABLE {self._sql_name} SET TBLPROPERTIES ({pairs})")
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """Give ``rows`` the table's columns and types, matching by name."""
-        match_columns(rows.columns, self.schema.names, f"the table {self.name}")
+        """Give ``rows`` the table's columns and types, matching by name.
+
+        A column that they lack gets its default value, or null.
+        """
+        given = match_columns(rows.columns, self.schema.names, f"the table {self.name}")
         match_columns(self._definition.partition_columns, rows.columns, "the source")
-        return rows.to(self.schema.toNullable())
+        for field in self.schema:
+            if field.name not in given and (default := field.metadata.get("CURRENT_DEFAULT")):
+                rows = rows.withColumn(field.name, F.expr(default))
+        try:
+            return rows.to(self.schema.toNullable())
+        except AnalysisException as error:
+            raise SchemaMismatch(f"the rows do not fit {self.name}: {error}") from error
 
     # Reading
 
@@ -175,7 +191,8 @@ class CatalogTable(Table):
         """The value that the first partition column has in the scope's partition."""
         data_type = self._partition_field.dataType
         if scope.day:
-            return self.daily_partitions([scope.day])[0]
+            values = list(self.daily_partitions([scope.day]))
+            return scope.token if scope.token in values else values[0]
         if isinstance(data_type, T.StringType):
             return scope.token
         if isinstance(data_type, T.IntegralType) and re.fullmatch("-?[0-9]+", scope.token):
@@ -183,21 +200,23 @@ class CatalogTable(Table):
         kind = data_type.simpleString()
         raise InvalidArgument(f"{scope.token!r} names no {kind} partition of {self.name}")
 
-    def daily_partitions(self, days: Sequence[date]) -> list[Any]:
-        """The values that the first partition column has on these days.
+    def daily_partitions(self, days: Sequence[date]) -> dict[Any, date]:
+        """The values that the first partition column has on these days, each with its day.
 
-        Text is written ``yyyyMMdd``, unless the table has days and writes all as ``yyyy-MM-dd``.
+        Text is ``yyyyMMdd`` if the table writes any day like that, and else ``yyyy-MM-dd``. Until
+        it has a day, both count.
         """
-        compact = [str(day).replace("-", "") for day in days]
+        compact = {str(day).replace("-", ""): day for day in days}
         match self._partition_field.dataType:
             case T.DateType():
-                return list(days)
+                return {day: day for day in days}
             case T.IntegralType():
-                return list(map(int, compact))
+                return {int(text): day for text, day in compact.items()}
             case T.StringType():
                 known = [text for text in self.partitions() if DAY_TOKEN.fullmatch(text or "")]
-                hyphens = known and all("-" in text for text in known)
-                return list(map(str, days)) if hyphens else compact
+                if any("-" not in text for text in known):
+                    return compact
+                return {str(day): day for day in days} | ({} if known else compact)
         raise SchemaMismatch(f"the partitions of {self.name} cannot stand for days")
 
     def in_partitions(self, partitions: Collection[Any]) -> Column:
@@ -210,6 +229,14 @@ class CatalogTable(Table):
             tests.append(f"{quoted(field.name)} IS NULL")
         return F.expr(" OR ".join(tests) or "false")
 
+    def cleared_by(self, scope: Scope) -> Column:
+        """Whether a row of the scope's partition is one that its refresh removes."""
+        if not scope.date_column:
+            return F.lit(True)
+        (name,) = match_columns([scope.date_column], self.schema.names, f"the table {self.name}")
+        day = day_of(column(name), self.schema[name].dataType)
+        return day.eqNullSafe(F.lit(str(scope.day)).cast("date"))
+
     def _with_true_nulls(self, rows: DataFrame) -> DataFrame:
         """Hive's own readers show the name of the null partition's folder as its value."""
         described = self.spark.catalog.listColumns(self._sql_name)
@@ -231,6 +258,8 @@ class CatalogTable(Table):
             return self._overwrite_unpartitioned(rows)
         if partitions is not None and not partitions:
             return 0
+        if self._definition.overwrites_whole:
+            raise InvalidArgument(f"{self.name} has the option partitionOverwriteMode=static")
         before = self._leaf_partitions(partitions)
         count, filled = self._insert(rows, overwrite=True, only=partitions)
         self._drop_leaves([values for values in before if values not in filled])
@@ -260,7 +289,7 @@ class CatalogTable(Table):
             self.overwrite(rows)
             return
         value, field = self.partition_named(scope), self._partition_field
-        survivors = self.read([value]).where(self._survives(scope))
+        survivors = self.read([value]).where(~self.cleared_by(scope))
         if field.name.lower() not in map(str.lower, rows.columns):
             # All rows then belong to the partition, and go there in a single pass.
             placed = rows.withColumn(field.name, F.lit(value).cast(field.dataType))
@@ -276,13 +305,6 @@ class CatalogTable(Table):
             if source.metrics["strays"]:
                 self._append(source.rows.where(outside))
 
-    def _survives(self, scope: Scope) -> Column:
-        """Whether a stored row of the scope's partition outlasts its refresh."""
-        if not scope.date_column:
-            return F.lit(False)
-        match_columns([scope.date_column], self.schema.names, f"the table {self.name}")
-        return ~column(scope.date_column).eqNullSafe(F.lit(scope.day))
-
     def _insert(
         self, rows: DataFrame, *, overwrite: bool, only: Partitions = None
     ) -> tuple[int, set[tuple[str | None, ...]]]:
@@ -384,7 +406,10 @@ class CatalogTable(Table):
     def _partition_field(self) -> T.StructField:
         if not self.partition_column:
             raise SchemaMismatch(f"the table {self.name} is not partitioned")
-        return self.schema[self.partition_column]
+        field = self.schema[self.partition_column]
+        if not isinstance(field.dataType, _NAMING_TYPES):
+            raise SchemaMismatch(f"{field.simpleString()} cannot name partitions of {self.name}")
+        return field
 
     @property
     def _definition(self) -> _Definition:
@@ -392,10 +417,12 @@ class CatalogTable(Table):
             answer = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._sql_name} AS JSON")
             described = json.loads(answer.collect()[0][0])
             comment = {"comment": described["comment"]} if "comment" in described else {}
+            options = described.get("storage_properties", {}).items()
             self._known = _Definition(
                 schema=self.spark.table(self._sql_name).schema,
                 partition_columns=described.get("partition_columns", []),
                 managed=described.get("type") == "MANAGED",
+                overwrites_whole=_STATIC_OPTION in {(k.lower(), v.lower()) for k, v in options},
                 properties=described.get("table_properties", {}) | comment,
             )
         return self._known

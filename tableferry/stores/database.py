@@ -13,7 +13,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, replace
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -156,6 +156,12 @@ class DatabaseTable(Table):
         """One of the table's columns, ready for use in the database's SQL."""
         return self._database.quote(self.stored_names([name])[0])
 
+    def falls_on(self, name: str, day: date) -> str:
+        """The SQL condition that a date or timestamp column has a value within this day."""
+        value, literal = self.quoted_column(name), self._database.literal
+        begun = f"{value} >= {literal(day)}"
+        return begun if day == date.max else f"{begun} AND {value} < {literal(day + timedelta(1))}"
+
     def merge(self, rows: DataFrame, key: Sequence[str]) -> Exchanged:
         """Put ``rows`` in the place of all stored rows with the same ``key``, in one transaction.
 
@@ -266,8 +272,7 @@ class DatabaseTable(Table):
             return ""
         if not scope.date_column:
             raise InvalidArgument(f"{self.name} has no partitions; name a date column instead")
-        day = self._database.literal(scope.day)
-        return f" WHERE {self.quoted_column(scope.date_column)} = {day}"
+        return f" WHERE {self.falls_on(scope.date_column, scope.day)}"
 
     def _new_names(self, rows: DataFrame) -> list[str]:
         fold = self._dialect.upper_case

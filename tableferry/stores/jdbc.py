@@ -128,7 +128,7 @@ class JdbcDatabase(Database):
             keys = self._read(relation, batching, probes).select(column(key))
             bounds = slices.quantile_bounds(keys, ranges)
         remainder = partial(slices.jdbc_remainder, self.quote(*spread)) if spread else None
-        literals = map(slices.sql_literal, bounds)
+        literals = map(slices.sql_literal, sorted(bounds))
         return slices.conditions(key_sql, literals, count - ranges, remainder)
 
     def _extent(self, relation: str, key: str) -> Row:

@@ -136,9 +136,8 @@ class WarehouseTable(Table):
     def _clearing(self, scope: Scope | None) -> str:
         if scope is None or not scope.date_column:
             return f"TRUNCATE TABLE {self._part(scope)}"
-        date_column = self._queried.quoted_column(scope.date_column)
-        in_partition = f"{self.name} PARTITION {self._partition_name(scope)}"
-        return f"DELETE FROM {in_partition} WHERE {date_column} = '{scope.day}'"
+        of_the_day = self._queried.falls_on(scope.date_column, scope.day)
+        return f"DELETE FROM {self.name} PARTITION {self._partition_name(scope)} WHERE {of_the_day}"
 
     def _part(self, scope: Scope | None) -> str:
         return f"{self.name} PARTITION ({self._partition_name(scope)})" if scope else self.name

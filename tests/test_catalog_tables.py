@@ -1,11 +1,11 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
-from tableferry import InvalidArgument, SchemaMismatch, Scope
+from tableferry import InvalidArgument, LoadError, SchemaMismatch, Scope
 from tests.support import bag, data_files, failing_at
 
 SCHEMA = "id int, cdate date, p string"
@@ -158,3 +158,44 @@ def test_concurrent_overwrites_spare_other_partitions_and_restore_the_session(
     with ThreadPoolExecutor(4) as pool:
         assert list(pool.map(load, range(6))) == [bag(OF_THE_DAY + ELSEWHERE)] * 6
     assert spark.conf.get(OVERWRITE_MODE) == before
+
+
+@pytest.mark.parametrize(
+    ("kind", "of_the_day", "later"),
+    [
+        ("timestamp_ntz", datetime(2025, 4, 20, 23, 59), datetime(2025, 4, 21)),
+        ("string", "2025-04-20 10:00:00", "unknown"),
+        ("int", 20250420, 20250421),
+    ],
+)
+def test_refresh_by_date_covers_the_whole_day(catalog, frame, kind, of_the_day, later):
+    schema, table = f"sold {kind}, p string", catalog.table("lines", partition_by=["p"])
+    table.write(frame(schema, (of_the_day, "20250420"), (later, "20250420")))
+    table.refresh(frame(schema), Scope("20250420", "sold"))
+    assert bag(table.read()) == bag([(later, "20250420")])
+
+
+@pytest.mark.parametrize(
+    ("kind", "options", "complaint"),
+    [
+        ("int", "OPTIONS (partitionOverwriteMode 'STATIC')", "partitionOverwriteMode=static"),
+        ("double", "", "p:double cannot name partitions"),
+    ],
+)
+def test_partitions_that_cannot_be_singled_out_are_kept(catalog, frame, kind, options, complaint):
+    schema, table = f"id int, p {kind}", catalog.table("lines")
+    catalog.query(f"CREATE TABLE lines ({schema}) USING parquet {options} PARTITIONED BY (p)")
+    table.write(frame(schema, (1, 1), (2, 2)))
+    with pytest.raises(LoadError, match=complaint):
+        table.overwrite(frame(schema, (3, 1)), [1])
+    assert bag(table.read()) == bag([(1, 1), (2, 2)])
+
+
+def test_defaults_fill_absent_columns_and_wrong_types_are_refused(catalog, frame):
+    catalog.query("CREATE TABLE plain (id int, origin int DEFAULT 7) USING parquet")
+    table = catalog.table("plain")
+    table.write(frame("id int", (1,)))
+    table.write(frame("id int, ORIGIN int", (2, None)))
+    with pytest.raises(SchemaMismatch, match="do not fit"):
+        table.write(frame("id string", ("3",)))
+    assert bag(table.read()) == bag([(1, 7), (2, None)])

@@ -73,6 +73,7 @@ def test_password_travels_only_as_a_property(spark):
     assert database.properties["useSSL"] == database.properties["useCursorFetch"] == "true"
     assert SERVER["password"] not in repr(database.connection) + database.connection.address
     assert database.connection.redact(f"denied for {SERVER['password']}") == "denied for ***"
+    assert Connection.of({"type": "mysql", "password": 1234}).redact("for 1234") == "for ***"
 
 
 def test_each_type_leads_to_its_store(spark):

@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 
 import pytest
@@ -160,3 +160,13 @@ def test_a_direct_load_fills_only_an_empty_table(either_database, frame):
     with pytest.raises(InvalidArgument, match="needs an empty table"):
         table.write(rows)
     assert bag(table.read()) == bag(rows)
+
+
+@pytest.mark.parametrize("day", [DAY, date.max])
+def test_refresh_by_date_covers_the_whole_day(sqlite, frame, day):
+    before, following = datetime.combine(day - timedelta(1), time.max), datetime(2025, 4, 21)
+    of_the_day = [datetime.combine(day, moment) for moment in (time.min, time.max)]
+    schema, table = "sold timestamp_ntz", sqlite.table("sales")
+    table.write(frame(schema, *zip([before, following, *of_the_day])))
+    assert table.refresh(frame(schema), Scope(str(day), "sold")) == 0
+    assert bag(table.read()) == bag([(before,), (following,)])

@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,6 +32,11 @@ def test_append_newer_takes_its_mark_from_the_target(store, frame):
     assert bag(table.read().select("id")) == bag([(0,), (1,), (4,), (4,)])
 
 
+def test_the_mark_is_exact_in_an_hour_that_the_clock_shows_twice(catalog, frame):
+    source = frame("created timestamp", (datetime(2025, 11, 2, 5, 0, tzinfo=UTC),))
+    assert [append_newer(catalog.table("orders"), source, "created") for _ in range(2)] == [1, 0]
+
+
 @pytest.mark.parametrize("partition_by", [[], ["p"]])
 def test_upsert_lets_only_strictly_later_versions_win(catalog, frame, partition_by):
     staying = [(1, 5, "tie", "a"), (1, 4, "older", "b"), (2, None, "tie", "a")]

@@ -91,6 +91,18 @@ def test_records_with_uneven_keys(spark, store):
     )
 
 
+def test_pandas_types_that_spark_lacks(spark, catalog):
+    data = {
+        "at": pd.to_datetime(["2025-03-09 02:30:00.123456789"]),
+        "kind": pd.Categorical(["web"]),
+        "size": pd.array([200], "uint8"),
+        "unset": [None],
+    }
+    write_table(spark, catalog, pd.DataFrame(data), "records")
+    moment = datetime(2025, 3, 9, 2, 30, 0, 123456)
+    assert bag(catalog.table("records").read()) == bag([(moment, "web", 200, None)])
+
+
 def test_records_under_a_declared_schema(spark, catalog):
     table, schema = catalog.table("records"), "day date, amount decimal(9,2), sig binary"
     write = partial(write_table, spark, catalog, table="records")

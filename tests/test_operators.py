@@ -139,6 +139,14 @@ def test_keys_are_compared_by_value_across_types_and_inside_nested_columns(frame
     assert bag(verdicts) == bag([(1, "right", 1, 1), (2, "changed", 1, 0)])
 
 
+def test_a_key_that_repeats_in_the_source_needs_all_its_rows(frame):
+    source = frame("k int, v string", *((key, value) for key in (1, 2, 3, 4) for value in "ab"))
+    copies = {1: "ba", 2: "aa", 3: "abb", 4: "ax"}
+    target = frame("k int, v string", *((key, v) for key, values in copies.items() for v in values))
+    verdicts = dict(reconcile.compare_keys(source, target, "k").select("k", "verdict").collect())
+    assert verdicts == {1: "right", 2: "missing", 3: "repeated", 4: "changed"}
+
+
 def test_a_sample_estimates_the_wrong_share(spark):
     source = spark.range(0, 200_000, 10).withColumn("v", F.lit(0))
     target = source.withColumn("v", (F.col("id") % 40 == 0).cast("int"))

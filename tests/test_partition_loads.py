@@ -37,6 +37,14 @@ def test_backfill_replaces_exactly_the_days_of_the_range(table, frame):
         backfill(table, source, last, first)
 
 
+@pytest.mark.parametrize("token", ["20250301", "2025-03-01"])
+def test_the_first_backfill_takes_the_spelling_of_its_source(table, frame, token):
+    source, day = frame(SCHEMA, (1, token)), date(2025, 3, 1)
+    table.create_if_missing(source.schema)
+    assert [backfill(table, source, day, day) for _ in range(2)] == [{day: 1}] * 2
+    assert table.partitions() == [token]
+
+
 def test_the_mark_advances_only_after_a_successful_load(catalog, table, frame):
     early, mark, late = (datetime(2025, 3, 9, hour, 30) for hour in (1, 2, 3))
     schema, marks = "id int, arrived timestamp_ntz, p string", LoadMarks(catalog.table("marks"))

@@ -24,6 +24,7 @@ def test_append_matches_columns_by_name(table, frame):
     assert table.write(frame("NAME string, id int", ("c", 3))) == Written(1)
     assert table.write(frame("id bigint", (4,))) == Written(1)
     assert bag(table.read()) == bag([*OLD, (3, "c"), (4, None)])
+    assert bag(table.read().where("name = 'c'")) == bag([(3, "c")])
     assert table.read().dtypes == [("id", "bigint"), ("name", "string")]
 
 

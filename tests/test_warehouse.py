@@ -99,7 +99,8 @@ def test_load_names_table_address_and_credentials(table, port, connector, frame)
         ),
         (
             Scope("2025-04-20", "cdate"),
-            "DELETE FROM shop.lines PARTITION `p20250420` WHERE `cdate` = '2025-04-20'",
+            "DELETE FROM shop.lines PARTITION `p20250420` "
+            "WHERE `cdate` >= {d '2025-04-20'} AND `cdate` < {d '2025-04-21'}",
             "shop.lines PARTITION (`p20250420`)",
         ),
     ],
