@@ -55,6 +55,8 @@ class Dialect:
         count: the function that counts beyond 32 bits.
         types: column types that differ from standard SQL, by Spark's ``typeName``.
         max_precision: the most digits that a decimal column can have.
+        keeps_wall_clock: whether Spark passes zone-less timestamps to and from this type unchanged.
+            For the others, it shifts them by the offset of the JVM's time zone.
     """
 
     name: str
@@ -71,6 +73,7 @@ class Dialect:
     count: str = "COUNT"
     types: Mapping[str, str] = field(default_factory=dict)
     max_precision: int = 38
+    keeps_wall_clock: bool = False
 
     def type_name(self, spark_name: str) -> str:
         """What this database calls one of Spark's types, without any length or precision."""
@@ -114,6 +117,7 @@ POSTGRESQL = Dialect(
     jdbc_class="org.postgresql.Driver",
     jdbc_properties={"reWriteBatchedInserts": "true"},
     types={"timestamp": "TIMESTAMPTZ", "string": "TEXT", "binary": "BYTEA"},
+    keeps_wall_clock=True,
 )
 SQL_SERVER = Dialect(
     "mssql",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tableferry.names import column
 from tableferry.stores import CatalogTable
+from tableferry.stores.metastore import partition_text
 
 
 @dataclass(frozen=True)
@@ -33,7 +34,7 @@ class ResumableCopy:
         smaller ones lose less work to a stop.
         """
         pending = self.pending()
-        committed = {None if batch is None else str(batch) for batch in self.committed()}
+        committed = set(map(partition_text, self.committed()))
         self.target.drop_partitions(set(self.target.partitions()) - committed)
         for start in range(0, len(pending), batches_per_commit):
             batches = pending[start : start + batches_per_commit]

@@ -9,9 +9,10 @@ from pyspark.sql import SparkSession
 
 from tableferry.connections import Connection, StoreKind
 from tableferry.stores.base import Batching, SaveMode, Scope, Store, Table, Written
-from tableferry.stores.catalog import Catalog, CatalogTable, Partitions
+from tableferry.stores.catalog import Catalog, CatalogTable
 from tableferry.stores.database import Database, DatabaseTable
 from tableferry.stores.jdbc import JdbcDatabase
+from tableferry.stores.metastore import Partitions
 from tableferry.stores.sqlite import SqliteDatabase
 from tableferry.stores.warehouse import Warehouse, WarehouseTable
 

@@ -7,16 +7,13 @@ executor leaves the table as it was.
 
 from __future__ import annotations
 
-import json
 import re
 import threading
 import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
 from datetime import date
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,17 +28,20 @@ from tableferry.names import column, match_columns, quoted
 from tableferry.scratch import Scratch, counted
 from tableferry.session import uses_hive
 from tableferry.stores.base import DAY_TOKEN, Batching, Scope, Store, Table
+from tableferry.stores.metastore import (
+    NAMING_TYPES,
+    NULL_PARTITION,
+    Definition,
+    Leaf,
+    Partitions,
+    describe_table,
+    drop_leaves,
+    list_leaves,
+    partition_text,
+    text_literal,
+)
 from tableferry.stores.settings import dynamic_partitions
 
-# Values of a table's first partition column. None among them is the partition of null values;
-# None in their place stands for the whole table.
-Partitions = Collection[Any] | None
-
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-# The types whose values Python and the catalog write alike, and which can thus name a partition.
-_NAMING_TYPES = (T.StringType, T.IntegralType, T.DateType, T.BooleanType)
-# A table with this option loses all its partitions to any overwrite, whatever the session says.
-_STATIC_OPTION = ("partitionoverwritemode", "static")
 _current_database = threading.Lock()
 
 
@@ -75,17 +75,6 @@ class Catalog(Store):
         return CatalogTable(self.spark, name, partition_by)
 
 
-@dataclass(frozen=True)
-class _Definition:
-    """What the catalog says about a table."""
-
-    schema: T.StructType
-    partition_columns: list[str]
-    managed: bool
-    overwrites_whole: bool
-    properties: dict[str, str]
-
-
 class CatalogTable(Table):
     """A catalog table. If it has to be created, it is a Parquet table with ``partition_by``."""
 
@@ -93,7 +82,7 @@ class CatalogTable(Table):
         super().__init__(spark, name)
         self._partition_by = list(partition_by)
         self._sql_name = ".".join(map(quoted, name.split(".")))
-        self._known: _Definition | None = None
+        self._known: Definition | None = None
 
     def on(self, spark: SparkSession) -> CatalogTable:
         """The same table as seen from another session, such as that of a streaming query."""
@@ -116,11 +105,7 @@ class CatalogTable(Table):
 
     def create_if_missing(self, schema: T.StructType) -> None:
         """Create the table without rows, unless it exists."""
-        columns = T.StructType([T.StructField(field.name, field.dataType) for field in schema])
-        statement = f"CREATE TABLE IF NOT EXISTS {self._sql_name} ({columns.toDDL()}) USING parquet"
-        if self._partition_by:
-            statement += f" PARTITIONED BY ({', '.join(map(quoted, self._partition_by))})"
-        self._redefine(statement)
+        self._redefine(f"CREATE TABLE IF NOT EXISTS {self._declaration(schema)}")
 
     def add_columns(self, schema: T.StructType) -> list[str]:
         """Add those of the given columns that the table lacks, and return their names.
@@ -143,8 +128,8 @@ class CatalogTable(Table):
     def set_properties(self, properties: Mapping[str, str]) -> None:
         """Add or change table properties."""
         if properties:
-            pairs = ", ".join(f"{_literal(k)} = {_literal(v)}" for k, v in properties.items())
-            self.spark.sql(f"ALTER TABLE {self._sql_name} SET TBLPROPERTIES ({pairs})")
+            pairs = (f"{text_literal(k)} = {text_literal(v)}" for k, v in properties.items())
+            self.spark.sql(f"ALTER TABLE {self._sql_name} SET TBLPROPERTIES ({', '.join(pairs)})")
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Give ``rows`` the table's columns and types, matching by name.
@@ -178,7 +163,7 @@ class CatalogTable(Table):
 
     def partitions(self) -> list[str | None]:
         """The partitions that the catalog lists, as text. No data is read."""
-        return list(dict.fromkeys(values[0] for values in self._leaf_partitions()))
+        return list(dict.fromkeys(leaf[0] for leaf in list_leaves(self.spark, self._sql_name)))
 
     def partitions_of(self, rows: DataFrame) -> list[Any] | None:
         """The partitions that ``rows`` belong to; None, without a job, if the table has none."""
@@ -222,8 +207,8 @@ class CatalogTable(Table):
     def in_partitions(self, partitions: Collection[Any]) -> Column:
         """A condition that selects the partitions' rows, and that Spark prunes by."""
         field = self._partition_field
-        texts = [_as_text(value) for value in partitions if value is not None]
-        literals = (f"CAST({_literal(text)} AS {field.dataType.simpleString()})" for text in texts)
+        texts = [text_literal(partition_text(value)) for value in partitions if value is not None]
+        literals = (f"CAST({text} AS {field.dataType.simpleString()})" for text in texts)
         tests = [f"{quoted(field.name)} IN ({', '.join(literals)})"] if texts else []
         if None in partitions:
             tests.append(f"{quoted(field.name)} IS NULL")
@@ -241,7 +226,7 @@ class CatalogTable(Table):
         """Hive's own readers show the name of the null partition's folder as its value."""
         described = self.spark.catalog.listColumns(self._sql_name)
         names = (each.name for each in described if each.isPartition and each.dataType == "string")
-        marker = F.lit(_NULL_PARTITION)
+        marker = F.lit(NULL_PARTITION)
         return rows.withColumns({name: F.nullif(column(name), marker) for name in names})
 
     # Changing
@@ -260,17 +245,18 @@ class CatalogTable(Table):
             return 0
         if self._definition.overwrites_whole:
             raise InvalidArgument(f"{self.name} has the option partitionOverwriteMode=static")
-        before = self._leaf_partitions(partitions)
+        before = list_leaves(self.spark, self._sql_name, partitions)
         count, filled = self._insert(rows, overwrite=True, only=partitions)
-        self._drop_leaves([values for values in before if values not in filled])
+        drop_leaves(self.spark, self._sql_name, [leaf for leaf in before if leaf not in filled])
         return count
 
     def drop_partitions(self, partitions: Collection[Any]) -> None:
         """Remove the given partitions with their rows."""
-        self._drop_leaves(self._leaf_partitions(partitions))
+        drop_leaves(self.spark, self._sql_name, list_leaves(self.spark, self._sql_name, partitions))
 
     def _create_from(self, rows: DataFrame) -> int:
-        self.create_if_missing(rows.schema)
+        # This fails if another load has just created the table, which must not be dropped below.
+        self._redefine(f"CREATE TABLE {self._declaration(rows.schema)}")
         try:
             return self._append(rows)
         except Exception:
@@ -307,7 +293,7 @@ class CatalogTable(Table):
 
     def _insert(
         self, rows: DataFrame, *, overwrite: bool, only: Partitions = None
-    ) -> tuple[int, set[tuple[str | None, ...]]]:
+    ) -> tuple[int, set[Leaf]]:
         """Write conforming rows; return their number and the leaf partitions that got some."""
         names = self._definition.partition_columns
         metrics = {}
@@ -375,72 +361,28 @@ class CatalogTable(Table):
     def _rename_to(self, other: CatalogTable) -> None:
         self._redefine(f"ALTER TABLE {self._sql_name} RENAME TO {other._sql_name}")
 
-    def _leaf_partitions(self, partitions: Partitions = None) -> list[tuple[str | None, ...]]:
-        """The values of all partition columns, for each folder below the given partitions."""
-        wanted = None if partitions is None else set(map(_as_text, partitions))
-        leaves = []
-        for (path,) in self.spark.sql(f"SHOW PARTITIONS {self._sql_name}").collect():
-            texts = [level.partition("=")[2] for level in path.split("/")]
-            values = tuple(None if text == _NULL_PARTITION else unquote(text) for text in texts)
-            if wanted is None or values[0] in wanted:
-                leaves.append(values)
-        return leaves
-
-    def _drop_leaves(self, leaves: Sequence[tuple[str | None, ...]]) -> None:
-        if not leaves:
-            return
-        names = self._definition.partition_columns
-        specs = []
-        for values in leaves:
-            pairs = (f"{quoted(name)} = {_literal(value)}" for name, value in zip(names, values))
-            specs.append(f"PARTITION ({', '.join(pairs)})")
-        if not self._definition.managed:
-            # An external table keeps the files of a dropped partition, and they would come back
-            # with the next row written there.
-            nulls = ", ".join(["NULL"] * (len(self.schema) - len(names)))
-            for spec in specs:
-                self.spark.sql(f"INSERT OVERWRITE {self._sql_name} {spec} SELECT {nulls} LIMIT 0")
-        self.spark.sql(f"ALTER TABLE {self._sql_name} DROP IF EXISTS {', '.join(specs)}")
-
     @property
     def _partition_field(self) -> T.StructField:
         if not self.partition_column:
             raise SchemaMismatch(f"the table {self.name} is not partitioned")
         field = self.schema[self.partition_column]
-        if not isinstance(field.dataType, _NAMING_TYPES):
+        if not isinstance(field.dataType, NAMING_TYPES):
             raise SchemaMismatch(f"{field.simpleString()} cannot name partitions of {self.name}")
         return field
 
     @property
-    def _definition(self) -> _Definition:
+    def _definition(self) -> Definition:
         if self._known is None:
-            answer = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._sql_name} AS JSON")
-            described = json.loads(answer.collect()[0][0])
-            comment = {"comment": described["comment"]} if "comment" in described else {}
-            options = described.get("storage_properties", {}).items()
-            self._known = _Definition(
-                schema=self.spark.table(self._sql_name).schema,
-                partition_columns=described.get("partition_columns", []),
-                managed=described.get("type") == "MANAGED",
-                overwrites_whole=_STATIC_OPTION in {(k.lower(), v.lower()) for k, v in options},
-                properties=described.get("table_properties", {}) | comment,
-            )
+            self._known = describe_table(self.spark, self._sql_name)
         return self._known
 
+    def _declaration(self, schema: T.StructType) -> str:
+        columns = T.StructType([T.StructField(field.name, field.dataType) for field in schema])
+        declaration = f"{self._sql_name} ({columns.toDDL()}) USING parquet"
+        if self._partition_by:
+            declaration += f" PARTITIONED BY ({', '.join(map(quoted, self._partition_by))})"
+        return declaration
+
     def _redefine(self, statement: str) -> None:
         self._known = None
         self.spark.sql(statement)
-
-
-def _as_text(value: Any) -> str | None:
-    """A partition value as the catalog lists it."""
-    if value is None:
-        return None
-    return str(value).lower() if isinstance(value, bool) else str(value)
-
-
-def _literal(text: str | None) -> str:
-    """Text as a Spark SQL literal."""
-    if text is None:
-        return "NULL"
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"

@@ -10,11 +10,12 @@ import math
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from datetime import date
-from functools import partial
+from functools import cached_property, partial
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableferry.errors import InvalidArgument, StatementFailed
@@ -60,14 +61,20 @@ class JdbcDatabase(Database):
             rows = self._read(relation, batching, conditions)
         if self.connection.dialect.upper_case:
             rows = rows.toDF(*(name.lower() if name.isupper() else name for name in rows.columns))
-        return rows
+        return _shifted(rows, "UTC", self._clock_zone)
 
     def send(self, rows: DataFrame, table: str, batching: Batching) -> int:
         options = {"batchsize": str(batching.rows), **self.properties}
-        rows, observation = counted(rows)
+        rows, observation = counted(_shifted(rows, self._clock_zone, "UTC"))
         rows.write.jdbc(self.connection.address, table, mode="append", properties=options)
         return observation.get["count"]
 
+    @cached_property
+    def _clock_zone(self) -> str:
+        """The zone from which Spark converts this database's zone-less timestamps to UTC."""
+        zone = self.spark._jvm.java.time.ZoneId.systemDefault().normalized().toString()
+        return "UTC" if zone == "Z" or self.connection.dialect.keeps_wall_clock else zone
+
     @contextmanager
     def _connect(self, *, atomic: bool) -> Iterator[_JdbcStatements]:
         try:
@@ -138,6 +145,15 @@ class JdbcDatabase(Database):
         return self._read(f"(SELECT {measures} FROM {relation}) e", Batching()).first()
 
 
+def _shifted(rows: DataFrame, from_zone: str, to_zone: str) -> DataFrame:
+    """The rows with their zone-less timestamps moved from one zone's clock to another's."""
+    if from_zone == to_zone:
+        return rows
+    zones = F.lit(from_zone), F.lit(to_zone)
+    names = (name for name, data_type in rows.dtypes if data_type == "timestamp_ntz")
+    return rows.withColumns({name: F.convert_timezone(*zones, column(name)) for name in names})
+
+
 class _JdbcStatements(Statements):
     def __init__(self, handle: JavaObject):
         self._handle = handle

@@ -1,18 +1,20 @@
-"""Refreshes of tables in Hive's own formats, under a metastore that is embedded in the session.
+"""Loads of tables in Hive's own formats, under a metastore that is embedded in the session.
 
-A session cannot change its kind of catalog, so this one runs in a process of its own.
+A session cannot change its kind of catalog, so this one runs in a process of its own. Like that of
+many a Hive installation, its JVM does not run in UTC.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ProcessPoolExecutor
-from datetime import date
+from datetime import date, datetime
 from multiprocessing import get_context
 
 import pytest
 from pyspark.sql import SparkSession
 
-from tableferry import CatalogTable, local_session, refresh
+from tableferry import CatalogTable, local_session, migrate, open_store, refresh
+from tableferry.connections import embedded_database
 from tableferry.loads.maintenance import compact
 from tableferry.loads.merge import upsert
 from tests.support import bag
@@ -31,6 +33,7 @@ def in_hive(tmp_path_factory):
 def start_session(folder):
     settings = {
         "spark.sql.catalogImplementation": "hive",
+        "spark.driver.extraJavaOptions": "-Duser.timezone=Asia/Kolkata",
         "spark.hadoop.javax.jdo.option.ConnectionURL": "jdbc:derby:memory:metastore;create=true",
         "spark.hadoop.hive.exec.scratchdir": f"{folder}/scratch",
     }
@@ -76,6 +79,18 @@ def merge_and_compact(name, storage):
     return compact(table), bag(table.read())
 
 
+def migrate_there_and_back(moment):
+    spark = SparkSession.active()
+    database, hive = open_store(spark, embedded_database("memory:shop")), {"type": "hive"}
+    with database.statements() as sql:
+        sql.execute("CREATE TABLE moments (created TIMESTAMP)")
+        sql.execute(f"INSERT INTO moments VALUES ('{moment}')")
+        migrate(spark, database, hive, "SELECT * FROM moments", "moments")
+        migrate(spark, hive, database, "SELECT * FROM moments", "moments")
+        unchanged = sql.number(f"SELECT COUNT(*) FROM moments WHERE created = '{moment}'")
+    return spark.table("moments").first()[0], unchanged
+
+
 @pytest.fixture(params=["textfile", "parquet", "external"])
 def table(request, tmp_path):
     """A table's name, and the clause that says how it is stored."""
@@ -104,3 +119,8 @@ def test_the_definition_is_kept(in_hive, table):
 def test_a_key_leaves_the_null_partition_and_files_are_merged(in_hive, table):
     rows = [(1, 2, "b"), (2, 1, "a"), (3, None, "a")]
     assert in_hive(merge_and_compact, *table) == (["a"], bag(rows))
+
+
+def test_timestamps_keep_their_wall_clock_between_database_and_catalog(in_hive):
+    moment = datetime(2025, 4, 20, 0, 0, 0, 1)
+    assert in_hive(migrate_there_and_back, moment) == (moment, 2)

@@ -108,6 +108,14 @@ def test_a_restart_keeps_committed_batches_and_discards_the_rest(catalog, table,
     assert bag(restarted.ledger.read()) == bag(commits)
 
 
+def test_a_restart_recognizes_batches_that_are_not_text(catalog, frame):
+    source = frame("id int, paid boolean", (1, True), (2, False))
+    target = catalog.table("orders", partition_by=["paid"])
+    copy = ResumableCopy(source, target, catalog.table("ledger"))
+    assert [copy.run(run_no) for run_no in (1, 2)] == [[False, True], []]
+    assert bag(target.read()) == bag(source)
+
+
 def test_every_destination_gets_a_folder_of_its_own(catalog, frame):
     names = ["north/coast", "north%2Fcoast", "île 東", "..", "_hidden"]
     folders = FanOut(catalog.table("regional", partition_by=[FOLDER]))
