@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tableferry.frames import stacked
 from tableferry.functions.text import exact_text
-from tableferry.names import column
+from tableferry.names import column, match_columns
 from tableferry.operators.changes import DELETE, INSERT, UPDATE, ChangeLog, derive_changes
 from tableferry.operators.keys import join_on_key, latest_per_key
 from tableferry.scratch import Scratch, Staged
@@ -90,9 +90,11 @@ def upsert(
     """
     flags = [delete_flag] if delete_flag else []
     deletes = F.coalesce(*map(column, flags), F.lit(False))
-    latest = latest_per_key(rows, key, version)
     if not table.exists():
-        return Merged(inserted=table.write(latest.where(~deletes).drop(*flags)).rows)
+        first = latest_per_key(rows, key, version).where(~deletes).drop(*flags)
+        return Merged(inserted=table.write(first).rows)
+    key = match_columns(key, table.schema.names, f"the table {table.name}")
+    latest = latest_per_key(table.conform(rows, keep=flags), key, version)
     with Scratch(table.spark) as scratch:
         offered, partitions = _staged(latest, table, scratch)
         stored = table.read(partitions if table.partition_column in key else None)

@@ -82,9 +82,8 @@ def refresh_arrivals(
     """
     mark = marks.latest(table.name) or first_mark
     recent = source if mark is None else source.where(column(arrived) >= wall_clock(mark))
-    arrivals = dict(
-        recent.groupBy(column(table.partition_column)).agg(F.max(column(arrived))).collect()
-    )
+    latest = F.max(column(arrived)).cast("timestamp_ntz")
+    arrivals = dict(recent.groupBy(column(table.partition_column)).agg(latest).collect())
     table.overwrite(source.where(table.in_partitions(arrivals)), arrivals)
     if moments := list(filter(None, arrivals.values())):
         marks.record(table.name, max(moments))

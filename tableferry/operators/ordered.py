@@ -72,7 +72,11 @@ class OrderedRows:
         return replace(self, _blocked=extended.where(~F.col("_lent")).drop("_lent"))
 
     def running_total(self, name: str, value: Column) -> OrderedRows:
-        """Add the sum of the whole number ``value`` over the key's rows through this one."""
+        """Add the sum of the whole number ``value`` over the key's rows through this one.
+
+        Null counts as zero.
+        """
+        value = F.zeroifnull(value)
         so_far = self._window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         totals = self._blocked.withColumn(name, F.sum(value).over(so_far))
         if self._block_count > 1:

@@ -6,7 +6,8 @@ ways backwards. Where just one open way leads on from ``via``, it is taken over
 doubles: chains and trees of depth n take about log2(n) passes, and no graph takes more than a
 pass for each level. The table never outgrows the edges and the nodes together.
 
-``edges`` has the columns ``via``, ``node`` and ``length``; every cycle must have a positive length.
+``edges`` has the columns ``via``, ``node`` and ``length``; every cycle must have a positive length,
+and every path without one a length below a billion.
 ``starts`` has ``node`` and a whole number ``origin``.
 """
 
@@ -21,7 +22,8 @@ from tableferry.frames import stacked
 from tableferry.operators.keys import lookup
 from tableferry.scratch import Scratch, materialize
 
-Choice = Callable[[Column], Column]
+# Around a cycle, lengths would double until they overflow. No such way ever decides a result.
+_ENDLESS = 1_000_000_000
 
 
 def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
@@ -33,7 +35,7 @@ def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     # Complete ways only ever get better, so they have settled when these sums have.
     sums = (F.sum(F.when(complete, F.col(n).cast("decimal(28,0)"))) for n in ("length", "origin"))
     with Scratch(edges.sparkSession) as scratch:
-        ways = _settled(scratch, edges, starts, F.min, F.struct(F.count_if(complete), *sums))
+        ways = _settled(scratch, edges, starts, _shortest, F.struct(F.count_if(complete), *sums))
         return materialize(ways.where(complete).select("node", "length", "origin"))
 
 
@@ -42,25 +44,38 @@ def longest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     open_ways = F.count("via")
     with Scratch(edges.sparkSession) as scratch:
         # Until only cycles and what lies behind them are left, every pass completes some way.
-        ways = _settled(scratch, edges, starts, F.max, open_ways)
+        ways = _settled(scratch, edges, starts, _longest, open_ways)
         length = F.when(open_ways == 0, F.max("length"))
         return materialize(ways.groupBy("node").agg(length.alias("length")))
 
 
 def _settled(
-    scratch: Scratch, edges: DataFrame, starts: DataFrame, best: Choice, progress: Column
+    scratch: Scratch,
+    edges: DataFrame,
+    starts: DataFrame,
+    choose: Callable[[DataFrame], DataFrame],
+    progress: Column,
 ) -> DataFrame:
     """The ways, extended until the aggregate ``progress`` stays the same."""
     first = stacked([edges, starts.withColumn("length", F.lit(0))])
-    ways = scratch.stage(_best_ways(first, best), progress=progress)
+    ways = scratch.stage(choose(first), progress=progress)
     while True:
         before = ways.metrics["progress"]
-        ways = scratch.stage(_best_ways(_extended(ways.rows), best), progress=progress)
+        ways = scratch.stage(choose(_extended(ways.rows)), progress=progress)
         if ways.metrics["progress"] == before:
             return ways.rows
 
 
-def _best_ways(ways: DataFrame, best: Choice) -> DataFrame:
+def _shortest(ways: DataFrame) -> DataFrame:
+    """A way from a node to itself shortens nothing, and would keep others from passing through."""
+    return _best_ways(ways.where(~F.col("via").eqNullSafe(F.col("node"))), F.min)
+
+
+def _longest(ways: DataFrame) -> DataFrame:
+    return _best_ways(ways, F.max)
+
+
+def _best_ways(ways: DataFrame, best: Callable[[Column], Column]) -> DataFrame:
     chosen = ways.groupBy("node", "via").agg(best(F.struct("length", "origin")).alias("best"))
     return chosen.select("node", "via", "best.*")
 
@@ -72,10 +87,11 @@ def _extended(ways: DataFrame) -> DataFrame:
     waiting = F.expr("struct(node AS via, 0 AS length, NULL AS origin)")
     onward = F.when(F.count("via") > 1, waiting).otherwise(F.max(F.when(~complete, way)))
     leads = ways.groupBy("node").agg(F.array(F.max(F.when(complete, way)), onward))
+    total = F.least(F.col("length") + F.col("lead.length"), F.lit(_ENDLESS))
     longer = (
         lookup(ways, leads.toDF("via", "leads"), "via", "inner")
         .select("node", "length", F.explode("leads").alias("lead"))
         .where(F.col("lead").isNotNull())
-        .selectExpr("node", "lead.via", "length + lead.length AS length", "lead.origin")
+        .select("node", "lead.via", total.alias("length"), "lead.origin")
     )
     return ways.where(complete).unionByName(longer)

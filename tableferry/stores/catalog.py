@@ -131,18 +131,21 @@ class CatalogTable(Table):
             pairs = (f"{text_literal(k)} = {text_literal(v)}" for k, v in properties.items())
             self.spark.sql(f"ALTER TABLE {self._sql_name} SET TBLPROPERTIES ({', '.join(pairs)})")
 
-    def conform(self, rows: DataFrame) -> DataFrame:
+    def conform(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Give ``rows`` the table's columns and types, matching by name.
 
-        A column that they lack gets its default value, or null.
+        A column that they lack gets its default value, or null. Columns that the table lacks are
+        refused, but for those to ``keep``.
         """
-        given = match_columns(rows.columns, self.schema.names, f"the table {self.name}")
+        offered = (name for name in rows.columns if name not in keep)
+        given = match_columns(offered, self.schema.names, f"the table {self.name}")
         match_columns(self._definition.partition_columns, rows.columns, "the source")
         for field in self.schema:
             if field.name not in given and (default := field.metadata.get("CURRENT_DEFAULT")):
                 rows = rows.withColumn(field.name, F.expr(default))
+        wanted = T.StructType([*self.schema, *(rows.schema[name] for name in keep)])
         try:
-            return rows.to(self.schema.toNullable())
+            return rows.to(wanted.toNullable())
         except AnalysisException as error:
             raise SchemaMismatch(f"the rows do not fit {self.name}: {error}") from error
 

@@ -79,6 +79,8 @@ class SqliteDatabase(Database):
     def _connect(self, *, atomic: bool) -> Iterator[Statements]:
         try:
             with _opened(self.path) as handle, handle:
+                # Views and foreign keys would otherwise follow a replaced table as it is retired.
+                handle.execute("PRAGMA legacy_alter_table = ON")
                 if atomic:
                     handle.execute("BEGIN IMMEDIATE")
                 yield _SqliteStatements(handle)

@@ -170,3 +170,11 @@ def test_refresh_by_date_covers_the_whole_day(sqlite, frame, day):
     table.write(frame(schema, *zip([before, following, *of_the_day])))
     assert table.refresh(frame(schema), Scope(str(day), "sold")) == 0
     assert bag(table.read()) == bag([(before,), (following,)])
+
+
+def test_a_view_outlasts_the_replacement_of_its_table(sqlite, frame):
+    sqlite.table("orders").write(frame("id int", (1,)))
+    with sqlite.statements() as sql:
+        sql.execute("CREATE VIEW shown AS SELECT id FROM orders")
+    sqlite.table("orders").write(frame("id int", (2,)), "replace")
+    assert bag(sqlite.table("shown").read()) == bag([(2,)])

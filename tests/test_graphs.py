@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from tableferry.loads.migrate import with_ancestors
+from tableferry.operators.paths import longest_paths, shortest_paths
 from tableferry.plans import dependencies
 from tableferry.scratch import Scratch
 from tests.support import bag
@@ -90,6 +91,17 @@ def test_a_long_chain_takes_few_passes(frame, monkeypatch):
     assert len(passes) < 40
 
 
+def test_lengths_do_not_overflow_around_a_cycle(frame):
+    chain = [(n, n + 1, 1) for n in range(9)]
+    cycle = [(10 + n, 10 + (n + 1) % 3, 400_000_000) for n in range(3)]
+    edges = frame("via int, node int, length int", *chain, *cycle)
+    starts = frame("node int, origin int", (0, 0), (10, 10))
+    along = [(n, n) for n in range(10)]
+    around = [(10 + n, 400_000_000 * n) for n in range(3)]
+    assert bag(shortest_paths(edges, starts).drop("origin")) == bag(along + around)
+    assert bag(longest_paths(edges, starts)) == bag(along + [(node, None) for node, _ in around])
+
+
 def test_independent_groups(frame, jobs):
     fed_by, group = feeders(jobs), {job: job for job, _, _ in jobs}
     for job, _, target in jobs:

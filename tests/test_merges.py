@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,6 +63,13 @@ def test_upsert_rewrites_only_partitions_that_change(catalog, frame):
     assert data_files(table, ["quiet"]) == quiet
 
 
+def test_upsert_takes_rows_with_other_types_and_letter_case(catalog, frame):
+    table, later = catalog.table("rows", partition_by=["Day"]), datetime(2025, 4, 21, 10)
+    table.write(frame("Id bigint, Version int, Day date", (1, 1, date(2025, 4, 20))))
+    upsert(table, frame("id int, version int, day timestamp_ntz", (1, 2, later)), ["id"], "version")
+    assert bag(table.read()) == bag([(1, 2, later.date())])
+
+
 def test_only_the_last_change_of_a_key_counts(catalog, frame):
     table = catalog.table("rows")
     snapshot = ((n, "old", None) for n in range(3))

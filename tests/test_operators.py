@@ -55,6 +55,12 @@ def test_blocked_windows_equal_plain_ones(frame, draw, key, blocks):
     assert bag(blocked.running_total("total", F.col("v")).rows) == bag(expected)
 
 
+def test_a_running_total_is_carried_through_blocks_of_nulls(frame):
+    rows = frame("t int, v int", (0, 5), *((t, None) for t in range(1, 8)))
+    totals = OrderedRows.of(rows, [], ["t"], blocks=4).running_total("total", F.col("v"))
+    assert bag(totals.rows.select("total")) == bag([(5,)] * 8)
+
+
 @pytest.mark.parametrize("blocks", [None, 9])
 def test_state_history(frame, draw, blocks):
     snapshot = [(1, "a"), (2, None), (9, "a")]

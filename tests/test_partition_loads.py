@@ -61,6 +61,17 @@ def test_the_mark_advances_only_after_a_successful_load(catalog, table, frame):
     assert refresh_arrivals(table, source, "arrived", marks, first_mark=mark) == [None]
 
 
+@pytest.mark.parametrize("kind", ["timestamp", "date"])
+def test_the_mark_skips_no_arrival_of_another_type(spark, catalog, table, kind):
+    def arrival(time, partition):
+        return spark.sql(f"SELECT CAST('2025-04-20 {time}' AS {kind}) AS at, '{partition}' AS p")
+
+    first, marks = arrival("10:00", "a"), LoadMarks(catalog.table("marks"))
+    table.create_if_missing(first.schema)
+    refresh_arrivals(table, first, "at", marks)
+    assert "b" in refresh_arrivals(table, first.union(arrival("10:01", "b")), "at", marks)
+
+
 def test_repair_sees_differences_that_counts_and_sums_hide(table, frame):
     table.write(frame(SCHEMA, (1, "same"), (1, "swapped"), (3, "swapped"), (1, "gone"), (1, None)))
     source = frame(SCHEMA, (1, "same"), *[(2, "swapped")] * 2, (1, "new"), *[(1, None)] * 3)
