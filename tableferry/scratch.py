@@ -18,18 +18,21 @@ from pyspark.sql import functions as F
 
 from tableferry.errors import InvalidArgument
 from tableferry.session import runs_in_one_process
+from tableferry.settings import prompt_shuffle_cleanup
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    """The folder named by ``spark.checkpoint.dir``. The session itself is left as it is.
+
+    Only a session that runs on one machine may leave it unset, and gets that machine's own folder
+    for temporary files.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not runs_in_one_process(spark):
         raise InvalidArgument("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tableferry-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def qualified_path(spark: SparkSession, path: str) -> str:
@@ -87,10 +90,14 @@ class Scratch:
         self._files.cancelDeleteOnExit(self._path)
 
     def stage(self, rows: DataFrame, **metrics: Column) -> Staged:
-        """Evaluate ``rows`` into a new subfolder, cutting their lineage."""
+        """Evaluate ``rows`` into a new subfolder, cutting their lineage.
+
+        Nothing needs their shuffle files after that, so the executors' disks are freed at once.
+        """
         path = f"{self.folder}/{uuid.uuid4().hex}"
         observed, observation = counted(rows, **metrics)
-        observed.write.parquet(path)
+        with prompt_shuffle_cleanup(rows.sparkSession):
+            observed.write.parquet(path)
         return Staged(self._spark.read.schema(rows.schema).parquet(path), path, observation.get)
 
 

@@ -27,6 +27,7 @@ from tableferry.functions.times import day_of
 from tableferry.names import column, match_columns, quoted
 from tableferry.scratch import Scratch, counted
 from tableferry.session import uses_hive
+from tableferry.settings import dynamic_partitions
 from tableferry.stores.base import DAY_TOKEN, Batching, Scope, Store, Table
 from tableferry.stores.metastore import (
     NAMING_TYPES,
@@ -40,7 +41,6 @@ from tableferry.stores.metastore import (
     partition_text,
     text_literal,
 )
-from tableferry.stores.settings import dynamic_partitions
 
 _current_database = threading.Lock()
 
