@@ -5,7 +5,8 @@ seen as its MinHash tokens. Each node of a tree selects a few token positions at
 child for every token that its sets show there. A node selects 1/threshold positions on average, so
 two sets at the threshold expect to meet again in one child, while unlike sets soon part. Branching
 stops at nodes that are small, which are compared exhaustively, and at nodes so dense that it
-would only multiply them. Independent trees are repeated until the wanted recall is reached.
+would only multiply them, which become candidates as a whole. Independent trees are repeated until
+the wanted recall is reached.
 
 All trees grow together, one level per Spark pass, and no task ever holds more than a small node.
 """
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tableferry.frames import stacked
 from tableferry.llm.batches import map_groups
-from tableferry.llm.ragged import bytes_of, run_bounds, spread, sums
+from tableferry.llm.ragged import bytes_of, run_bounds, spread
 from tableferry.llm.words import mix
 from tableferry.operators.keys import lookup
 from tableferry.scratch import Scratch
@@ -33,8 +34,8 @@ TOKENS = 128
 # The recall holds for pairs whose nodes are small by this depth. The first level parts unrelated
 # sets by 32-bit tokens and each further one 256 ways, which is enough for any corpus.
 _DESIGN_DEPTH = 4
-# A node is dense if its sets' mean similarity is at least this share of the threshold.
-_DENSE_SHARE = 0.9
+# About this many sets of a large node tell whether it is dense.
+_DENSITY_SAMPLE = 48
 
 
 @dataclass(frozen=True)
@@ -54,8 +55,8 @@ class ChosenPath:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and self.leaf_size >= 8):
-            raise ValueError(f"threshold and recall are shares, and leaves hold 8 or more: {self}")
+        if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and self.leaf_size >= 2):
+            raise ValueError(f"threshold and recall are shares, and leaves hold 2 or more: {self}")
 
     @property
     def trees(self) -> int:
@@ -75,53 +76,60 @@ class ChosenPath:
         return sum(below <= (1 - self.recall) / 2 for below in accumulate(chances))
 
     def first_nodes(self, tokens: np.ndarray) -> np.ndarray:
-        """For each row of tokens, the children of all the roots that it goes to."""
-        roots = np.random.default_rng([self.seed, 1]).integers(2**63, size=self.trees)
-        _, branches = self._branches(roots)
-        return mix(branches + tokens[:, branches % TOKENS]).view(np.int64)
+        """For each row of tokens, the children of all the roots that it goes to.
+
+        The roots select different positions, as a second tree would find nothing new at one.
+        """
+        random = np.random.default_rng([self.seed, 1])
+        positions = random.permutation(TOKENS)[: math.ceil(self.trees / self.threshold)]
+        branches = random.integers(2**63, size=len(positions), dtype=np.uint64)
+        return mix(branches + tokens[:, positions]).view(np.int64)
 
     def next_nodes(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        """The children that sets go to from their ``node``."""
-        row, branches = self._branches(batch["node"].to_numpy())
+        """The children that sets go to from their ``node``, whose id is its source of chance."""
+        draws = mix(batch["node"].to_numpy())
+        row, branch = spread((1 / self.threshold + draws / 2.0**64).astype(np.int64))
+        branches = mix(draws[row] + branch.astype(np.uint64))
         children = mix(branches + _signatures(batch)[row, branches % TOKENS]).view(np.int64)
         return pa.record_batch({"node": children, "doc_id": batch["doc_id"].take(row)})
 
-    def compare(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        """Compare all signatures within each ``node``, and cluster those of plausible pairs.
+    def dense_nodes(self, samples: pa.RecordBatch) -> pa.RecordBatch:
+        """The nodes whose sampled sets have a mean similarity of threshold² or more.
 
-        Returns the sets that are not alone, each with the least id of its cluster as ``anchor``,
-        and with whether its node is ``dense``. All nodes are compared at once, by holding every
-        row against the one that lies a growing gap after it.
+        If two sets agree with the chance s, a branch keeps about √s of a node together. From that
+        similarity on, its 1/threshold branches thus hold as many rows in large nodes as it did.
         """
-        signatures, ids, needed = _signatures(batch), batch["doc_id"].to_numpy(), self.min_agreement
-        bounds = run_bounds(batch["node"].to_numpy())
-        node, place = spread(np.diff(bounds))
-        following = np.diff(bounds)[node] - place - 1
+        signatures, nodes = _signatures(samples), samples["node"].to_numpy()
+
+        def is_dense(own: np.ndarray) -> bool:
+            agreement = (own[:, None] == own).sum() / TOKENS - len(own)
+            return len(own) > 1 and agreement >= self.threshold**2 * len(own) * (len(own) - 1)
 
-        def agreement(rows: np.ndarray, gap: int) -> np.ndarray:
-            equal = signatures.take(rows, axis=0) == signatures.take(rows + gap, axis=0)
-            return equal.view(np.uint8).sum(axis=1, dtype=np.uint8)
+        dense = [nodes[a] for a, b in pairwise(run_bounds(nodes)) if is_dense(signatures[a:b])]
+        return pa.record_batch({"node": pa.array(dense, pa.int64())})
 
+    def compare(self, leaves: pa.RecordBatch) -> pa.RecordBatch:
+        """Compare all signatures within each ``node``, and cluster those of plausible pairs.
+
+        Returns the sets that are not alone, each with the least id of its cluster as ``anchor``.
+        All nodes are compared at once, by holding every row against the one that lies a growing
+        gap after it.
+        """
+        signatures, ids = _signatures(leaves), leaves["doc_id"].to_numpy()
+        sizes, needed = np.diff(run_bounds(leaves["node"].to_numpy())), self.min_agreement
+        node, place = spread(sizes)
+        following = sizes[node] - place - 1
         cluster, rows = np.arange(len(ids)), np.flatnonzero(following)
-        likeness = np.bincount(node[rows], agreement(rows, 1), len(bounds) - 1) / TOKENS
-        for gap in range(1, following.max() + 1):
+        for gap in range(1, sizes.max()):
             rows = rows[following[rows] >= gap]
             apart = rows[cluster[rows] != cluster[rows + gap]]
-            plausible = apart[agreement(apart, gap) >= needed]
+            equal = signatures.take(apart, axis=0) == signatures.take(apart + gap, axis=0)
+            plausible = apart[equal.view(np.uint8).sum(axis=1, dtype=np.uint8) >= needed]
             _unite(cluster, plausible, plausible + gap)
-        is_one_cluster = sums(cluster != bounds[node], bounds, np.int64) == 0
-        is_alike = likeness >= _DENSE_SHARE * self.threshold * (np.diff(bounds) - 1)
         least = ids.copy()
         np.minimum.at(least, cluster, ids)
-        columns = {name: batch[name] for name in ("node", "size", "doc_id")}
-        columns |= {"anchor": least[cluster], "dense": (is_one_cluster & is_alike)[node]}
-        return pa.record_batch(columns).filter(np.bincount(cluster)[cluster] > 1)
-
-    def _branches(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each branch of the nodes: its node's row, and a random number that is its own."""
-        draws = mix(nodes)
-        row, branch = spread((1 / self.threshold + draws / 2.0**64).astype(np.int64))
-        return row, mix(draws[row] + branch.astype(np.uint64))
+        clustered = pa.record_batch({"anchor": least[cluster], "doc_id": ids})
+        return clustered.filter(np.bincount(cluster)[cluster] > 1)
 
 
 def candidate_groups(sets: DataFrame, search: ChosenPath, scratch: Scratch) -> DataFrame:
@@ -133,30 +141,31 @@ def candidate_groups(sets: DataFrame, search: ChosenPath, scratch: Scratch) -> D
     """
     signatures = sets.select("doc_id", "signature")
     members = sets.select(F.explode("nodes").alias("node"), "doc_id")
-    is_small = F.col("size") <= search.leaf_size
-    # All of a small node, and of a large one a leaf's worth to tell whether it is dense.
-    is_compared = F.xxhash64("node", "doc_id") % F.ceil(F.col("size") / search.leaf_size) == 0
-    schema = "node bigint, size bigint, doc_id bigint, anchor bigint, dense boolean"
-    groups = []
+    is_large = F.col("size") > search.leaf_size
+    is_sampled = F.xxhash64("node", "doc_id") % F.ceil(F.col("size") / _DENSITY_SAMPLE) == 0
+    leaves, groups = [], []
     while True:
         nodes = members.groupBy("node").agg(
-            F.count(F.lit(1)).alias("size"), F.min("doc_id").alias("anchor")
+            F.count(F.lit(1)).alias("size"),
+            F.min("doc_id").alias("anchor"),
+            F.max("doc_id").alias("last"),
         )
-        shared = lookup(members, nodes.where(F.col("size") > 1), "node", "inner")
-        level = scratch.stage(shared.join(signatures, "doc_id"), large=F.count_if(~is_small))
-        compared = map_groups(level.rows.where(is_compared), "node", search.compare, schema)
+        shared = nodes.where(F.col("anchor") < F.col("last")).drop("last")
+        placed = lookup(members, shared, "node", "inner").join(signatures, "doc_id")
+        level = scratch.stage(placed, large=F.count_if(is_large))
+        leaves.append(level.rows.where(~is_large).select("node", "doc_id", "signature"))
         if not level.metrics["large"]:
-            parts = (part.select("anchor", "doc_id") for part in [*groups, compared])
-            return stacked(parts).distinct()
-        compared = scratch.stage(compared).rows
-        dense = compared.where(~is_small & F.col("dense") & (F.col("doc_id") == F.col("anchor")))
-        large = lookup(level.rows.where(~is_small), dense.select("node", "dense"), "node")
-        groups += [compared.where(is_small), large.where("dense")]
-        members = scratch.stage(
-            large.where(F.col("dense").isNull()).mapInArrow(
-                lambda batches: map(search.next_nodes, batches), "node bigint, doc_id bigint"
-            )
-        ).rows
+            break
+        large = level.rows.where(is_large)
+        dense = map_groups(large.where(is_sampled), "node", search.dense_nodes, "node bigint")
+        dense = scratch.stage(dense).rows
+        groups.append(large.join(dense, "node", "left_semi").select("anchor", "doc_id"))
+        members = large.join(dense, "node", "left_anti").mapInArrow(
+            lambda batches: map(search.next_nodes, batches), "node bigint, doc_id bigint"
+        )
+        members = scratch.stage(members).rows
+    clusters = map_groups(stacked(leaves), "node", search.compare, "anchor bigint, doc_id bigint")
+    return stacked([clusters, *groups]).distinct()
 
 
 def signatures_of(tokens: np.ndarray) -> np.ndarray:
