@@ -63,8 +63,11 @@ def near_duplicate_classes(
         weights = sets.select("doc_id", weight.alias("weight"))
         members = candidate_groups(sets, search, scratch).join(weights, "doc_id")
         members = members.withColumnsRenamed({"anchor": "group", "doc_id": "id"})
-        confirmation = _Confirmation(texts, shingler, block_shingles, scratch)
-        components = confirmation.components(scratch.stage(members).rows, copies)
+        members = scratch.stage(members).rows
+        # The corpus is read a second time here, and never again.
+        wanted = texts.join(members, F.col("doc_id") == F.col("id"), "left_semi").distinct()
+        confirmation = _Confirmation(scratch.stage(wanted).rows, shingler, block_shingles, scratch)
+        components = confirmation.components(members, copies)
         return materialize(
             sketches.join(components.toDF("doc_id", "component"), "doc_id", "left").select(
                 "doc_id",
@@ -170,8 +173,8 @@ class _Confirmation:
         return connected_components(components.union(self._links(outsiders.rows, members)))
 
     def _links(self, probes: DataFrame, members: DataFrame) -> DataFrame:
-        placed = tiles(probes, members, self.block, self.block).withColumnRenamed("id", "doc_id")
-        sent = self.texts.join(placed, "doc_id").select("tile", "doc_id", "text").distinct()
+        placed = tiles(probes, members, self.block, self.block)
+        sent = self.texts.join(placed.selectExpr("tile", "id AS doc_id").distinct(), "doc_id")
         return map_groups(sent, "tile", self.shingler.link, "doc_id bigint, first bigint")
 
 
