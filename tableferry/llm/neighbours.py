@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tableferry.errors import InvalidArgument
 from tableferry.llm.batches import map_groups, tiles
 from tableferry.llm.forest import Forest
-from tableferry.llm.ragged import binary_rows, run_bounds, spread
+from tableferry.llm.ragged import binary_rows, run_bounds
 from tableferry.scratch import materialize
 
 # Matrix products only shortlist. They may be off by far less than this, depending on the position.

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tableferry.errors import InvalidArgument
 from tableferry.llm.batches import SLICE_BYTES, id_and_text, map_texts
@@ -118,21 +119,22 @@ def pack(pieces: DataFrame, capacity: int, pool_size: int = 20_000) -> DataFrame
         current, packer = None, None
         for batch in batches:
             places = np.empty((len(batch), 2), np.int64)
-            own_pools = batch["sequence_id"].to_numpy()
+            own_pools = batch["pool"].to_numpy()
             for row, (pool, length) in enumerate(zip(own_pools, batch["length"].to_pylist())):
                 if pool != current:
                     current, packer = pool, SumOfSquares(capacity)
                 places[row] = packer.place(length)
-            placed = [pa.array(places[:, 0] * pools + own_pools), pa.array(places[:, 1])]
-            yield pa.record_batch([*batch.columns[:-2], *placed], batch.schema.names)
+            ids, offsets = places[:, 0] * pools + own_pools, places[:, 1]
+            yield pa.record_batch({"piece": batch["piece"], "sequence_id": ids, "offset": offsets})
 
-    # A pool has the sequence ids that leave its number as remainder; pieces start in its first.
     pool = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(pools))
-    pooled = staged.rows.withColumns({"sequence_id": pool, "offset": F.lit(0).cast("bigint")})
+    schema = T.StructType().add("piece", staged.rows.schema.toNullable())
     return (
-        pooled.repartition(pools, "sequence_id")
-        .sortWithinPartitions("sequence_id", F.desc("length"), "doc_id", "piece")
-        .mapInArrow(place, pooled.schema.toNullable())
+        staged.rows.select(pool.alias("pool"), "length", F.struct("*").alias("piece"))
+        .repartition(pools, "pool")
+        .sortWithinPartitions("pool", F.desc("length"), "piece.doc_id", "piece.piece")
+        .mapInArrow(place, schema.add("sequence_id", "long").add("offset", "long"))
+        .select("piece.*", "sequence_id", "offset")
     )
 
 

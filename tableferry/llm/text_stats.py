@@ -7,8 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.llm.words import WORD
-
+# A word is a run of anything but ASCII white space.
+_WORD = r"[^\x20\x09-\x0D]+"
 _GRAM_WORDS = 3
 _NOISY_WORD_END = r"\p{Punct}(?<![^\s\p{Punct}].)(?!\S)"
 
@@ -42,7 +42,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "doc_id",
         text.alias("text"),
         words_of(text).alias("words"),
-        F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)).alias("lines"),
         F.regexp_replace(text, r"[a-z\s]+", "").alias("unusual"),
     )
     ended = F.filter("lines", lambda line: F.right(line, F.lit(8)).rlike(r"[.!?。]\p{P}?\s*\z"))

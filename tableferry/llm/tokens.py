@@ -90,8 +90,8 @@ class Encoder:
 def _plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts cut into words, and the bounds of the texts among them.
 
-    So that fewer words differ, a first capital is lowered, and a period or comma after a letter
-    begins a word of its own.
+    So that fewer words differ, a period or comma after a letter begins a word of its own, and a
+    first capital is lowered, unless an accent may follow that would then combine differently.
     """
     data, text_bounds = bytes_of(texts)
     space = is_space(data)
@@ -101,6 +101,7 @@ def _plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut[1:-1] = (space[:-1] & ~space[1:]) | (letter[:-1] & stop[1:])
     is_cut[text_bounds] = True
     first_capital = is_cut[:-1] & (data >= ord("A")) & (data <= ord("Z"))
+    first_capital[:-1] &= data[1:] < 0x80
     cuts = np.flatnonzero(is_cut)
     words = binary_column(data + first_capital * np.uint8(32), cuts).view(pa.string())
     return pc.ascii_rtrim_whitespace(words), np.searchsorted(cuts, text_bounds)

@@ -9,9 +9,6 @@ import pyarrow as pa
 
 from tableferry.llm.ragged import bounds_of, bytes_of, spread, sums
 
-# A word is a run of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
-
 # The increment and the two multipliers of the SplitMix64 generator. All are odd.
 GOLDEN, FIRST_MIXER, SECOND_MIXER = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
@@ -46,7 +43,7 @@ def rabin_karp(
 
 
 def is_space(data: np.ndarray) -> np.ndarray:
-    """Which bytes part words."""
+    """Which bytes part words: those of ASCII white space."""
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
 
 
