@@ -3,6 +3,10 @@
 ``from_json`` does the parsing. On its own it would hide whether a value was quoted, pass decimals
 through floating point and overlook text after the object. So strings and numbers are first marked
 by one regular expression, and the payload is followed by a closing item that it cannot imitate.
+
+No payload is too large. Two of the parser's limits have no option: the length of a key, and the
+depth of a value that it returns. A long payload that it refuses therefore gets a second reading,
+with its keys turned into values and its nested values emptied once they are known to be valid.
 """
 
 from __future__ import annotations
@@ -24,11 +28,19 @@ _MARK = "|"
 _STRING_OR_NUMBER = rf'(?s)"((?:[^"\\]++|\\.)*+)"?|({_NUMBER})(?!\s*+:)'
 _MARKED = f'"$2{_MARK}$1"'
 
-_ENVELOPE = "items array<map<string, string>>, corrupt string"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# The member "a": 1 becomes "key": "a", "value": 1.
+_NEXT_KEY = rf'(?s)\G((?:[^"]++|{_STRING}(?!\s*+:))*+)({_STRING})'
+_KEY_AS_VALUE = '$1"key":$2,"value"'
+_BRACKET_OR_STRETCH = rf'(?s)[\[\]{{}}]|(?:[^"\[\]{{}}]++|{_STRING})++'
+# Nothing shorter can be nested a thousand levels deep.
+_SAFE_LENGTH = 2_000
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
+    **dict.fromkeys(("maxNestingDepth", "maxStringLen"), str(2**31 - 1)),
 }
 
 # Below half a unit of the finest decimal scale, whatever the exponent says.
@@ -42,14 +54,51 @@ def members(payload: Column) -> Column:
     :func:`value_of`.
     """
     marked = F.regexp_replace(payload, _STRING_OR_NUMBER, _MARKED)
-    wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":null}]}'))
+    second_reading = let(F.regexp_replace(marked, _NEXT_KEY, _KEY_AS_VALUE), _paired_entries)
+    return F.coalesce(_entries(marked), F.when(F.length(payload) > _SAFE_LENGTH, second_reading))
+
+
+def _parsed(marked: Column, item_type: str) -> Column:
+    """The object as a map or a struct; null unless it is valid and nothing follows it."""
+    wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":""}]}'))
 
     def unwrap(parsed: Column) -> Column:
         items = parsed["items"]
-        closed = F.map_contains_key(F.get(items, 1), "end")
-        return F.when(parsed["corrupt"].isNull() & closed, F.map_entries(F.get(items, 0)))
+        closed = F.get(items, 1)["end"].isNotNull()
+        return F.when(parsed["corrupt"].isNull() & closed, F.get(items, 0))
+
+    return let(F.from_json(wrapped, f"items array<{item_type}>, corrupt string", _STRICT), unwrap)
+
+
+def _entries(marked: Column) -> Column:
+    return F.map_entries(_parsed(marked, "map<string, string>"))
+
+
+def _paired_entries(keys_as_values: Column) -> Column:
+    """The members of an object whose keys were turned into values."""
+
+    def paired(values: Column) -> Column:
+        keys = F.filter(values, lambda _, at: at % 2 == 0)
+        return F.transform(
+            keys, lambda key, at: F.struct(key.alias("key"), values[2 * at + 1].alias("value"))
+        )
+
+    # A struct without the object's keys makes the parser check every value and return none.
+    is_valid = _parsed(keys_as_values, "struct<end: string>").isNotNull()
+    return F.when(is_valid, let(_entries(_emptied(keys_as_values))["value"], paired))
+
+
+def _emptied(valid: Column) -> Column:
+    """An object without anything inside its nested values."""
+
+    def step(state: Column, token: Column) -> Column:
+        depth = state["depth"] + token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")
+        is_kept = F.least(depth, state["depth"]) <= 1
+        text = F.when(is_kept, F.concat(state["text"], token)).otherwise(state["text"])
+        return F.struct(depth.alias("depth"), text.alias("text"))
 
-    return let(F.from_json(wrapped, _ENVELOPE, _STRICT), unwrap)
+    tokens = F.regexp_extract_all(valid, F.lit(_BRACKET_OR_STRETCH), 0)
+    return F.aggregate(tokens, F.expr("struct(0 AS depth, '' AS text)"), step)["text"]
 
 
 def key_of(entry: Column) -> Column:

@@ -17,8 +17,8 @@ def apply_schema(
     """Keep the declared columns, converted to the declared types.
 
     Without a schema the source keeps its own. A declared column that the source lacks is refused.
-    A value that does not fit becomes null and never fails the read; text is converted by the
-    strict rules of :func:`~tableferry.functions.text.parse_as`.
+    A value that does not fit, such as a fraction for an integer, becomes null and never fails the
+    read. Text is converted by the strict rules of :func:`~tableferry.functions.text.parse_as`.
 
     Args:
         misfit_column: name of an added column that counts the row's values that became null.
@@ -30,16 +30,21 @@ def apply_schema(
     converted = [_converted(rows.schema[name], field) for name, field in zip(names, declared)]
     if misfit_column is None:
         return rows.select(*converted)
-    typed = rows.select(*converted, _value_count(names).alias(misfit_column))
-    return typed.withColumn(misfit_column, column(misfit_column) - _value_count(declared.names))
+    typed = rows.select(*converted, value_count(names).alias(misfit_column))
+    return typed.withColumn(misfit_column, column(misfit_column) - value_count(declared.names))
 
 
 def _converted(source: T.StructField, declared: T.StructField) -> Column:
     value = column(source.name)
     if isinstance(source.dataType, T.StringType):
         return parse_as(value, declared.dataType).alias(declared.name)
-    return value.try_cast(declared.dataType).alias(declared.name)
+    converted = value.try_cast(declared.dataType)
+    is_whole = isinstance(declared.dataType, T.IntegralType)
+    if is_whole and isinstance(source.dataType, T.FractionalType):
+        converted = F.when(value % 1 == 0, converted)
+    return converted.alias(declared.name)
 
 
-def _value_count(names: list[str]) -> Column:
+def value_count(names: list[str]) -> Column:
+    """How many of these columns have a value."""
     return sum((column(name).isNotNull().cast("int") for name in names), F.lit(0))

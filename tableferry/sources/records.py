@@ -16,6 +16,7 @@ from tableferry.errors import InvalidArgument, SchemaMismatch
 from tableferry.frames import Schema, as_struct, from_arrow
 from tableferry.functions import json_objects
 from tableferry.names import column
+from tableferry.sources.declared import value_count
 
 UNREADABLE = "unreadable"
 
@@ -24,26 +25,35 @@ _KINDS = ("string", "nested", "boolean", "bigint", "double")
 
 
 def parse_records(
-    rows: DataFrame, schema: Schema, *, payload: str = "payload", keep: Sequence[str] = ()
+    rows: DataFrame,
+    schema: Schema,
+    *,
+    payload: str = "payload",
+    keep: Sequence[str] = (),
+    misfit_column: str | None = None,
 ) -> DataFrame:
     """Read each payload's top-level keys into the declared columns, one row per input row.
 
     Keys match exactly, case included; further keys are ignored, and of a repeated key the last
     counts. A missing key or a value that does not fit gives null. Besides the ``keep`` columns,
     the result has a flag ``unreadable`` for payloads that are no strict JSON object.
+
+    Args:
+        misfit_column: name of an added column that counts the row's values that did not fit.
     """
-    members = F.col(_MEMBERS)
+    members, declared = F.col(_MEMBERS), as_struct(schema)
     values = (
         json_objects.value_as(column(field.name), field.dataType).alias(field.name)
-        for field in as_struct(schema)
+        for field in declared
     )
-    raw = (json_objects.member(members, name).alias(name) for name in as_struct(schema).names)
+    raw = (json_objects.member(members, name).alias(name) for name in declared.names)
     kept = [column(name) for name in keep]
-    return (
-        _with_members(rows, payload)
-        .select(*kept, *raw, members.isNull().alias(UNREADABLE))
-        .select(*kept, *values, UNREADABLE)
-    )
+    given = _with_members(rows, payload).select(*kept, *raw, members.isNull().alias(UNREADABLE))
+    if misfit_column is None:
+        return given.select(*kept, *values, UNREADABLE)
+    present = value_count(declared.names)
+    typed = given.select(*kept, *values, UNREADABLE, present.alias(misfit_column))
+    return typed.withColumn(misfit_column, column(misfit_column) - present)
 
 
 def check_required_keys(
@@ -94,7 +104,11 @@ def infer_columns(
 
 
 def from_records(
-    spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: Schema | None = None
+    spark: SparkSession,
+    records: Iterable[Mapping[str, Any]],
+    schema: Schema | None = None,
+    *,
+    misfit_column: str | None = None,
 ) -> DataFrame:
     """Turn a caller's dictionaries into rows; a missing key gives null.
 
@@ -104,7 +118,8 @@ def from_records(
     records = list(records)
     if schema is not None:
         payloads = pa.table({"payload": pa.array(map(_as_json, records), pa.string())})
-        return parse_records(from_arrow(spark, payloads), schema).drop(UNREADABLE)
+        parsed = parse_records(from_arrow(spark, payloads), schema, misfit_column=misfit_column)
+        return parsed.drop(UNREADABLE)
     keys = dict.fromkeys(key for record in records for key in record)
     if not keys:
         raise InvalidArgument("records without any key need a schema")

@@ -13,10 +13,11 @@ from typing import Any
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.jobs.tables import TABLES, table_path
+from tableferry.jobs.tables import table_path
 from tableferry.stores import Catalog, CatalogTable, Database, Partitions, SqliteDatabase
 
 _DUCKDB_TYPES = {
@@ -29,7 +30,9 @@ _DUCKDB_TYPES = {
 
 def data_folder(scale: str) -> str:
     """One of the folders of sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return str(Path(folder, scale))
 
 
 def bag(rows: DataFrame | Iterable[Iterable[Any]]) -> Counter:
@@ -56,8 +59,8 @@ def table_rows(folder: str, name: str) -> list[tuple]:
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table of a folder."""
     connection = duckdb.connect()
-    for name in TABLES:
-        connection.read_parquet(table_path(folder, name)).create_view(name)
+    for file in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(file)).create_view(file.stem)
     return connection
 
 

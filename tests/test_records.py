@@ -74,6 +74,28 @@ def test_inferred_columns_follow_the_rules(frame, records):
     assert bag(inferred) == bag(json_model.inferred_columns(records))
 
 
+def test_no_valid_payload_is_too_deep_or_too_long(frame):
+    deep, key = '[{"a": ' * 3_000 + '"]}"' + "}]" * 3_000, "k\\\"" * 30_000
+    valid = [f'"x": {deep}', f'"x": "{"s" * 21_000_000}"', f'"{key}" : {{"{key}": 1}}']
+    broken = [f'"x": {deep[1:]}', f'"x": {deep.replace(":", ",", 2_000)}', f'"{key}": 01']
+    payloads = [f'{{"item_id": 1, {more}, "item_id": 3}}' for more in valid + broken]
+    records = frame(SCHEMA, *((n, datetime.min, text) for n, text in enumerate(payloads)))
+    parsed = parse_records(records, "item_id int", keep=["record_id"])
+    assert bag(parsed) == bag((n, 3 if n < 3 else None, n >= 3) for n in range(6))
+    inferred = infer_columns(records, record_id="record_id", received="received_at")
+    assert bag(inferred.select("key_name", "column_type", "present")) == bag(
+        [("item_id", "bigint", 3), ("x", "nested", 2), ('k"' * 30_000, "nested", 1)]
+    )
+
+
+def test_the_second_reading_follows_the_same_rules(frame, records):
+    long_key = '{"' + "k" * 50_001 + '": 0,'
+    payloads = [text.replace("{", long_key, 1) for *_, text in records[::20] if text]
+    parsed = parse_records(frame("payload string", *zip(payloads)), SALES_RECORD)
+    objects = map(json_model.strict_object, payloads)
+    assert bag(parsed) == bag((*json_model.sales_row(o or {}), o is None) for o in objects)
+
+
 def test_unreadable_payloads_are_set_aside(catalog, frame):
     rows = frame("id int, payload string", (1, '{"a.b": 5}'), (2, "{}"), (3, "{"), (4, None))
     target, aside = catalog.table("target"), catalog.table("aside")
