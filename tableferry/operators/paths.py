@@ -7,7 +7,7 @@ doubles: chains and trees of depth n take about log2(n) passes, and no graph tak
 pass for each level. The table never outgrows the edges and the nodes together.
 
 ``edges`` has the columns ``via``, ``node`` and ``length``; every cycle must have a positive length,
-and every path without one a length below a billion.
+and a search fails if a length in its result reaches a billion.
 ``starts`` has ``node`` and a whole number ``origin``.
 """
 
@@ -18,9 +18,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.errors import InvalidArgument
 from tableferry.frames import stacked
 from tableferry.operators.keys import lookup
-from tableferry.scratch import Scratch, materialize
+from tableferry.scratch import Scratch
 
 # Around a cycle, lengths would double until they overflow. No such way ever decides a result.
 _ENDLESS = 1_000_000_000
@@ -36,7 +37,7 @@ def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     sums = (F.sum(F.when(complete, F.col(n).cast("decimal(28,0)"))) for n in ("length", "origin"))
     with Scratch(edges.sparkSession) as scratch:
         ways = _settled(scratch, edges, starts, _shortest, F.struct(F.count_if(complete), *sums))
-        return materialize(ways.where(complete).select("node", "length", "origin"))
+        return _checked(ways.where(complete).select("node", "length", "origin"))
 
 
 def longest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
@@ -46,7 +47,15 @@ def longest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
         # Until only cycles and what lies behind them are left, every pass completes some way.
         ways = _settled(scratch, edges, starts, _longest, open_ways)
         length = F.when(open_ways == 0, F.max("length"))
-        return materialize(ways.groupBy("node").agg(length.alias("length")))
+        return _checked(ways.groupBy("node").agg(length.alias("length")))
+
+
+def _checked(paths: DataFrame) -> DataFrame:
+    """Store a search's result, unless one of its lengths was cut off."""
+    result = Scratch(paths.sparkSession).stage(paths, longest=F.max("length"))
+    if (result.metrics["longest"] or 0) >= _ENDLESS:
+        raise InvalidArgument(f"a path has a length of {_ENDLESS} or more")
+    return result.rows
 
 
 def _settled(

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from tableferry import InvalidArgument
 from tableferry.loads.migrate import with_ancestors
 from tableferry.operators.paths import longest_paths, shortest_paths
 from tableferry.plans import dependencies
@@ -127,3 +128,10 @@ def test_ancestors_through_long_chains_loops_and_dangling_links(frame, chosen):
     found = with_ancestors(rows, "chosen", key="id", parent="parent")
     expected = ((n, parent[n], steps) for n, steps in hops.items())
     assert bag(found.select("id", "parent", "hops")) == bag(expected)
+
+
+@pytest.mark.parametrize("search", [shortest_paths, longest_paths])
+def test_a_length_beyond_the_limit_is_refused_instead_of_cut(frame, search):
+    edges = frame("via int, node int, length int", (1, 2, 600_000_000), (2, 3, 600_000_000))
+    with pytest.raises(InvalidArgument, match="a path has a length"):
+        search(edges, frame("node int, origin int", (1, 1)))
