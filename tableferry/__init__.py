@@ -5,6 +5,7 @@ from tableferry.errors import (
     InvalidArgument,
     LoadError,
     MissingTable,
+    PartialLoad,
     SchemaMismatch,
     StatementFailed,
     TableExists,
@@ -14,7 +15,7 @@ from tableferry.loads.imports import refresh, run_import
 from tableferry.loads.migrate import migrate, migrate_tables, read_query, write_table
 from tableferry.loads.outcomes import Outcome
 from tableferry.session import build_session, local_session
-from tableferry.stores import Batching, CatalogTable, SaveMode, Scope, open_store
+from tableferry.stores import Batching, CatalogTable, RangedTable, SaveMode, Scope, open_store
 
 __all__ = [
     "Batching",
@@ -25,6 +26,8 @@ __all__ = [
     "LoadError",
     "MissingTable",
     "Outcome",
+    "PartialLoad",
+    "RangedTable",
     "SaveMode",
     "SchemaMismatch",
     "Scope",

@@ -58,6 +58,7 @@ def _parser() -> argparse.ArgumentParser:
     origin.add_argument("--split-by", metavar="COLUMN", help="read its ranges in parallel")
     origin.add_argument("--spread-by", metavar="COLUMN", help="divides very frequent keys")
     origin.add_argument("--direct", action="store_true", help="fill an empty table without staging")
+    origin.add_argument("--insert-only", action="store_true", help="append without other rights")
     destination.add_argument("--to", metavar="NAME", help="default: the catalog")
     report.add_argument("--output", metavar="FOLDER", help="write all rows there, as Parquet")
 

@@ -46,7 +46,11 @@ class Call:
         """How databases are to be read and written."""
         arguments = self.arguments
         return Batching(
-            arguments.batch_rows, arguments.split_by, arguments.spread_by, direct=arguments.direct
+            arguments.batch_rows,
+            arguments.split_by,
+            arguments.spread_by,
+            direct=arguments.direct,
+            insert_only=arguments.insert_only,
         )
 
     def store(self, name: str | None) -> Store:

@@ -80,6 +80,11 @@ class Connection:
             raise InvalidArgument(f"the {self.dialect.name} connection lacks {', '.join(lacking)}")
         return template.format_map(pieces)
 
+    @property
+    def names_server(self) -> bool:
+        """Whether a host or a port was given."""
+        return bool(self.host or self.port)
+
     @property
     def credentials(self) -> dict[str, str]:
         """``user`` and ``password``, as far as they are set."""

@@ -53,6 +53,9 @@ class Dialect:
         clone: statement that creates an empty ``{new}`` with the ``{columns}`` of ``{table}``.
             Without one, a staging table gets the types of the rows instead of the target's.
         count: the function that counts beyond 32 bits.
+        numbering: query that gives each ``{key}`` of ``{relation}`` as ``k``, with its place ``n``
+            in ascending order.
+        jdbc_escapes: whether the JDBC library translates escapes such as ``{d '2025-04-20'}``.
         types: column types that differ from standard SQL, by Spark's ``typeName``.
         max_precision: the most digits that a decimal column can have.
         keeps_wall_clock: whether Spark passes zone-less timestamps to and from this type unchanged.
@@ -71,6 +74,8 @@ class Dialect:
     rename: str = "ALTER TABLE {table} RENAME TO {bare}"
     clone: str | None = "CREATE TABLE {new} AS SELECT {columns} FROM {table} WHERE 1 = 0"
     count: str = "COUNT"
+    numbering: str = "SELECT {key} k, ROW_NUMBER() OVER (ORDER BY {key}) n FROM {relation}"
+    jdbc_escapes: bool = True
     types: Mapping[str, str] = field(default_factory=dict)
     max_precision: int = 38
     keeps_wall_clock: bool = False
@@ -86,7 +91,8 @@ class Dialect:
         """The type of a new column that keeps the values of ``data_type`` as they are.
 
         Spark's own choices would drop the microseconds in MySQL and SQL Server, and in Oracle
-        round doubles to four places and refuse text beyond 255 bytes.
+        round doubles to four places and refuse text beyond 255 bytes. A decimal gets at most
+        ``max_precision`` digits; a load refuses any value that needs more.
         """
         name = self.type_name(data_type.typeName())
         if isinstance(data_type, T.DecimalType):
@@ -161,6 +167,16 @@ HIVE = Dialect(
     default_host="localhost",
     default_port=10000,
 )
+HIVE_SERVER = replace(
+    HIVE,
+    address=(
+        "jdbc:hive2://{server}/{database}"
+        "?hive.support.quoted.identifiers=standard;hive.resultset.use.unique.column.names=false"
+    ),
+    kind=StoreKind.JDBC,
+    jdbc_class="org.apache.hive.jdbc.HiveDriver",
+    jdbc_escapes=False,
+)
 # In double quotes, SQLite would take an unknown column for text.
 SQLITE = Dialect("sqlite", "sqlite:///{database}", StoreKind.SQLITE, quote="`")
 WAREHOUSE = Dialect("warehouse", "{host}:{load_port}", StoreKind.WAREHOUSE)
@@ -173,6 +189,7 @@ EMBEDDED_DERBY = Dialect(
     upper_case=True,
     rename="RENAME TABLE {table} TO {bare}",
     clone=None,
+    numbering="SELECT k, ROW_NUMBER() OVER () n FROM (SELECT {key} k FROM {relation} ORDER BY 1) o",
     max_precision=31,
 )
 

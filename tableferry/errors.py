@@ -27,3 +27,7 @@ class StatementFailed(LoadError):
 
 class VerificationFailed(LoadError):
     """What was stored is not what was sent, so the load was not completed."""
+
+
+class PartialLoad(LoadError):
+    """A load that cannot be taken back went wrong, and some of its rows may have stayed."""

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
+from tableferry.errors import SchemaMismatch
+
 Schema = T.StructType | str
 
 
@@ -22,7 +24,7 @@ def as_struct(schema: Schema) -> T.StructType:
 
 def from_arrow(spark: SparkSession, table: pa.Table) -> DataFrame:
     """An Arrow table's rows; timestamps without a zone stay without one."""
-    table = pa.table(list(map(_readable, table.columns)), table.column_names)
+    table = pa.table(list(map(_readable, table.column_names, table.columns)), table.column_names)
     return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
 
 
@@ -43,13 +45,24 @@ def labelled(label: str, **parts: DataFrame) -> DataFrame:
     return stacked(rows.withColumn(label, F.lit(name)) for name, rows in parts.items())
 
 
-def _readable(values: pa.ChunkedArray) -> pa.ChunkedArray:
-    """The values in the nearest type that Spark has. Its timestamps end at microseconds."""
+def is_provably_empty(rows: DataFrame) -> bool:
+    """Whether the optimizer can tell, without reading anything, that there are no rows."""
+    most = rows._jdf.queryExecution().optimizedPlan().maxRows()
+    return most.isDefined() and most.get() == 0
+
+
+def _readable(name: str, values: pa.ChunkedArray) -> pa.ChunkedArray:
+    """The values in the nearest type that Spark has. Any that it would alter are refused."""
     kind = values.type
     if pa.types.is_dictionary(kind):
-        return _readable(values.cast(kind.value_type))
+        return _readable(name, values.cast(kind.value_type))
     if pa.types.is_timestamp(kind) and kind.unit == "ns":
-        return values.cast(pa.timestamp("us", kind.tz), safe=False)
-    if pa.types.is_unsigned_integer(kind):
-        return values.cast(pa.int64())
-    return values.cast(pa.string()) if pa.types.is_null(kind) else values
+        kind = pa.timestamp("us", kind.tz)
+    elif pa.types.is_unsigned_integer(kind):
+        kind = pa.int64()
+    elif pa.types.is_null(kind):
+        kind = pa.string()
+    try:
+        return values.cast(kind)
+    except pa.ArrowInvalid as error:
+        raise SchemaMismatch(f"the column {name} has values that {kind} cannot hold") from error

@@ -35,11 +35,17 @@ def row_digest(fields: Iterable[T.StructField]) -> Column:
     return F.struct(*(F.xxhash64(F.lit(half), *inputs).alias(half) for half in _HALVES))
 
 
-def fingerprint(digest: Column) -> Column:
-    """Aggregate row digests into a text that ignores row order; null without rows.
+def digest_sums(digest: Column) -> dict[str, Column]:
+    """Aggregates that identify a bag of rows by their digests: their number, and two sums.
 
-    Digests are added, not XORed, so that two further copies of a row do not cancel out.
+    Digests are added, not XORed, so that two further copies of a row do not cancel out, and so that
+    the sums of two bags add up to those of both together.
     """
-    sums = [F.sum(digest[half].cast("decimal(28,0)")) for half in _HALVES]
-    rows = F.count(digest)
-    return F.when(rows > 0, F.sha2(F.concat_ws(":", rows, *sums), 256))
+    sums = {half: F.sum(digest[half].cast("decimal(28,0)")) for half in _HALVES}
+    return {"rows": F.count(digest), **sums}
+
+
+def fingerprint(digest: Column) -> Column:
+    """Aggregate row digests into a text that ignores row order; null without rows."""
+    sums = digest_sums(digest)
+    return F.when(sums["rows"] > 0, F.sha2(F.concat_ws(":", *sums.values()), 256))

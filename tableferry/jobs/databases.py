@@ -17,7 +17,9 @@ from tableferry.jobs.workspace import Workspace
 from tableferry.loads.imports import refresh
 from tableferry.loads.migrate import migrate
 from tableferry.operators.nesting import flatten_structs, unnest_array
+from tableferry.sources.sqlite import read_sqlite
 from tableferry.stores import Batching, Catalog, Database, Written
+from tableferry.stores.sqlite import export_sqlite_files
 
 # How each table is read in parallel. One order can have very many lines, and one item many sales.
 BY_ORDER = Batching(split_by="order_id")
@@ -130,6 +132,27 @@ FROM (FROM changed UNION ALL FROM replica_orders ANTI JOIN changed USING (order_
 """
 
 
+def append_with_insert_rights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the recent orders to a filled database table, sending it only reads and inserts.
+
+    That is all that many load accounts may do. No staging table is possible then, so the table's
+    growth is checked against the rows sent instead. Returns the whole table.
+    """
+    workspace = Workspace(spark, data_dir)
+    workspace.register("source_orders")
+    database, table = workspace.database("target"), workspace.unique("orders")
+    database.table(table).write(workspace.read("replica_orders"))
+    query = f"SELECT * FROM source_orders WHERE create_date > TIMESTAMP_NTZ '{ORDERS_SINCE}'"
+    migrate(spark, workspace.catalog, database, query, table, batching=Batching(insert_only=True))
+    return database.table(table, batching=BY_ORDER).read()
+
+
+ORDERS_AFTER_APPEND_SQL = """
+SELECT * REPLACE (CASE WHEN isfinite(weight_kg) THEN weight_kg END AS weight_kg)
+FROM (FROM replica_orders UNION ALL FROM source_orders WHERE create_date > TIMESTAMP '2023-01-01')
+"""
+
+
 def migrate_nested_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the item master to a database, which refuses it until it is flat: a row per barcode.
 
@@ -160,9 +183,10 @@ FROM numbered
 
 
 def export_store_sales_to_sqlite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each store's daily sales to an SQLite file, for use where no server can be reached.
+    """Give each store an SQLite file with its daily sales, for use where no server can be reached.
 
-    SQLite has no type for dates or decimals; they come back with their types all the same.
+    A file has one row for each day, and the files are written and read back side by side. SQLite
+    has no type for dates or decimals; they come back with their types all the same.
     """
     workspace = Workspace(spark, data_dir)
     workspace.register("order_item_daily")
@@ -172,9 +196,10 @@ def export_store_sales_to_sqlite(spark: SparkSession, data_dir: str) -> DataFram
         FROM order_item_daily
         GROUP BY cdate, store_id
     """
-    file = workspace.sqlite_file("store_sales")
-    migrate(spark, workspace.catalog, file, query, "store_sales", mode="replace")
-    return file.table("store_sales").read()
+    sales, folder = workspace.catalog.query(query), workspace.path("store_files")
+    if not export_sqlite_files(sales, folder, "store_sales", F.col("store_id")):
+        return sales.limit(0)
+    return read_sqlite(spark, folder, "store_sales")
 
 
 STORE_SALES_SQL = """

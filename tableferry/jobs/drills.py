@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 from tableferry.errors import TableExists
 from tableferry.frames import from_tuples, labelled, stacked
-from tableferry.functions.numbers import money_sum
+from tableferry.functions.numbers import money_sum, money_sum_or_zero
 from tableferry.functions.text import matches, parse_date
+from tableferry.jobs.databases import item_sales_query
 from tableferry.jobs.refreshes import lines_query
 from tableferry.jobs.tables import SALES_DAY, SALES_TOKEN, line_totals
 from tableferry.jobs.workspace import Workspace
 from tableferry.loads.imports import run_import
 from tableferry.loads.maintenance import Archival
 from tableferry.loads.resume import ResumableCopy
+from tableferry.loads.schedule import ScheduledLoad, run_schedule
 from tableferry.operators.keys import join_on_key
 
 
@@ -152,3 +154,55 @@ SELECT if(p ~ '^[0-9]{8}$' AND p >= '0001' AND try_strptime(p, '%Y%m%d') < DATE
     p, count(*) AS row_count, sum(hs_wq_amt)::DECIMAL(28,2) AS amount
 FROM wh_order_items GROUP BY ALL
 """
+
+
+def run_load_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run four dependent refreshes while the store master is unavailable, and again with it.
+
+    The first run does what it can, and the second only the rest. Reports each load's ``status`` in
+    each run, and what its target holds afterwards.
+    """
+    workspace = Workspace(spark, data_dir)
+    by_region = """
+        SELECT cdate, region_name, sum(hs_wq_amt) AS hs_wq_amt
+        FROM daily LEFT JOIN stores USING (store_id)
+        GROUP BY cdate, region_name
+    """
+    loads = [
+        ScheduledLoad("regional", by_region, ["daily", "stores"]),
+        ScheduledLoad("daily", item_sales_query("lines"), ["lines"]),
+        ScheduledLoad("stores", "SELECT * FROM store_dim", ["store_dim"]),
+        ScheduledLoad("lines", "SELECT * FROM order_item_daily", ["order_item_daily"]),
+    ]
+    no_amounts, report = from_tuples(spark, [], "hs_wq_amt decimal(18,2)"), []
+    for run_no, available in enumerate(("order_item_daily", "store_dim"), start=1):
+        workspace.register(available)
+        outcomes = run_schedule(workspace.catalog, loads, workspace.table("ledger"), run_no)
+        for name, outcome in outcomes.items():
+            target = workspace.table(name)
+            stored = stacked([no_amounts, target.read()]) if target.exists() else no_amounts
+            totals = stored.agg(F.count(F.lit(1)), money_sum_or_zero("hs_wq_amt")).first()
+            report.append((run_no, name, outcome.status, *totals))
+    return from_tuples(
+        spark,
+        report,
+        "run_no int, target_table string, status string, target_rows bigint, amount decimal(28,2)",
+    )
+
+
+SCHEDULE_OUTCOMES_SQL = """
+WITH sizes(target_table, first_status, n, amount) AS (
+    SELECT 'lines', 'success', count(*), sum(hs_wq_amt) FROM order_item_daily
+    UNION ALL SELECT 'stores', 'error', count(*), 0 FROM store_dim
+    UNION ALL SELECT 'daily', 'success', count(DISTINCT (cdate, store_id, item_id)), sum(hs_wq_amt)
+    FROM order_item_daily
+    UNION ALL SELECT 'regional', 'blocked', count(DISTINCT (cdate, region_name)), sum(hs_wq_amt)
+    FROM order_item_daily LEFT JOIN store_dim USING (store_id)
+), runs AS (SELECT *, unnest([1, 2]) AS run_no FROM sizes)
+SELECT run_no, target_table,
+    CASE WHEN run_no = 1 THEN first_status WHEN first_status = 'success' THEN 'skipped'
+        ELSE 'success' END AS status,
+    if(status IN ('error', 'blocked'), 0, n) AS target_rows,
+    if(status IN ('error', 'blocked'), 0, coalesce(runs.amount, 0))::DECIMAL(28,2) AS amount
+FROM runs
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +18,11 @@ from tableferry.jobs.tables import (
 )
 from tableferry.jobs.workspace import Workspace
 from tableferry.loads.ledgers import AppliedLabels
-from tableferry.loads.merge import append_newer, apply_changes, mirror, upsert
+from tableferry.loads.merge import append_newer, apply_changes, mirror, purge, upsert
 from tableferry.loads.totals import RunningTotals
-from tableferry.operators.changes import derive_changes, state_history
+from tableferry.operators.changes import derive_changes, state_history, vanished_keys
+
+logger = logging.getLogger(__name__)
 
 
 def append_since_high_mark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,12 +48,12 @@ def upsert_changed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge new orders, and those updated after every stored row of theirs, into the copy.
 
     An append would leave changed orders stale. On equal update times the copy wins, and orders that
-    only the copy has stay.
+    only the copy has stay. Only the ranges of ids that change are rewritten.
     """
     workspace = Workspace(spark, data_dir)
-    target = workspace.working_copy("replica_orders")
+    target = workspace.replica()
     upsert(target, workspace.read("source_orders"), ["order_id"], "update_time")
-    return target.read()
+    return target.rows()
 
 
 MERGED_ORDERS_SQL = """
@@ -71,10 +75,10 @@ def apply_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     workspace = Workspace(spark, data_dir)
     snapshot = workspace.read("source_orders").select(ORDER_LOG.key, *ORDER_LOG.values)
-    target = workspace.table("orders")
+    target = workspace.ranged_table("orders", ORDER_LOG.key)
     target.write(snapshot.withColumn("last_change_id", F.lit(None).cast("bigint")))
     apply_changes(target, workspace.read("order_changes"), ORDER_LOG)
-    return target.read()
+    return target.rows()
 
 
 CURRENT_ORDERS_SQL = f"""
@@ -110,14 +114,36 @@ def resync_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     It mends what no incremental load notices: deleted, doubled and damaged rows.
     """
     workspace = Workspace(spark, data_dir)
-    target = workspace.working_copy("replica_orders")
+    target = workspace.replica()
     mirror(target, workspace.read("source_orders"), "order_id")
-    return target.read()
+    return target.rows()
 
 
 MIRRORED_ORDERS_SQL = "SELECT * FROM source_orders"
 
 
+def purge_deleted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the lines of the orders that the source no longer has, from any partition.
+
+    Daily refreshes never look at old partitions, so deletions would not reach them. An order's last
+    logged change decides, and without one the snapshot. Lines without an order stay, and so do the
+    files of partitions that lose nothing. Returns the whole table.
+    """
+    workspace = Workspace(spark, data_dir)
+    target = workspace.warehouse()
+    orders, changes = workspace.read("source_orders"), workspace.read("order_changes")
+    removed = purge(target, vanished_keys(target.read(), orders, changes, ORDER_LOG))
+    logger.info("removed %d rows from %s, which has %d left", removed, target.name, target.count())
+    return target.read()
+
+
+LINES_OF_LIVING_ORDERS_SQL = f"""
+SELECT w.* FROM wh_order_items w LEFT JOIN ({LAST_CHANGES_SQL}) c USING (order_id)
+WHERE w.order_id IS NULL
+    OR coalesce(c.op <> 'D', w.order_id IN (SELECT order_id FROM source_orders))
+"""
+
+
 def load_latest_line_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one row per order line over two loads; a correction may move a line to another day.
 

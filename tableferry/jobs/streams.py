@@ -4,8 +4,9 @@ Each function takes a stream with the schema of one of :data:`tableferry.jobs.ta
 returns a load that is ready to be started. Its tables are created in the given catalog database.
 No row is ever too late, and neither the order of arrival nor a restart changes the result.
 
-A delivery reads or rewrites the partitions that it touches. Where ``period`` is on offer, choose
-``day``, ``week`` or ``month`` so that a partition is not much larger than a delivery.
+A delivery appends where it can, and otherwise rewrites the partitions that it touches. Where
+``period`` is on offer, choose ``day``, ``week`` or ``month`` so that a partition is not much larger
+than a delivery.
 """
 
 from __future__ import annotations
@@ -14,15 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.frames import as_struct
-from tableferry.functions.numbers import floor_div
 from tableferry.functions.times import seconds_between, start_of_hour, start_of_period, wall_clock
 from tableferry.jobs.tables import ORDER_LOG, warehouse_lines
 from tableferry.loads.merge import append_unseen
 from tableferry.loads.totals import RunningTotals
+from tableferry.loads.versions import LatestVersions
 from tableferry.monitoring import incidents
 from tableferry.scratch import Scratch
 from tableferry.sources.records import check_required_keys
-from tableferry.stores import Catalog
+from tableferry.stores import Catalog, RangedTable
 from tableferry.streaming import StreamingLoad, append_once, keep_latest, keep_totals
 
 _REQUIRED_KEYS = ("cdate", "store_id", "item_id", "hs_wq_amt")
@@ -47,30 +48,27 @@ def keep_item_sales(lines: DataFrame, catalog: Catalog, table: str = "item_sales
     return StreamingLoad(measures, keep_totals(totals))
 
 
+def replicated_orders(catalog: Catalog, table: str = "replicated_orders") -> LatestVersions:
+    """The target of :func:`replicate_orders`."""
+    ranged = RangedTable(catalog.spark, catalog.table(table).name, "order_id")
+    return LatestVersions(ranged, "last_change_id")
+
+
 def replicate_orders(
-    changes: DataFrame,
-    catalog: Catalog,
-    table: str = "replicated_orders",
-    *,
-    ids_per_range: int = 10_000_000,
-    partitions: int = 256,
+    changes: DataFrame, catalog: Catalog, table: str = "replicated_orders"
 ) -> StreamingLoad:
     """Keep each order's last change. A deleted order stays as a mark, which late changes lose to.
 
-    Ranges of ids are dealt out over a fixed number of partitions. While changes hit recent orders,
-    a delivery touches few of them; however the ids are scattered, there are never more.
+    A delivery is appended to the ranges of its ids, which are compacted from time to time.
     """
-    id_range = F.pmod(floor_div(F.col("order_id"), ids_per_range), F.lit(partitions))
     states = ORDER_LOG.effective(changes).select(
         "order_id",
         F.col("change_id").alias("last_change_id"),
         "changed_at",
         ORDER_LOG.is_delete.alias("is_deleted"),
         *(F.when(~ORDER_LOG.is_delete, F.col(name)).alias(name) for name in ORDER_LOG.values),
-        id_range.alias("id_range"),
     )
-    target = catalog.table(table, partition_by=["id_range"])
-    return StreamingLoad(states, keep_latest(target, ["id_range", "order_id"], "last_change_id"))
+    return StreamingLoad(states, keep_latest(replicated_orders(catalog, table)))
 
 
 def screen_records(
@@ -107,20 +105,33 @@ def track_differences(
 ) -> StreamingLoad:
     """Keep the list of line versions that two streams of lines have not delivered equally often.
 
-    The counts of all versions stay in ``<table>_counts``, since a settled one can open again.
+    Each delivery's counts are appended to ``<table>_counts``, since a settled version can open
+    again. Only the versions that a delivery names are added up anew.
     """
-    counts = RunningTotals(
-        catalog.table(f"{table}_counts", partition_by=["period"]),
-        ["line_id", "etl_time", "period"],
-        {"source_rows": F.sum, "target_rows": F.sum},
-    )
+    key, measures = ["line_id", "etl_time", "period"], ["source_rows", "target_rows"]
+    sums = [F.sum(name).alias(name) for name in measures]
+    counts = catalog.table(f"{table}_counts", partition_by=["period"])
     differences = catalog.table(table, partition_by=["period"])
 
     def track(delivery: DataFrame, label: str) -> None:
-        touched = counts.on(delivery.sparkSession).add(delivery, label)
-        still_open = counts.read(touched).where(F.col("source_rows") != F.col("target_rows"))
-        differences.create_if_missing(still_open.schema)
-        differences.overwrite(still_open, touched)
+        log, listed = counts.on(delivery.sparkSession), differences.on(delivery.sparkSession)
+        with Scratch(delivery.sparkSession) as scratch:
+            new = scratch.stage(
+                delivery.groupBy(*key).agg(*sums),
+                periods=F.collect_set("period"),
+                span=F.array(F.min("etl_time"), F.max("etl_time")),
+            )
+            listed.create_if_missing(new.rows.schema)
+            if not new.count:
+                return
+            log.write(new.rows.withColumn("delivery", F.lit(label)))
+            periods, span = new.metrics["periods"], map(wall_clock, new.metrics["span"])
+            nearby = log.read(periods).where(F.col("etl_time").between(*span))
+            # A replayed delivery has appended the same rows again, under the same label.
+            totals = nearby.join(new.rows, key, "left_semi").distinct().groupBy(*key).agg(*sums)
+            unaffected = listed.read(periods).join(new.rows, key, "left_anti")
+            still_open = totals.where(F.col("source_rows") != F.col("target_rows"))
+            listed.overwrite(unaffected.unionByName(still_open), periods)
 
     def versions(lines: DataFrame, **ones: int) -> DataFrame:
         arrived = start_of_period(F.col("etl_time"), period).alias("period")
@@ -150,7 +161,8 @@ def monitor_lag(changes: DataFrame, catalog: Catalog, table: str = "hourly_lag")
             (F.sum("lag") / F.count(F.lit(1))).alias("mean_lag_seconds"),
         )
         hourly.create_if_missing(figures.schema)
-        hourly.overwrite(figures, days)
+        if days:
+            hourly.overwrite(figures, days)
 
     made = F.col("changed_at")
     lags = changes.select(
@@ -173,26 +185,35 @@ def track_incidents(
     """Keep the incidents of each target connection; a late failure may join two into one.
 
     ``jobs`` is a table, not a stream. The failures' summaries stay in ``<table>_slots``; only the
-    incidents that a delivery can reach are worked out again from there.
+    incidents that a delivery can reach are worked out again from there. Incidents are partitioned
+    by the ``period`` of their last failure, so those that are over stay in their files.
     """
     slots = RunningTotals(
         catalog.table(f"{table}_slots", partition_by=["period"]),
         [*incidents.SLOT_KEY, "period"],
         incidents.SLOT_MEASURES,
     )
-    found, began = catalog.table(table), start_of_period(F.col("first_start"), period)
+    found = catalog.table(table, partition_by=["period"])
+    began, ended = (start_of_period(F.col(name), period) for name in ("first_start", "last_start"))
 
     def track(delivery: DataFrame, label: str) -> None:
+        found.create_if_missing(as_struct(f"{incidents.INCIDENT_COLUMNS}, period date"))
         summaries = incidents.failure_slots(delivery, jobs).withColumn("period", began)
-        touched = slots.on(delivery.sparkSession).add(summaries, label)
-        found.create_if_missing(as_struct(incidents.INCIDENT_COLUMNS))
-        if not touched:
+        if not (touched := slots.on(delivery.sparkSession).add(summaries, label)):
             return
-        known, since = found.read(), min(touched)
-        in_reach = F.col("last_start") >= wall_clock(since) - F.lit(incidents.INCIDENT_GAP)
-        reopened = known.where(in_reach).agg(F.min(began)).first()[0]
-        earliest = F.to_date(wall_clock(min(reopened or since, since)))
-        renewed = incidents.incidents(slots.read().where(F.col("period") >= earliest))
-        found.overwrite(known.where(~in_reach).unionByName(renewed.where(in_reach)))
+        earliest, latest = delivery.agg(F.min("started_at"), F.max("started_at")).first()
+        since = wall_clock(earliest) - F.lit(incidents.INCIDENT_GAP)
+        until = wall_clock(latest) + F.lit(incidents.INCIDENT_GAP)
+        in_reach = (F.col("last_start") >= since) & (F.col("first_start") <= until)
+        not_over = found.read().where(F.col("period") >= start_of_period(since, period))
+        reopened = not_over.where(in_reach).select(began, ended).distinct().collect()
+        involved = {*touched, *(day for span in reopened for day in span)}
+        first, last = (F.to_date(wall_clock(day)) for day in (min(involved), max(involved)))
+        renewed = incidents.incidents(slots.read().where(F.col("period").between(first, last)))
+        # A renewed incident ends with a failure of this delivery, or where a reopened one did.
+        changed = {*touched, *(end for _, end in reopened)}
+        kept = found.read(changed).where(~in_reach)
+        renewed = renewed.where(in_reach).withColumn("period", ended)
+        found.overwrite(kept.unionByName(renewed), changed)
 
     return StreamingLoad(incidents.failed_runs(runs), track)

@@ -18,6 +18,7 @@ from tableferry.stores import (
     CatalogTable,
     Database,
     JdbcDatabase,
+    RangedTable,
     SqliteDatabase,
     open_store,
 )
@@ -63,6 +64,16 @@ class Workspace:
         """A table of the workspace. It need not exist yet."""
         return self.catalog.table(name, partition_by=partition_by)
 
+    def ranged_table(self, name: str, key: str) -> RangedTable:
+        """A table of the workspace that is clustered by ranges of ``key``, for merges."""
+        return RangedTable(self.spark, self.table(name).name, key)
+
+    def replica(self) -> RangedTable:
+        """A working copy of the replicated orders, clustered by their id."""
+        table = self.ranged_table("replica_orders", "order_id")
+        table.write(self.read("replica_orders"))
+        return table
+
     def working_copy(self, name: str, partition_by: Sequence[str] = ()) -> CatalogTable:
         """A table that a job may change, starting with the rows of an input table."""
         table = self.table(name, partition_by)

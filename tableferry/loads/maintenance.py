@@ -14,19 +14,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.errors import LoadError, SchemaMismatch, VerificationFailed
+from tableferry.frames import from_tuples
+from tableferry.functions.digests import digest_sums, row_digest
 from tableferry.names import column
-from tableferry.operators.reconcile import compare_fingerprints
+from tableferry.operators.keys import join_on_key
 from tableferry.stores import CatalogTable, SaveMode
 
 _SAVED_PARTITIONS = "tableferry.saved_partitions"
 
+# The number of some rows, and the two sums of their digests.
+_Sums = tuple[int, int, int]
+_NO_ROWS = (0, 0, 0)
+
 
 @dataclass(frozen=True)
 class Archival:
     """Moves the partitions that have ``expired`` from a live table to its archive.
 
-    A partition is cleared only when the archive is shown to hold exactly its rows. The tables
-    themselves tell how far a stopped run came, so it can simply be started again.
+    A partition is cleared only when the archive is shown to hold exactly its rows, besides those
+    that earlier runs moved. The table ``<archive>_moves`` keeps the digests of those, so rows that
+    arrive late are added to their archived partition. The tables themselves tell how far a stopped
+    run came, so it can simply be started again.
 
     Attributes:
         expired: makes the condition from the partition column.
@@ -42,34 +50,54 @@ class Archival:
         return self.clear()
 
     def copy(self) -> int:
-        """Copy the expired partitions that the archive lacks; return the number of rows."""
-        self.archive.create_if_missing(self.live.schema)
-        archived = self.live.in_partitions(self.archive.partitions())
-        due = self._expired_rows(self.live).where(~F.coalesce(archived, F.lit(False)))
-        return self.archive.overwrite(due, self.live.partitions_of(due))
+        """Append the expired rows that the archive lacks, and return their number."""
+        due, copied = self._progress()
+        untouched = [value for value in due if copied[value] == _NO_ROWS]
+        rows = self.live.read(untouched)
+        if begun := [value for value in due if copied[value] not in (_NO_ROWS, due[value])]:
+            arrived = self.live.conform(self.archive.read(begun))
+            rows = rows.union(self.live.read(begun).exceptAll(arrived))
+        return self.archive.write(rows).rows if untouched or begun else 0
 
     def clear(self) -> list[Any]:
-        """Verify the expired partitions against the archive, then remove them from the live table.
+        """Remove the expired partitions that the archive is shown to hold, and return them.
 
-        Nothing is removed if one differs, as it does when rows arrived after it was archived.
+        Any that differ stay, and are reported by an error once the others are done.
         """
-        self.archive.create_if_missing(self.live.schema)
-        verdicts = compare_fingerprints(
-            self._expired_rows(self.live),
-            self._expired_rows(self.archive, self.live.partitions()),
-            column(self.live.partition_column),
-        )
-        in_live = verdicts.where(F.col("source_rows") > 0)
-        agrees = dict(in_live.select(column(self.live.partition_column), "agrees").collect())
-        if differing := sorted(str(value) for value, same in agrees.items() if not same):
+        due, copied = self._progress()
+        if verified := [value for value in due if copied[value] == due[value]]:
+            # In this order, a stop between the two steps can never lose or double a row.
+            self.live.drop_partitions(verified)
+            moves = ((value, *due[value]) for value in verified)
+            self._moves.write(from_tuples(self.live.spark, moves, self._moves.schema))
+        if differing := sorted(str(value) for value in due.keys() - verified):
             raise VerificationFailed(
                 f"{self.archive.name} differs from {self.live.name} in {', '.join(differing)}"
             )
-        self.live.drop_partitions(agrees)
-        return list(agrees)
+        return verified
+
+    @property
+    def _moves(self) -> CatalogTable:
+        return CatalogTable(self.archive.spark, f"{self.archive.name}_moves")
 
-    def _expired_rows(self, table: CatalogTable, among: Collection[Any] | None = None) -> DataFrame:
-        return table.read(among).where(self.expired(column(table.partition_column)))
+    def _progress(self) -> tuple[dict[Any, _Sums], dict[Any, _Sums]]:
+        """Each expired partition's sums, and those of what the archive has beyond earlier moves."""
+        partition = column(self.live.partition_column)
+        measures = digest_sums(row_digest(self.live.schema))
+
+        def summed(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(partition).agg(*measures.values()).toDF("moved", *measures)
+
+        def by_partition(sums: DataFrame) -> dict[Any, _Sums]:
+            return {value: tuple(map(int, own)) for value, *own in sums.collect()}
+
+        live_sums = summed(self.live.read().where(self.expired(partition)))
+        self.archive.create_if_missing(self.live.schema)
+        self._moves.create_if_missing(live_sums.schema)
+        due = by_partition(live_sums)
+        earlier = self._moves.read().select("moved", *(-F.col(name) for name in measures))
+        beyond = summed(self.archive.read(due)).union(earlier).groupBy("moved").sum(*measures)
+        return due, dict.fromkeys(due, _NO_ROWS) | by_partition(beyond)
 
 
 @dataclass(frozen=True)
@@ -93,34 +121,28 @@ class RestorePoint:
         listed = self.saved.properties().get(_SAVED_PARTITIONS) if self.saved.exists() else None
         if listed is None:
             raise LoadError(f"{self.saved.name} holds no complete restore point")
-        return self.table.overwrite(self.saved.read(), json.loads(listed))
+        partitions = json.loads(listed)
+        return self.table.overwrite(self.saved.read(), partitions) if partitions else 0
 
 
 def file_layout(table: CatalogTable) -> DataFrame:
-    """For each partition, the number of its ``files`` and their ``bytes``."""
+    """For each partition of the lowest level, the number of its ``files`` and their ``bytes``."""
     if not table.partition_column:
         raise SchemaMismatch(f"the table {table.name} is not partitioned")
-    partition = column(table.partition_column)
-    block_end = F.input_file_block_start() + F.input_file_block_length()
-    return (
-        table.read()
-        .select(partition, F.input_file_name().alias("_file"), block_end.alias("_size"))
-        .groupBy(partition, "_file")
-        .agg(F.max("_size").alias("_size"))
-        .groupBy(partition)
-        .agg(F.count(F.lit(1)).alias("files"), F.sum("_size").alias("bytes"))
-    )
+    leaves = table.files().groupBy(*map(column, table.partition_columns))
+    return leaves.agg(F.count(F.lit(1)).alias("files"), F.sum("file_bytes").alias("bytes"))
 
 
 def compact(table: CatalogTable, *, min_files: int = 2, small_bytes: int = 16 << 20) -> list[Any]:
-    """Rewrite the partitions that appends have left in small files, and return them.
+    """Merge the small files that appends have left, and return the partitions that had some.
 
-    A partition is due if it has at least ``min_files`` files, of less than ``small_bytes`` on
-    average. The size of the new files follows ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
+    A partition of the lowest level is rewritten if it has at least ``min_files`` files, of less
+    than ``small_bytes`` on average. The size of the new files follows
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
     """
-    scattered = (F.col("files") >= min_files) & (F.col("bytes") < F.col("files") * small_bytes)
-    due = table.partitions_of(file_layout(table).where(scattered))
-    rows = table.read(due)
-    # A write to several partitions gathers their rows by itself.
-    table.overwrite(rows.hint("rebalance") if len(due) == 1 else rows, due)
+    is_scattered = (F.col("files") >= min_files) & (F.col("bytes") < F.col("files") * small_bytes)
+    scattered = file_layout(table).where(is_scattered)
+    if due := table.partitions_of(scattered):
+        levels = table.partition_columns
+        table.overwrite_leaves(join_on_key(table.read(due), scattered, levels, "left_semi"))
     return due

@@ -18,12 +18,13 @@ from tableferry.names import column, match_columns
 from tableferry.operators.changes import DELETE, INSERT, UPDATE, ChangeLog, derive_changes
 from tableferry.operators.keys import join_on_key, latest_per_key
 from tableferry.scratch import Scratch, Staged
-from tableferry.stores import CatalogTable, Partitions, Table
+from tableferry.stores import CatalogTable, Partitions, RangedTable, Table
 
 logger = logging.getLogger(__name__)
 
 _OP = "_op"
 _STORED = "_stored"
+_OFFERED = "_offered"
 
 
 @dataclass(frozen=True)
@@ -81,8 +82,10 @@ def upsert(
     than that of every stored row of the key, it replaces them all, in whichever partition they
     lie. A null version is the earliest, and on a tie the table wins.
 
-    Only partitions that gain or lose rows are rewritten. If a key's partition can never change,
-    name the partition column as part of ``key``: other partitions are then not even searched.
+    Keys and versions alone decide which rows are due, and only those are shuffled whole, so
+    ``rows`` are read twice. Only partitions that gain or lose rows are rewritten. If a key's
+    partition can never change, name the partition column as part of ``key``, or use a
+    :class:`~tableferry.stores.RangedTable`: other partitions are then not even searched.
 
     Args:
         delete_flag: a boolean column of ``rows``. A winning row in which it is true removes its
@@ -94,15 +97,19 @@ def upsert(
         first = latest_per_key(rows, key, version).where(~deletes).drop(*flags)
         return Merged(inserted=table.write(first).rows)
     key = match_columns(key, table.schema.names, f"the table {table.name}")
-    latest = latest_per_key(table.conform(rows, keep=flags), key, version)
+    rows = table.conform(rows, keep=flags)
+    # Inside a struct, a null version sorts first and stays apart from an absent key.
+    is_later = F.struct(column(version).alias("version")) > F.col(_STORED)
+    op = (
+        F.when(F.col(_STORED).isNull() & ~deletes, INSERT)
+        .when(is_later & deletes, DELETE)
+        .when(is_later, UPDATE)
+    )
     with Scratch(table.spark) as scratch:
-        offered, partitions = _staged(latest, table, scratch)
-        stored = table.read(partitions if table.partition_column in key else None)
-        place = dict.fromkeys(filter(None, [*key, table.partition_column]))
-        winners = _winners(stored, offered.rows, key, version, deletes)
-        decisions = scratch.stage(winners.select(*map(column, place), _OP), **_op_counts())
-        added = join_on_key(offered.rows.where(~deletes), decisions.rows, key, "left_semi")
-        return _carry_out(table, stored, key, decisions, added.drop(*flags))
+        due = join_on_key(rows, _due_keys(table, rows, key, version, scratch), key, "inner")
+        winners = latest_per_key(due, key, version).withColumn(_OP, op).dropna(subset=_OP)
+        changes = winners.drop(_STORED, *flags)
+        return _carry_out(table, key, changes, scratch, located=table.is_placed_by(key))
 
 
 def apply_changes(
@@ -128,60 +135,78 @@ def mirror(table: CatalogTable, source: DataFrame, key: str) -> Merged:
     Unlike a merge by version, this also removes what the source has deleted, and mends rows that
     were doubled or damaged in the table. Partitions without such a key are not rewritten.
     """
-    stored = table.read()
-    changes = derive_changes(stored, table.conform(source), key, op=_OP)
+    changes = derive_changes(table.read(), table.conform(source), key, op=_OP)
     with Scratch(table.spark) as scratch:
-        decisions = scratch.stage(changes, **_op_counts())
-        added = decisions.rows.where(F.col(_OP) != DELETE).drop(_OP)
-        return _carry_out(table, stored, [key], decisions, added)
+        return _carry_out(table, [key], changes, scratch, located=False)
+
+
+def purge(table: CatalogTable, keys: DataFrame) -> int:
+    """Remove every row that equals a row of ``keys`` in their columns; return how many went.
+
+    Null equals nothing. Only the partitions that lose a row are rewritten.
+    """
+    key = keys.columns
+    with Scratch(table.spark) as scratch:
+        place = dict.fromkeys(filter(None, [*key, table.partition_column]))
+        hit = table.read().join(keys, key, "left_semi").select(*map(column, place))
+        leaving, touched = _staged(hit, table, scratch)
+        if leaving.count:
+            table.overwrite(table.read(touched).join(leaving.rows, key, "left_anti"), touched)
+    return leaving.count
 
 
-def _staged(rows: DataFrame, table: CatalogTable, scratch: Scratch) -> tuple[Staged, Partitions]:
+def _staged(
+    rows: DataFrame, table: CatalogTable, scratch: Scratch, **metrics: Column
+) -> tuple[Staged, Partitions]:
     """Stage ``rows``, and learn in the same pass which partitions of ``table`` they belong to."""
     if not table.partition_column:
-        return scratch.stage(rows), None
-    staged = scratch.stage(rows, partitions=F.collect_set(F.struct(column(table.partition_column))))
+        return scratch.stage(rows, **metrics), None
+    partitions = F.collect_set(F.struct(column(table.partition_column)))
+    staged = scratch.stage(rows, partitions=partitions, **metrics)
     return staged, [value for (value,) in staged.metrics["partitions"]]
 
 
-def _winners(
-    stored: DataFrame, offered: DataFrame, key: Sequence[str], version: str, deletes: Column
+def _due_keys(
+    table: CatalogTable, rows: DataFrame, key: Sequence[str], version: str, scratch: Scratch
 ) -> DataFrame:
-    """The offered rows that change what is stored, each with its kind of change.
+    """The keys that the table lacks or that are offered in a later version, with the stored one.
 
-    The table is reduced to one row per key before it is joined; where the offer is small enough
-    to broadcast, Spark moves the semi join in front of that aggregation.
+    Both sides are reduced to one row per key before they are joined; where the offer is small
+    enough to broadcast, Spark moves the semi join in front of the table's aggregation.
     """
-    keys = [column(name) for name in key]
-    # Inside a struct, a null version sorts first and stays apart from an absent key.
-    newest = F.struct(F.max(column(version)).alias("version")).alias(_STORED)
-    held = join_on_key(stored.groupBy(*keys).agg(newest), offered.select(*keys), key, "left_semi")
-    later = F.struct(column(version).alias("version")) > F.col(_STORED)
-    op = (
-        F.when(F.col(_STORED).isNull() & ~deletes, INSERT)
-        .when(later & deletes, DELETE)
-        .when(later, UPDATE)
-    )
-    return join_on_key(offered, held, key, "left").withColumn(_OP, op).dropna(subset=_OP)
-
-
-def _op_counts() -> dict[str, Column]:
-    """The aggregates that fill a :class:`Merged`."""
-    ops = {"inserted": INSERT, "replaced": UPDATE, "deleted": DELETE}
-    return {name: F.count_if(F.col(_OP) == op) for name, op in ops.items()}
+    keys, newest = list(map(column, key)), F.struct(F.max(column(version)).alias("version"))
+    if table.is_placed_by(key):
+        place = map(column, dict.fromkeys([*key, table.partition_column]))
+        staged, searched = _staged(rows.groupBy(*place).agg(newest.alias(_OFFERED)), table, scratch)
+    else:
+        staged, searched = scratch.stage(rows.groupBy(*keys).agg(newest.alias(_OFFERED))), None
+    offered = staged.rows
+    stored = table.read(searched).groupBy(*keys).agg(newest.alias(_STORED))
+    held = join_on_key(stored, offered.select(*keys), key, "left_semi")
+    is_due = F.col(_STORED).isNull() | (F.col(_OFFERED) > F.col(_STORED))
+    return join_on_key(offered, held, key, "left").where(is_due).select(*keys, _STORED)
 
 
 def _carry_out(
-    table: CatalogTable, stored: DataFrame, key: Sequence[str], decisions: Staged, added: DataFrame
+    table: CatalogTable, key: Sequence[str], changes: DataFrame, scratch: Scratch, *, located: bool
 ) -> Merged:
-    """Exchange the stored rows of the decided keys for ``added``, in a single write."""
-    if decisions.count:
-        keys = decisions.rows.select(*map(column, key))
-        leaving = join_on_key(stored, keys, key, "left_semi")
-        entering = decisions.rows.where(F.col(_OP) != DELETE)
-        touched = table.partitions_of(stacked([leaving, entering]))
+    """Exchange the stored rows of the changed keys for their new ones, in a single write.
+
+    Unless the changes are ``located`` in the partitions of those stored rows, these are searched.
+    """
+    ops = {"inserted": INSERT, "replaced": UPDATE, "deleted": DELETE}
+    counts = {name: F.count_if(F.col(_OP) == op) for name, op in ops.items()}
+    decided, touched = _staged(changes, table, scratch, **counts)
+    merged = Merged(**{name: decided.metrics[name] for name in ops})
+    if decided.count:
+        keys = decided.rows.select(*map(column, key))
+        added = decided.rows.where(F.col(_OP) != DELETE).drop(_OP)
+        if not located:
+            leaving = join_on_key(table.read(), keys, key, "left_semi")
+            touched = table.partitions_of(stacked([leaving, added]))
         kept = join_on_key(table.read(touched), keys, key, "left_anti")
-        table.overwrite(kept.unionByName(table.conform(added)), touched)
-    merged = Merged(**{name: decisions.metrics[name] for name in _op_counts()})
+        table.overwrite(kept.unionByName(added), touched)
+    if merged.inserted and isinstance(table, RangedTable):
+        table.rebalance()
     logger.info("merged into %s: %s", table.name, merged)
     return merged

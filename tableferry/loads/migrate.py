@@ -22,21 +22,14 @@ from tableferry.operators.graph import ancestors
 from tableferry.scratch import counted
 from tableferry.sources.declared import apply_schema
 from tableferry.sources.records import from_records
-from tableferry.stores import (
-    Batching,
-    JdbcDatabase,
-    SaveMode,
-    Store,
-    StoreSpec,
-    Table,
-    Written,
-    open_store,
-)
+from tableferry.stores import Batching, SaveMode, StoreSpec, Table, Written, open_store
 
 logger = logging.getLogger(__name__)
 
 Records = pd.DataFrame | Iterable[Mapping[str, Any]]
 
+_MISFITS = "_misfits"
+
 
 def migrate(
     spark: SparkSession,
@@ -60,27 +53,33 @@ def migrate(
         source, target: stores, connections, or dictionaries of connection settings.
         mode: ``append``, ``replace``, ``fail`` or ``ignore``, for a table that exists.
         batching: the batch size, and the column by which a database is read in parallel.
-        schema: columns and types to read the result as; by default the source's own.
+        schema: columns and types to read the result as; by default the source's own. Values that
+            do not fit are stored as null, logged, and counted in the result.
         derived: further columns, as Spark SQL expressions over the result.
         partition_by: partition columns, if the load creates a catalog table.
     """
     origin, destination = open_store(spark, source), open_store(spark, target)
     with logging_errors(f"migration into {table}", origin.connection, destination.connection):
         mode = SaveMode.of(mode)
-        onward = _onward(origin, batching)
-        into = destination.table(table, partition_by=partition_by, batching=onward)
-        rows = apply_schema(origin.query(query, batching), schema)
+        into = destination.table(table, partition_by=partition_by, batching=batching)
+        rows = apply_schema(origin.query(query, batching), schema, misfit_column=_MISFITS)
         if derived:
             rows = rows.withColumns({name: F.expr(text) for name, text in derived.items()})
-        written = into.write(rows, mode)
+        written = _write(into, rows, mode)
     logger.info("moved %d rows into %s", written.rows, into.name)
     return written
 
 
-def _onward(origin: Store, batching: Batching) -> Batching:
-    """Slices of a database server are even already, and stream to the target without a shuffle."""
-    sliced = isinstance(origin, JdbcDatabase) and batching.split_by
-    return replace(batching, shuffle=False) if sliced else batching
+def _write(table: Table, rows: DataFrame, mode: SaveMode | str) -> Written:
+    """Store ``rows``. If a declared schema has marked their misfits, count those on the way."""
+    if _MISFITS not in rows.columns:
+        return table.write(rows, mode)
+    rows, observation = counted(rows, misfits=F.sum(_MISFITS))
+    written = table.write(rows.drop(_MISFITS), mode)
+    if written.rows and (misfits := observation.get["misfits"]):
+        logger.warning("%d values did not fit the schema, and are null in %s", misfits, table.name)
+        return replace(written, misfits=misfits)
+    return written
 
 
 def read_query(
@@ -116,7 +115,7 @@ def write_table(
     destination = open_store(spark, target)
     with logging_errors(f"writing to {table}", destination.connection):
         into = destination.table(table, partition_by=partition_by, batching=batching)
-        written = into.write(_as_rows(data, schema, into), mode)
+        written = _write(into, _as_rows(data, schema, into), mode)
     logger.info("wrote %d rows to %s", written.rows, into.name)
     return written
 
@@ -125,11 +124,11 @@ def _as_rows(data: DataFrame | Records, schema: Schema | None, table: Table) ->
     if isinstance(data, pd.DataFrame):
         data = from_arrow(table.spark, pa.Table.from_pandas(data, preserve_index=False))
     if isinstance(data, DataFrame):
-        return apply_schema(data, schema)
+        return apply_schema(data, schema, misfit_column=_MISFITS)
     records = list(data)
     if not records and schema is None and table.exists():
         return table.read().limit(0)
-    return from_records(table.spark, records, schema)
+    return from_records(table.spark, records, schema, misfit_column=_MISFITS)
 
 
 def migrate_tables(
@@ -155,7 +154,7 @@ def migrate_tables(
         try:
             with logging_errors(f"copying {name}", origin.connection, destination.connection):
                 rows = origin.table(name, batching=how).read()
-                into = destination.table(name, batching=_onward(origin, how))
+                into = destination.table(name, batching=how)
                 return Outcome.success(into.write(rows, mode).rows)
         except Exception as error:
             return Outcome.error(error, origin.connection, destination.connection)
@@ -187,9 +186,11 @@ class Audit:
 def audited_append(table: Table, rows: DataFrame, amount: str) -> Audit:
     """Append ``rows``, measuring them in the same pass, and count the target before and after."""
     before = table.count() if table.exists() else 0
-    measured, observation = counted(rows, amount=F.sum(column(amount)))
+    measures = {"count": F.count(F.lit(1)), "amount": F.sum(column(amount))}
+    measured, observation = counted(rows, **measures)
     written = table.write(measured)
-    read = observation.get if written.rows else {"count": 0, "amount": None}
+    # A write of nothing need not have run the source at all, so that is then measured by itself.
+    read = observation.get if written.rows else rows.agg(*measures.values()).toDF(*measures).first()
     return Audit(read["count"], written.rows, read["amount"], before, table.count())
 
 

@@ -26,13 +26,16 @@ logger = logging.getLogger(__name__)
 def backfill(table: CatalogTable, source: DataFrame, first: date, last: date) -> dict[date, int]:
     """Replace the daily partitions from ``first`` to ``last`` by their rows of ``source``.
 
-    A day without source rows ends empty. Returns each day's stored row count after the load.
+    A day without source rows ends empty. Rows of other days are passed over, but one that names a
+    day of the range in another form than the table does fails the load, which then changes nothing.
+    Returns each day's stored row count after the load.
     """
-    days = table.daily_partitions(days_between(first, last))
-    table.overwrite(source.where(table.in_partitions(days)), days)
-    counts = dict.fromkeys(days.values(), 0)
-    for value, count in table.read(days).groupBy(column(table.partition_column)).count().collect():
-        counts[days[value]] += count
+    span = days_between(first, last)
+    days = table.daily_partitions(span)
+    in_range = table.conform(source).where(table.in_partitions([*days, *table.misspelt_days(span)]))
+    table.overwrite(table.refusing_misspelt(in_range, span), days)
+    stored = dict(table.read(days).groupBy(column(table.partition_column)).count().collect())
+    counts = {day: stored.get(value, 0) for value, day in days.items()}
     for day, count in counts.items():
         logger.info("refreshed %s: %d rows in %s", table.name, count, day)
     return counts
@@ -84,7 +87,8 @@ def refresh_arrivals(
     recent = source if mark is None else source.where(column(arrived) >= wall_clock(mark))
     latest = F.max(column(arrived)).cast("timestamp_ntz")
     arrivals = dict(recent.groupBy(column(table.partition_column)).agg(latest).collect())
-    table.overwrite(source.where(table.in_partitions(arrivals)), arrivals)
+    if arrivals:
+        table.overwrite(source.where(table.in_partitions(arrivals)), arrivals)
     if moments := list(filter(None, arrivals.values())):
         marks.record(table.name, max(moments))
     return list(arrivals)
@@ -107,6 +111,6 @@ def repair(table: CatalogTable, source: DataFrame) -> DataFrame:
     )
     differing = F.collect_list(F.when(F.col("action") == "reloaded", F.struct(partition)))
     report = Scratch(table.spark).stage(findings, differing=differing)
-    due = [value for (value,) in report.metrics["differing"]]
-    table.overwrite(source.where(table.in_partitions(due)), due)
+    if due := [value for (value,) in report.metrics["differing"]]:
+        table.overwrite(source.where(table.in_partitions(due)), due)
     return report.rows

@@ -56,7 +56,8 @@ class ResumableCopy:
 
     def write(self, batches: Sequence[Any]) -> None:
         """Store the batches' rows, without committing them."""
-        self.target.overwrite(self.source.where(self.target.in_partitions(batches)), batches)
+        if batches:
+            self.target.overwrite(self.source.where(self.target.in_partitions(batches)), batches)
 
     def commit(self, batches: Sequence[Any], run_no: int) -> None:
         """Enter written batches in the ledger."""

@@ -18,8 +18,8 @@ from tableferry.stores import CatalogTable, Table
 DESTINATION = "destination"
 FOLDER = "folder"
 
-# Spark escapes the percent signs once more, and a folder's name may have 255 bytes.
-_MAX_FOLDER_LENGTH = 80
+# How much of a destination's name its folder shows. The name of a folder may have 255 bytes.
+_READABLE_LENGTH = 40
 
 
 @dataclass(frozen=True)
@@ -72,8 +72,8 @@ def load_records(
 class FanOut:
     """One folder for each destination, all written in a single pass over the source.
 
-    The folders are the partitions of ``table``, which is partitioned by ``folder``: the
-    destination's name in URL encoding, which every file system accepts, or a long name's hash.
+    The folders are the partitions of ``table``, which is partitioned by ``folder``: the start of
+    the destination's name in plain letters and digits, and then the hash of the whole name.
     """
 
     table: CatalogTable
@@ -92,5 +92,5 @@ class FanOut:
 
 
 def _folder(destination: Column) -> Column:
-    encoded = F.url_encode(destination)
-    return F.when(F.length(encoded) <= _MAX_FOLDER_LENGTH, encoded).otherwise(F.sha2(encoded, 256))
+    readable = F.left(F.regexp_replace(destination, "[^0-9A-Za-z]+", "_"), F.lit(_READABLE_LENGTH))
+    return F.concat(readable, F.lit("-"), F.sha2(destination, 224))

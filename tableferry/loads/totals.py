@@ -58,6 +58,8 @@ class RunningTotals:
         """
         self.create_if_missing(rows)
         rows, partitions = self._narrowed(rows), self.table.partitions_of(rows)
+        if partitions == []:
+            return partitions
         if self._last_begun(default=label) == label and self._shows(label):
             rows = join_on_key(rows, self._written_by(label), self.key, "left_anti")
         self.table.set_properties({_OPEN_LOAD: label})

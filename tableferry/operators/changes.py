@@ -120,3 +120,22 @@ def derive_changes(old: DataFrame, new: DataFrame, key: str, *, op: str = "op")
     keys = materialize(differing.select(column(key), action.alias(op)))
     deleted = column(op) == DELETE
     return stacked([join_on_key(new, keys.where(~deleted), [key], "inner"), keys.where(deleted)])
+
+
+def vanished_keys(
+    rows: DataFrame, snapshot: DataFrame, entries: DataFrame, log: ChangeLog
+) -> DataFrame:
+    """The keys among ``rows`` that were last deleted, or that neither snapshot nor log knows.
+
+    All three inputs meet in one aggregation, so a hot key is reduced before the shuffle.
+    """
+    key = column(log.key)
+    change = F.struct(column(log.position), log.is_delete.alias("deleted"))
+    traces = [
+        rows.where(key.isNotNull()).select(key, F.lit(True).alias("_wanted")),
+        snapshot.select(key, F.lit(True).alias("_existed")),
+        log.effective(entries).select(key, change.alias("_change")),
+    ]
+    is_gone = F.coalesce(F.max("_change")["deleted"], F.count("_existed") == 0)
+    judged = stacked(traces).groupBy(key).agg((F.max("_wanted") & is_gone).alias("_vanished"))
+    return judged.where("_vanished").select(key)

@@ -40,6 +40,23 @@ def ancestors(links: DataFrame, first_parents: DataFrame) -> DataFrame:
             jumps = scratch.stage(jumps.toDF("node", "via").join(onward, "via").drop("via")).rows
 
 
+def descendants(links: DataFrame, roots: DataFrame) -> DataFrame:
+    """Each ``node`` of ``roots``, and each from which the parent ``links`` lead to one of those.
+
+    ``links`` is as for :func:`ancestors`, and here too their reach doubles with every pass.
+    """
+    with Scratch(links.sparkSession) as scratch:
+        reached = scratch.stage(roots.select("node").distinct())
+        jumps = links.where(F.col("parent").isNotNull()).select("node", "parent")
+        while True:
+            children = jumps.join(reached.rows.toDF("parent"), "parent", "left_semi").select("node")
+            before, reached = reached, scratch.stage(reached.rows.union(children).distinct())
+            if reached.count == before.count:
+                return materialize(reached.rows)
+            onward = jumps.toDF("via", "parent")
+            jumps = scratch.stage(jumps.toDF("node", "via").join(onward, "via").drop("via")).rows
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The ``component`` (its least node) of each ``node`` that is linked to a smaller one.
 

@@ -11,8 +11,6 @@ from collections.abc import Callable, Iterable
 from datetime import date, datetime
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableferry.errors import InvalidArgument
@@ -24,12 +22,12 @@ Remainder = Callable[[int], str]
 _SLICEABLE = (T.NumericType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
-def sql_literal(value: Bound) -> str:
-    """A literal that every database accepts, using JDBC's escapes for dates and times."""
+def sql_literal(value: Bound, escapes: bool = True) -> str:
+    """A literal, with JDBC's ``escapes`` for dates and times, or else in standard SQL."""
     if isinstance(value, datetime):
-        return f"{{ts '{value.isoformat(sep=' ')}'}}"
+        return f"{{ts '{value}'}}" if escapes else f"TIMESTAMP '{value}'"
     if isinstance(value, date):
-        return f"{{d '{value}'}}"
+        return f"{{d '{value}'}}" if escapes else f"DATE '{value}'"
     return format(value, "f") if isinstance(value, Decimal) else str(value)
 
 
@@ -48,22 +46,10 @@ def require_sliceable(key: T.StructField, spread: T.StructField | None = None) -
         raise InvalidArgument(f"cannot spread by {spread.name}: it is no whole number")
 
 
-def equal_width_slices(key: str, low: Bound, high: Bound, count: int) -> list[str]:
-    """Cut the span from ``low`` to ``high`` into at most ``count`` equally wide ranges."""
-    bounds = {low + (high - low) * step // count for step in range(1, count)}
-    return conditions(key, map(sql_literal, sorted(bounds)))
-
-
-def quantile_bounds(keys: DataFrame, count: int) -> list[Bound]:
-    """Estimate the values that cut the one column of ``keys`` into ``count`` equal parts."""
-    shares = [step / count for step in range(1, count)]
-    present = keys.where(keys[0].isNotNull())
-    return present.agg(F.percentile_approx(keys[0], shares)).first()[0] or []
-
-
-def jdbc_remainder(column: str, divisor: int) -> str:
-    """SQL for a column's remainder, from 0 on, that every database accepts over JDBC."""
-    return f"ABS({{fn MOD(COALESCE({column}, 0), {divisor})}})"
+def sql_remainder(column: str, divisor: int, escapes: bool = True) -> str:
+    """SQL for a column's remainder, from 0 on. With JDBC's ``escapes``, every database takes it."""
+    call = f"MOD(COALESCE({column}, 0), {divisor})"
+    return f"ABS({{fn {call}}})" if escapes else f"ABS({call})"
 
 
 def keyed_slices(count: int, keyed_rows: int, all_rows: int) -> int:

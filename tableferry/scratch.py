@@ -89,15 +89,16 @@ class Scratch:
         self._files.delete(self._path, True)
         self._files.cancelDeleteOnExit(self._path)
 
-    def stage(self, rows: DataFrame, **metrics: Column) -> Staged:
+    def stage(self, rows: DataFrame, file_rows: int = 0, **metrics: Column) -> Staged:
         """Evaluate ``rows`` into a new subfolder, cutting their lineage.
 
         Nothing needs their shuffle files after that, so the executors' disks are freed at once.
+        ``file_rows``, if given, is the most rows that a file gets.
         """
         path = f"{self.folder}/{uuid.uuid4().hex}"
         observed, observation = counted(rows, **metrics)
         with prompt_shuffle_cleanup(rows.sparkSession):
-            observed.write.parquet(path)
+            observed.write.option("maxRecordsPerFile", file_rows).parquet(path)
         return Staged(self._spark.read.schema(rows.schema).parquet(path), path, observation.get)
 
 

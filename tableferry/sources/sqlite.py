@@ -1,8 +1,9 @@
 """Read many SQLite files as one table.
 
 Spark ships no JDBC library for SQLite, so tasks open the files with Python's own module,
-read-only. A first pass cuts each file into slices and finds the columns' types; a second reads the
-slices in parallel, so that one huge file does not make one huge task.
+read-only. Each file is cut into spans between its least and greatest row id, without a scan. One
+parallel pass finds the columns' types in each span and cuts crowded spans again; a second reads the
+slices. One huge file thus makes no huge task.
 
 The files must lie on a file system that every executor has mounted under the same path.
 """
@@ -38,10 +39,10 @@ cloudpickle.register_pickle_by_value(sys.modules[conditions.__module__])
 
 SLICE_ROWS = 100_000
 
-# Without an index on the key, every slice scans its whole file. Larger files get larger slices.
-_MAX_SLICES_PER_FILE = 64
-# Bounds are estimated from about this many keys. A poor bound costs balance, but never rows.
-_KEYS_FOR_BOUNDS = 50_000
+# Row ids can have wide gaps, so a file's size also limits its spans, at this many bytes to a row.
+_ROW_BYTES = 32
+# Each bound is estimated from about this many keys. A poor one costs balance, but never rows.
+_KEYS_PER_BOUND = 1_000
 _WHOLE_FILE = "1"
 _LOCK_WAIT_SECONDS = 3_600
 # What SQLite keeps beside a database that is in use.
@@ -68,7 +69,8 @@ def read_sqlite(
 
     Args:
         file_column: name of an added column that tells each row's file name.
-        split_by: column by which large files are sliced; by default the row id, if there is one.
+        split_by: column by which a table without row ids is sliced. Unless it has an index, each
+            slice scans the table.
     """
     return scan_sqlite(
         spark,
@@ -99,9 +101,12 @@ def scan_sqlite(
     files = spark.createDataFrame(pa.table({"path": _list_files(path)}))
     key, spread = (name and quoted(name) for name in (split_by, spread_by))
     cut = partial(_cut, relation=relation, key=key, spread=spread, slice_rows=slice_rows)
+    width = 4 * spark.sparkContext.defaultParallelism
+    find_spans = partial(_find_spans, relation=relation, slice_rows=slice_rows)
+    spans = files.mapInArrow(find_spans, "path string, span string").repartition(width)
     plan = partial(_plan_slices, relation=relation, cut=cut)
     planned = Scratch(spark).stage(
-        files.mapInArrow(plan, from_arrow_schema(_SLICES)), layouts=F.collect_set("layout")
+        spans.mapInArrow(plan, from_arrow_schema(_SLICES)), layouts=F.collect_set("layout")
     )
 
     selected, schema, typed = [], T.StructType(), []
@@ -119,8 +124,8 @@ def scan_sqlite(
         schema=to_arrow_schema(schema),
         batch_rows=batch_rows,
     )
-    tasks = min(planned.count, 4 * spark.sparkContext.defaultParallelism)
-    dealt_out = planned.rows.select("path", "condition").repartition(tasks)
+    slices = planned.rows.select("path", "condition")
+    dealt_out = slices.repartitionByRange(min(planned.count, width), *slices.columns)
     return dealt_out.mapInArrow(fetch, schema).select(*typed)
 
 
@@ -157,30 +162,49 @@ def _opened(path: str) -> Iterator[sqlite3.Connection]:
         raise OSError(f"cannot read the SQLite file {path}: {error}") from error
 
 
+def _find_spans(
+    batches: Iterator[pa.RecordBatch], *, relation: str, slice_rows: int
+) -> Iterator[pa.RecordBatch]:
+    """Conditions that cut each file into equally wide ranges of row ids."""
+    for batch in batches:
+        for path in batch["path"].to_pylist():
+            spans = [_WHOLE_FILE]
+            with _opened(path) as database:
+                if key := _row_id(database, relation):
+                    ends = (f"SELECT {end}({key}) FROM {relation}" for end in ("min", "max"))
+                    low, high = (database.execute(end).fetchone()[0] or 0 for end in ends)
+                    rows = min(high - low + 1, Path(path).stat().st_size // _ROW_BYTES)
+                    count = math.ceil(rows / slice_rows)
+                    bounds = (low + (high - low) * step // count for step in range(1, count))
+                    spans = conditions(key, map(str, bounds))
+            yield pa.record_batch({"path": [path] * len(spans), "span": spans})
+
+
 def _plan_slices(
     batches: Iterator[pa.RecordBatch],
     *,
     relation: str,
-    cut: Callable[[sqlite3.Connection], list[str]],
+    cut: Callable[[sqlite3.Connection, str, int], list[str]],
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for path in batch["path"].to_pylist():
+        for path, span in zip(batch["path"].to_pylist(), batch["span"].to_pylist()):
             with _opened(path) as database:
-                file = {"path": path, "layout": _layout(database, relation)}
-                parts = [file | {"condition": condition} for condition in cut(database)]
+                rows, layout = _inspect(database, relation, span)
+                file = {"path": path, "layout": layout}
+                parts = [file | {"condition": each} for each in cut(database, span, rows)]
             yield pa.RecordBatch.from_pylist(parts, _SLICES)
 
 
-def _layout(database: sqlite3.Connection, relation: str) -> list[dict[str, str]]:
-    """Each column's name, its declaration and the widest class of its values."""
-    database.execute(f"CREATE TEMP VIEW described AS SELECT * FROM {relation}")
+def _inspect(database: sqlite3.Connection, relation: str, span: str) -> tuple[int, list[dict]]:
+    """A span's number of rows, and each column's name, declaration and widest class of values."""
+    database.execute(f"CREATE TEMP VIEW described AS SELECT * FROM {relation} WHERE {span}")
     columns = database.execute(
         """SELECT name, type, printf('"%w"', name) FROM pragma_table_info('described')"""
     ).fetchall()
     ranks = " ".join(f"WHEN '{name}' THEN {rank}" for rank, name in enumerate(_CLASS_NAMES))
     maxima = ", ".join(f"max(CASE typeof({in_quotes}) {ranks} END)" for *_, in_quotes in columns)
-    widest = database.execute(f"SELECT {maxima} FROM described").fetchone()
-    return [
+    rows, *widest = database.execute(f"SELECT count(*), {maxima} FROM described").fetchone()
+    return rows, [
         {"name": name, "declared": declared, "widest": _CLASS_NAMES[rank or 0]}
         for (name, declared, _), rank in zip(columns, widest)
     ]
@@ -188,38 +212,40 @@ def _layout(database: sqlite3.Connection, relation: str) -> list[dict[str, str]]
 
 def _cut(
     database: sqlite3.Connection,
+    span: str,
+    rows: int,
     *,
     relation: str,
     key: str | None,
     spread: str | None,
     slice_rows: int,
 ) -> list[str]:
-    """Conditions that cut one file's relation into slices of about ``slice_rows`` rows."""
-    key = key or _row_id(database, relation)
-    if key is None:
-        return [_WHOLE_FILE]
-    keyed, total = database.execute(f"SELECT count({key}), count(*) FROM {relation}").fetchone()
-    count = min(math.ceil(total / slice_rows), _MAX_SLICES_PER_FILE)
-    if count < 2:
-        return [_WHOLE_FILE]
-    ranges = keyed_slices(count, keyed, total)
-    one_in = max(keyed // _KEYS_FOR_BOUNDS, 1)
+    """Conditions that cut a span with so many rows into slices of about ``slice_rows``."""
+    key, count = _row_id(database, relation) or key, math.ceil(rows / slice_rows)
+    if key is None or count < 2:
+        return [span]
+    (keyed,) = database.execute(f"SELECT count({key}) FROM {relation} WHERE {span}").fetchone()
+    ranges = keyed_slices(count, keyed, rows)
+    one_in = max(keyed // (_KEYS_PER_BOUND * count), 1)
     tiles = f"""
         SELECT {key} AS value, ntile({ranges}) OVER (ORDER BY {key}) AS tile
-        FROM {relation} WHERE {key} IS NOT NULL AND random() % {one_in} = 0
+        FROM {relation} WHERE {span} AND {key} IS NOT NULL AND random() % {one_in} = 0
     """
     ends = database.execute(f"SELECT quote(max(value)) FROM ({tiles}) GROUP BY tile ORDER BY tile")
     bounds = [end for (end,) in ends][:-1]
-    return conditions(key, bounds, count - ranges, spread and partial(_remainder, spread))
+    parts = conditions(key, bounds, count - ranges, spread and partial(_remainder, spread))
+    return [f"{span} AND {part}" for part in parts]
 
 
 def _row_id(database: sqlite3.Connection, relation: str) -> str | None:
-    """Queries, views and ``WITHOUT ROWID`` tables have none."""
+    """Queries, views and ``WITHOUT ROWID`` tables have none, or one that is null."""
+    if relation.startswith("("):
+        return None
     try:
-        database.execute(f"SELECT rowid FROM {relation} WHERE 0")
+        first = database.execute(f"SELECT rowid FROM {relation} LIMIT 1").fetchone()
     except sqlite3.OperationalError:
         return None
-    return "rowid"
+    return None if first == (None,) else "rowid"
 
 
 def _remainder(name: str, divisor: int) -> str:

@@ -11,8 +11,10 @@ from tableferry.connections import Connection, StoreKind
 from tableferry.stores.base import Batching, SaveMode, Scope, Store, Table, Written
 from tableferry.stores.catalog import Catalog, CatalogTable
 from tableferry.stores.database import Database, DatabaseTable
+from tableferry.stores.hive_server import HiveServer
 from tableferry.stores.jdbc import JdbcDatabase
 from tableferry.stores.metastore import Partitions
+from tableferry.stores.ranged import RangedTable
 from tableferry.stores.sqlite import SqliteDatabase
 from tableferry.stores.warehouse import Warehouse, WarehouseTable
 
@@ -22,8 +24,10 @@ __all__ = [
     "CatalogTable",
     "Database",
     "DatabaseTable",
+    "HiveServer",
     "JdbcDatabase",
     "Partitions",
+    "RangedTable",
     "SaveMode",
     "Scope",
     "SqliteDatabase",
@@ -51,4 +55,6 @@ def open_store(spark: SparkSession, spec: StoreSpec) -> Store:
     if isinstance(spec, Store):
         return spec
     connection = Connection.of(spec)
+    if connection.dialect.kind is StoreKind.CATALOG and connection.names_server:
+        return HiveServer(spark, connection)
     return _STORES[connection.dialect.kind](spark, connection)

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from enum import Enum
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,21 +50,32 @@ class Batching:
             repeat, have gaps and be null. Without it, a table is split by its primary key if that
             is such a column, and a query is read over one connection.
         spread_by: an integer column that divides the rows of a very frequent ``split_by`` value.
-        shuffle: whether rows are dealt out evenly to the writing connections. Otherwise their
-            tasks are merged to that number, which also narrows the work that makes the rows.
+        bounds: the ``split_by`` values at which slices end. Without them, one statement finds them.
+        slice_batches: the most batches in a slice that is read, or in a transaction that writes.
+            A larger table has more of those, never larger ones or more connections.
         direct: whether an append goes straight into its table, which then has to be empty. That
             spares the database a second copy of every row, but readers see the rows arrive.
+        insert_only: whether an append sends nothing but reads and inserts, for an account without
+            other rights. The table may have rows, but no other writer. Such a load is not atomic:
+            if it fails, or the table grows by another number of rows, some may have stayed.
     """
 
     rows: int = 10_000
     split_by: str | None = None
     spread_by: str | None = None
-    shuffle: bool = True
+    bounds: Sequence[Any] | None = None
+    slice_batches: int = 10
     direct: bool = False
+    insert_only: bool = False
 
     def __post_init__(self) -> None:
-        if self.rows < 1:
-            raise InvalidArgument(f"a batch needs at least one row, not {self.rows}")
+        if self.rows < 1 or self.slice_batches < 1:
+            raise InvalidArgument("a batch needs at least one row, and a slice at least one batch")
+
+    @property
+    def slice_rows(self) -> int:
+        """The most rows in a slice or a transaction."""
+        return self.rows * self.slice_batches
 
 
 @dataclass(frozen=True)
@@ -100,10 +112,15 @@ class Scope:
 
 @dataclass(frozen=True)
 class Written:
-    """The result of a write: how many rows it stored, or that the save mode skipped it."""
+    """The result of a write: how many rows it stored, or that the save mode skipped it.
+
+    Attributes:
+        misfits: how many values did not fit a declared schema, and were stored as null.
+    """
 
     rows: int
     skipped: bool = False
+    misfits: int = 0
 
 
 class Table(ABC):

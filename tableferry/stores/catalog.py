@@ -7,13 +7,15 @@ executor leaves the table as it was.
 
 from __future__ import annotations
 
+import copy
 import re
 import threading
 import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
-from typing import Any
+from typing import Any, Self
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,12 +25,13 @@ from pyspark.sql import types as T
 from tableferry.connections import Connection
 from tableferry.connections.dialects import HIVE
 from tableferry.errors import InvalidArgument, SchemaMismatch
+from tableferry.frames import as_struct, is_provably_empty
 from tableferry.functions.times import day_of
 from tableferry.names import column, match_columns, quoted
 from tableferry.scratch import Scratch, counted
 from tableferry.session import uses_hive
 from tableferry.settings import dynamic_partitions
-from tableferry.stores.base import DAY_TOKEN, Batching, Scope, Store, Table
+from tableferry.stores.base import Batching, Scope, Store, Table
 from tableferry.stores.metastore import (
     NAMING_TYPES,
     NULL_PARTITION,
@@ -42,17 +45,29 @@ from tableferry.stores.metastore import (
     text_literal,
 )
 
+# The table property that says how text partitions spell a day, and the forms that it may name.
+DAY_FORMAT = "tableferry.day_format"
+COMPACT_DAYS, DASHED_DAYS = "yyyyMMdd", "yyyy-MM-dd"
+
+# The names of the partitions that a load touches pass through the application, up to this many.
+MAX_PARTITIONS = 1_000_000
+
+# The columns of Spark's source for whole files.
+_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+
 _current_database = threading.Lock()
 
 
 class Catalog(Store):
     """The session's catalog. Queries are Spark SQL.
 
-    The session decides which metastore is meant. Of a connection only ``database`` is used, as
-    the home of unqualified table names.
+    The session decides which metastore is meant, so a connection that names a server is refused.
+    Its ``database`` is the home of unqualified table names.
     """
 
     def __init__(self, spark: SparkSession, connection: Connection = Connection(HIVE)):
+        if connection.names_server:
+            raise InvalidArgument("a connection with a host or port is not the session's catalog")
         super().__init__(spark, connection)
 
     def query(self, sql: str, batching: Batching = Batching()) -> DataFrame:
@@ -81,12 +96,11 @@ class CatalogTable(Table):
     def __init__(self, spark: SparkSession, name: str, partition_by: Sequence[str] = ()):
         super().__init__(spark, name)
         self._partition_by = list(partition_by)
-        self._sql_name = ".".join(map(quoted, name.split(".")))
         self._known: Definition | None = None
 
-    def on(self, spark: SparkSession) -> CatalogTable:
+    def on(self, spark: SparkSession) -> Self:
         """The same table as seen from another session, such as that of a streaming query."""
-        return CatalogTable(spark, self.name, self._partition_by)
+        return self._like(spark, self.name)
 
     # Definition
 
@@ -103,6 +117,15 @@ class CatalogTable(Table):
         """The first partition column, whose values name partitions; None if there is none."""
         return next(iter(self._definition.partition_columns), None)
 
+    @property
+    def partition_columns(self) -> list[str]:
+        """The columns of all partition levels."""
+        return self._definition.partition_columns
+
+    def is_placed_by(self, key: Sequence[str]) -> bool:
+        """Whether rows that agree in these columns always lie in the same partition."""
+        return self.partition_column in key
+
     def create_if_missing(self, schema: T.StructType) -> None:
         """Create the table without rows, unless it exists."""
         self._redefine(f"CREATE TABLE IF NOT EXISTS {self._declaration(schema)}")
@@ -129,7 +152,7 @@ class CatalogTable(Table):
         """Add or change table properties."""
         if properties:
             pairs = (f"{text_literal(k)} = {text_literal(v)}" for k, v in properties.items())
-            self.spark.sql(f"ALTER TABLE {self._sql_name} SET TBLPROPERTIES ({', '.join(pairs)})")
+            self._redefine(f"ALTER TABLE {self._sql_name} SET TBLPROPERTIES ({', '.join(pairs)})")
 
     def conform(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Give ``rows`` the table's columns and types, matching by name.
@@ -166,21 +189,32 @@ class CatalogTable(Table):
 
     def partitions(self) -> list[str | None]:
         """The partitions that the catalog lists, as text. No data is read."""
-        return list(dict.fromkeys(leaf[0] for leaf in list_leaves(self.spark, self._sql_name)))
+        return list(dict.fromkeys(leaf[0] for leaf in self._leaves()))
+
+    def files(self) -> DataFrame:
+        """The partition columns and the ``file_bytes`` of each file in the table's folder.
+
+        This comes from the listing; no file is opened.
+        """
+        names = self.partition_columns
+        schema = T.StructType([*as_struct(_FILE_COLUMNS), *(self.schema[name] for name in names)])
+        listing = self.spark.read.load(unquote(self._definition.location), "binaryFile", schema)
+        return listing.select(*map(column, names), F.col("length").alias("file_bytes"))
 
     def partitions_of(self, rows: DataFrame) -> list[Any] | None:
         """The partitions that ``rows`` belong to; None, without a job, if the table has none."""
         if not self.partition_column:
             return None
-        values = rows.select(column(self.partition_column)).distinct()
-        return [value for (value,) in values.collect()]
+        values = rows.select(column(self.partition_column)).distinct().take(MAX_PARTITIONS + 1)
+        if len(values) > MAX_PARTITIONS:
+            raise InvalidArgument(f"the rows would fill over {MAX_PARTITIONS} partitions")
+        return [value for (value,) in values]
 
     def partition_named(self, scope: Scope) -> Any:
         """The value that the first partition column has in the scope's partition."""
         data_type = self._partition_field.dataType
         if scope.day:
-            values = list(self.daily_partitions([scope.day]))
-            return scope.token if scope.token in values else values[0]
+            return next(iter(self.daily_partitions([scope.day])))
         if isinstance(data_type, T.StringType):
             return scope.token
         if isinstance(data_type, T.IntegralType) and re.fullmatch("-?[0-9]+", scope.token):
@@ -191,22 +225,40 @@ class CatalogTable(Table):
     def daily_partitions(self, days: Sequence[date]) -> dict[Any, date]:
         """The values that the first partition column has on these days, each with its day.
 
-        Text is ``yyyyMMdd`` if the table writes any day like that, and else ``yyyy-MM-dd``. Until
-        it has a day, both count.
+        Text is ``yyyyMMdd``, unless the table's property ``tableferry.day_format`` is
+        ``yyyy-MM-dd``. What the table happens to hold never decides that.
         """
-        compact = {str(day).replace("-", ""): day for day in days}
         match self._partition_field.dataType:
             case T.DateType():
                 return {day: day for day in days}
             case T.IntegralType():
-                return {int(text): day for text, day in compact.items()}
+                return {int(_spellings(day)[COMPACT_DAYS]): day for day in days}
             case T.StringType():
-                known = [text for text in self.partitions() if DAY_TOKEN.fullmatch(text or "")]
-                if any("-" not in text for text in known):
-                    return compact
-                return {str(day): day for day in days} | ({} if known else compact)
+                form = self._definition.properties.get(DAY_FORMAT, COMPACT_DAYS)
+                if form not in (COMPACT_DAYS, DASHED_DAYS):
+                    raise InvalidArgument(f"{self.name} has the unknown {DAY_FORMAT} {form!r}")
+                return {_spellings(day)[form]: day for day in days}
         raise SchemaMismatch(f"the partitions of {self.name} cannot stand for days")
 
+    def misspelt_days(self, days: Sequence[date]) -> list[str]:
+        """The texts that name these days, but not in the table's own form."""
+        if not isinstance(self._partition_field.dataType, T.StringType):
+            return []
+        own = self.daily_partitions(days)
+        return [text for day in days for text in _spellings(day).values() if text not in own]
+
+    def refusing_misspelt(self, rows: DataFrame, days: Sequence[date]) -> DataFrame:
+        """The rows, made to fail a load if one names any of these days in another form.
+
+        Such a row would miss the partition that the load clears, and be lost or doubled.
+        """
+        if not (misspelt := self.misspelt_days(days)):
+            return rows
+        name = self.partition_column
+        problem = F.raise_error(f"the source spells a day unlike {self.name}; see {DAY_FORMAT}")
+        checked = F.when(self.in_partitions(misspelt), problem).otherwise(column(name))
+        return rows.withColumn(name, checked)
+
     def in_partitions(self, partitions: Collection[Any]) -> Column:
         """A condition that selects the partitions' rows, and that Spark prunes by."""
         field = self._partition_field
@@ -238,24 +290,26 @@ class CatalogTable(Table):
         """Make ``rows`` the whole content of the given partitions, or of the table.
 
         A named partition that gets no rows ends empty, the files of other partitions are not
-        touched, and a row that belongs to one of those fails the load. ``rows`` may read this
-        table. Returns their number.
+        touched, and a row that belongs to one of those fails the load. An empty list of partitions
+        is refused. ``rows`` may read this table. Returns their number.
         """
         rows = self.conform(rows)
         if partitions is None and not self.partition_column:
             return self._overwrite_unpartitioned(rows)
         if partitions is not None and not partitions:
-            return 0
-        if self._definition.overwrites_whole:
-            raise InvalidArgument(f"{self.name} has the option partitionOverwriteMode=static")
-        before = list_leaves(self.spark, self._sql_name, partitions)
+            raise InvalidArgument(f"no partition of {self.name} is named to take the rows")
+        before = self._leaves(partitions)
         count, filled = self._insert(rows, overwrite=True, only=partitions)
         drop_leaves(self.spark, self._sql_name, [leaf for leaf in before if leaf not in filled])
         return count
 
+    def overwrite_leaves(self, rows: DataFrame) -> int:
+        """Make ``rows`` the content of just those partitions of the lowest level that they fill."""
+        return self._insert(self.conform(rows), overwrite=True)[0]
+
     def drop_partitions(self, partitions: Collection[Any]) -> None:
         """Remove the given partitions with their rows."""
-        drop_leaves(self.spark, self._sql_name, list_leaves(self.spark, self._sql_name, partitions))
+        drop_leaves(self.spark, self._sql_name, self._leaves(partitions))
 
     def _create_from(self, rows: DataFrame) -> int:
         # This fails if another load has just created the table, which must not be dropped below.
@@ -279,15 +333,19 @@ class CatalogTable(Table):
             return
         value, field = self.partition_named(scope), self._partition_field
         survivors = self.read([value]).where(~self.cleared_by(scope))
+        own = F.lit(partition_text(value)).cast(field.dataType)
         if field.name.lower() not in map(str.lower, rows.columns):
+            rows = rows.withColumn(field.name, own)
+        rows, inside = self.conform(rows), column(field.name).eqNullSafe(own)
+        outside = ~inside
+        if is_provably_empty(rows.where(outside)):
             # All rows then belong to the partition, and go there in a single pass.
-            placed = rows.withColumn(field.name, F.lit(value).cast(field.dataType))
-            self.overwrite(self.conform(placed).unionByName(survivors), [value])
+            self.overwrite(rows.unionByName(survivors), [value])
             return
-        inside = self.in_partitions([value])
-        outside = ~F.coalesce(inside, F.lit(False))
+        # Every row is checked as it is staged, before anything is removed.
+        rows = self._checked(self.refusing_misspelt(rows, [scope.day] if scope.day else []))
         with Scratch(self.spark) as scratch:
-            source = scratch.stage(self.conform(rows), strays=F.count_if(outside))
+            source = scratch.stage(rows, strays=F.count_if(outside))
             self.overwrite(source.rows.where(inside).unionByName(survivors), [value])
             # Other partitions only gain files. This step alone must not happen twice, so it is
             # the last: a refresh that failed before it can simply be run again.
@@ -301,7 +359,9 @@ class CatalogTable(Table):
         names = self._definition.partition_columns
         metrics = {}
         if names:
-            rows = rows.withColumns({name: self._checked_value(name, only) for name in names})
+            if overwrite and self._definition.overwrites_whole:
+                raise InvalidArgument(f"{self.name} has the option partitionOverwriteMode=static")
+            rows = self._checked(rows, only)
             if only is None or len(only) > 1 or len(names) > 1:
                 # Gathers each partition's rows into few files, and splits a partition too large
                 # for one task. Rows for a single partition need no shuffle for either.
@@ -315,8 +375,12 @@ class CatalogTable(Table):
         measured = observation.get
         return measured["count"], set(map(tuple, measured.get("filled", ())))
 
+    def _checked(self, rows: DataFrame, only: Partitions = None) -> DataFrame:
+        """The rows, made to fail a write where one would land in the wrong place."""
+        names = self.partition_columns
+        return rows.withColumns({name: self._checked_value(name, only) for name in names})
+
     def _checked_value(self, name: str, only: Partitions) -> Column:
-        """A partition column that fails the write where a row would land in the wrong place."""
         value = column(name)
         if isinstance(self.schema[name].dataType, T.StringType):
             problem = f"the partition column {name} cannot keep empty text apart from null"
@@ -346,7 +410,7 @@ class CatalogTable(Table):
     def _successor(self) -> Iterator[CatalogTable]:
         """A table to create and fill, which takes this one's name if the block succeeds."""
         suffix = uuid.uuid4().hex[:12]
-        successor = CatalogTable(self.spark, f"{self.name}_new_{suffix}", self._partition_by)
+        successor = self._like(self.spark, f"{self.name}_new_{suffix}")
         retired = CatalogTable(self.spark, f"{self.name}_old_{suffix}")
         try:
             yield successor
@@ -364,6 +428,19 @@ class CatalogTable(Table):
     def _rename_to(self, other: CatalogTable) -> None:
         self._redefine(f"ALTER TABLE {self._sql_name} RENAME TO {other._sql_name}")
 
+    def _like(self, spark: SparkSession, name: str) -> Self:
+        """A table with this one's layout."""
+        other = copy.copy(self)
+        other.spark, other.name, other._known = spark, name, None
+        return other
+
+    def _leaves(self, partitions: Partitions = None) -> list[Leaf]:
+        return list_leaves(self.spark, self._sql_name, self.partition_column, partitions)
+
+    @property
+    def _sql_name(self) -> str:
+        return ".".join(map(quoted, self.name.split(".")))
+
     @property
     def _partition_field(self) -> T.StructField:
         if not self.partition_column:
@@ -389,3 +466,7 @@ class CatalogTable(Table):
     def _redefine(self, statement: str) -> None:
         self._known = None
         self.spark.sql(statement)
+
+
+def _spellings(day: date) -> dict[str, str]:
+    return {COMPACT_DAYS: str(day).replace("-", ""), DASHED_DAYS: str(day)}

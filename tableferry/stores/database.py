@@ -3,6 +3,10 @@
 Tasks that write to a database commit one by one: a failed job leaves part of its rows behind, and
 a task that is run again stores its rows twice. Here tasks fill a staging table instead. Its rows
 are counted, and one transaction inside the database then makes them visible.
+
+The rows first go to the shared folder, in files of bounded size. Each file is then one task and one
+transaction, and only so many are sent at once as the database may have connections. The source thus
+runs once and at full width, however slow the database is and however often a send is repeated.
 """
 
 from __future__ import annotations
@@ -11,19 +15,29 @@ import logging
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
+from urllib.parse import unquote
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableferry.errors import InvalidArgument, MissingTable, VerificationFailed
+from tableferry.errors import (
+    InvalidArgument,
+    MissingTable,
+    PartialLoad,
+    SchemaMismatch,
+    VerificationFailed,
+)
 from tableferry.functions.numbers import is_non_finite
 from tableferry.names import column, match_columns, quoted
 from tableferry.operators.nesting import require_flat
-from tableferry.stores.base import Batching, Scope, Store, Table
+from tableferry.scratch import Scratch, Staged
+from tableferry.stores.base import Batching, SaveMode, Scope, Store, Table, Written
 
 logger = logging.getLogger(__name__)
 
@@ -83,6 +97,9 @@ class Database(Store):
         """The column by which to read a table in parallel if the caller names none."""
         return None
 
+    def require_writable(self) -> None:
+        """Refuse a load if this kind of database cannot take one."""
+
     @abstractmethod
     def literal(self, moment: date) -> str:
         """A date or a timestamp, ready for use in this database's SQL."""
@@ -92,8 +109,8 @@ class Database(Store):
         """Read a table or an aliased subquery, in parallel slices if ``batching`` asks for it."""
 
     @abstractmethod
-    def send(self, rows: DataFrame, table: str, batching: Batching) -> int:
-        """Insert each task's rows in a transaction of its own, and return their number.
+    def send(self, rows: DataFrame, table: str, batching: Batching) -> None:
+        """Insert each task's rows in a transaction of its own.
 
         Nothing guards this against failed or repeated tasks; write through :meth:`table`.
         """
@@ -138,6 +155,14 @@ class DatabaseTable(Table):
     def exists(self) -> bool:
         return self._columns(self.name) is not None
 
+    def write(self, rows: DataFrame, mode: SaveMode | str = SaveMode.APPEND) -> Written:
+        self._database.require_writable()
+        return super().write(rows, mode)
+
+    def refresh(self, rows: DataFrame, scope: Scope | None = None) -> int:
+        self._database.require_writable()
+        return super().refresh(rows, scope)
+
     def read(self) -> DataFrame:
         key = self._batching.split_by or self._database.split_column(self.name)
         return self._database.scan(self.name, replace(self._batching, split_by=key))
@@ -165,14 +190,21 @@ class DatabaseTable(Table):
     def merge(self, rows: DataFrame, key: Sequence[str]) -> Exchanged:
         """Put ``rows`` in the place of all stored rows with the same ``key``, in one transaction.
 
-        Only ``rows`` travel; the table is not read into Spark. A null key matches nothing.
+        Only ``rows`` travel; the table is not read into Spark. They must have all of its columns,
+        and each a key of its own without nulls, so that the same merge again changes nothing.
         """
+        self._database.require_writable()
         if not key:
             raise InvalidArgument("a merge needs at least one key column")
-        match_columns(key, rows.columns, "the source")
         names = [self._database.quote(name) for name in self.stored_names(key)]
+        match_columns(self._columns(self.name), rows.columns, "the source")
         with self._staged(rows, like_target=True) as stage:
-            self._execute(f"CREATE INDEX {_helper_name()} ON {stage.name} ({', '.join(names)})")
+            listed = ", ".join(names)
+            self._execute(f"CREATE INDEX {_helper_name()} ON {stage.name} ({listed})")
+            is_whole = " AND ".join(f"{name} IS NOT NULL" for name in names)
+            keys = self._count(f"(SELECT DISTINCT {listed} FROM {stage.name} WHERE {is_whole}) k")
+            if keys != stage.rows:
+                raise SchemaMismatch(f"{stage.rows - keys} rows have a null or repeated key")
             same_key = " AND ".join(f"staged.{name} = {self.name}.{name}" for name in names)
             offered = f"EXISTS (SELECT 1 FROM {stage.name} staged WHERE {same_key})"
             with self._database.transaction() as database:
@@ -186,6 +218,8 @@ class DatabaseTable(Table):
         return stage.rows
 
     def _append(self, rows: DataFrame) -> int:
+        if self._batching.insert_only:
+            return self._append_by_inserts(rows)
         if self._batching.direct:
             return self._append_directly(rows)
         with self._staged(rows, like_target=True) as stage:
@@ -224,9 +258,24 @@ class DatabaseTable(Table):
             self._execute(f"DELETE FROM {self.name}")
             raise
 
+    def _append_by_inserts(self, rows: DataFrame) -> int:
+        rows = self._prepared(rows, self.stored_names(rows.columns))
+        with Scratch(self.spark) as scratch:
+            files, before = scratch.stage(rows, self._batching.slice_rows), self.count()
+            try:
+                self._send(files, self.name)
+                if (growth := self.count() - before) != files.count:
+                    raise VerificationFailed(f"{files.count} rows were sent, {growth} arrived")
+            except Exception as error:
+                message = f"the append to {self.name} failed, and rows of it may have stayed"
+                raise PartialLoad(message) from error
+        return files.count
+
     @contextmanager
     def _staged(self, rows: DataFrame, *, like_target: bool) -> Iterator[_Stage]:
         """A short-lived table with exactly ``rows``, in the target's columns or in new ones."""
+        if self._batching.insert_only:
+            raise InvalidArgument(f"inserts alone can only append to {self.name} once it exists")
         names = self.stored_names(rows.columns) if like_target else self._new_names(rows)
         rows, columns = self._prepared(rows, names), ", ".join(map(self._database.quote, names))
         name = self._sibling_name()
@@ -240,26 +289,37 @@ class DatabaseTable(Table):
             self._drop_if_present(name)
 
     def _prepared(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
-        """Storable rows under the given names, in no more tasks than the database may have."""
+        """Storable rows under the given names."""
         require_flat(rows.schema, f"the table {self.name}")
-        writers = self._database.connection.max_connections
-        rows = rows.select(*map(_storable, rows.schema)).toDF(*names)
-        return rows.repartition(writers) if self._batching.shuffle else rows.coalesce(writers)
+        storable = (_storable(field, self._dialect.max_precision) for field in rows.schema)
+        return rows.select(*storable).toDF(*names)
 
     def _fill(self, table: str, rows: DataFrame) -> int:
         """Make an empty table hold exactly ``rows``, and return their number.
 
-        A task whose executor is lost just after its commit runs again and stores its rows twice,
-        but Spark counts them once. The two counts then differ and the filling starts over.
+        A task whose executor is lost just after its commit runs again and stores its rows twice.
+        The table's count then differs from theirs, and the filling starts over.
         """
-        for _ in range(_FILLING_ATTEMPTS):
-            sent, stored = self._database.send(rows, table, self._batching), self._count(table)
-            if sent == stored:
-                return sent
-            logger.warning("%d rows arrived for %s, but %d were sent", stored, self.name, sent)
-            self._execute(f"DELETE FROM {table}")
+        with Scratch(self.spark) as scratch:
+            files = scratch.stage(rows, self._batching.slice_rows)
+            for _ in range(_FILLING_ATTEMPTS):
+                self._send(files, table)
+                if (stored := self._count(table)) == files.count:
+                    return stored
+                logger.warning("%d rows arrived for %s, not %d", stored, self.name, files.count)
+                self._execute(f"DELETE FROM {table}")
         raise VerificationFailed(f"could not store an exact copy of the rows for {self.name}")
 
+    def _send(self, files: Staged, table: str) -> None:
+        """Insert each staged file by a task of its own. The first failure stops those that wait."""
+
+        def send(file: str) -> None:
+            rows = self.spark.read.schema(files.rows.schema).parquet(unquote(file))
+            self._database.send(rows.coalesce(1), table, self._batching)
+
+        with ThreadPoolExecutor(self._database.connection.max_connections) as pool:
+            list(pool.map(inheritable_thread_target(self.spark)(send), files.rows.inputFiles()))
+
     def _definition(self, schema: T.StructType) -> str:
         def define(field: T.StructField) -> str:
             words = self._database.quote(field.name), self._database.column_type(field.dataType)
@@ -309,11 +369,15 @@ def _helper_name() -> str:
     return f"ferry_{uuid.uuid4().hex[:20]}"
 
 
-def _storable(field: T.StructField) -> Column:
+def _storable(field: T.StructField, max_digits: int) -> Column:
     value = column(field.name)
     match field.dataType:
         case T.FloatType() | T.DoubleType():
             return F.when(~is_non_finite(value), value)
+        case T.DecimalType(precision=digits, scale=scale) if digits > max_digits:
+            fits = value.try_cast(T.DecimalType(max_digits, min(scale, max_digits)))
+            problem = f"the column {field.name} has a value of more than {max_digits} digits"
+            return F.when(fits.eqNullSafe(value), value).otherwise(F.raise_error(problem))
         case T.NullType():
             return value.cast("string")
     return value

@@ -9,19 +9,17 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
-from datetime import date
 from functools import cached_property, partial
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableferry.errors import InvalidArgument, StatementFailed
 from tableferry.names import column, match_columns
 from tableferry.plans import slices
-from tableferry.scratch import counted
 from tableferry.stores.base import Batching
 from tableferry.stores.database import Database, Statements
 
@@ -46,8 +44,8 @@ class JdbcDatabase(Database):
         own = {key: str(value) for key, value in connection.properties.items()}
         return {**jdbc_class, **dialect.jdbc_properties, **own, **connection.credentials}
 
-    def literal(self, moment: date) -> str:
-        return slices.sql_literal(moment)
+    def literal(self, moment: slices.Bound) -> str:
+        return slices.sql_literal(moment, self.connection.dialect.jdbc_escapes)
 
     def split_column(self, table: str) -> str | None:
         with self.statements() as database:
@@ -58,16 +56,17 @@ class JdbcDatabase(Database):
     def scan(self, relation: str, batching: Batching) -> DataFrame:
         rows = self._read(relation, batching)
         if batching.split_by and (conditions := self._slices(relation, rows.schema, batching)):
+            # A task reads its slices one after the other, each over a connection of its own.
             rows = self._read(relation, batching, conditions)
+            rows = rows.coalesce(self.connection.max_connections)
         if self.connection.dialect.upper_case:
             rows = rows.toDF(*(name.lower() if name.isupper() else name for name in rows.columns))
         return _shifted(rows, "UTC", self._clock_zone)
 
-    def send(self, rows: DataFrame, table: str, batching: Batching) -> int:
+    def send(self, rows: DataFrame, table: str, batching: Batching) -> None:
         options = {"batchsize": str(batching.rows), **self.properties}
-        rows, observation = counted(_shifted(rows, self._clock_zone, "UTC"))
+        rows = _shifted(rows, self._clock_zone, "UTC")
         rows.write.jdbc(self.connection.address, table, mode="append", properties=options)
-        return observation.get["count"]
 
     @cached_property
     def _clock_zone(self) -> str:
@@ -116,33 +115,34 @@ class JdbcDatabase(Database):
         )
 
     def _slices(self, relation: str, schema: T.StructType, batching: Batching) -> list[str] | None:
-        """Conditions that cut a relation into slices of similar size; None if one will do.
-
-        Ranges of equal width would be as uneven as the keys are. They serve only to read the key
-        column, whose quantiles then give the bounds.
-        """
+        """Conditions that cut a relation into slices of similar size; None if one will do."""
         wanted = filter(None, (batching.split_by, batching.spread_by))
         key, *spread = match_columns(wanted, schema.names, "the source")
         slices.require_sliceable(schema[key], *(schema[name] for name in spread))
-        key_sql = self.quote(key)
-        low, high, keyed, total = self._extent(relation, key_sql)
-        count = min(math.ceil(total / batching.rows), self.connection.max_connections)
-        if count < 2:
+        key, ends = self.quote(key), batching.bounds
+        if ends is None:
+            ends = self._slice_ends(relation, key, batching)
+        if not ends:
             return None
-        ranges, bounds = slices.keyed_slices(count, keyed, total), []
-        if ranges > 1:
-            probes = slices.equal_width_slices(key_sql, low, high, count)
-            keys = self._read(relation, batching, probes).select(column(key))
-            bounds = slices.quantile_bounds(keys, ranges)
-        remainder = partial(slices.jdbc_remainder, self.quote(*spread)) if spread else None
-        literals = map(slices.sql_literal, sorted(bounds))
-        return slices.conditions(key_sql, literals, count - ranges, remainder)
-
-    def _extent(self, relation: str, key: str) -> Row:
-        """The least and the greatest key, the number of rows with a key, and that of all rows."""
-        count = self.connection.dialect.count
-        measures = f"MIN({key}) lo, MAX({key}) hi, {count}({key}) keyed, {count}(*) n"
-        return self._read(f"(SELECT {measures} FROM {relation}) e", Batching()).first()
+        bounds = sorted(end for end in ends if end is not None)
+        remainder = partial(self._remainder, self.quote(*spread)) if spread else None
+        return slices.conditions(key, map(self.literal, bounds), len(ends) - len(bounds), remainder)
+
+    def _slice_ends(self, relation: str, key: str, batching: Batching) -> list[slices.Bound | None]:
+        """The last key of each slice but the last, from a single statement.
+
+        The database numbers the keys and returns the one that ends each batch. A small relation is
+        then shared out among all connections, and a large one gets as many slices as it needs.
+        """
+        numbered = self.connection.dialect.numbering.format(key=key, relation=relation)
+        query = f"SELECT n, k FROM ({numbered}) p WHERE {self._remainder('n', batching.rows)} = 0"
+        marks = [mark for _, mark in sorted(self._read(f"({query}) m", batching).collect())]
+        fair_share = math.ceil((len(marks) + 1) / self.connection.max_connections)
+        stride = min(fair_share, batching.slice_batches)
+        return marks[stride - 1 :: stride]
+
+    def _remainder(self, number: str, divisor: int) -> str:
+        return slices.sql_remainder(number, divisor, self.connection.dialect.jdbc_escapes)
 
 
 def _shifted(rows: DataFrame, from_zone: str, to_zone: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -23,6 +24,11 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # The types whose values Python and the catalog write alike, and which can thus name a partition.
 NAMING_TYPES = (T.StringType, T.IntegralType, T.DateType, T.BooleanType)
 
+# Up to this many partitions are asked for one by one. For more, one whole listing is cheaper.
+_FEW_PARTITIONS = 8
+# Hive matches a wanted value as a pattern, so only values without special characters are safe.
+_PLAIN_VALUE = re.compile("[0-9A-Za-z-]+")
+
 
 @dataclass(frozen=True)
 class Definition:
@@ -35,6 +41,7 @@ class Definition:
 
     schema: T.StructType
     partition_columns: list[str]
+    location: str | None
     managed: bool
     overwrites_whole: bool
     properties: dict[str, str]
@@ -48,22 +55,27 @@ def describe_table(spark: SparkSession, table: str) -> Definition:
     return Definition(
         schema=spark.table(table).schema,
         partition_columns=described.get("partition_columns", []),
+        location=described.get("location"),
         managed=described.get("type") == "MANAGED",
         overwrites_whole=options.get("partitionoverwritemode") == "static",
         properties=described.get("table_properties", {}) | comment,
     )
 
 
-def list_leaves(spark: SparkSession, table: str, partitions: Partitions = None) -> list[Leaf]:
-    """The leaves below the given partitions of a table."""
-    wanted = None if partitions is None else set(map(partition_text, partitions))
+def list_leaves(
+    spark: SparkSession, table: str, first_column: str, partitions: Partitions = None
+) -> list[Leaf]:
+    """The leaves below the given partitions of a table, which are values of ``first_column``."""
+    wanted, clauses = None if partitions is None else set(map(partition_text, partitions)), [""]
+    is_few = wanted is not None and len(wanted) <= _FEW_PARTITIONS
+    if is_few and all(_PLAIN_VALUE.fullmatch(text or "") for text in wanted):
+        clauses = [f" PARTITION ({quoted(first_column)} = '{text}')" for text in wanted]
     leaves = []
-    for (path,) in spark.sql(f"SHOW PARTITIONS {table}").collect():
-        texts = [level.partition("=")[2] for level in path.split("/")]
-        leaf = tuple(None if text == NULL_PARTITION else unquote(text) for text in texts)
-        if wanted is None or leaf[0] in wanted:
-            leaves.append(leaf)
-    return leaves
+    for clause in clauses:
+        for (path,) in spark.sql(f"SHOW PARTITIONS {table}{clause}").collect():
+            texts = [level.partition("=")[2] for level in path.split("/")]
+            leaves.append(tuple(None if t == NULL_PARTITION else unquote(t) for t in texts))
+    return [leaf for leaf in leaves if wanted is None or leaf[0] in wanted]
 
 
 def drop_leaves(spark: SparkSession, table: str, leaves: Sequence[Leaf]) -> None:

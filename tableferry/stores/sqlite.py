@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import sqlite3
 import sys
+import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from datetime import date
@@ -16,10 +17,12 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableferry.errors import InvalidArgument, StatementFailed
+from tableferry.names import quoted
 from tableferry.scratch import mounted_path
 from tableferry.sources.sqlite import scan_sqlite
 from tableferry.sources.sqlite_types import declared_type, stored_value
@@ -61,10 +64,11 @@ class SqliteDatabase(Database):
             relation,
             split_by=batching.split_by,
             spread_by=batching.spread_by,
+            slice_rows=batching.slice_rows,
             batch_rows=batching.rows,
         )
 
-    def send(self, rows: DataFrame, table: str, batching: Batching) -> int:
+    def send(self, rows: DataFrame, table: str, batching: Batching) -> None:
         insert = partial(
             _insert_batches,
             path=self.path,
@@ -72,8 +76,7 @@ class SqliteDatabase(Database):
             columns=[self.quote(name) for name in rows.columns],
             batch_rows=batching.rows,
         )
-        per_task = rows.select(*map(stored_value, rows.schema)).mapInArrow(insert, "sent bigint")
-        return sum(sent for (sent,) in per_task.collect())
+        rows.select(*map(stored_value, rows.schema)).mapInArrow(insert, "sent bigint").collect()
 
     @contextmanager
     def _connect(self, *, atomic: bool) -> Iterator[Statements]:
@@ -88,6 +91,34 @@ class SqliteDatabase(Database):
             raise StatementFailed(f"{self.path}: {error}") from error
 
 
+def export_sqlite_files(rows: DataFrame, folder: str, table: str, name: Column) -> int:
+    """Write ``table`` into one new file for each value of ``name``; return the number of files.
+
+    A file has a single writer, so choose a ``name`` whose rows suit one machine. The files are
+    written side by side, each streamed and then renamed, so that a repeated task does no harm.
+    Names are URL-encoded and end in ``.db``. The folder must not exist yet.
+    """
+    folder, table = os.path.abspath(mounted_path(folder)), quoted(table)
+    os.makedirs(folder)
+    columns = [f"{quoted(field.name)} {declared_type(field.dataType)}" for field in rows.schema]
+    creation = f"CREATE TABLE {table} ({', '.join(columns)})"
+    insertion = f"INSERT INTO {table} VALUES ({', '.join('?' * len(columns))})"
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = f"{folder}/.{uuid.uuid4().hex}"
+        with _opened(unfinished) as database, database:
+            database.execute("BEGIN")
+            database.execute(creation)
+            for files, *values in batches:
+                database.executemany(insertion, zip(*map(_as_list, values)))
+        os.replace(unfinished, f"{folder}/{files[0]}")
+        yield pa.record_batch({"file": files[:1]})
+
+    file = F.concat(F.url_encode(F.coalesce(name.cast("string"), F.lit("null"))), F.lit(".db"))
+    named = rows.select(file.alias("_file"), *map(stored_value, rows.schema))
+    return named.groupBy("_file").applyInArrow(write, "file string").count()
+
+
 class _SqliteStatements(Statements):
     def __init__(self, handle: sqlite3.Connection):
         self._handle = handle

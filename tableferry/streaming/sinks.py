@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from tableferry.loads.merge import append_unseen, upsert
+from tableferry.loads.merge import append_unseen
 from tableferry.loads.totals import RunningTotals
+from tableferry.loads.versions import LatestVersions
 from tableferry.stores import CatalogTable
 from tableferry.streaming.loads import Sink
 
@@ -20,9 +21,9 @@ def append_once(table: CatalogTable, key: Sequence[str]) -> Sink:
     return lambda rows, _: append_unseen(table.on(rows.sparkSession), rows, key)
 
 
-def keep_latest(table: CatalogTable, key: Sequence[str], version: str) -> Sink:
+def keep_latest(versions: LatestVersions) -> Sink:
     """Keep each key's row with the greatest version, whichever order the rows arrive in."""
-    return lambda rows, _: upsert(table.on(rows.sparkSession), rows, key, version)
+    return lambda rows, _: versions.on(rows.sparkSession).add(rows)
 
 
 def keep_totals(totals: RunningTotals) -> Sink:

@@ -6,6 +6,8 @@ from datetime import date, datetime
 import pytest
 
 from tableferry import InvalidArgument, LoadError, SchemaMismatch, Scope
+from tableferry.scratch import Scratch
+from tableferry.stores.catalog import DASHED_DAYS, DAY_FORMAT
 from tests.support import bag, data_files, failing_at
 
 SCHEMA = "id int, cdate date, p string"
@@ -68,12 +70,15 @@ def test_source_sees_its_own_target_as_it_was(table):
 
 
 def test_failing_or_misplaced_rows_change_nothing(table, frame):
-    spoiled = failing_at(frame(SCHEMA, *STORED), "id", 6)
+    spoiled, files = failing_at(frame(SCHEMA, *STORED), "id", 6), data_files(table)
     faults = [
         ("planted", lambda: table.refresh(spoiled)),
         ("planted", lambda: table.refresh(spoiled, Scope("20250420"))),
         ("outside the partitions", lambda: table.overwrite(frame(SCHEMA, *STORED), ["20250420"])),
+        ("no partition", lambda: table.overwrite(frame(SCHEMA, *STORED), [])),
         ("empty text", lambda: table.write(frame(SCHEMA, (1, None, "")))),
+        ("empty text", lambda: table.refresh(frame(SCHEMA, (1, None, "")), Scope("20250420"))),
+        ("spells a day", lambda: table.refresh(frame(SCHEMA, (1, DAY, str(DAY))), Scope(str(DAY)))),
         ("source has no column p", lambda: table.refresh(frame("id int", (1,)))),
         ("no column day", lambda: table.refresh(frame(SCHEMA), Scope("20250420", "day"))),
     ]
@@ -81,6 +86,17 @@ def test_failing_or_misplaced_rows_change_nothing(table, frame):
         with pytest.raises(Exception, match=complaint):
             load()
     assert bag(table.read()) == bag(STORED)
+    assert data_files(table) == files
+
+
+def test_a_refresh_lists_and_writes_no_more_than_it_must(spark, table, frame, monkeypatch):
+    statements, sql = [], spark.sql
+    monkeypatch.setattr(spark, "sql", lambda text: statements.append(text) or sql(text))
+    monkeypatch.delattr(Scratch, "stage")
+    one_day = table.read().where("p = '20250420'").distinct()
+    assert table.refresh(one_day, Scope("20250420")) == 3
+    listings = [text for text in statements if text.startswith("SHOW PARTITIONS")]
+    assert len(listings) == 1 and listings[0].endswith("PARTITION (`p` = '20250420')")
 
 
 def test_tokens_are_checked():
@@ -97,13 +113,26 @@ def test_tokens_are_checked():
     ("kind", "day", "other"),
     [("string", "2025-04-20", "2025-04-21"), ("int", 20250420, 20250421), ("date", DAY, NEXT)],
 )
-def test_a_day_is_found_however_the_table_writes_it(catalog, frame, token, kind, day, other):
+def test_a_day_is_found_as_the_table_declares_it(catalog, frame, token, kind, day, other):
     schema, table = f"id int, p {kind}", catalog.table("lines", partition_by=["p"])
     table.write(frame(schema, (1, day), (2, other)))
+    table.set_properties({DAY_FORMAT: DASHED_DAYS})
     assert table.refresh(frame(schema, (3, day)), Scope(token)) == 1
     assert bag(table.read()) == bag([(3, day), (2, other)])
 
 
+@pytest.mark.parametrize("others", [[], ["2025-04-20"], ["2025-04-20", "20250101"]])
+def test_the_stored_partitions_never_decide_how_a_day_is_spelt(catalog, frame, others):
+    schema, table = "id int, p string", catalog.table("lines", partition_by=["p"])
+    table.write(frame(schema, *enumerate(others)))
+    for token in ("20250420", "2025-04-20"):
+        assert table.refresh(frame("id int", (7,)), Scope(token)) == 1
+    assert bag(table.read()) == bag([*enumerate(others), (7, "20250420")])
+    table.set_properties({DAY_FORMAT: "dd.MM.yyyy"})
+    with pytest.raises(InvalidArgument, match="unknown tableferry.day_format"):
+        table.refresh(frame(schema), Scope("20250420"))
+
+
 def test_a_token_has_to_fit_the_partition_column(catalog, frame):
     schema, table = "id int, p int", catalog.table("lines", partition_by=["p"])
     table.write(frame(schema, (1, 7), (2, 8)))

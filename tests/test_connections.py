@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 from pyspark.sql import types as T
 
 from tableferry import Connection, Dialect, InvalidArgument, open_store, register_dialect
 from tableferry.connections import dialects, named_connection, resolve_targets
-from tableferry.stores import Catalog, JdbcDatabase, SqliteDatabase, Warehouse
+from tableferry.stores import Catalog, HiveServer, JdbcDatabase, SqliteDatabase, Warehouse
 from tests.support import bag
 
 SERVER = {"host": "db.invalid", "database": "shop", "user": "loader", "password": "made@up/pass"}
@@ -79,13 +81,29 @@ def test_password_travels_only_as_a_property(spark):
 def test_each_type_leads_to_its_store(spark):
     expected = {
         "oracle": JdbcDatabase,
-        "hive": Catalog,
+        "hive": HiveServer,
         "sqlite": SqliteDatabase,
         "warehouse": Warehouse,
     }
     assert {name: type(open_store(spark, SERVER | {"type": name})) for name in expected} == expected
 
 
+def test_a_hive_server_is_never_taken_for_the_sessions_catalog(spark, frame):
+    assert type(open_store(spark, {"type": "hive", "database": "shop"})) is Catalog
+    remote = Connection.of(SERVER | {"type": "hive"})
+    with pytest.raises(InvalidArgument, match="not the session's catalog"):
+        Catalog(spark, remote)
+    server = open_store(spark, remote)
+    assert server.connection.address.startswith("jdbc:hive2://db.invalid:10000/shop?")
+    assert "org.apache.hive.jdbc.HiveDriver" in server.properties.values()
+    assert server.properties["password"] == SERVER["password"]
+    assert server.literal(date(2025, 4, 20)) == "DATE '2025-04-20'"
+    table, rows = server.table("orders"), frame("id int")
+    for load in (table.write, table.refresh, lambda offered: table.merge(offered, ["id"])):
+        with pytest.raises(InvalidArgument, match="takes no bulk loads"):
+            load(rows)
+
+
 def test_named_connection_from_a_table_or_a_mapping(frame):
     table = frame(REGISTRY, ("wh", "warehouse", "db.invalid", 9040, "8040", "shop", "u", "made-up"))
     found = named_connection(table, "wh")

@@ -1,12 +1,22 @@
 from __future__ import annotations
 
+import threading
 from dataclasses import replace
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 
 import pytest
-
-from tableferry import Batching, InvalidArgument, SchemaMismatch, Scope, VerificationFailed
+from pyspark.sql import DataFrameReader, DataFrameWriter
+
+from tableferry import (
+    Batching,
+    InvalidArgument,
+    PartialLoad,
+    SchemaMismatch,
+    Scope,
+    VerificationFailed,
+    migrate,
+)
 from tableferry.stores import JdbcDatabase
 from tableferry.stores.database import Exchanged
 from tests.support import bag, failing_at, slice_sizes, table_names
@@ -108,7 +118,7 @@ def test_rows_of_a_repeated_task_never_reach_the_target(
     either_database, frame, monkeypatch, lost_executors
 ):
     database, losses = either_database, iter(range(lost_executors))
-    rows, send = frame("id int", (1,), (2,), (2,)), database.send
+    rows, send = frame("id int", (1,), (2,), (2,)).coalesce(1), database.send
 
     def send_with_repeated_task(staged, *destination):
         if next(losses, None) is not None:
@@ -138,18 +148,102 @@ def test_staging_tables_can_take_the_types_of_their_target(spark, database, fram
     assert bag(table.read()) == bag([("abc",), ("de",)])
 
 
-def test_a_merge_replaces_all_rows_of_its_keys(either_database, frame):
+def test_a_merge_replaces_all_rows_of_its_keys_and_can_be_repeated(either_database, frame):
     schema, table = "a int, b int, value string", either_database.table("keyed")
-    staying = [(1, 2, "other key"), (None, 1, "no key")]
-    offered = [(1, 1, "new"), (3, 1, None), (None, 1, "no key either")]
+    staying, offered = [(1, 2, "other key"), (None, 1, "no key")], [(1, 1, "new"), (3, 1, None)]
     table.write(frame(schema, *staying, (1, 1, "old"), (1, 1, "older")))
-    assert table.merge(frame(schema, *offered), ["a", "b"]) == Exchanged(removed=2, added=3)
+    for _ in range(2):
+        assert table.merge(frame(schema, *offered), ["a", "b"]) == Exchanged(removed=2, added=2)
     with pytest.raises(InvalidArgument, match="at least one key column"):
         table.merge(frame(schema), [])
+    for complaint, faulty in [
+        ("null or repeated key", frame(schema, (1, 1, "x"), (1, 1, "y"))),
+        ("null or repeated key", frame(schema, (1, 1, "x"), (None, 1, "y"))),
+        ("(?i)has no column value", frame("a int, b int", (1, 1))),
+    ]:
+        with pytest.raises(SchemaMismatch, match=complaint):
+            table.merge(faulty, ["a", "b"])
     assert bag(table.read()) == bag(staying + offered)
     assert table_names(either_database) == {"keyed"}
 
 
+def test_an_account_that_may_only_insert_can_append(either_database, frame, monkeypatch):
+    rows, send = frame("id int", (1,), (1,)).coalesce(1), either_database.send
+    either_database.table("target").write(rows)
+    with either_database.statements() as statements:
+        monkeypatch.setattr(type(statements), "execute", lambda _, sql: pytest.fail(sql))
+    table = either_database.table("target", batching=Batching(insert_only=True))
+    assert table.write(rows).rows == 2
+    assert bag(table.read()) == bag([(1,)] * 4)
+    with pytest.raises(InvalidArgument, match="can only append"):
+        table.write(rows, "replace")
+
+    monkeypatch.setattr(either_database, "send", lambda *task: [send(*task) for _ in range(2)])
+    with pytest.raises(PartialLoad, match="may have stayed"):
+        table.write(rows)
+
+
+def test_a_decimal_that_the_database_cannot_hold_is_refused_by_name(database, frame):
+    table, schema = database.table("wide"), "total decimal(38,2)"
+    table.write(frame(schema, (Decimal("9" * 29),), (None,)))
+    with pytest.raises(Exception, match="column total has a value of more than 31 digits"):
+        table.write(frame(schema, (Decimal("9" * 30),)))
+    assert table.count() == 2
+
+
+class TestBoundedCopies:
+    BATCHING = Batching(rows=10, split_by="id", slice_batches=2)
+
+    @pytest.fixture
+    def calls(self, spark, database, monkeypatch):
+        """Fills the table ``numbers``, then notes every JDBC read and write with its options."""
+        database.table("numbers").write(spark.range(205))
+        noted = {DataFrameReader: [], DataFrameWriter: []}
+
+        def noting(side):
+            def jdbc(self, address, table, original=side.jdbc, **options):
+                noted[side].append({"table": table, **options})
+                return original(self, address, table, **options)
+
+            return jdbc
+
+        for side in noted:
+            monkeypatch.setattr(side, "jdbc", noting(side))
+        return noted.values()
+
+    def copy(self, database, batching):
+        query = "SELECT * FROM numbers"
+        migrate(database.spark, database, database, query, "target", batching=batching)
+        assert database.table("target").count() == 205
+
+    def test_one_statement_plans_slices_of_bounded_size(self, database, calls):
+        self.copy(database, self.BATCHING)
+        (_, planning, sliced), writes = calls
+        assert "ROW_NUMBER" in planning["table"] and not planning["predicates"]
+        assert len(sliced["predicates"]) == 11
+        assert sliced["properties"]["fetchsize"] == "10"
+        assert {write["properties"]["batchsize"] for write in writes} == {"10"}
+
+    def test_the_callers_bounds_spare_that_statement(self, database, calls):
+        self.copy(database, replace(self.BATCHING, bounds=[150, 50]))
+        (_, sliced), _ = calls
+        assert len(sliced["predicates"]) == 3
+
+    def test_transactions_and_connections_are_limited_apart(self, database, calls, monkeypatch):
+        sizes, free, send = [], threading.Semaphore(4), database.send
+
+        def watched(rows, *destination):
+            assert free.acquire(blocking=False)
+            sizes.extend(slice_sizes(rows))
+            send(rows, *destination)
+            free.release()
+
+        monkeypatch.setattr(database, "send", watched)
+        self.copy(database, self.BATCHING)
+        assert max(sizes) == 20
+        assert len(slice_sizes(database.query("SELECT * FROM numbers", self.BATCHING))) == 4
+
+
 def test_a_direct_load_fills_only_an_empty_table(either_database, frame):
     rows = frame("id int", *zip(range(40)))
     table = either_database.table("target", batching=Batching(7, direct=True))

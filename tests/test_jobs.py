@@ -6,13 +6,17 @@ import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import date, datetime, time, timedelta
+from shutil import copytree
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tableferry.jobs import (
     audits,
     databases,
     drills,
+    integrity,
     merges,
     migrations,
     profiling,
@@ -30,6 +34,9 @@ STATED_IN_SQL = {
     databases.refresh_daily_sales_in_database: databases.REFRESHED_ITEM_SALES_SQL,
     databases.merge_orders_into_database: databases.ORDERS_MERGED_BY_KEY_SQL,
     databases.export_store_sales_to_sqlite: databases.STORE_SALES_SQL,
+    databases.append_with_insert_rights: databases.ORDERS_AFTER_APPEND_SQL,
+    integrity.migrate_related_tables: integrity.ROW_OUTCOMES_SQL,
+    integrity.load_with_surrogate_keys: integrity.KEYED_FACTS_SQL,
     migrations.migrate_replace_table: migrations.ORDER_TOTALS_SQL,
     migrations.read_declared_schema: migrations.TYPED_STOCK_COUNTS_SQL,
     migrations.migrate_with_ancestors: migrations.ORDERS_WITH_ANCESTORS_SQL,
@@ -60,6 +67,8 @@ STATED_IN_SQL = {
     merges.load_order_history: merges.ORDER_HISTORY_SQL,
     merges.derive_order_changes: merges.DERIVED_CHANGES_SQL,
     merges.resync_replica: merges.MIRRORED_ORDERS_SQL,
+    merges.purge_deleted_orders: merges.LINES_OF_LIVING_ORDERS_SQL,
+    drills.run_load_schedule: drills.SCHEDULE_OUTCOMES_SQL,
     drills.migrate_if_absent: drills.SAVE_MODE_OUTCOMES_SQL,
     drills.resume_stopped_migration: drills.COMMITTED_BATCHES_SQL,
     drills.archive_old_partitions: drills.ARCHIVED_PARTITIONS_SQL,
@@ -90,6 +99,23 @@ def test_job_matches_its_sql(spark, folder, job):
     assert_matches_sql(job(spark, folder), STATED_IN_SQL[job], folder)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        refreshes.backfill_date_range,
+        refreshes.refresh_from_own_target,
+        refreshes.refresh_row_accounting,
+        refreshes.undo_partition_refresh,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_refreshes_leave_days_in_another_spelling_alone(spark, odd_tables, tmp_path, job):
+    folder = str(copytree(odd_tables, tmp_path / "dashed"))
+    stored = pq.read_table(path := tables.table_path(folder, "wh_order_items"))
+    pq.write_table(stored.drop("p").append_column("p", stored["cdate"].cast(pa.string())), path)
+    assert_matches_sql(job(spark, folder), STATED_IN_SQL[job], folder)
+
+
 def test_migrate_records(spark, folder):
     records = table_rows(folder, "raw_records")
     parsed = [(row.record_id, json_model.strict_object(row.payload)) for row in records]

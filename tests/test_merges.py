@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tableferry import LoadError
+from tableferry import InvalidArgument, LoadError, RangedTable
 from tableferry.loads.ledgers import AppliedLabels
 from tableferry.loads.merge import (
     Merged,
@@ -13,9 +13,11 @@ from tableferry.loads.merge import (
     append_unseen,
     apply_changes,
     mirror,
+    purge,
     upsert,
 )
 from tableferry.loads.totals import RunningTotals
+from tableferry.loads.versions import LatestVersions
 from tableferry.operators.changes import ChangeLog
 from tests.support import bag, data_files, failing_at, table_names
 
@@ -115,6 +117,65 @@ def test_append_unseen_stores_each_key_once(catalog, frame):
     assert bag(table.read()) == bag([(1, "a"), (2, None), (3, "b")])
 
 
+def test_a_purge_spares_null_keys_and_untouched_partitions(catalog, frame):
+    table, schema = catalog.table("rows", partition_by=["p"]), "id int, p string"
+    table.write(frame(schema, (1, "a"), (1, "a"), (1, None), (None, None), (2, "quiet")))
+    quiet, keys = data_files(table, ["quiet"]), frame("id int", (1,), (None,), (9,))
+    assert [purge(table, keys) for _ in range(2)] == [3, 0]
+    assert bag(table.read()) == bag([(None, None), (2, "quiet")])
+    assert quiet < data_files(table)
+
+
+class TestRangedTables:
+    SCHEMA = "id bigint, version int"
+    UNEVEN = [(None, 1), (-(2**63), 1), (2**63 - 1, 1), *((n**5, 1) for n in range(320))]
+
+    @pytest.fixture
+    def table(self, spark, catalog, frame):
+        table = RangedTable(spark, catalog.table("rows").name, "id")
+        table.write(frame(self.SCHEMA, *self.UNEVEN))
+        return table
+
+    def test_a_change_of_one_key_rewrites_one_of_many_even_ranges(self, table, frame):
+        files = data_files(table)
+        assert len(files) == 16
+        assert max(size for _, size in table.read().groupBy("key_range").count().collect()) <= 23
+        assert upsert(table, frame(self.SCHEMA, (32, 2)), ["id"], "version") == Merged(replaced=1)
+        assert len(files - data_files(table)) == 1
+        assert mirror(table, frame(self.SCHEMA, *self.UNEVEN[:-1]), "id") == Merged(0, 1, 1)
+        assert len(files - data_files(table)) == 2
+        assert bag(table.rows()) == bag(self.UNEVEN[:-1])
+
+    def test_a_failed_merge_changes_no_range(self, table, frame, monkeypatch):
+        files, overwrite = data_files(table), table.overwrite
+        monkeypatch.setattr(
+            table, "overwrite", lambda rows, ranges: overwrite(failing_at(rows, "id", 32), ranges)
+        )
+        with pytest.raises(Exception, match="planted"):
+            upsert(table, frame(self.SCHEMA, (1, 2), (300**5, 2)), ["id"], "version")
+        assert data_files(table) == files
+
+    def test_a_range_that_rising_keys_fill_is_split(self, table, frame):
+        new = [(2**52 + n, 1) for n in range(320)]
+        upsert(table, frame(self.SCHEMA, *new), ["id"], "version")
+        assert max(size for _, size in table.read().groupBy("key_range").count().collect()) <= 45
+        assert upsert(table, frame(self.SCHEMA, *new, *self.UNEVEN), ["id"], "version") == Merged()
+        assert bag(table.rows()) == bag(self.UNEVEN + new)
+
+    def test_the_key_is_a_whole_number(self, spark, catalog, frame):
+        with pytest.raises(InvalidArgument, match="no whole number"):
+            RangedTable(spark, catalog.table("named").name, "id").write(frame("id string"))
+
+    def test_versions_are_appended_until_their_range_is_scattered(self, table, frame):
+        versions, files = LatestVersions(table, "version", max_files=3), data_files(table)
+        for version in (3, 2):
+            versions.add(frame(self.SCHEMA, (32, version)))
+        assert files < data_files(table)
+        versions.add(frame(self.SCHEMA, (32, 3)))
+        assert len(files - data_files(table)) == len(data_files(table) - files) == 1
+        assert bag(versions.read()) == bag((n, 3 if n == 32 else 1) for n, _ in self.UNEVEN)
+
+
 class TestRunningTotals:
     SCHEMA = "p string, total bigint, top int"
 

@@ -22,6 +22,7 @@ from tableferry import (
     write_table,
 )
 from tableferry.loads.migrate import Audit, audited_append
+from tableferry.stores import Written
 from tests.support import bag, table_names
 
 ORDERS = [(n, datetime(2025, 1 + n % 3, 1)) for n in range(50)] + [(50, None)]
@@ -93,7 +94,7 @@ def test_records_with_uneven_keys(spark, store):
 
 def test_pandas_types_that_spark_lacks(spark, catalog):
     data = {
-        "at": pd.to_datetime(["2025-03-09 02:30:00.123456789"]),
+        "at": pd.to_datetime(["2025-03-09 02:30:00.123456000"]),
         "kind": pd.Categorical(["web"]),
         "size": pd.array([200], "uint8"),
         "unset": [None],
@@ -101,6 +102,17 @@ def test_pandas_types_that_spark_lacks(spark, catalog):
     write_table(spark, catalog, pd.DataFrame(data), "records")
     moment = datetime(2025, 3, 9, 2, 30, 0, 123456)
     assert bag(catalog.table("records").read()) == bag([(moment, "web", 200, None)])
+    finer = pd.DataFrame({"at": pd.to_datetime(["2025-03-09 02:30:00.123456789"])})
+    with pytest.raises(SchemaMismatch, match="the column at has values"):
+        write_table(spark, catalog, finer, "records")
+
+
+def test_values_that_do_not_fit_a_declared_schema_are_reported(spark, catalog, store, caplog):
+    query = "VALUES (1.9, 1e20), (2.0, 1.5), (NULL, NULL) AS t(qty, amount)"
+    written = migrate(spark, catalog, store, query, "typed", schema="qty int, amount decimal(5,2)")
+    assert (written.rows, written.misfits) == (3, 2)
+    assert bag(store.table("typed").read()) == bag([(2, Decimal("1.5")), *[(None, None)] * 2])
+    assert "2 values did not fit" in caplog.text
 
 
 def test_records_under_a_declared_schema(spark, catalog):
@@ -111,7 +123,7 @@ def test_records_under_a_declared_schema(spark, catalog):
         {"day": date(2025, 4, 20), "amount": Decimal("1.005"), "sig": b"\0\xff", "other": [1]},
         {"day": "2025-04-31", "amount": float("nan")},
     ]
-    write(records, schema=schema)
+    assert write(records, schema=schema).misfits == 1
     assert bag(table.read()) == bag([(date(2025, 4, 20), Decimal("1.01"), b"\0\xff"), (None,) * 3])
 
 
@@ -133,6 +145,13 @@ def test_audit_of_an_append(store, frame):
     assert Audit(2, 2, None, 1, 3).consistent and not Audit(2, 2, None, 1, 4).consistent
 
 
+def test_an_audit_sees_that_nothing_arrived(catalog, frame, monkeypatch):
+    table, rows = catalog.table("audited"), frame("amount int", (2,))
+    table.create_if_missing(rows.schema)
+    monkeypatch.setattr(table, "write", lambda _: Written(0))
+    assert audited_append(table, rows, "amount") == Audit(1, 0, 2, 0, 0)
+
+
 def test_import_outcomes_hide_the_password(spark, catalog, caplog):
     # A made-up password, which the failing query happens to repeat.
     registry = {

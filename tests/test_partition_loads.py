@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from datetime import date, datetime
 from os.path import getsize
 
@@ -14,6 +15,7 @@ from tableferry.loads.partitions import backfill, refresh_arrivals, repair
 from tableferry.loads.resume import ResumableCopy
 from tableferry.loads.routing import FOLDER, FanOut
 from tableferry.scratch import mounted_path
+from tableferry.stores.catalog import COMPACT_DAYS, DASHED_DAYS, DAY_FORMAT
 from tests.support import bag, data_files, failing_at, table_names
 
 SCHEMA = "id int, p string"
@@ -37,12 +39,18 @@ def test_backfill_replaces_exactly_the_days_of_the_range(table, frame):
         backfill(table, source, last, first)
 
 
-@pytest.mark.parametrize("token", ["20250301", "2025-03-01"])
-def test_the_first_backfill_takes_the_spelling_of_its_source(table, frame, token):
-    source, day = frame(SCHEMA, (1, token)), date(2025, 3, 1)
+@pytest.mark.parametrize(
+    ("form", "own", "other"),
+    [(COMPACT_DAYS, "20250301", "2025-03-01"), (DASHED_DAYS, "2025-03-01", "20250301")],
+)
+def test_a_backfill_refuses_days_in_another_spelling(table, frame, form, own, other):
+    source, day = frame(SCHEMA, (1, own)), date(2025, 3, 1)
     table.create_if_missing(source.schema)
+    table.set_properties({DAY_FORMAT: form})
     assert [backfill(table, source, day, day) for _ in range(2)] == [{day: 1}] * 2
-    assert table.partitions() == [token]
+    with pytest.raises(Exception, match="spells a day"):
+        backfill(table, frame(SCHEMA, (2, other)), day, day)
+    assert bag(table.read()) == bag(source)
 
 
 def test_the_mark_advances_only_after_a_successful_load(catalog, table, frame):
@@ -93,12 +101,23 @@ def test_archival_never_clears_rows_that_the_archive_lacks(catalog, table, frame
     assert archival.copy() == 3
     assert sorted(archival.run()) == ["a", "b"]
     assert archival.run() == []
+    assert bag(table.read()) == bag([(3, "c"), (4, None)])
+    assert bag(archive.read()) == bag([(1, "a"), (1, "a"), (2, "b")])
+
 
-    table.write(frame(SCHEMA, (5, "a")))
-    with pytest.raises(VerificationFailed, match="in a$"):
+def test_archival_takes_late_rows_and_goes_on_past_a_damaged_partition(catalog, table, frame):
+    archive = catalog.table("archive", partition_by=["p"])
+    archival = Archival(table, archive, lambda p: p < "c")
+    table.write(frame(SCHEMA, (1, "a")))
+    archival.run()
+    table.write(frame(SCHEMA, (1, "a"), (2, "b")))
+    assert [archival.copy() for _ in range(2)] == [2, 0]
+    table.write(frame(SCHEMA, (3, "a")))
+    archive.write(frame(SCHEMA, (9, "b")))
+    with pytest.raises(VerificationFailed, match="in b$"):
         archival.run()
-    assert bag(table.read()) == bag([(3, "c"), (4, None), (5, "a")])
-    assert bag(archive.read()) == bag([(1, "a"), (1, "a"), (2, "b")])
+    assert bag(table.read()) == bag([(2, "b")])
+    assert bag(archive.read(["a"])) == bag([(1, "a"), (1, "a"), (3, "a")])
 
 
 def test_a_restart_keeps_committed_batches_and_discards_the_rest(catalog, table, frame):
@@ -128,10 +147,11 @@ def test_a_restart_recognizes_batches_that_are_not_text(catalog, frame):
 
 
 def test_every_destination_gets_a_folder_of_its_own(catalog, frame):
-    names = ["north/coast", "north%2Fcoast", "île 東", "..", "_hidden"]
+    names = ["north/coast", "north%2Fcoast", "île 東", "..", "_hidden" + "long" * 99]
     folders = FanOut(catalog.table("regional", partition_by=[FOLDER]))
     assert folders.write(frame("id int, region string", *enumerate(names)), F.col("region")) == 5
     assert len(folders.table.partitions()) == 5
+    assert all(re.fullmatch(r"\w{1,40}-[0-9a-f]{56}", p) for p in folders.table.partitions())
     for number, name in enumerate(names):
         assert bag(folders.read(name)) == bag([(number, name, name)])
 
@@ -164,6 +184,18 @@ def test_only_scattered_partitions_are_compacted(table, frame):
     assert bag(table.read()) == bag(row for rows in loads for row in rows)
 
 
+def test_compaction_counts_the_files_of_the_lowest_level(catalog, frame):
+    schema, table = f"{SCHEMA}, hour int", catalog.table("hourly", partition_by=["p", "hour"])
+    rows = [(1, "007", 1), (2, "007", 2), (3, "a/b %", None), (4, "a/b %", 2)]
+    table.write(frame(schema, *rows))
+    assert compact(table) == []
+    files = data_files(table)
+    table.write(frame(schema, *rows[::2]))
+    assert [sorted(compact(table)) for _ in range(2)] == [["007", "a/b %"], []]
+    assert len(files & data_files(table)) == 2
+    assert bag(table.read()) == bag(rows + rows[::2])
+
+
 def test_a_restore_point_takes_back_only_its_own_partitions(catalog, table, frame):
     table.write(frame(SCHEMA, (1, "a"), (2, None), (3, "other")))
     point = RestorePoint(table, catalog.table("saved"))

@@ -104,11 +104,11 @@ def test_a_hot_partition_is_written_by_several_tasks(catalog, skewed, configure)
     assert sizes.agg(F.max("count") / F.sum("count")).first()[0] < 0.3
 
 
-def test_slices_stream_between_databases_without_a_shuffle(spark, database, sqlite, plan):
+def test_slices_pass_between_databases_without_a_shuffle(spark, database, sqlite, plan):
     database.table("numbers").write(spark.range(100))
-    plans, send = [], sqlite.send
-    sqlite.send = lambda rows, *destination: plans.append(plan(rows)) or send(rows, *destination)
-    batching = Batching(10, split_by="id")
+    sent, send, batching = [], sqlite.send, Batching(10, split_by="id")
+    sqlite.send = lambda rows, *destination: sent.append(rows) or send(rows, *destination)
     moved = migrate(spark, database, sqlite, "SELECT * FROM numbers", "numbers", batching=batching)
-    assert moved.rows == 100
-    assert "numPartitions=4" in plans[0] and "Exchange" not in plans[0]
+    assert moved.rows == 100 and len(sent) == 4
+    reading, *writing = map(plan, [database.query("SELECT * FROM numbers", batching), *sent])
+    assert "numPartitions=4" in reading and "Exchange" not in reading + "".join(writing)

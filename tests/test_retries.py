@@ -14,8 +14,14 @@ ROWS = [(n, str(n % 2)) for n in range(2000)]
 
 
 @pytest.fixture
-def interrupted(spark, tmp_path):
-    """``ROWS`` from two tasks, whose first attempts fail after most of their rows."""
+def rows(spark):
+    """``ROWS``, from two tasks."""
+    return spark.range(len(ROWS), numPartitions=2).selectExpr("id", "string(id % 2) AS p")
+
+
+@pytest.fixture
+def interrupt(tmp_path):
+    """Makes the first attempts of those two tasks fail after most of their rows."""
 
     @F.udf("bigint")
     def failing_once(number):
@@ -24,13 +30,25 @@ def interrupted(spark, tmp_path):
             raise OSError("planted")
         return number
 
-    numbers = spark.range(len(ROWS), numPartitions=2)
-    yield numbers.select(failing_once("id").alias("id"), F.expr("string(id % 2) AS p"))
+    yield lambda rows: rows.withColumn("id", failing_once("id"))
     assert len(list(tmp_path.glob("*.failed"))) == 2
 
 
+@pytest.fixture
+def interrupted(rows, interrupt):
+    return interrupt(rows)
+
+
+def test_a_task_that_is_cut_off_while_inserting_leaves_nothing(either_database, rows, interrupt):
+    send = either_database.send
+    either_database.send = lambda part, *destination: send(interrupt(part), *destination)
+    table = either_database.table("target", batching=Batching(50, slice_batches=20))
+    assert table.write(rows).rows == len(ROWS)
+    assert bag(table.read()) == bag(ROWS)
+
+
 def test_every_row_is_stored_and_counted_once(store, interrupted):
-    table = store.table("target", batching=Batching(50, shuffle=False))
+    table = store.table("target", batching=Batching(50))
     assert table.write(interrupted).rows == len(ROWS)
     assert table.refresh(interrupted) == len(ROWS)
     assert bag(table.read()) == bag(ROWS)

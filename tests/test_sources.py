@@ -65,10 +65,17 @@ class TestSqlite:
         rows = [(hot, n - 100) for n in range(600)] + [(n, n) for n in range(200)] + [(hot, None)]
         sqlite_file(tmp_path / "a.db", "kn", rows)
         slicing = {"split_by": "k", "spread_by": "n", "slice_rows": 100}
-        read = scan_sqlite(spark, str(tmp_path), "counts", **slicing)
+        read = scan_sqlite(spark, str(tmp_path), "(SELECT * FROM counts)", **slicing)
         assert bag(read) == bag(rows)
         assert max(slice_sizes(read)) <= 110
 
+    def test_a_large_file_gets_more_slices_and_not_larger_ones(self, spark, tmp_path):
+        rows = [*((n, n) for n in range(999)), (2**60, "text")]
+        sqlite_file(tmp_path / "a.db", ["id INTEGER PRIMARY KEY", "qty"], rows)
+        read = read_sqlite(spark, str(tmp_path), "counts", slice_rows=10)
+        assert bag(read) == bag((n, str(qty)) for n, qty in rows)
+        assert max(slice_sizes(read)) <= 2 * len(rows) / len(slice_sizes(read))
+
     # The contents are deliberately no database.
     @pytest.mark.parametrize("content", [b"not a database" * 20, b""])
     def test_an_unreadable_file_is_named(self, spark, tmp_path, content):

@@ -17,7 +17,7 @@ from tableferry.jobs import streams
 from tableferry.jobs.tables import TABLES, WAREHOUSE_COLUMNS, read_table
 from tableferry.streaming import StreamingLoad, read_deliveries
 from tests import json_model
-from tests.support import bag, table_rows
+from tests.support import bag, data_files, table_rows
 
 MIDNIGHT, MINUTE = datetime(2025, 4, 1), timedelta(minutes=1)
 
@@ -85,7 +85,7 @@ def test_late_changes_never_undo_newer_ones(play, catalog, odd_tables):
             values = (None,) * 3 if change.op == "D" else change[3:6]
             mark = change.change_id, change.changed_at, change.op == "D"
             expected[change.order_id] = (*mark, *values)
-    stored = catalog.table("replicated_orders").read().drop("id_range")
+    stored = streams.replicated_orders(catalog).read()
     assert bag(stored) == bag((order, *state) for order, state in expected.items())
 
 
@@ -149,7 +149,7 @@ def test_late_failures_join_incidents(spark, play, catalog, odd_tables):
             for chain in chains
             if target is not None
         ]
-    assert bag(catalog.table("incidents").read()) == bag(expected)
+    assert bag(catalog.table("incidents").read().drop("period")) == bag(expected)
 
 
 def test_labels_differ_between_deliveries_and_between_streams(spark, tmp_path):
@@ -176,5 +176,20 @@ def test_incidents_grow_and_merge_across_periods(frame, catalog):
     labels, three_days = iter("abcd"), range(0, 4320, 30)
     assert deliver(failures(-60, *three_days)) == [(-60, 1), (0, 144)]
     assert deliver(failures(4320, 9000)) == [(-60, 1), (0, 145), (9000, 1)]
+    files = data_files(catalog.table("incidents"))
     assert deliver(failures(9030)) == [(-60, 1), (0, 145), (9000, 2)]
+    assert len(files - data_files(catalog.table("incidents"))) == 1
     assert deliver(failures(-30)) == [(-60, 147), (9000, 2)]
+
+
+def test_a_delivery_of_lines_rewrites_no_earlier_counts(frame, catalog):
+    def deliver(label, sent, received):
+        schema = "line_id bigint, etl_time timestamp_ntz"
+        sides = (frame(schema, *((n, MIDNIGHT) for n in ids)) for ids in (sent, received))
+        load = streams.track_differences(*sides, catalog)
+        load.sink(load.stream, label)
+        return data_files(catalog.table("open_differences_counts"))
+
+    assert deliver("a", [1, 2, 3], [3]) < deliver("b", [3], [1])
+    listed = catalog.table("open_differences").read().drop("etl_time", "period")
+    assert bag(listed) == bag([(2, 1, 0), (3, 2, 1)])
