@@ -66,30 +66,31 @@ def map_groups(rows: DataFrame, key: str, function: BatchFunction, schema: str)
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)
 
 
-def tiles(probes: DataFrame, members: DataFrame, probe_block: int, member_block: int) -> DataFrame:
+def tiles(probes: DataFrame, members: DataFrame, block: int, stretch: int = 1) -> DataFrame:
     """Bring each probe together with each member of its group, in tiles of bounded weight.
 
     Both inputs have the columns ``group``, ``id`` and a positive ``weight``. Either side of a group
-    is dealt into blocks of about the given weight, and a tile holds one block of each side, so a
-    hot group becomes many tasks. Returns ``tile``, ``id`` and ``is_probe``.
+    is dealt into blocks that weigh about ``block``, and a tile holds one block of each side, so a
+    hot group becomes many tasks. Before a side gets more than ``stretch`` blocks, they grow to that
+    many times the weight, which copies rows less often. Returns ``tile``, ``id`` and ``is_probe``.
     """
     is_probe = F.col("is_probe")
 
     def by_side(for_probe: Column | str, for_member: Column | str) -> Column:
         return F.when(is_probe, for_probe).otherwise(for_member)
 
-    def block_count(side: Column, size: int) -> Column:
-        return F.ceil(F.sum(F.when(side, F.col("weight"))) / size)
+    def block_count(side: Column) -> Column:
+        unstretched = F.sum(F.when(side, F.col("weight")).otherwise(0)) / block
+        return F.ceil(F.least(unstretched, F.greatest(unstretched / stretch, F.lit(stretch))))
 
     rows = probes.withColumn("is_probe", F.lit(True))
     rows = rows.unionByName(members.withColumn("is_probe", F.lit(False)))
     shapes = rows.groupBy("group").agg(
-        block_count(is_probe, probe_block).alias("height"),
-        block_count(~is_probe, member_block).alias("width"),
+        block_count(is_probe).alias("height"), block_count(~is_probe).alias("width")
     )
     height, width, own, other = map(F.col, ("height", "width", "own", "other"))
     placed = (
-        lookup(rows, shapes.dropna(), "group", "inner")
+        lookup(rows, shapes.where(height * width > 0), "group", "inner")
         .withColumn("own", F.pmod(F.xxhash64("id"), by_side(height, width)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), by_side(width, height) - 1)))
     )

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.errors import InvalidArgument
-from tableferry.llm.batches import id_and_text, map_groups, map_texts, text_slices, tiles
+from tableferry.llm.batches import id_and_text, map_groups, map_texts, tiles
 from tableferry.llm.chosen_path import TOKENS, ChosenPath, candidate_groups, signatures_of
 from tableferry.llm.ragged import binary_rows, list_column, run_bounds
 from tableferry.llm.shingles import ShingleSets
@@ -30,9 +30,15 @@ from tableferry.scratch import Scratch, materialize
 
 # A block holds at most about this many documents, however short they are.
 _BLOCK_DOCUMENTS = 200
+# The blocks of a very large group grow to this many times their weight.
+_STRETCH = 8
 # The scouts of a group weigh this part of a block.
 _SCOUT_SHARE = 1 / 16
 
+_SKETCH_SCHEMA = """
+    doc_id bigint, n_shingles bigint, fingerprint binary, signature binary, nodes array<bigint>
+"""
+
 
 def near_duplicate_classes(
     docs: DataFrame,
@@ -46,7 +52,7 @@ def near_duplicate_classes(
     Two documents are linked if the similarity of their sets of shingles, with A to Z lowered, is
     at least the search's threshold. ``component_id`` is the least id that a document reaches by
     links, and the document with that id is kept. No link is made on an estimate. A task compares
-    about two blocks of ``block_shingles`` at a time.
+    at most about 16 times ``block_shingles`` at once.
 
     A text with fewer than ``shingle_words`` words has one shingle. A null or blank one has none,
     and is linked with nothing. Nor is a row with a null id: it is kept, with a null component.
@@ -85,11 +91,6 @@ def drop_near_duplicates(docs: DataFrame, search: ChosenPath = ChosenPath()) ->
     return docs.join(others, docs["doc_id"] == others["dropped_id"], "left_anti")
 
 
-_SKETCH_SCHEMA = """
-    doc_id bigint, n_shingles bigint, fingerprint binary, signature binary, nodes array<bigint>
-"""
-
-
 def _distinct_sets(sketches: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """The first sketch of each set that is not empty, and links to it from those of its copies."""
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
@@ -127,14 +128,9 @@ class _Shingler:
         """Link each text of a ``tile`` to the least id in its class there."""
         batch = batch.sort_by([("tile", "ascending"), ("doc_id", "ascending")])
         threshold = Fraction(self.search.threshold).limit_denominator(10**6)
-        bounds, first = run_bounds(batch["tile"].to_numpy()), np.arange(len(batch))
-        # Most tiles are tiny, so the texts of many are shingled together.
-        portions = np.searchsorted(bounds, [0, *(part.stop for part in text_slices(batch["text"]))])
-        for low, high in pairwise(np.unique(portions)):
-            base = bounds[low]
-            sets = ShingleSets.of(batch["text"][base : bounds[high]], self.width)
-            for start, end in pairwise(bounds[low : high + 1]):
-                first[start:end] = start + sets[start - base : end - base].classes(threshold)
+        sets, first = ShingleSets.of(batch["text"], self.width), np.arange(len(batch))
+        for start, end in pairwise(run_bounds(batch["tile"].to_numpy())):
+            first[start:end] = start + sets[start:end].classes(threshold)
         ids = batch["doc_id"].to_numpy()
         return pa.record_batch({"doc_id": ids, "first": ids[first]}).filter(ids != ids[first])
 
@@ -167,19 +163,24 @@ class _Confirmation:
         components = connected_components(known_links.union(self._links(scouts, members)))
         if not large.count:
             return components
-        outsiders = self.scratch.stage(_outsiders(of_large.drop("total"), components))
-        if not outsiders.count:
+        is_outsider = F.col("component") != F.col("group")
+        merged = self.scratch.stage(_regrouped(of_large, components), left=F.count_if(is_outsider))
+        if not merged.metrics["left"]:
             return components
-        return connected_components(components.union(self._links(outsiders.rows, members)))
+        links = self._links(merged.rows.where(is_outsider), merged.rows)
+        return connected_components(components.union(links))
 
     def _links(self, probes: DataFrame, members: DataFrame) -> DataFrame:
-        placed = tiles(probes, members, self.block, self.block)
+        placed = tiles(probes, members, self.block, _STRETCH)
         sent = self.texts.join(placed.selectExpr("tile", "id AS doc_id").distinct(), "doc_id")
         return map_groups(sent, "tile", self.shingler.link, "doc_id bigint, first bigint")
 
 
-def _outsiders(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members that are not in their group's largest component."""
+def _regrouped(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members with their ``component``, and their group named after its largest one.
+
+    Several trees find the same crowd of copies under different anchors. This makes them one group.
+    """
     labelled = members.join(components.toDF("id", "component"), "id", "left").withColumn(
         "component", F.coalesce("component", "id")
     )
@@ -189,5 +190,5 @@ def _outsiders(members: DataFrame, components: DataFrame) -> DataFrame:
         .groupBy("group")
         .agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
     )
-    apart = lookup(labelled, largest, "group").where(F.col("component") != F.col("largest"))
-    return apart.select(*members.columns)
+    renamed = lookup(labelled, largest, "group").withColumn("group", F.col("largest"))
+    return renamed.select("group", "id", "weight", "component").distinct()

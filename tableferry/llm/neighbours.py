@@ -82,7 +82,7 @@ class NeighbourIndex:
         """
         queries = _usable(queries)
         visits = _filed(queries, self.forest, partial(_visits, probes=self.probes, k=k))
-        return _ranked(tiles(visits, self.entries, block, block), queries, self.vectors, k)
+        return _ranked(tiles(visits, self.entries, block), queries, self.vectors, k)
 
 
 def exact_neighbours(
@@ -91,7 +91,7 @@ def exact_neighbours(
     """What :meth:`NeighbourIndex.search` approximates: each query against all vectors."""
     sides = _usable(queries), _usable(vectors)
     one_group = (materialize(side.selectExpr("id", "0 AS group", "1 AS weight")) for side in sides)
-    return _ranked(tiles(*one_group, block, block), *sides, k)
+    return _ranked(tiles(*one_group, block), *sides, k)
 
 
 def recall_of(found: DataFrame, exact: DataFrame) -> float:

@@ -11,6 +11,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tableferry.llm.batches import text_slices
 from tableferry.llm.ragged import bounds_of, spread, sums
 from tableferry.llm.words import Words, mix, rabin_karp
 
@@ -28,17 +29,8 @@ class ShingleSets:
 
         A text with fewer words has them all as its one shingle, and a text without words has none.
         """
-        words = Words.of(pc.ascii_lower(texts))
-        widths = np.minimum(words.counts, width)
-        counts = np.where(widths > 0, words.counts - widths + 1, 0)
-        text, place = spread(counts)
-        starts = words.bounds[text] + place
-        hashes = mix(rabin_karp(words.hashes(), starts, starts + widths[text]))
-        bounds = bounds_of(counts)
-        for start, end in pairwise(bounds.tolist()):
-            hashes[start:end].sort()
-        is_new = (place == 0) | (hashes != np.roll(hashes, 1))
-        return cls(hashes[is_new], bounds_of(sums(is_new, bounds, np.int64)))
+        hashes, sizes = zip(*(_shingles(texts[part], width) for part in text_slices(texts)))
+        return cls(np.concatenate(hashes), bounds_of(np.concatenate(sizes)))
 
     @property
     def sizes(self) -> np.ndarray:
@@ -66,20 +58,50 @@ class ShingleSets:
 
         Sets are compared with all others one at a time, until each has had its turn or belongs to
         the largest class. Every link then has an end that had its turn, or lies inside that class.
-        Many near copies of one text therefore cost a few passes, not one for each.
+        Many near copies of one text therefore take a few turns, not one each. A turn visits only
+        the elements in which sets deviate from the majority, as only those can tell two apart.
         """
-        elements, distinct = pd.factorize(self.hashes)
         sizes, first = self.sizes, np.arange(len(self.sizes))
         part, whole = threshold.as_integer_ratio()
-        # A set has no link if too few of its elements occur anywhere else.
-        shared = sums((np.bincount(elements) > 1)[elements], self.bounds, np.int64)
-        waiting = (sizes > 0) & (shared * whole >= part * sizes)
+        owners, elements = self._deviations()
+        counts, spreads = np.bincount(owners, minlength=len(sizes)), np.bincount(elements)
+        by_owner, owner_bounds = elements[np.argsort(owners, kind="stable")], bounds_of(counts)
+        by_element, element_bounds = owners[np.argsort(elements)], bounds_of(spreads)
+        waiting = sizes > 0
         while len(due := np.flatnonzero(waiting & (first != np.bincount(first).argmax()))):
             own = due[0]
-            held = np.zeros(len(distinct), bool)
-            held[elements[self.bounds[own] : self.bounds[own + 1]]] = True
-            common = sums(held[elements], self.bounds, np.int64)
-            linked = first[common * whole >= part * (sizes + sizes[own] - common)]
-            first[np.isin(first, linked)] = linked.min()
+            mine = by_owner[owner_bounds[own] : owner_bounds[own + 1]]
+            which, place = spread(spreads[mine])
+            sharers = by_element[element_bounds[mine][which] + place]
+            differing = counts + counts[own] - 2 * np.bincount(sharers, minlength=len(sizes))
+            linked = first[differing * (whole + part) <= (sizes + sizes[own]) * (whole - part)]
+            if len(linked) > 1:
+                first[np.isin(first, linked)] = linked.min()
             waiting[own] = False
         return first
+
+    def _deviations(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each set with the elements that it has but most lack, or that it lacks but most have."""
+        elements, _ = pd.factorize(self.hashes)
+        owners = np.repeat(np.arange(len(self.sizes), dtype=np.int32), self.sizes)
+        is_usual = 2 * np.bincount(elements) > len(self.sizes)
+        usual, agrees = np.flatnonzero(is_usual), is_usual[elements]
+        lacks = np.ones((len(self.sizes), len(usual)), bool)
+        lacks[owners[agrees], (np.cumsum(is_usual, dtype=np.int32) - 1)[elements][agrees]] = False
+        lackers, lacked = np.nonzero(lacks)
+        return np.append(owners[~agrees], lackers), np.append(elements[~agrees], usual[lacked])
+
+
+def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes of each text's shingles, and their number."""
+    words = Words.of(pc.ascii_lower(texts))
+    widths = np.minimum(words.counts, width)
+    counts = np.where(widths > 0, words.counts - widths + 1, 0)
+    text, place = spread(counts)
+    starts = words.bounds[text] + place
+    hashes = mix(rabin_karp(words.hashes(), starts, starts + widths[text]))
+    bounds = bounds_of(counts)
+    for start, end in pairwise(bounds.tolist()):
+        hashes[start:end].sort()
+    is_new = (place == 0) | (hashes != np.roll(hashes, 1))
+    return hashes[is_new], sums(is_new, bounds, np.int64)

@@ -90,8 +90,8 @@ def test_more_recall_takes_more_trees():
 
 def test_tiles_are_small_and_pair_each_probe_with_each_member_once(spark):
     members = spark.range(600).selectExpr("id", "if(id < 500, 0, id) AS group", "1 AS weight")
-    placed = tiles(members.where("id % 5 = 0"), members, 20, 50)
+    placed = tiles(members.where("id % 5 = 0"), members, block=10, stretch=4)
     probes, others = (placed.where(side).drop("is_probe") for side in ("is_probe", "NOT is_probe"))
     pairs = bag(probes.join(others.toDF("tile", "other"), "tile").drop("tile"))
     assert len(pairs) == pairs.total() == 100 * 500 + 20
-    assert max(size for _, size in placed.groupBy("tile").count().collect()) < 110
+    assert max(size for _, size in placed.groupBy("tile").count().collect()) < 120
