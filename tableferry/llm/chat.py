@@ -35,9 +35,9 @@ def fold_events(events: DataFrame, turns_per_part: int = 512) -> DataFrame:
 
     Events may come in any order. One that is delivered twice counts once, and one of a null or
     unknown kind is ignored. A null ``seq`` is the earliest, and ties go by kind, role and text.
-    A null text is empty. A message has the last role that an event of it names, else an empty
-    one. Null is an id or a turn like any other. Other columns are not read, and an empty log gives
-    no rows.
+    A null text is empty, and no text is cut. A message has the last role that an event of it names,
+    else an empty one. Null is an id or a turn like any other. Other columns are not read, and an
+    empty log gives no rows.
     """
     if turns_per_part < 1:
         raise InvalidArgument(f"a part needs a turn, not {turns_per_part}")

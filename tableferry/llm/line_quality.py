@@ -32,7 +32,11 @@ class QualityClassifier:
     blank_score: float
 
     def score(self, text: Column) -> Column:
-        """The quality of each whole text, from 0 to 1. Null or blank text gets ``blank_score``."""
+        """The quality of each text, from 0 to 1. Null or blank text gets ``blank_score``.
+
+        A text is read whole, however long, and nothing else is: equal texts get equal scores,
+        whatever their ids and other columns are.
+        """
 
         def scores(texts: pa.Array) -> pa.Array:
             return pa.array(np.concatenate([self._scores(texts[p]) for p in text_slices(texts)]))

@@ -77,9 +77,10 @@ def mix(docs: DataFrame, mixture: Mixture, tokens: Column | None = None) -> Data
     cannot supply the budget, all that it can is returned. The choice depends only on the ids, the
     sizes and the seed, and a larger budget only adds to it.
 
-    Null is a value of a level like any other. A null size counts as 0; such a document comes with
-    the epoch or prefix that it falls into. A leaf's rows that share an id, or have none, are taken
-    or left together. An empty table gives no rows.
+    Null is a value of a level like any other. A null size, like a null or empty text, counts as 0;
+    such a document comes with the epoch or prefix that it falls into. A leaf's rows that share an
+    id, or have none, are taken or left together. All columns but an earlier ``epoch`` are kept, and
+    an empty table gives no rows.
     """
     size = word_count(F.col("text")) if tokens is None else tokens
     rows = docs.select(

@@ -54,10 +54,10 @@ def near_duplicate_classes(
     links, and the document with that id is kept. No link is made on an estimate. A task compares
     at most about 16 times ``block_shingles`` at once.
 
-    A text with fewer than ``shingle_words`` words has one shingle. A null or blank one has none,
-    and is linked with nothing. Nor is a row with a null id: it is kept, with a null component.
-    Rows that share an id count as one document, and each is returned. Other columns are not read,
-    and an empty table gives no rows.
+    A text is shingled whole, however long, and one with fewer than ``shingle_words`` words has one
+    shingle. A null or blank one has none, and is linked with nothing. Nor is a row with a null id:
+    it is kept, with a null component. Rows that share an id count as one document, and each is
+    returned. Other columns are not read, and an empty table gives no rows.
     """
     if min(shingle_words, block_shingles) < 1:
         raise InvalidArgument("a shingle needs a word, and a block a shingle")
@@ -85,10 +85,21 @@ def near_duplicate_classes(
 
 
 def drop_near_duplicates(docs: DataFrame, search: ChosenPath = ChosenPath()) -> DataFrame:
-    """The rows that :func:`near_duplicate_classes` keeps, with all their columns."""
-    dropped = near_duplicate_classes(docs, search).where(~F.col("kept"))
-    others = dropped.select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(others, docs["doc_id"] == others["dropped_id"], "left_anti")
+    """The rows that :func:`near_duplicate_classes` keeps, with all their columns.
+
+    Of rows that repeat both an id and its text, one stays.
+    """
+    counts = near_duplicate_classes(docs, search).groupBy("doc_id", "kept").count()
+    is_repeated = F.col("kept") & (F.col("count") > 1)
+    special = Scratch(docs.sparkSession).stage(
+        counts.where(is_repeated | ~F.col("kept")), repeated=F.count_if(is_repeated)
+    )
+    is_special = docs["doc_id"] == special.rows["doc_id"]
+    plain = docs.join(special.rows, is_special, "left_anti")
+    if not special.metrics["repeated"]:
+        return plain
+    repeated = docs.join(special.rows.where(is_repeated), is_special, "left_semi")
+    return plain.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def _distinct_sets(sketches: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:

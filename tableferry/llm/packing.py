@@ -65,8 +65,9 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length``
     and ``ids``, as little-endian unsigned 32-bit numbers. A null or empty text gives one piece
-    with ``end_id`` alone. Every row is cut by itself, whether its id is null, repeated or unique.
-    Other columns are not read. Executors need not see ``tokenizer_file``.
+    with ``end_id`` alone, and a very long one as many as it needs. Every row is cut by itself,
+    whether its id is null, repeated or unique. Other columns are not read, and an empty table gives
+    no rows. Executors need not see ``tokenizer_file``.
     """
     if capacity < 1:
         raise InvalidArgument(f"a sequence needs room for a token, not {capacity}")
@@ -104,15 +105,16 @@ def pack(pieces: DataFrame, capacity: int, pool_size: int = 20_000) -> DataFrame
     pool is packed by itself, longest pieces first, and streams through its task. The result does
     not depend on how the input is partitioned. Sequence ids are unique, but have gaps.
 
-    Other columns are carried along. Repeated rows each get a place, and an empty table gives no
-    rows. A length that is null or not between 1 and ``capacity`` is refused.
+    Equally long pieces go by id. Other columns are carried along, but for earlier places. Repeated
+    rows each get a place, a piece with a null or zero length gets a null one, and an empty table
+    gives no rows. A piece longer than ``capacity`` is refused.
     """
-    fits = F.col("length").between(1, capacity).eqNullSafe(True)
+    length = F.zeroifnull("length")
     staged = Scratch(pieces.sparkSession).stage(
-        pieces.drop("sequence_id", "offset"), misfits=F.count_if(~fits)
+        pieces.drop("sequence_id", "offset"), longest=F.max(length)
     )
-    if misfits := staged.metrics["misfits"]:
-        raise InvalidArgument(f"{misfits} pieces do not have 1 to {capacity} tokens")
+    if (staged.metrics["longest"] or 0) > capacity:
+        raise InvalidArgument(f"a piece has more than {capacity} tokens")
     pools = max(math.ceil(staged.count / pool_size), 1)
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,11 +132,13 @@ def pack(pieces: DataFrame, capacity: int, pool_size: int = 20_000) -> DataFrame
     pool = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(pools))
     schema = T.StructType().add("piece", staged.rows.schema.toNullable())
     return (
-        staged.rows.select(pool.alias("pool"), "length", F.struct("*").alias("piece"))
+        staged.rows.where(length > 0)
+        .select(pool.alias("pool"), "length", F.struct("*").alias("piece"))
         .repartition(pools, "pool")
         .sortWithinPartitions("pool", F.desc("length"), "piece.doc_id", "piece.piece")
         .mapInArrow(place, schema.add("sequence_id", "long").add("offset", "long"))
         .select("piece.*", "sequence_id", "offset")
+        .unionByName(staged.rows.where("length IS NULL OR length <= 0"), allowMissingColumns=True)
     )
 
 

@@ -88,9 +88,9 @@ def judge_quality(
       not failed, as those are the ones it decides on.
     - ``votes``: a field for each rule, with 1 for good, -1 for bad and 0 for an abstention.
 
-    A null or empty text has no words. Every row is judged alone and returned, whether its id is
-    null, repeated or unique. Other columns are not read, and an empty table gives no rows. The
-    texts are read once and never shuffled.
+    A null or empty text has no words, and a very long one is counted whole. Every row is judged
+    alone and returned, whether its id is null, repeated or unique. Other columns are not read, and
+    an empty table gives no rows. The texts are read once and never shuffled.
     """
     too_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     failed = (F.col("n_words") < min_words) | too_repetitive

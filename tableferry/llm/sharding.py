@@ -41,7 +41,8 @@ def assign_shards(
 
     Rows with equal ``key``, null included, take consecutive slots by ``order``, and are parted only
     where their shard fills up. No task gathers them, however many they are. Repeated rows each get
-    a slot, and an empty table gives no rows. All columns are carried through two shuffles, so pass
+    a slot, and an empty table gives no rows. A row counts as one whatever its text holds. Earlier
+    columns with these two names are replaced. All others are carried through two shuffles, so pass
     only those that are needed.
     """
     if min(shards, virtual_nodes) < 1 or slack < 0:

@@ -60,7 +60,8 @@ def remove_repeated_passages(
 
     A null text stays null and has no words. Texts shorter than a window and rows with a null id
     neither lose words nor cost others any. Rows that share an id do not count against each other.
-    An empty table gives no rows.
+    A very long text is searched whole. Earlier columns with these four names are replaced, and an
+    empty table gives no rows.
     """
     if min(window_words, bucket_bytes) < 1:
         raise InvalidArgument("a window needs a word, and a bucket a byte")

@@ -121,7 +121,8 @@ def judge_urls(
     blocked if its probability exceeds ``threshold``.
 
     A null or malformed URL has an empty host and path, fits no rule, and is judged by the model's
-    bias. Every row is judged alone, by its whole URL, and an empty table gives no rows.
+    bias. Every row, repeated or not, is judged alone and by its whole URL. Earlier columns with the
+    added names are replaced, and an empty table gives no rows.
     """
     host, path = F.col("host"), F.col("path")
     learnt = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)

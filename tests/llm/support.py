@@ -15,7 +15,7 @@ DOCS = "doc_id bigint, text string"
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING = """
     words keys lines hashes row result path tokens rank position owner order arc node tile size
-    id group weight score draw rest first_rank dropped_id part offset body a.b
+    id group weight score draw rest first_rank kept count part offset body a.b
 """.split()
 
 

@@ -125,7 +125,7 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, frame, tmp_pa
         results.append(rows.collect())
     good, single, cut, mixed, packed = ({row.doc_id for row in rows} for rows in results)
     assert good == {None, *clean, *copies, *quoting}
-    assert single == good - copies.keys()
+    assert single == good - copies.keys() and len(results[1]) == len(single)
     assert cut == single - {401}
     left = clean | {400: f"{prose(400, 120)}\n", None: prose(500, 120)}
     assert all(row.text == left[row.doc_id] and row.n_chars == len(row.text) for row in results[2])

@@ -55,7 +55,7 @@ def test_odd_rows(frame):
     expected = brute_force(rows)
     assert bag(near_duplicate_classes(docs)) == expected
     left = drop_near_duplicates(docs)
-    assert bag(left.select("doc_id")) == bag(row[:1] for row in expected.elements() if row[3])
+    assert bag(left.select("doc_id")) == bag([(None,), *(row[:1] for row in expected if row[3])])
     assert kept_clashes(left) == set(CLASHING)
 
 

@@ -89,5 +89,7 @@ def test_little_room_is_wasted_however_the_input_is_partitioned(frame):
 
 def test_no_rows_and_impossible_lengths(frame):
     assert pack(cut_into_pieces(frame(DOCS), tokenizer_file(BY_WORD), 8, 0), 8).collect() == []
-    with pytest.raises(InvalidArgument, match="3 pieces do not have 1 to 8 tokens"):
-        pack(frame(PIECES, (1, 0, 9), (2, 0, 0), (3, 0, None), (4, 0, 8)), 8)
+    odd = frame(PIECES, (2, 0, 0), (3, None, None), (None, None, 8))
+    assert bag(pack(odd, 8).select("length", "offset")) == bag([(0, None), (None, None), (8, 0)])
+    with pytest.raises(InvalidArgument, match="more than 7 tokens"):
+        pack(odd, 7)
