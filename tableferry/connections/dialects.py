@@ -53,6 +53,7 @@ class Dialect:
         clone: statement that creates an empty ``{new}`` with the ``{columns}`` of ``{table}``.
             Without one, a staging table gets the types of the rows instead of the target's.
         count: the function that counts beyond 32 bits.
+        row_number: expression that numbers rows in whichever order they come.
         numbering: query that gives each ``{key}`` of ``{relation}`` as ``k``, with its place ``n``
             in ascending order.
         jdbc_escapes: whether the JDBC library translates escapes such as ``{d '2025-04-20'}``.
@@ -74,6 +75,7 @@ class Dialect:
     rename: str = "ALTER TABLE {table} RENAME TO {bare}"
     clone: str | None = "CREATE TABLE {new} AS SELECT {columns} FROM {table} WHERE 1 = 0"
     count: str = "COUNT"
+    row_number: str = "ROW_NUMBER() OVER ()"
     numbering: str = "SELECT {key} k, ROW_NUMBER() OVER (ORDER BY {key}) n FROM {relation}"
     jdbc_escapes: bool = True
     types: Mapping[str, str] = field(default_factory=dict)
@@ -136,6 +138,7 @@ SQL_SERVER = Dialect(
         "UNION ALL SELECT {columns} FROM {table} WHERE 1 = 0"
     ),
     count="COUNT_BIG",
+    row_number="ROW_NUMBER() OVER (ORDER BY (SELECT NULL))",
     types={
         "boolean": "BIT",
         "timestamp": "DATETIME2(6)",
@@ -151,6 +154,7 @@ ORACLE = Dialect(
     default_port=1521,
     jdbc_class="oracle.jdbc.OracleDriver",
     upper_case=True,
+    row_number="ROWNUM",
     types={
         "boolean": "NUMBER(1)",
         "long": "NUMBER(19)",

@@ -6,6 +6,7 @@ transactions around them, goes through the same JDBC library, so no Python clien
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -23,10 +24,14 @@ from tableferry.plans import slices
 from tableferry.stores.base import Batching
 from tableferry.stores.database import Database, Statements
 
+logger = logging.getLogger(__name__)
+
 # SQLSTATE prefixes for an unknown object: the standard's class 42, and SQL Server's own code.
 _UNKNOWN_OBJECT = ("42", "S0002")
 # Spark's name for the option that names the JDBC class.
 _CLASS_OPTION = "driver"
+# How many keys of each batch are sampled to plan slices.
+_KEYS_PER_BATCH = 100
 
 
 class JdbcDatabase(Database):
@@ -125,18 +130,26 @@ class JdbcDatabase(Database):
         if not ends:
             return None
         bounds = sorted(end for end in ends if end is not None)
+        if not spread and len(set(ends)) < len(ends):
+            logger.warning("one value of %s fills several slices; give spread_by to divide it", key)
         remainder = partial(self._remainder, self.quote(*spread)) if spread else None
         return slices.conditions(key, map(self.literal, bounds), len(ends) - len(bounds), remainder)
 
     def _slice_ends(self, relation: str, key: str, batching: Batching) -> list[slices.Bound | None]:
         """The last key of each slice but the last, from a single statement.
 
-        The database numbers the keys and returns the one that ends each batch. A small relation is
-        then shared out among all connections, and a large one gets as many slices as it needs.
+        The database sorts a sample of the keys, and returns those at which a batch would end. A
+        small relation is then shared out among all connections, and a large one gets as many slices
+        as it needs.
         """
-        numbered = self.connection.dialect.numbering.format(key=key, relation=relation)
-        query = f"SELECT n, k FROM ({numbered}) p WHERE {self._remainder('n', batching.rows)} = 0"
-        marks = [mark for _, mark in sorted(self._read(f"({query}) m", batching).collect())]
+        dialect, step = self.connection.dialect, max(batching.rows // _KEYS_PER_BATCH, 1)
+
+        def every(nth: int, numbered: str) -> str:
+            return f"(SELECT n, k FROM ({numbered}) p WHERE {self._remainder('n', nth)} = 0) s"
+
+        sample = every(step, f"SELECT {key} k, {dialect.row_number} n FROM {relation}")
+        ends = every(batching.rows // step, dialect.numbering.format(key="k", relation=sample))
+        marks = [mark for _, mark in sorted(self._read(ends, batching).collect())]
         fair_share = math.ceil((len(marks) + 1) / self.connection.max_connections)
         stride = min(fair_share, batching.slice_batches)
         return marks[stride - 1 :: stride]

@@ -12,7 +12,6 @@ from pyspark.sql import types as T
 
 from tableferry.errors import InvalidArgument
 from tableferry.names import column
-from tableferry.scratch import Scratch
 from tableferry.stores.catalog import CatalogTable
 
 KEY_RANGE = "key_range"
@@ -79,11 +78,10 @@ class RangedTable(CatalogTable):
     def _create_from(self, rows: DataFrame) -> int:
         if not isinstance(rows.select(column(self.key)).schema[0].dataType, T.IntegralType):
             raise InvalidArgument(f"cannot cut {self.key} into ranges: it is no whole number")
-        with Scratch(self.spark) as scratch:
-            first = scratch.stage(rows, keys=self._quantiles)
-            ranges = first.count / self._due_size(first.count)
-            self._first_starts = _cuts(first.metrics["keys"], ranges)
-            return super()._create_from(first.rows)
+        # Only the keys are read for this. Should the rows change, the ranges are merely less even.
+        count, quantiles = rows.agg(F.count(F.lit(1)), self._quantiles).first()
+        self._first_starts = _cuts(quantiles, count / self._due_size(count))
+        return super()._create_from(rows)
 
     def _declaration(self, schema: T.StructType) -> str:
         own = [field for field in schema if field.name != KEY_RANGE]

@@ -145,11 +145,12 @@ def _insert_batches(
 ) -> Iterator[pa.RecordBatch]:
     """Insert a task's rows, and yield their number.
 
-    A file takes one writer at a time. So tasks first fill private tables, side by side, and hold
-    the file's lock only for the one statement that copies such a table over.
+    A file takes one writer at a time. So tasks first fill tables in their own memory, side by side,
+    and hold the file's lock only for the one statement that copies such a table over.
     """
     listed, marks = ", ".join(columns), ", ".join("?" * len(columns))
     with _opened(path) as database:
+        database.execute("PRAGMA temp_store = MEMORY")
         database.execute(f"CREATE TEMP TABLE task_rows ({listed})")
         with database:
             database.execute("BEGIN")
