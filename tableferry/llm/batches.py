@@ -11,19 +11,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.llm.ragged import run_bounds
+from tableferry.llm.ragged import bounds_of, run_bounds
 from tableferry.operators.keys import lookup
 
 BatchFunction = Callable[[pa.RecordBatch], pa.RecordBatch]
 
 # Work on words takes some twenty times the memory of their text.
 SLICE_BYTES = 4 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
     """Consecutive ranges with about ``size`` bytes of text each. No text is cut."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    return [slice(start, end) for start, end in pairwise(run_bounds(ends // size))] or [slice(0)]
+    starts = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
+    return [slice(start, end) for start, end in pairwise(run_bounds(starts // size))] or [slice(0)]
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
@@ -33,14 +34,19 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     )
 
 
-def map_texts(
-    rows: DataFrame, function: BatchFunction, schema: str, size: int = SLICE_BYTES
-) -> DataFrame:
-    """Apply ``function`` to batches that have about ``size`` bytes in their column ``text``."""
+def map_texts(rows: DataFrame, function: BatchFunction, schema: str) -> DataFrame:
+    """Apply ``function`` to batches that have about ``SLICE_BYTES`` in their column ``text``.
+
+    Spark keeps several copies of each batch outside its heap, and its default of 64 MB suits short
+    rows only. Unless the session has a limit of its own, it is given one of two slices.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch["text"], size):
+            for part in text_slices(batch["text"]):
                 yield function(batch[part])
 
     return rows.mapInArrow(run, schema)

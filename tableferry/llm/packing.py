@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableferry.errors import InvalidArgument
-from tableferry.llm.batches import SLICE_BYTES, id_and_text, map_texts
+from tableferry.llm.batches import id_and_text, map_texts
 from tableferry.llm.ragged import binary_column, bounds_of, spread
 from tableferry.llm.tokens import Encoder
 from tableferry.scratch import Scratch
@@ -95,7 +95,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
 
     texts = id_and_text(docs).withColumn("text", F.make_valid_utf8("text"))
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    return map_texts(texts, cut, schema, 2 * SLICE_BYTES)
+    return map_texts(texts, cut, schema)
 
 
 def pack(pieces: DataFrame, capacity: int, pool_size: int = 20_000) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 import numpy as np
@@ -35,10 +36,14 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of the texts among them. Null counts as empty."""
+        # The remembered arrays grow with each batch, so Arrow never finds a use for the old ones.
+        pa.default_memory_pool().release_unused()
         return self._by_word(texts) if self._words_stand_alone else self._whole(texts)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core. Further threads would each keep a cache of their own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()

@@ -43,7 +43,7 @@ def test_only_equal_windows_share_a_hash(texts):
 def test_slices_cover_every_text_once():
     texts = pa.array(["abc", None, "x" * 50, "", "de", "fgh"])
     parts = [texts[part] for part in text_slices(texts, 4)]
-    assert len(parts) > 2 and pa.concat_arrays(parts) == texts
+    assert list(map(len, parts)) == [3, 3] and pa.concat_arrays(parts) == texts
 
 
 def test_an_ill_conditioned_minimum_is_found():
