@@ -16,10 +16,16 @@ from tableferry.llm.optimize import minimize, sigmoid
 
 @dataclass(frozen=True)
 class ChainModel:
-    """The parameters of the field. Chains are given as rows of features, and their bounds."""
+    """The parameters of the field. Chains are given as rows of features, and their bounds.
+
+    Features count only within the range that the fit has seen, from ``lowest`` to ``highest``.
+    Beyond it, one unheard-of value could outweigh everything else.
+    """
 
     weights: np.ndarray
     cohesion: float
+    lowest: np.ndarray | float = -np.inf
+    highest: np.ndarray | float = np.inf
 
     @classmethod
     def fit(
@@ -43,11 +49,12 @@ class ChainModel:
             return value, expected - observed + penalty * parameters
 
         best = minimize(loss, features.shape[1] + 1)
-        return cls(best[:-1] / scale, float(best[-1]))
+        seen = features.min(axis=0, initial=0), features.max(axis=0, initial=0)
+        return cls(best[:-1] / scale, float(best[-1]), *seen)
 
     def marginals(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Each item's probability of being good, given its whole chain."""
-        own = features @ self.weights
+        own = np.clip(features, self.lowest, self.highest) @ self.weights
         forward, backward = _forward_backward(own, bounds, self.cohesion)
         return sigmoid(forward + backward - own)
 

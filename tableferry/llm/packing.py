@@ -147,7 +147,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
     return (
-        packed.groupBy("sequence_id")
+        packed.dropna(subset="sequence_id")
+        .groupBy("sequence_id")
         .agg(pieces.alias("pieces"))
         .select(
             "sequence_id",
