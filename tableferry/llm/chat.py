@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableferry.errors import InvalidArgument
+from tableferry.operators.keys import join_on_key
+from tableferry.scratch import Scratch
 
 KINDS = ("message", "delta", "edit", "regenerate", "delete")
 
@@ -141,30 +143,42 @@ def read_back(rendered: DataFrame) -> DataFrame:
 
     ``n_turns``; ``turns_sha256`` over role, line break, text and line break of each turn;
     ``loss_chars`` and ``loss_sha256`` over all text under the mask; ``formatted_chars``. A SHA-256
-    cannot be put together from parts, so this step alone needs a conversation to fit into a row.
+    cannot be put together from parts. So the conversations that have several, and only those, are
+    read a second time and gathered; this step alone needs each of them to fit into a row.
     """
     transcript = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
-    part = F.struct(
-        F.col("part").isNull().alias("is_last"),
+    parts = rendered.withColumn("turns", parse_turns(F.col("formatted"))).select(
+        "conv_id",
         "part",
+        F.size("turns").cast("bigint").alias("n_turns"),
         F.array_join(transcript, "").alias("transcript"),
         F.array_join(masked_texts(F.col("formatted"), F.col("loss_spans")), "").alias("learnt"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"),
     )
-    learnt = F.array_join("parts.learnt", "")
-    return (
-        rendered.withColumn("turns", parse_turns(F.col("formatted")))
-        .groupBy("conv_id")
-        .agg(
-            F.sum(F.size("turns")).alias("n_turns"),
-            F.sum(F.length("formatted")).alias("formatted_chars"),
-            F.sort_array(F.collect_list(part)).alias("parts"),
-        )
-        .select(
-            "conv_id",
-            "n_turns",
-            F.sha2(F.array_join("parts.transcript", ""), 256).alias("turns_sha256"),
-            F.length(learnt).cast("bigint").alias("loss_chars"),
-            F.sha2(learnt, 256).alias("loss_sha256"),
-            "formatted_chars",
-        )
+    scratch = Scratch(rendered.sparkSession)
+    by_part = scratch.stage(_digests(parts)).rows
+    long = scratch.stage(by_part.groupBy("conv_id").count().where(F.col("count") > 1))
+    if not long.count:
+        return by_part
+    whole = _gathered(join_on_key(parts, long.rows, ["conv_id"], "left_semi"))
+    return join_on_key(by_part, long.rows, ["conv_id"], "left_anti").union(_digests(whole))
+
+
+def _gathered(parts: DataFrame) -> DataFrame:
+    texts = ("transcript", "learnt")
+    in_order = F.sort_array(F.collect_list(F.struct(F.col("part").isNull(), "part", *texts)))
+    return parts.groupBy("conv_id").agg(
+        *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")),
+        *(F.array_join(in_order[name], "").alias(name) for name in texts),
+    )
+
+
+def _digests(texts: DataFrame) -> DataFrame:
+    return texts.select(
+        "conv_id",
+        "n_turns",
+        F.sha2("transcript", 256).alias("turns_sha256"),
+        F.length("learnt").cast("bigint").alias("loss_chars"),
+        F.sha2("learnt", 256).alias("loss_sha256"),
+        "formatted_chars",
     )
