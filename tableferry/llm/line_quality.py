@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 from tableferry.llm.batches import id_and_text, map_texts, text_slices
 from tableferry.llm.crf import ChainModel
 from tableferry.llm.line_features import FEATURE_COUNT, Lines, with_neighbours
-from tableferry.llm.ragged import binary_column, bounds_of, bytes_of, list_column, spread, sums
+from tableferry.llm.ragged import binary_column, bounds_of, list_column, spread, sums
 
 # For training, a document's lines are cut into chains of this many. Scores use the whole chain.
 CHAIN_LINES = 64
-_WIDTH = 3 * FEATURE_COUNT
 
 
 @dataclass(frozen=True)
@@ -75,7 +74,7 @@ def train_classifier(
     """Learn from the documents whose ``doc_id`` has a ``quality`` of 0 or 1 in ``labels``.
 
     Lines inherit their document's label. At most ``sample_size`` labelled documents, chosen by
-    hash, are read, and at most as many chains of theirs are gathered for the fit: 23 KB each at
+    hash, are read, and at most as many chains of theirs are gathered for the fit: 4 KB each at
     the most, whatever the corpus holds.
 
     Null ids, other labels and ids with contradicting labels are passed over; repeated rows count
@@ -98,11 +97,12 @@ def train_classifier(
         map_texts(texts.join(F.broadcast(chosen), "doc_id"), _training_chains, schema)
         .orderBy("chain", draw, "features")
         .limit(sample_size)
-        .toArrow()
+        .collect()
     )
-    data, byte_bounds = bytes_of(chains["features"].combine_chunks())
-    features, bounds = data.view(np.float64).reshape(-1, _WIDTH), byte_bounds // (8 * _WIDTH)
-    good, lengths = chains["good"].to_numpy(), np.diff(bounds)
+    values = np.frombuffer(b"".join(chain.features for chain in chains), np.float32)
+    lengths = np.array([len(chain.features) // (4 * FEATURE_COUNT) for chain in chains], int)
+    good, bounds = np.array([chain.good for chain in chains]), bounds_of(lengths)
+    features = with_neighbours(values.reshape(-1, FEATURE_COUNT).astype(float), bounds)
     field = ChainModel.fit(features, bounds, np.repeat(good, lengths), penalty)
     blank = good[lengths == 0]
     return QualityClassifier(field, float(blank.sum() / (len(blank) + 1)))
@@ -114,12 +114,12 @@ def _training_chains(batch: pa.RecordBatch) -> pa.RecordBatch:
     counts = np.diff(lines.bounds)
     row, chain = spread(np.maximum(-(-counts // CHAIN_LINES), 1))
     lengths = np.minimum(counts[row] - chain * CHAIN_LINES, CHAIN_LINES)
-    features = with_neighbours(lines.features, lines.bounds)
+    features = lines.features.astype(np.float32).ravel()
     return pa.record_batch(
         {
             "doc_id": batch["doc_id"].take(row),
             "chain": chain,
             "good": batch["good"].take(row),
-            "features": binary_column(features.ravel(), bounds_of(lengths) * _WIDTH),
+            "features": binary_column(features, bounds_of(lengths) * FEATURE_COUNT),
         }
     )
