@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from tableferry.connections import Connection
 from tableferry.connections.dialects import HIVE
 from tableferry.errors import InvalidArgument, SchemaMismatch
-from tableferry.frames import as_struct, is_provably_empty
+from tableferry.frames import as_struct, from_tuples, is_provably_empty
 from tableferry.functions.times import day_of
 from tableferry.names import column, match_columns, quoted
 from tableferry.scratch import Scratch, counted
@@ -199,6 +199,9 @@ class CatalogTable(Table):
         names = self.partition_columns
         schema = T.StructType([*as_struct(_FILE_COLUMNS), *(self.schema[name] for name in names)])
         listing = self.spark.read.load(unquote(self._definition.location), "binaryFile", schema)
+        if not listing.inputFiles():
+            # Without a folder to show them, the source would refuse the partition columns.
+            listing = from_tuples(self.spark, [], schema)
         return listing.select(*map(column, names), F.col("length").alias("file_bytes"))
 
     def partitions_of(self, rows: DataFrame) -> list[Any] | None:

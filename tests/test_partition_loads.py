@@ -187,8 +187,9 @@ def test_only_scattered_partitions_are_compacted(table, frame):
 def test_compaction_counts_the_files_of_the_lowest_level(catalog, frame):
     schema, table = f"{SCHEMA}, hour int", catalog.table("hourly", partition_by=["p", "hour"])
     rows = [(1, "007", 1), (2, "007", 2), (3, "a/b %", None), (4, "a/b %", 2)]
-    table.write(frame(schema, *rows))
-    assert compact(table) == []
+    for load in ([], rows):
+        table.write(frame(schema, *load))
+        assert compact(table) == []
     files = data_files(table)
     table.write(frame(schema, *rows[::2]))
     assert [sorted(compact(table)) for _ in range(2)] == [["007", "a/b %"], []]

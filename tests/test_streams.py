@@ -193,3 +193,9 @@ def test_a_delivery_of_lines_rewrites_no_earlier_counts(frame, catalog):
     assert deliver("a", [1, 2, 3], [3]) < deliver("b", [3], [1])
     listed = catalog.table("open_differences").read().drop("etl_time", "period")
     assert bag(listed) == bag([(2, 1, 0), (3, 2, 1)])
+
+
+def test_a_first_delivery_may_hold_no_change(frame, catalog):
+    load = streams.replicate_orders(frame(TABLES["order_changes"]), catalog)
+    load.sink(load.stream, "first")
+    assert streams.replicated_orders(catalog).read().isEmpty()
