@@ -77,7 +77,8 @@ def tiles(probes: DataFrame, members: DataFrame, block: int, stretch: int = 1) -
     Both inputs have the columns ``group``, ``id`` and a positive ``weight``. Either side of a group
     is dealt into blocks that weigh about ``block``, and a tile holds one block of each side, so a
     hot group becomes many tasks. Before a side gets more than ``stretch`` blocks, they grow to that
-    many times the weight, which copies rows less often. Returns ``tile``, ``id`` and ``is_probe``.
+    many times the weight, which copies rows less often. Returns the copies of both sides' rows,
+    with ``tile`` and ``is_probe`` in place of group and weight.
     """
     is_probe = F.col("is_probe")
 
@@ -100,4 +101,4 @@ def tiles(probes: DataFrame, members: DataFrame, block: int, stretch: int = 1) -
         .withColumn("other", F.explode(F.sequence(F.lit(0), by_side(width, height) - 1)))
     )
     tile = F.xxhash64("group", by_side(own, other), by_side(other, own))
-    return placed.select(tile.alias("tile"), "id", "is_probe")
+    return placed.select(tile.alias("tile"), *rows.drop("group", "weight").columns)

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from tableferry.llm.ragged import bounds_of
+
 # How many of the sample's vectors serve as trial queries when the search is calibrated.
 _TRIAL_QUERIES = 300
 
@@ -67,6 +69,15 @@ class Forest:
                 at[rows] = children[at[rows], (heights > self.offsets[at[rows]]).astype(int)]
         return ~nodes
 
+    def regions(self, count: int) -> np.ndarray:
+        """For each leaf of the first tree, its region: one of ``count`` runs of about equal size.
+
+        Leaves are numbered depth first, so a run of them is a few whole subtrees.
+        """
+        before = bounds_of(self.leaf_sizes)
+        sample_size = max(before[-1] // len(self.roots), 1)
+        return before[before < sample_size] * count // sample_size
+
     def search(self, query: np.ndarray) -> Iterator[int]:
         """The leaves of all trees, the most promising first.
 

@@ -2,12 +2,17 @@
 
 The forest's cuts are fitted on a bounded sample; then every vector is filed under one leaf of each
 tree. A query walks all trees through one priority queue (:mod:`.forest`), meets the vectors of the
-leaves that it visits, and ranks them by their exact cosine. Crowded leaves are cut into tiles.
+leaves that it visits, and ranks them by their exact cosine.
+
+A vector is stored once, however many trees there are: in its region, a run of neighbouring leaves
+of the first tree. A query travels once to each region that has a vector of one of its leaves.
+Crowded regions are cut into tiles.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -21,11 +26,15 @@ from pyspark.sql import functions as F
 from tableferry.errors import InvalidArgument
 from tableferry.llm.batches import map_groups, tiles
 from tableferry.llm.forest import Forest
-from tableferry.llm.ragged import binary_rows, run_bounds
+from tableferry.llm.ragged import binary_rows, bounds_of, list_column, run_bounds, spread
 from tableferry.scratch import materialize
 
 # Matrix products only shortlist. They may be off by far less than this, depending on the position.
 _ROUNDING = 1e-12
+# Bounds the directory of regions to this many bytes for each leaf. Beyond it, regions grow.
+_MAX_REGIONS = 1024
+# A tile's queries are scored this many at a time.
+_QUERIES_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -39,10 +48,9 @@ class NeighbourIndex:
 
     Attributes:
         probes: the number of leaves that a query visits.
-        entries: the ``id`` of each vector with each of its leaves as ``group``.
+        entries: each ``id`` and ``vector`` with its ``leaves``, one for each tree.
     """
 
-    vectors: DataFrame
     forest: Forest
     probes: int
     entries: DataFrame
@@ -71,27 +79,39 @@ class NeighbourIndex:
         drawn = usable.orderBy(F.xxhash64(F.lit(seed), "id"), "vector").limit(sample_size)
         sample = _units(_matrix(drawn.toArrow()["vector"].combine_chunks()))
         forest = Forest.grow(sample, trees, leaf_size, seed)
-        entries = _filed(usable, forest, Forest.leaves_of)
-        return cls(usable, forest, forest.probes_for(sample, k, recall), entries)
+        entries = materialize(_filed(usable, forest, Forest.leaves_of))
+        return cls(forest, forest.probes_for(sample, k, recall), entries)
 
-    def search(self, queries: DataFrame, k: int = 5, block: int = 2_048) -> DataFrame:
+    def search(self, queries: DataFrame, k: int = 5, block: int = 8_192) -> DataFrame:
         """The k nearest vectors found for each query, its own id aside; all, if fewer exist.
 
         Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the cosine in double
-        precision. Ties go to the smaller id. A tile has about ``block`` rows of either side.
+        precision. Ties go to the smaller id. A tile has about ``block`` rows of either side; the
+        result does not depend on that.
         """
-        queries = _usable(queries)
-        visits = _filed(queries, self.forest, partial(_visits, probes=self.probes, k=k))
-        return _ranked(tiles(visits, self.entries, block), queries, self.vectors, k)
+        if min(k, block) < 1:
+            raise InvalidArgument("a search needs a neighbour to find, and a block a row")
+        regions = min(math.ceil(self.entries.count() / block), _MAX_REGIONS)
+        region_of = F.lit(self.forest.regions(regions).tolist())
+        members = self.entries.withColumn("group", F.get(region_of, F.col("leaves")[0]))
+        directory = _directory(members, len(self.forest.leaf_sizes), regions)
+
+        def regions_with(leaves: pa.Array) -> pa.Array:
+            return _lists([np.flatnonzero(directory[own.values].any(axis=0)) for own in leaves])
+
+        visits = _filed(_usable(queries), self.forest, partial(_visits, probes=self.probes, k=k))
+        routed = visits.withColumn("group", F.arrow_udf(regions_with, "array<int>")("leaves"))
+        probes = materialize(routed).withColumn("group", F.explode("group"))
+        return _ranked(probes, members, k, block)
 
 
 def exact_neighbours(
-    vectors: DataFrame, queries: DataFrame, k: int = 5, block: int = 2_048
+    vectors: DataFrame, queries: DataFrame, k: int = 5, block: int = 8_192
 ) -> DataFrame:
     """What :meth:`NeighbourIndex.search` approximates: each query against all vectors."""
-    sides = _usable(queries), _usable(vectors)
-    one_group = (materialize(side.selectExpr("id", "0 AS group", "1 AS weight")) for side in sides)
-    return _ranked(tiles(*one_group, block), *sides, k)
+    one_leaf = {"leaves": F.lit([0]), "group": F.lit(0)}
+    sides = (materialize(_usable(side).withColumns(one_leaf)) for side in (queries, vectors))
+    return _ranked(*sides, k, block)
 
 
 def recall_of(found: DataFrame, exact: DataFrame) -> float:
@@ -112,28 +132,36 @@ def _usable(rows: DataFrame) -> DataFrame:
 def _filed(
     rows: DataFrame, forest: Forest, leaves: Callable[[Forest, np.ndarray], Sequence[Sequence[int]]]
 ) -> DataFrame:
-    """Each row's ``id`` with each leaf that ``leaves`` gives for its unit vector."""
+    """Add the ``leaves`` that this function gives for each row's unit vector."""
 
-    def file(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            width = forest.normals.shape[1]
-            found = leaves(forest, _units(_matrix(batch["vector"], width))[:, :width])
-            ids = np.repeat(batch["id"].to_numpy(), list(map(len, found)))
-            yield pa.record_batch({"group": np.concatenate(found), "id": ids})
+    def file(vectors: pa.Array) -> pa.Array:
+        width = forest.normals.shape[1]
+        return _lists(leaves(forest, _units(_matrix(vectors, width))[:, :width]))
 
-    filed = materialize(rows.mapInArrow(file, "group bigint, id bigint"))
-    return filed.withColumn("weight", F.lit(1))
+    return rows.withColumn("leaves", F.arrow_udf(file, "array<int>")("vector"))
 
 
 def _visits(forest: Forest, queries: np.ndarray, probes: int, k: int) -> list[list[int]]:
     return [forest.visits(query, probes, k) for query in queries]
 
 
-def _ranked(placed: DataFrame, queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
-    """Send the vectors to their tiles, and keep each query's best k of all tiles."""
-    is_query = F.col("is_probe")
-    sent = placed.where(is_query).join(queries, "id")
-    sent = sent.unionByName(placed.where(~is_query).join(vectors, "id"))
+def _lists(numbers: Sequence[Sequence[int]]) -> pa.Array:
+    flat = np.concatenate([[], *numbers]).astype(np.int32)
+    return list_column(flat, bounds_of(list(map(len, numbers))))
+
+
+def _directory(members: DataFrame, leaves: int, regions: int) -> np.ndarray:
+    """For each leaf and region, whether they have a vector in common."""
+    filed = members.select(F.explode("leaves").alias("leaf"), "group")
+    directory = np.zeros((leaves, regions), bool)
+    for leaf, holders in filed.distinct().groupBy("leaf").agg(F.collect_list("group")).collect():
+        directory[leaf, holders] = True
+    return directory
+
+
+def _ranked(probes: DataFrame, members: DataFrame, k: int, block: int) -> DataFrame:
+    """Bring the two sides of each ``group`` together, and keep each query's best k of all tiles."""
+    sent = tiles(*(side.withColumn("weight", F.lit(1)) for side in (probes, members)), block)
     schema = "query_id bigint, vec_id bigint, score double"
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
@@ -147,26 +175,16 @@ def _ranked(placed: DataFrame, queries: DataFrame, vectors: DataFrame, k: int) -
 
 
 def _rerank(batch: pa.RecordBatch, k: int) -> pa.RecordBatch:
-    """Each query's best k among the vectors that share one of the batch's tiles with it."""
+    """Each query's best k in each of the batch's tiles, among the vectors of its leaves."""
     batch = batch.sort_by([("tile", "ascending"), ("id", "ascending")])
-    ids, is_query = batch["id"].to_numpy(), np.asarray(batch["is_probe"])
-    vectors = _matrix(batch["vector"])
-    norms, units = np.linalg.norm(vectors, axis=1), _units(vectors)
-    # Copies of a vector tie, so only the first k + 1 of a tile can be among anyone's best k.
-    rows = batch.select(["tile", "is_probe", "id"]).to_pandas()
-    rows["vector"] = binary_rows(vectors).dictionary_encode().indices
-    rows = rows.drop_duplicates().groupby(["tile", "is_probe", "vector"]).head(k + 1)
-    is_candidate = np.isin(np.arange(len(ids)), rows.index) & ~is_query
-    found = [(ids[:0], ids[:0], norms[:0])]
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     for start, end in pairwise(run_bounds(batch["tile"].to_numpy())):
-        queries = start + np.flatnonzero(is_query[start:end])
-        candidates = start + np.flatnonzero(is_candidate[start:end])
-        if len(queries) and len(candidates):
-            spare = 1 + len(candidates) - len(np.unique(ids[candidates]))
-            left, right = _shortlist(units[queries] @ units[candidates].T, k + spare)
-            left, right = queries[left], candidates[right]
-            scores = (vectors[left] * vectors[right]).sum(axis=1) / (norms[left] * norms[right])
-            found.append((ids[left], ids[right], scores))
+        tile = batch[start:end]
+        is_query = np.asarray(tile["is_probe"])
+        if not is_query.all():
+            queries, members = tile.filter(is_query), _first_copies(tile.filter(~is_query), k + 1)
+            for at in range(0, len(queries), _QUERIES_AT_ONCE):
+                found.append(_scored(queries[at : at + _QUERIES_AT_ONCE], members, k))
     query_ids, vec_ids, scores = map(np.concatenate, zip(*found))
     pairs = pd.DataFrame({"query_id": query_ids, "vec_id": vec_ids, "score": scores})
     best = (
@@ -179,10 +197,54 @@ def _rerank(batch: pa.RecordBatch, k: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_pandas(best, preserve_index=False)
 
 
-def _shortlist(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places of each row's ``count`` highest scores, and of any that may tie with them."""
-    count = min(count, scores.shape[1])
-    return np.nonzero(scores >= np.partition(scores, -count)[:, [-count]] - _ROUNDING)
+def _first_copies(members: pa.RecordBatch, count: int) -> pa.RecordBatch:
+    """The first ``count`` ids of each vector. Copies tie, so later ones cannot outrank these."""
+    copy_of = binary_rows(_matrix(members["vector"])).dictionary_encode().indices
+    rows = pd.DataFrame({"id": members["id"], "vector": copy_of}).drop_duplicates()
+    return members.take(rows.groupby("vector").head(count).index.to_numpy())
+
+
+def _scored(queries: pa.RecordBatch, members: pa.RecordBatch, k: int) -> tuple[np.ndarray, ...]:
+    """The two ids and the exact cosine of each pair that may be among its query's best k."""
+    ids, both = members["id"].to_numpy(), pa.concat_arrays([queries["vector"], members["vector"]])
+    asked, held = np.split(_matrix(both), [len(queries)])
+    # So many rows have k ids besides the query's own, even if they have the most repeated ones.
+    enough = 1 + np.sort(np.unique(ids, return_counts=True)[1])[-k:].sum()
+    homes = members["leaves"].flatten().to_numpy().reshape(len(members), -1)
+    left, right = _shortlist(_units(asked), queries["leaves"], _units(held), homes, enough)
+    norms = np.linalg.norm(asked, axis=1)[left] * np.linalg.norm(held, axis=1)[right]
+    scores = (asked[left] * held[right]).sum(axis=1) / norms
+    return queries["id"].to_numpy()[left], ids[right], scores
+
+
+def _shortlist(
+    queries: np.ndarray, visits: pa.ListArray, members: np.ndarray, homes: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows that include each query's ``count`` best in its leaves, and all that may tie.
+
+    ``homes`` has each member's leaf in each tree. The leaves of one tree share no member, so the
+    best scores of any tree set a floor for those of the whole forest.
+    """
+    visitor, _ = spread(visits.value_lengths().to_numpy())
+    visits_to = _places(visits.flatten().to_numpy())
+    floor, found = np.full(len(queries), -np.inf), [(np.empty(0, int),) * 3]
+    for tree in homes.T:
+        best, members_of = np.full((len(queries), count), -np.inf), _places(tree)
+        for leaf in visits_to.keys() & members_of.keys():
+            guests, own = visitor[visits_to[leaf]], members_of[leaf]
+            scores = queries[guests] @ members[own].T
+            best[guests] = np.partition(np.hstack([best[guests], scores]), -count)[:, -count:]
+            floor[guests] = np.maximum(floor[guests], best[guests, 0] - _ROUNDING)
+            guest, member = np.nonzero(scores >= floor[guests, None])
+            found.append((guests[guest], own[member], scores[guest, member]))
+    left, right, scores = map(np.concatenate, zip(*found))
+    stays = scores >= floor[left]
+    return left[stays], right[stays]
+
+
+def _places(values: np.ndarray) -> dict[int, np.ndarray]:
+    """The places at which each value occurs."""
+    return pd.Series(values).groupby(values).indices
 
 
 def _matrix(vectors: pa.ListArray, min_width: int = 1) -> np.ndarray:

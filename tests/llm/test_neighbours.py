@@ -38,13 +38,34 @@ def test_recall_against_brute_force(frame, draw):
     )
     index = NeighbourIndex.build(vectors, sample_size=1_000, leaf_size=32)
     found = index.search(queries, block=60)
-    assert index.entries.count() == 4 * 3_000
+    assert bag(index.entries.selectExpr("id", "size(leaves)")) == bag((n, 4) for n in range(3_000))
     assert recall_of(found, exact) >= 0.9
     scores = found.select("query_id", "vec_id", "score").collect()
     assert len(scores) == 120 * 5
     assert all(abs(cosines[query, other] - score) < 1e-14 for query, other, score in scores)
 
 
+@pytest.mark.parametrize("block", [70, 10_000])
+def test_a_query_gets_exactly_the_best_of_the_leaves_that_it_visits(frame, block):
+    matrix = units(shapeless(1_200))
+    vectors = frame(VECTORS, *enumerate(matrix.tolist()))
+    index = NeighbourIndex.build(vectors, recall=0.3, leaf_size=16)
+    homes, expected = index.forest.leaves_of(matrix), []
+    for query, vector in enumerate(matrix):
+        is_met = np.isin(homes, index.forest.visits(vector, index.probes, 5)).any(axis=1)
+        nearest = np.argsort(np.where(is_met, -(matrix @ vector), np.inf))[1:6]
+        expected += [(query, rank, other) for rank, other in enumerate(nearest, start=1)]
+    assert bag(index.search(vectors, block=block).drop("score")) == bag(expected)
+
+
+def test_regions_are_even_runs_of_the_first_trees_leaves():
+    sample = units(shapeless(4_000))
+    forest = Forest.grow(sample, trees=3, leaf_size=32, seed=0)
+    regions = forest.regions(8)
+    assert (np.diff(regions) >= 0).all()
+    assert np.abs(np.bincount(regions[forest.leaves_of(sample)[:, 0]]) - 500).max() <= 32
+
+
 def test_a_search_starts_at_home_and_needs_few_leaves_in_clustered_data():
     sample = units(clustered(4_000))
     forest = Forest.grow(sample, trees=4, leaf_size=32, seed=0)
@@ -66,6 +87,12 @@ def test_copies_of_a_hot_vector_tie_by_id(frame):
     )
 
 
+def test_many_vectors_of_one_id_take_one_rank(frame):
+    rows = [(1, [1.0, step / 1e3]) for step in range(50)] + [(n, [1.0, n / 1e1]) for n in (2, 3, 4)]
+    found = NeighbourIndex.build(frame(VECTORS, *rows)).search(frame(VECTORS, (2, [1.0, 0.0])), k=2)
+    assert bag(found.drop("score")) == bag([(2, 1, 1), (2, 2, 3)])
+
+
 def test_odd_rows(frame):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]]
     rows = [*enumerate(unusable), (None, [1.0, 0.0]), (10, [1e300, 0.0]), (11, [3.0])]
