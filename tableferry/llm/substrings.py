@@ -1,7 +1,7 @@
 """Removal of passages that an earlier document already has, by Rabin-Karp hashes of word windows.
 
 A corpus has nearly as many windows as words, and a Spark row for each would outweigh the corpus
-many times. So windows travel packed, at about nine bytes each:
+many times. So windows travel packed (:mod:`.parcels`), at about nine bytes each:
 
 1. A task hashes every window of a batch, keeps the earliest document of each hash, and deals those
    into buckets. A passage that a third of all documents share thus leaves each batch once.
@@ -18,8 +18,7 @@ at any scale.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,13 +29,15 @@ from pyspark.sql import functions as F
 
 from tableferry.errors import InvalidArgument
 from tableferry.llm.batches import id_and_text, map_texts, text_slices
+from tableferry.llm.parcels import PARCEL_SCHEMA, Post
 from tableferry.llm.ragged import binary_column, bounds_of, list_column, run_bounds, sums
 from tableferry.llm.words import FIRST_MIXER, Words, mix, rabin_karp
 from tableferry.names import quoted
 from tableferry.scratch import materialize
 
 _WINDOW = np.dtype([("hash", "<i8"), ("doc_id", "<i8")])
-_PARCEL_SCHEMA = "bucket bigint, lost boolean, windows binary"
+# The kinds of parcels: windows that may still be the earliest, and those that cannot.
+_CONTENDING, _LOST = 0, 1
 _RESULT_FIELDS = ("text", "n_words", "n_removed", "removed")
 _RESULT_TYPE = """
     text string, n_words bigint, n_removed bigint, removed array<struct<start: bigint, end: bigint>>
@@ -44,13 +45,14 @@ _RESULT_TYPE = """
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window_words: int = 50, *, bucket_bytes: int = 6 << 20
+    docs: DataFrame, window_words: int = 50, *, bucket_bytes: int = 6 << 20, fan_out: int = 8_192
 ) -> DataFrame:
     """Cut out each word that lies in a window which a document with a smaller id has too.
 
     A window is ``window_words`` consecutive words of one text, compared exactly but for the white
     space between them. Windows are judged on the input, so the earliest copy of a passage stays,
-    and so do repeats within one document. ``bucket_bytes`` is the text that one bucket answers for.
+    and so do repeats within one document. ``bucket_bytes`` is the text that one bucket answers for,
+    and one shuffle reaches ``fan_out`` times as many buckets as the one before it.
 
     Returns every row with its other columns, and with
 
@@ -63,14 +65,14 @@ def remove_repeated_passages(
     A very long text is searched whole. Earlier columns with these four names are replaced, and an
     empty table gives no rows.
     """
-    if min(window_words, bucket_bytes) < 1:
-        raise InvalidArgument("a window needs a word, and a bucket a byte")
+    if min(window_words, bucket_bytes) < 1 or fan_out < 2:
+        raise InvalidArgument("a window needs a word, a bucket a byte, and a shuffle two ways")
 
     def cut(texts: pa.Array, lost: pa.Array) -> pa.Array:
         parts = [_cut(texts[part], lost[part], window_words) for part in text_slices(texts)]
         return pa.concat_arrays(parts)
 
-    lost = materialize(_lost_windows(id_and_text(docs), window_words, bucket_bytes))
+    lost = materialize(_lost_windows(id_and_text(docs), window_words, bucket_bytes, fan_out))
     # Marked so that Spark does not run it a second time for a filter on its result.
     cut_once = F.arrow_udf(cut, _RESULT_TYPE).asNondeterministic()
     others = [name for name in docs.columns if name.lower() not in _RESULT_FIELDS]
@@ -81,12 +83,15 @@ def remove_repeated_passages(
     return joined.select("row.*", "result.*")
 
 
-def _lost_windows(texts: DataFrame, width: int, bucket_bytes: int) -> DataFrame:
+def _lost_windows(texts: DataFrame, width: int, bucket_bytes: int, fan_out: int) -> DataFrame:
     """For each ``doc_id`` that has windows of an earlier document, their sorted ``hashes``."""
     texts = texts.dropna()
     (size,) = texts.agg(F.sum(F.octet_length("text"))).first()
     buckets = math.ceil((size or 1) / bucket_bytes)
-    buckets = max(buckets, texts.sparkSession.sparkContext.defaultParallelism)
+    post = Post(_WINDOW, max(buckets, texts.sparkSession.sparkContext.defaultParallelism), fan_out)
+
+    def send_back(lost: np.ndarray) -> pa.RecordBatch:
+        return post.pack(lost, lost["doc_id"], _LOST)
 
     def deal(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = Words.of(batch["text"])
@@ -96,21 +101,22 @@ def _lost_windows(texts: DataFrame, width: int, bucket_bytes: int) -> DataFrame:
         windows["doc_id"] = batch["doc_id"].to_numpy()[text]
         won, lost = _contest(windows)
         routes = rabin_karp(hashes, starts[won], starts[won] + width, FIRST_MIXER)
-        contenders = _parcels(windows[won], routes, buckets, lost=False)
-        return pa.concat_batches([contenders, _parcels(lost, lost["doc_id"], buckets, lost=True)])
+        return pa.concat_batches([post.pack(windows[won], routes, _CONTENDING), send_back(lost)])
 
     def fold(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         leaders = np.empty(0, _WINDOW)
         for batch in parcels:
-            windows = np.concatenate([leaders, _unpacked(batch, lost=False)])
+            windows = np.concatenate([leaders, post.unpack(batch, _CONTENDING)])
             won, lost = _contest(windows)
             leaders = windows[won]
-            yield _parcels(lost, lost["doc_id"], buckets, lost=True)
-            yield batch.filter(batch["lost"])
+            yield send_back(np.concatenate([lost, post.unpack(batch, _LOST)]))
+
+    def by_document(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _by_document(post.unpack(batch, _LOST) for batch in parcels)
 
-    dealt = map_texts(texts, deal, _PARCEL_SCHEMA)
-    decided = dealt.groupBy("bucket").applyInArrow(fold, _PARCEL_SCHEMA)
-    return decided.groupBy("bucket").applyInArrow(_by_document, "doc_id long, hashes array<long>")
+    dealt = post.deliver(map_texts(texts, deal, PARCEL_SCHEMA))
+    decided = post.deliver(dealt.groupBy("bucket").applyInArrow(fold, PARCEL_SCHEMA))
+    return decided.groupBy("bucket").applyInArrow(by_document, "doc_id long, hashes array<long>")
 
 
 def _contest(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -124,41 +130,15 @@ def _contest(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return won, windows[is_late]
 
 
-def _parcels(windows: np.ndarray, routes: np.ndarray, buckets: int, lost: bool) -> pa.RecordBatch:
-    """The windows as one row for each bucket that their ``routes`` lead to.
-
-    A parcel holds the first bytes of all its windows, then their second bytes, and so on. The
-    ids' upper bytes then form long runs, which the shuffle's compression removes.
-    """
-    bucket = (mix(routes) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    bounds = run_bounds(bucket[order])
-    rows = windows[order].view(np.uint8).reshape(-1, _WINDOW.itemsize)
-    return pa.record_batch(
-        {
-            "bucket": bucket[order[bounds[:-1]]].astype(np.int64),
-            "lost": np.full(len(bounds) - 1, lost),
-            "windows": pa.array((rows[a:b].T.tobytes() for a, b in pairwise(bounds)), pa.binary()),
-        }
-    )
-
-
-def _unpacked(parcels: pa.RecordBatch | pa.Table, lost: bool) -> np.ndarray:
-    chosen = parcels["windows"].filter(np.asarray(parcels["lost"]) == lost)
-    planes = [np.frombuffer(parcel.as_buffer(), np.uint8) for parcel in chosen]
-    rows = [plane.reshape(_WINDOW.itemsize, -1).T.ravel() for plane in planes]
-    return np.concatenate([np.empty(0, np.uint8), *rows]).view(_WINDOW)
-
-
-def _by_document(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _by_document(portions: Iterable[np.ndarray]) -> pa.RecordBatch:
     windows = np.empty(0, _WINDOW)
-    for batch in parcels:
-        windows = np.concatenate([windows, _unpacked(batch, lost=True)])
+    for portion in portions:
+        windows = np.concatenate([windows, portion])
         windows = windows[np.lexsort((windows["hash"], windows["doc_id"]))]
         windows = windows[run_bounds(windows)[:-1]]
     bounds = run_bounds(windows["doc_id"])
     hashes = list_column(np.ascontiguousarray(windows["hash"]), bounds)
-    yield pa.record_batch({"doc_id": windows["doc_id"][bounds[:-1]], "hashes": hashes})
+    return pa.record_batch({"doc_id": windows["doc_id"][bounds[:-1]], "hashes": hashes})
 
 
 def _cut(texts: pa.Array, lost: pa.ListArray, width: int) -> pa.StructArray:

@@ -41,6 +41,12 @@ def test_random_texts_match_brute_force_in_many_small_batches(frame, configure,
     assert summary(cleaned) == brute_force(rows, width)
 
 
+def test_windows_that_travel_by_relays_match_brute_force(frame):
+    rows = [(n, f"{prose(n, 60)} {prose(n % 7, 55)} {prose(0, 70 * (n % 3))}") for n in range(90)]
+    cleaned = remove_repeated_passages(frame(DOCS, *rows), bucket_bytes=2_000, fan_out=5)
+    assert summary(cleaned) == brute_force(rows, 50)
+
+
 def test_windows_merge_into_intervals_and_the_rest_keeps_its_layout(frame):
     rows = [(2, " x\na b  c d e f\n\ny a b c"), (1, "a b c . d e f"), (3, "f y a b")]
     cleaned = remove_repeated_passages(frame(DOCS, *rows), 3).select("doc_id", "text", "removed")
