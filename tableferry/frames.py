@@ -51,6 +51,12 @@ def is_provably_empty(rows: DataFrame) -> bool:
     return most.isDefined() and most.get() == 0
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the optimizer expects no more bytes than one task of a file scan may read."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= rows.sparkSession._jconf.filesMaxPartitionBytes()
+
+
 def _readable(name: str, values: pa.ChunkedArray) -> pa.ChunkedArray:
     """The values in the nearest type that Spark has. Any that it would alter are refused."""
     kind = values.type
