@@ -16,7 +16,7 @@ from tableferry.llm.packing import cut_into_pieces, pack
 from tableferry.llm.quality_rules import judge_quality
 from tableferry.llm.sharding import assign_shards
 from tableferry.llm.substrings import remove_repeated_passages
-from tableferry.llm.tables import read_table
+from tableferry.llm.tables import read_documents, read_table
 from tableferry.llm.text_stats import word_count, words_of
 from tableferry.scratch import materialize
 
@@ -38,14 +38,14 @@ MIXTURE_LEVELS = (
 
 def quality_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and whether the weighted votes of the prose rules keep it."""
-    judged = judge_quality(read_table(spark, data_dir, "documents"))
+    judged = judge_quality(read_documents(spark, data_dir))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *counts, "base_failed", "kept", "probability")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies: five-word shingles, similarity 0.75 or more."""
-    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    return near_duplicate_classes(read_documents(spark, data_dir))
 
 
 NEAR_DUPLICATE_CLASSES_SQL = r"""
@@ -79,7 +79,7 @@ FROM reached JOIN sizes USING (doc_id) GROUP BY 1, 2
 
 def quality_by_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, and whether it is of the fifth that is not learnt from."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     score = quality_classifier(spark, docs, data_dir).score(F.col("text"))
     scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY_SCORE).cast("int"))
@@ -112,13 +112,13 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its ids' checksum."""
-    pieces = tokenised_pieces(read_table(spark, data_dir, "documents"))
+    pieces = tokenised_pieces(read_documents(spark, data_dir))
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that each document loses to earlier 50-word windows, and a digest of the rest."""
-    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    cleaned = remove_repeated_passages(read_documents(spark, data_dir))
     digest = F.sha2(F.concat_ws(" ", words_of(F.col("text"))), 256)
     return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
@@ -156,7 +156,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Scarce sources are read up to twice, and plentiful ones only in part.
     """
-    docs = with_domain(read_table(spark, data_dir, "documents"))
+    docs = with_domain(read_documents(spark, data_dir))
     sized = docs.withColumn("n_tokens", word_count(F.col("text")))
     sizes = materialize(sized.select("doc_id", "domain", "lang", "source", "n_tokens"))
     return mix(sizes, Mixture(MIXTURE_LEVELS, max_epochs=2), F.col("n_tokens"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tableferry.frames import fits_one_task
 from tableferry.jobs.tables import table_path
 
 # The columns that are read. Declaring them spares a job for opening a file.
@@ -20,3 +21,16 @@ TABLES = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of a folder's tables."""
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A folder's documents, for work that costs far more than reading them.
+
+    Spark sizes tasks for the reading, and cannot split a small file, which would leave most cores
+    idle. A table with fewer files than cores, and no more bytes than one task may read, is
+    therefore dealt to all cores. No other is shuffled.
+    """
+    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    if fits_one_task(docs) and len(docs.inputFiles()) < cores:
+        return docs.repartition(cores, "doc_id")
+    return docs
