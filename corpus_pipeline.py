@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.llm import stages
-from tableferry.llm.tables import read_table
+from tableferry.llm.tables import read_documents
 from tableferry.scratch import materialize
 
 STAGES = [
@@ -27,7 +27,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Every stage's result is written as Parquet to the cluster's shared folder and read again, so a
     lost executor never makes an earlier stage run twice.
     """
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
