@@ -27,6 +27,7 @@ from tableferry.errors import InvalidArgument
 from tableferry.llm.batches import map_groups, tiles
 from tableferry.llm.forest import Forest
 from tableferry.llm.ragged import binary_rows, bounds_of, list_column, run_bounds, spread
+from tableferry.llm.sampling import least_drawn
 from tableferry.scratch import materialize
 
 # Matrix products only shortlist. They may be off by far less than this, depending on the position.
@@ -76,7 +77,7 @@ class NeighbourIndex:
         if min(k, trees, leaf_size, sample_size) < 1 or not 0 < recall <= 1:
             raise InvalidArgument("the sizes of an index must be positive, and its recall a share")
         usable = _usable(vectors)
-        drawn = usable.orderBy(F.xxhash64(F.lit(seed), "id"), "vector").limit(sample_size)
+        drawn = least_drawn(usable, sample_size, F.xxhash64(F.lit(seed), "id"), "vector")
         sample = _units(_matrix(drawn.toArrow()["vector"].combine_chunks()))
         forest = Forest.grow(sample, trees, leaf_size, seed)
         entries = materialize(_filed(usable, forest, Forest.leaves_of))
