@@ -116,6 +116,8 @@ def pack(pieces: DataFrame, capacity: int, pool_size: int = 20_000) -> DataFrame
     if (staged.metrics["longest"] or 0) > capacity:
         raise InvalidArgument(f"a piece has more than {capacity} tokens")
     pools = max(math.ceil(staged.count / pool_size), 1)
+    # A task takes its pools in turn, so a large corpus needs no shuffle partition for each.
+    tasks = min(pools, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, packer = None, None
@@ -134,7 +136,7 @@ def pack(pieces: DataFrame, capacity: int, pool_size: int = 20_000) -> DataFrame
     return (
         staged.rows.where(length > 0)
         .select(pool.alias("pool"), "length", F.struct("*").alias("piece"))
-        .repartition(pools, "pool")
+        .repartition(tasks, "pool")
         .sortWithinPartitions("pool", F.desc("length"), "piece.doc_id", "piece.piece")
         .mapInArrow(place, schema.add("sequence_id", "long").add("offset", "long"))
         .select("piece.*", "sequence_id", "offset")

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tableferry import InvalidArgument
@@ -78,6 +79,15 @@ def test_sequences_hold_every_document_whole_or_in_full_pieces(frame):
         assert row.offset in accumulate(sequence.lengths, initial=0)
 
 
+def test_pools_that_share_a_task_are_packed_as_if_alone(frame, configure):
+    pieces = frame(PIECES, *((n, 0, n % 60 + 1) for n in range(600)))
+    apart = bag(pack(pieces, 64, pool_size=100))
+    configure({"spark.sql.shuffle.partitions": "2"})
+    together = pack(pieces, 64, pool_size=100)
+    assert together.select(F.spark_partition_id()).distinct().count() <= 2
+    assert bag(together) == apart
+
+
 def test_little_room_is_wasted_however_the_input_is_partitioned(frame):
     draw = random.Random(2)
     rows = [(n, 0, min(int(draw.lognormvariate(4, 1)) + 1, 256)) for n in range(6_000)]
