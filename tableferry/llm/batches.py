@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.llm.ragged import bounds_of, run_bounds
-from tableferry.operators.keys import lookup
+from tableferry.scratch import materialize
 
 BatchFunction = Callable[[pa.RecordBatch], pa.RecordBatch]
 
@@ -95,8 +95,10 @@ def tiles(probes: DataFrame, members: DataFrame, block: int, stretch: int = 1) -
         block_count(is_probe).alias("height"), block_count(~is_probe).alias("width")
     )
     height, width, own, other = map(F.col, ("height", "width", "own", "other"))
+    # Stored so that Spark knows their size, and shuffles no rows to meet a few of them.
+    shapes = materialize(shapes.where(height * width > 0))
     placed = (
-        lookup(rows, shapes.where(height * width > 0), "group", "inner")
+        rows.join(shapes, "group")
         .withColumn("own", F.pmod(F.xxhash64("id"), by_side(height, width)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), by_side(width, height) - 1)))
     )
