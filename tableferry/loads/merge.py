@@ -207,6 +207,6 @@ def _carry_out(
         kept = join_on_key(table.read(touched), keys, key, "left_anti")
         table.overwrite(kept.unionByName(added), touched)
     if merged.inserted and isinstance(table, RangedTable):
-        table.rebalance()
+        table.rebalance(touched)
     logger.info("merged into %s: %s", table.name, merged)
     return merged

@@ -39,7 +39,7 @@ class LatestVersions:
         files = table.files().groupBy(table.partition_column).count()
         if scattered := table.partitions_of(files.where(F.col("count") > self.max_files)):
             table.overwrite(self._latest(table.read(scattered)), scattered)
-            table.rebalance()
+            table.rebalance(scattered)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, [self.table.key], self.version)

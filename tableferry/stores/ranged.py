@@ -13,12 +13,15 @@ from pyspark.sql import types as T
 from tableferry.errors import InvalidArgument
 from tableferry.names import column
 from tableferry.stores.catalog import CatalogTable
+from tableferry.stores.metastore import Partitions
 
 KEY_RANGE = "key_range"
 
 _LOWEST = -(2**63)
 # A range is split when it has grown to this many times its due size.
 _OVERGROWN = 3
+# A table with over this many times its least number of ranges needs no further small ones.
+_PLENTY = 4
 # Keys are summarized by this many quantiles, which bounds the ranges that one cut can make. Spark
 # finds them as doubles, so keys that agree in their first 53 bits stay in one range.
 _QUANTILES = 1024
@@ -58,13 +61,15 @@ class RangedTable(CatalogTable):
         starts = map(int, self.partitions() or self._first_starts)
         return super().conform(self._ranged(rows, starts), keep)
 
-    def rebalance(self) -> list[int]:
+    def rebalance(self, grown: Partitions = None) -> list[int]:
         """Split the ranges that have outgrown their size, and return them.
 
-        Rising keys all arrive in the last range. Other ranges' files are only counted.
+        Rising keys all arrive in the last range. Once a table has plenty of ranges, their size no
+        longer depends on its own, so only those named as ``grown`` need to be opened.
         """
-        sizes = dict(self.read().groupBy(KEY_RANGE).count().collect())
-        due_size = self._due_size(sum(sizes.values()))
+        is_settled = len(self.partitions()) > _PLENTY * self._min_ranges
+        sizes = dict(self.read(grown if is_settled else None).groupBy(KEY_RANGE).count().collect())
+        due_size = self._range_rows if is_settled else self._due_size(sum(sizes.values()))
         overgrown = [start for start, size in sizes.items() if size > _OVERGROWN * due_size]
         if not overgrown:
             return []

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from tableferry.loads.merge import (
 from tableferry.loads.totals import RunningTotals
 from tableferry.loads.versions import LatestVersions
 from tableferry.operators.changes import ChangeLog
+from tableferry.scratch import mounted_path
 from tests.support import bag, data_files, failing_at, table_names
 
 VERSIONED = "id int, version int, value string, p string"
@@ -162,6 +164,17 @@ class TestRangedTables:
         assert upsert(table, frame(self.SCHEMA, *new, *self.UNEVEN), ["id"], "version") == Merged()
         assert bag(table.rows()) == bag(self.UNEVEN + new)
 
+    def test_an_insert_into_a_table_of_many_ranges_opens_no_other(self, spark, catalog, frame):
+        table = RangedTable(spark, catalog.table("large").name, "id", range_rows=10, min_ranges=2)
+        table.write(frame(self.SCHEMA, *((n, 1) for n in range(100))))
+        # Deliberately corrupted for the test: any job that opens the first range fails.
+        (first_file,) = table.read().where("id = 0").select(F.input_file_name()).first()
+        Path(mounted_path(first_file)).write_bytes(b"not parquet")
+        new = frame(self.SCHEMA, *((n, 1) for n in range(100, 130)))
+        assert upsert(table, new, ["id"], "version") == Merged(inserted=30)
+        # Nine ranges stay, and the 41 rows from key 89 on are cut into five.
+        assert len(table.partitions()) == 9 + 5
+
     def test_the_key_is_a_whole_number(self, spark, catalog, frame):
         with pytest.raises(InvalidArgument, match="no whole number"):
             RangedTable(spark, catalog.table("named").name, "id").write(frame("id string"))
