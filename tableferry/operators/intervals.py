@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableferry.scratch import Scratch
+from tableferry.scratch import Scratch, materialize
 
 # Each grid's cells are 2**_GRID_STEP times as wide as those of the one before.
 _GRID_STEP = 2
+_COARSEST_GRID = 62
+# A block of the sweep is as wide as 2**_BLOCK_STEP cells of the median interval's grid.
+_BLOCK_STEP = 6
+# An interval as long as 2**_VAST_STEP blocks is not repeated in each of them.
+_VAST_STEP = 4
 
 
 def overlapping_pairs(
@@ -29,19 +34,27 @@ def overlapping_pairs(
     grid whose cells are no shorter than itself, where it touches at most two cells, and looks for
     partners there and in the coarser grids. Rows thus meet only if they lie within a few lengths
     of the longer one, however much the lengths differ.
+
+    That takes several copies of each row. So a sweep, which needs about one, first sets aside the
+    intervals that overlap nothing, and tells the others which grids are worth a look.
     """
-    length = F.col("end") - F.col("start")
-    grid = (F.ceil(F.length(F.bin(length)) / _GRID_STEP) * _GRID_STEP).cast("int")
-    grid = F.least(grid, F.lit(62))
-    # At most one grid for every two bits of a length.
-    staged = Scratch(intervals.sparkSession).stage(intervals, grids=F.collect_set(grid))
-    grids = staged.metrics["grids"]
+    grid = _own_grid()
+    with Scratch(intervals.sparkSession) as scratch:
+        # At most one grid for every two bits of a length.
+        staged = scratch.stage(
+            intervals, grids=F.collect_set(grid), median=F.percentile_approx(grid, 0.5, 100)
+        )
+        block_grid = min((staged.metrics["median"] or 0) + _BLOCK_STEP, _COARSEST_GRID)
+        candidates = materialize(_sweep(staged.rows, key, block_grid, scratch))
+    grids = F.lit(staged.metrics["grids"]).cast("array<int>")
+    promising = F.filter(grids, lambda each: F.getbit("_partner_grids", each) == 1)
 
     def in_cells(name: str, lanes: Column, wanted_grids: Column) -> DataFrame:
         interval = F.struct("id", "start", "end").alias(name)
         cells = F.sequence(_cell(F.col(name)["start"]), _cell(F.col(name)["end"] - 1))
+        own = grid.alias("own")
         return (
-            staged.rows.select(*key, interval, grid.alias("own"), lanes.alias("lane"))
+            candidates.select(*key, interval, own, lanes.alias("lane"), "_partner_grids")
             .withColumn("grid", F.explode(wanted_grids))
             .where(F.col("grid") >= F.col("own"))
             .withColumn("cell", F.explode(cells))
@@ -49,13 +62,14 @@ def overlapping_pairs(
         )
 
     listed = in_cells("listed", listed_in, F.array("own")).drop("own")
-    looking = in_cells("looking", looks_in, F.lit(grids).cast("array<int>"))
+    looking = in_cells("looking", looks_in, promising)
     x, y = F.col("listed"), F.col("looking")
     overlap = (x["start"] < y["end"]) & (y["start"] < x["end"])
     # A pair counts in the cell where its overlap begins; within one grid, in one direction only.
     first_meeting = _cell(F.greatest(x["start"], y["start"])) == F.col("cell")
     one_way = (F.col("own") < F.col("grid")) | (y["id"] < x["id"])
-    pairs = looking.join(listed, [*key, "lane", "grid", "cell"]).where(
+    # The optimizer does not count the copies, and would broadcast many times what it expects.
+    pairs = looking.join(listed.hint("merge"), [*key, "lane", "grid", "cell"]).where(
         overlap & first_meeting & one_way
     )
     in_order = x["id"] < y["id"]
@@ -66,5 +80,37 @@ def overlapping_pairs(
     )
 
 
+def _sweep(rows: DataFrame, key: Sequence[str], block_grid: int, scratch: Scratch) -> DataFrame:
+    """The rows that may overlap another, with a bit in ``_partner_grids`` for each grid to try.
+
+    A key's intervals are put in order within each block of time that they touch, so a hot key
+    is shared among tasks. One that lies inside a block sees all its partners there, but for the
+    vast ones, whose grids all rows of their key try. One that leaves its block tries every grid.
+    """
+    start, end = F.col("start"), F.col("end")
+    first, last = F.shiftright(start, block_grid), F.shiftright(end - 1, block_grid)
+    is_vast = _own_grid() > block_grid + _VAST_STEP
+    used_grids = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), _own_grid()))
+    vast = scratch.stage(rows.where(is_vast).groupBy(*key).agg(used_grids.alias("_vast_grids")))
+
+    in_order = Window.partitionBy(*key, "_block").orderBy(start)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole_block = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    overlaps = (F.max(end).over(earlier) > start) | (F.lead(start).over(in_order) < end)
+    near_grids = F.when(first < last, ~0).when(overlaps, used_grids.over(whole_block)).otherwise(0)
+    return (
+        rows.join(vast.rows, list(key) or None, "left")
+        .withColumn("_block", F.explode(F.sequence(first, F.when(is_vast, first).otherwise(last))))
+        .withColumn("_partner_grids", near_grids.bitwiseOR(F.zeroifnull(F.col("_vast_grids"))))
+        .where((F.col("_block") == first) & (F.col("_partner_grids") != 0))
+        .drop("_block", "_vast_grids")
+    )
+
+
+def _own_grid() -> Column:
+    bits = F.length(F.bin(F.col("end") - F.col("start")))
+    return F.least((F.ceil(bits / _GRID_STEP) * _GRID_STEP).cast("int"), F.lit(_COARSEST_GRID))
+
+
 def _cell(point: Column) -> Column:
     return F.call_function("shiftright", point, F.col("grid"))

@@ -177,6 +177,34 @@ def test_overlapping_pairs_of_very_different_lengths(frame, draw):
     )
 
 
+def test_lone_intervals_stay_out_of_the_join(spark, frame):
+    rows = [(n, "a", n * 1000, n * 1000 + 2 ** (n % 9)) for n in range(1000)]
+    lane = F.array(F.lit(""))
+    intervals = frame("id int, k string, start bigint, end bigint", *rows, (-1, "a", 4010, 5001))
+    pairs = overlapping_pairs(intervals, ["k"], listed_in=lane, looks_in=lane)
+    assert bag(pairs.select("a.id", "b.id")) == bag([(-1, 4), (-1, 5)])
+    assert spark.read.parquet(*pairs.inputFiles()).count() < 50
+
+
+@pytest.mark.parametrize("key", [["k"], []])
+def test_sparse_intervals_meet_across_blocks_and_inside_vast_ones(frame, draw, key):
+    lengths = [*(draw.randint(1, 15) for _ in range(600)), 300, 1024, 2500, 16_383]
+    starts = [draw.randint(-20_000, 20_000) for _ in lengths]
+    rows = [(n, draw.choice("aab"), s, s + lengths[n]) for n, s in enumerate(starts)]
+    rows += [(-1, "b", -(2**40), -15_000), (-2, "b", 0, 16_384)]
+    rows += [(-3, "c", 1020, 1024), (-4, "c", 1023, 1025), (-5, "c", 1024, 1030)]
+    lane = F.array(F.lit(""))
+    intervals = frame("id int, k string, start bigint, end bigint", *rows)
+    pairs = overlapping_pairs(intervals, key, listed_in=lane, looks_in=lane)
+    assert bag(pairs.select("a.id", "b.id")) == bag(
+        (a[0], b[0])
+        for a, b in combinations(sorted(rows), 2)
+        if (not key or a[1] == b[1]) and a[2] < b[3] and b[2] < a[3]
+    )
+    nothing = intervals.where("id < -5")
+    assert overlapping_pairs(nothing, key, listed_in=lane, looks_in=lane).isEmpty()
+
+
 def test_profile_of_odd_values(frame):
     rows = frame(
         "n bigint, d decimal(38,20), x double, s string, b binary, unset string",
