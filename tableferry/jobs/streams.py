@@ -22,6 +22,7 @@ from tableferry.loads.totals import RunningTotals
 from tableferry.loads.versions import LatestVersions
 from tableferry.monitoring import incidents
 from tableferry.scratch import Scratch
+from tableferry.settings import tasks_for_narrow_rows
 from tableferry.sources.records import check_required_keys
 from tableferry.stores import Catalog, RangedTable
 from tableferry.streaming import StreamingLoad, append_once, keep_latest, keep_totals
@@ -106,7 +107,8 @@ def track_differences(
     """Keep the list of line versions that two streams of lines have not delivered equally often.
 
     Each delivery's counts are appended to ``<table>_counts``, since a settled version can open
-    again. Only the versions that a delivery names are added up anew.
+    again. Only the versions that a delivery names are added up anew. A larger delivery or period
+    gets more tasks, not larger ones.
     """
     key, measures = ["line_id", "etl_time", "period"], ["source_rows", "target_rows"]
     sums = [F.sum(name).alias(name) for name in measures]
@@ -114,8 +116,9 @@ def track_differences(
     differences = catalog.table(table, partition_by=["period"])
 
     def track(delivery: DataFrame, label: str) -> None:
-        log, listed = counts.on(delivery.sparkSession), differences.on(delivery.sparkSession)
-        with Scratch(delivery.sparkSession) as scratch:
+        spark = delivery.sparkSession
+        log, listed = counts.on(spark), differences.on(spark)
+        with Scratch(spark) as scratch, tasks_for_narrow_rows(spark, delivery.count()):
             new = scratch.stage(
                 delivery.groupBy(*key).agg(*sums),
                 periods=F.collect_set("period"),
@@ -131,7 +134,9 @@ def track_differences(
             totals = nearby.join(new.rows, key, "left_semi").distinct().groupBy(*key).agg(*sums)
             unaffected = listed.read(periods).join(new.rows, key, "left_anti")
             still_open = totals.where(F.col("source_rows") != F.col("target_rows"))
-            listed.overwrite(unaffected.unionByName(still_open), periods)
+            # Every delivered or listed version is in the log, so no side of a join has more rows.
+            with tasks_for_narrow_rows(spark, log.read(periods).count()):
+                listed.overwrite(unaffected.unionByName(still_open), periods)
 
     def versions(lines: DataFrame, **ones: int) -> DataFrame:
         arrived = start_of_period(F.col("etl_time"), period).alias("period")

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import math
 import threading
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+# A task's share of narrow rows: by their number, and by their size in files and shuffles.
+_TASK_ROWS = 250_000
+_TASK_BYTES = "8m"
+
 
 class TemporarySettings:
     """Called with a session, gives a block within which these settings hold.
@@ -48,6 +53,23 @@ def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
             spark.conf.set(key, value)
 
 
+def tasks_for_narrow_rows(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """A block for work on so many rows of a few numbers, in which more rows make more tasks.
+
+    Spark sizes tasks by compressed bytes, and never adds to the session's shuffle partitions.
+    Such rows take tens of times those bytes once they are sorted and grouped.
+    """
+    counts = (
+        "spark.sql.shuffle.partitions",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+    )
+    sizes = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    usual = (int(spark.conf.get(name) or 1) for name in counts)
+    tasks = str(max(math.ceil(rows / _TASK_ROWS), *usual))
+    settings = dict.fromkeys(counts, tasks) | dict.fromkeys(sizes, _TASK_BYTES)
+    return TemporarySettings(settings)(spark)
+
+
 # Makes an overwrite replace only the partitions that it fills, instead of emptying its table.
 # ``insertInto`` takes this from the session alone.
 dynamic_partitions = TemporarySettings(

@@ -195,6 +195,21 @@ def test_a_delivery_of_lines_rewrites_no_earlier_counts(frame, catalog):
     assert bag(listed) == bag([(2, 1, 0), (3, 2, 1)])
 
 
+def test_a_large_delivery_of_lines_is_shared_among_tasks(spark, catalog, configure):
+    configure({"spark.sql.shuffle.partitions": "1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    settings = spark.conf.getAll
+    lines = spark.range(1_200_000).selectExpr(
+        "id", "xxhash64(id) AS line_id", f"TIMESTAMP_NTZ '{MIDNIGHT}' AS etl_time"
+    )
+    load = streams.track_differences(lines, lines.where("id < 1000"), catalog)
+    load.sink(load.stream, "first")
+    for table, total in (("open_differences_counts", 1_200_000), ("open_differences", 1_199_000)):
+        by_task = catalog.table(table).read().groupBy("_metadata.file_path").count()
+        sizes = [size for _, size in by_task.collect()]
+        assert sum(sizes) == total and max(sizes) < 800_000
+    assert spark.conf.getAll == settings
+
+
 def test_a_first_delivery_may_hold_no_change(frame, catalog):
     load = streams.replicate_orders(frame(TABLES["order_changes"]), catalog)
     load.sink(load.stream, "first")
